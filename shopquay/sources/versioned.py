@@ -1,0 +1,219 @@
+"""Parquet tables that change in single steps, for jobs that must never show a half-written state.
+
+Rows lie in folders that never change (``parts/``). A version is a small JSON file that lists the
+parts it consists of (``versions/``), and writing that file is the commit. A table has one writer.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import Any, NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shopquay.operators.joins import BROADCAST_ROWS
+from shopquay.sources.files import count_written, write_parquet
+from shopquay.sources.storage import StoragePath
+
+SMALL_PART_ROWS = 1_000_000
+
+
+class Part(NamedTuple):
+    """A folder of Parquet files and the number of rows in it."""
+
+    name: str
+    rows: int
+
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table; number 0 is the state before the first commit.
+
+    ``notes`` are small facts that commit together with the rows, such as a stream's position.
+    """
+
+    number: int = 0
+    parts: tuple[Part, ...] = ()
+    schema: Mapping[str, Any] | None = None
+    notes: Mapping[str, Any] = field(default_factory=dict)
+
+
+class Expiry(NamedTuple):
+    """Paths that no kept version needs: those removed, and those that earlier runs made."""
+
+    removed: list[str]
+    left_over: list[str]
+
+
+class VersionedTable:
+    """An append-or-replace table whose readers always see a whole version."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+        self._parts = StoragePath(spark, path) / "parts"
+        self._versions = StoragePath(spark, path) / "versions"
+        self._made_here: set[str] = set()
+
+    def __str__(self) -> str:
+        return self.path
+
+    def history(self) -> list[int]:
+        """The numbers of the versions that can be read, oldest first."""
+        return [int(name.removesuffix(".json")) for name in self._versions.names()]
+
+    def exists(self) -> bool:
+        """Whether anything was ever committed."""
+        return bool(self.history())
+
+    def version(self, number: int | None = None) -> Version:
+        """The version ``number``, by default the newest."""
+        number = max(self.history(), default=0) if number is None else number
+        if number == 0:
+            return Version()
+        text = self._version_file(number).read_text()
+        if text is None:
+            raise LookupError(f"{self} has no version {number}")
+        stored = json.loads(text)
+        return Version(**{**stored, "parts": tuple(Part(*part) for part in stored["parts"])})
+
+    def read(self, schema: StructType | None = None, *, number: int | None = None) -> DataFrame:
+        """The rows of a version. With a ``schema``, a table without commits reads as empty."""
+        version = self.version(number)
+        if not schema and not version.schema:
+            raise LookupError(f"Nothing was committed to {self}")
+        return self._rows_of(version.parts, schema or StructType.fromJson(version.schema))
+
+    def replace(self, rows: DataFrame, **notes: Any) -> int:
+        """Commit ``rows`` as the table's whole content and return their number."""
+        return self._commit(self.version(), (), rows, notes)
+
+    def append(self, rows: DataFrame, **notes: Any) -> int:
+        """Commit ``rows`` in addition to the table's content and return their number."""
+        current = self.version()
+        return self._commit(current, current.parts, rows, notes)
+
+    def compact(self, small_rows: int = SMALL_PART_ROWS) -> None:
+        """Rewrite the parts of at most ``small_rows`` rows as one; the content stays the same."""
+        current = self.version()
+        small = [part for part in current.parts if part.rows <= small_rows]
+        if len(small) > 1:
+            rows = self._rows_of(small, StructType.fromJson(current.schema))
+            large = [part for part in current.parts if part.rows > small_rows]
+            self._commit(current, large, rows.hint("rebalance"), {})
+
+    def expire(self, keep: int) -> Expiry:
+        """Give up all but the ``keep`` newest versions.
+
+        Only what this object wrote itself is removed, so a long-running writer cleans up after
+        itself. Unneeded files of earlier runs are reported, for an operator to remove.
+        """
+        if keep < 1:
+            raise ValueError("At least the current version must be kept")
+        history = self.history()
+        needed = {part.name for number in history[-keep:] for part in self.version(number).parts}
+        unneeded = [self._version_file(number) for number in history[:-keep]]
+        unneeded += [self._parts / name for name in self._parts.names() if name not in needed]
+        outcome = Expiry([], [])
+        for path in unneeded:
+            if str(path) in self._made_here:
+                path.remove()
+                self._made_here.remove(str(path))
+                outcome.removed.append(str(path))
+            else:
+                outcome.left_over.append(str(path))
+        return outcome
+
+    def _version_file(self, number: int) -> StoragePath:
+        return self._versions / f"{number:012d}.json"
+
+    def _scan(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
+        folders = [f"{self._parts}/{part.name}" for part in parts]
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _rows_of(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
+        """The rows that ``parts`` stand for together."""
+        return self._scan(parts, schema)
+
+    def _commit(
+        self, current: Version, kept: Sequence[Part], rows: DataFrame, notes: Mapping[str, Any]
+    ) -> int:
+        """Write ``rows`` as a new part, then commit it and ``kept`` as the next version."""
+        name = uuid4().hex
+        folder = f"{self._parts}/{name}"
+        self._made_here.add(folder)
+        row_count = count_written(rows, lambda counted: write_parquet(counted, folder, "error"))
+        version = Version(
+            number=current.number + 1,
+            parts=(*kept, Part(name, row_count)) if row_count else tuple(kept),
+            schema=rows.schema.jsonValue(),
+            notes={**current.notes, **notes},
+        )
+        version_file = self._version_file(version.number)
+        if version_file.exists():
+            raise RuntimeError(f"Another writer committed version {version.number} of {self}")
+        version_file.write_text(json.dumps(asdict(version)))
+        self._made_here.add(str(version_file))
+        return row_count
+
+
+class MergedTable(VersionedTable):
+    """A versioned table that takes upserts at a cost that follows the batch, not the table.
+
+    ``merge`` combines rows that share ``keys`` and returns the same columns. It must give the same
+    result however the rows are ordered or batched. An upsert is merged into the small, recent
+    parts at once. A large part is rewritten only when the parts after it have outgrown it; until
+    then reads merge on the fly. A table of ``n`` rows thus has about ``log2(n)`` parts at most.
+    Rows given to ``replace`` or ``append`` must be merged already.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
+        small_rows: int = SMALL_PART_ROWS,
+    ) -> None:
+        super().__init__(spark, path)
+        self.keys = keys
+        self.merge = merge
+        self.small_rows = small_rows
+
+    def upsert(self, rows: DataFrame, **notes: Any) -> None:
+        """Merge ``rows`` into the table in one commit."""
+        current = self.version()
+        settled = self._settled(current.parts)
+        recent = self._scan(current.parts[settled:], rows.schema)
+        self._commit(current, current.parts[:settled], self.merge(recent.unionByName(rows)), notes)
+
+    def unmerged(self, schema: StructType) -> DataFrame:
+        """The stored rows before merging. To look keys up, filter these and then ``merge``."""
+        return self._scan(self.version().parts, schema)
+
+    def _settled(self, parts: Sequence[Part]) -> int:
+        """How many leading parts are too large to be worth rewriting now."""
+        for place, part in enumerate(parts):
+            if part.rows <= max(self.small_rows, sum(later.rows for later in parts[place + 1 :])):
+                return place
+        return len(parts)
+
+    def _rows_of(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
+        if len(parts) <= 1:
+            return self._scan(parts, schema)
+        if sum(part.rows for part in parts[1:]) > BROADCAST_ROWS:
+            return self.merge(self._scan(parts, schema))
+        # Few keys have changed: all other rows of the largest part pass without a shuffle.
+        base, recent = self._scan(parts[:1], schema), self._scan(parts[1:], schema)
+        changed = F.broadcast(recent.select(self._key_hash().alias("_changed")))
+        is_changed = self._key_hash() == F.col("_changed")
+        merged = self.merge(base.join(changed, is_changed, "left_semi").unionByName(recent))
+        return base.join(changed, is_changed, "left_anti").unionByName(merged)
+
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*self.keys)

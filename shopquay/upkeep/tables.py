@@ -1,0 +1,78 @@
+"""Catalog tables with a history of versions, and the upkeep that frequent commits make necessary."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Mapping, Sequence
+from typing import Any, NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from shopquay.sources.catalog import DEFAULT_NAMESPACE, qualified_name
+from shopquay.sources.versioned import SMALL_PART_ROWS, Part, Version, VersionedTable
+
+logger = logging.getLogger(__name__)
+
+DEFAULT_KEPT_VERSIONS = 12
+
+
+class NamedVersionedTable(VersionedTable):
+    """A versioned table that SQL finds by name: a catalog view that follows every commit."""
+
+    def __init__(
+        self, spark: SparkSession, warehouse: str, table: str, namespace: str = DEFAULT_NAMESPACE
+    ) -> None:
+        self.name = qualified_name(namespace, table)
+        self._namespace = qualified_name(namespace)
+        super().__init__(spark, f"{warehouse.rstrip('/')}/{namespace}/{table}")
+
+    def _commit(
+        self, current: Version, kept: Sequence[Part], rows: DataFrame, notes: Mapping[str, Any]
+    ) -> int:
+        written = super()._commit(current, kept, rows, notes)
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._query(rows.schema)}")
+        return written
+
+    def _query(self, schema: StructType) -> str:
+        parts = ",".join(part.name for part in self.version().parts)
+        if not parts:
+            return f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema.toNullable().toDDL()}>>))"
+        folders = f"{self._parts}/{{{parts}}}".replace("`", "``")
+        return f"SELECT * FROM parquet.`{folders}` WITH (mergeSchema = true)"
+
+
+class Upkeep(NamedTuple):
+    """What an upkeep changed. ``left_over`` names unneeded paths that earlier runs made."""
+
+    versions_before: int
+    versions_after: int
+    parts_before: int
+    parts_after: int
+    removed_paths: int
+    left_over: list[str]
+
+
+def keep_up(
+    table: VersionedTable, keep: int = DEFAULT_KEPT_VERSIONS, small_rows: int = SMALL_PART_ROWS
+) -> Upkeep:
+    """Merge the table's small commits into one part, then expire all but ``keep`` versions.
+
+    The table's rows do not change, and readers of a kept version are not disturbed. Call this from
+    the job that writes the table: it removes the unneeded files which that job has made, and
+    reports the rest (see :meth:`VersionedTable.expire`).
+    """
+    versions_before, parts_before = len(table.history()), len(table.version().parts)
+    table.compact(small_rows)
+    expiry = table.expire(keep)
+    outcome = Upkeep(
+        versions_before,
+        len(table.history()),
+        parts_before,
+        len(table.version().parts),
+        len(expiry.removed),
+        expiry.left_over,
+    )
+    logger.info("Upkeep of %s: %s", table, outcome)
+    return outcome
