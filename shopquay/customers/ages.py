@@ -23,7 +23,7 @@ _QUANTILE_ACCURACY = 5_000
 
 
 def age_group() -> Column:
-    """The column ``age_group``. Negative ages count as the youngest; a null age has a null group."""
+    """The column ``age_group``. Negative ages count as the youngest; null stays null."""
     return bucketize(F.col("age").cast("long"), AGE_EDGES, AGE_GROUPS).alias("age_group")
 
 

@@ -42,15 +42,15 @@ def refresh_histogram(landed: DataFrame, path: str) -> list[date]:
 
 def read_histogram_history(spark: SparkSession, path: str) -> DataFrame:
     """Every stored week: the rows ``added_count`` in it, and the ``customer_count`` at its end."""
-    schema = StructType.fromDDL(_HISTORY)
-    return ParquetFolder(spark, path).read(schema).select(*schema.names)
+    return ParquetFolder(spark, path).read(StructType.fromDDL(_HISTORY))
 
 
 def _next_counts(before: DataFrame, added: DataFrame, week: date) -> DataFrame:
-    new = added.where(F.col("week_start") == week).withColumn("customer_count", F.col("added_count"))
+    new = added.where(F.col("week_start") == week)
     return (
-        new.unionByName(before.withColumn("added_count", F.lit(0)))
+        new.withColumn("customer_count", F.col("added_count"))
+        .unionByName(before.withColumn("added_count", F.lit(0)))
         .groupBy("age_group")
-        .agg(F.sum("added_count").alias("added_count"), F.sum("customer_count").alias("customer_count"))
+        .agg(*[F.sum(name).alias(name) for name in ("added_count", "customer_count")])
         .withColumn("week_start", F.lit(week))
     )

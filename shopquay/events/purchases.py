@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopquay.events.types import ADD_TO_CART, CLICK, EVENT_TYPES, PURCHASE, VIEW, is_type
-from shopquay.functions.structs import record
 from shopquay.functions.times import WEEK, micros
 from shopquay.operators.joins import with_group_values
 from shopquay.operators.scans import previous_value
@@ -71,10 +70,14 @@ def attribute_purchases(events: DataFrame, lookback: timedelta = WEEK) -> DataFr
     own_touch = F.when(F.col("channel").isNotNull(), F.struct("id", "time", "channel"))
     last_touch = F.coalesce(own_touch, "earlier_touch")
     credited = F.when(F.col("time") - last_touch["time"] <= micros(lookback), last_touch)
-    credit = record(touch_id=credited["id"], channel=F.coalesce(credited["channel"], F.lit(NO_CHANNEL)))
     return (
         previous_value(steps, ["user_id"], ["time", "id"], own_touch, "earlier_touch")
         .where("is_purchase")
-        .withColumn("credit", credit)
-        .select("id", "user_id", "product_id", "credit.*")
+        .select(
+            "id",
+            "user_id",
+            "product_id",
+            credited["id"].alias("touch_id"),
+            F.coalesce(credited["channel"], F.lit(NO_CHANNEL)).alias("channel"),
+        )
     )

@@ -56,10 +56,10 @@ def cohort_retention(events: DataFrame) -> DataFrame:
     """How many of the users first seen in each UTC week are active ``week_no`` weeks later."""
     # A user's set has one entry per calendar week at most.
     users = events.groupBy("user_id").agg(F.collect_set(utc_week("event_time")).alias("weeks"))
-    activity = users.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
     week_no = (F.datediff("week", "cohort_week") / 7).cast("int")
     return (
-        activity.groupBy("cohort_week", week_no.alias("week_no"))
+        users.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+        .groupBy("cohort_week", week_no.alias("week_no"))
         .agg(F.count("*").alias("active_users"))
         .withColumn("cohort_size", F.max("active_users").over(Window.partitionBy("cohort_week")))
         .withColumn("retention", F.col("active_users") / F.col("cohort_size"))

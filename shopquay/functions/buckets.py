@@ -29,6 +29,11 @@ def bucketize(value: Column, edges: Sequence[float], labels: Sequence[str | int]
     return F.when(value.isNotNull(), search(0, len(edges)))
 
 
+def bucket_no(value: Column, edges: Sequence[float]) -> Column:
+    """Like :func:`bucketize`, with the ranges numbered from 0."""
+    return bucketize(value, edges, range(len(edges) + 1))
+
+
 def ordinal(label: Column, labels: Sequence[str]) -> Column:
     """The place of ``label`` in ``labels``, from 1. Null and unknown labels come after them."""
     places = [F.when(label == known, place) for place, known in enumerate(labels, start=1)]

@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shopquay.workspace import scratch_folder
+
 logger = logging.getLogger(__name__)
 
 DEFAULT_INTERVAL = "5 minutes"
@@ -17,7 +19,6 @@ DEFAULT_LOOKBACK = 10_000
 def repeat_ingest(
     spark: SparkSession,
     run: Callable[[], object],
-    progress_path: str,
     interval: str = DEFAULT_INTERVAL,
     max_failures: int = 3,
 ) -> StreamingQuery:
@@ -45,7 +46,7 @@ def repeat_ingest(
     return (
         clock.load()
         .writeStream.foreachBatch(tick)
-        .option("checkpointLocation", progress_path)
+        .option("checkpointLocation", scratch_folder(spark, "ticks"))
         .trigger(processingTime=interval)
         .start()
     )

@@ -66,5 +66,5 @@ class MarkFile:
         self._mark.write_text(f"{mark}\n")
 
     def may_lag(self, mark: int) -> bool:
-        """Whether rows above ``mark`` may have landed: the last run did not finish, or is unknown."""
+        """Whether rows above ``mark`` may have landed: no run is known to have ended there."""
         return (self._goal.read_text() or "").strip() != str(mark)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopquay.functions.buckets import bucketize
+from shopquay.functions.buckets import bucket_no
 from shopquay.operators.scans import previous_total
 from shopquay.operators.sketches import merged_sketch
 from shopquay.schemas import require_integer_key
@@ -30,15 +30,17 @@ def balanced_ranges(rows: DataFrame, key: str = "id", ranges: int = DEFAULT_RANG
         raise ValueError(f"At least one range is needed, not {ranges}")
     keys = rows.select(F.col(key).cast("long").alias("key")).dropna()
     assign = _assign_by_sketch if ranges <= _MAX_SKETCHED_RANGES else _assign_by_rank
-    pieces = assign(keys, ranges).groupBy("piece")
+    pieces = (
+        assign(keys, ranges)
+        .groupBy("piece")
+        .agg(F.min("key").alias("first_id"), F.max("key").alias("last_id"), F.count("*").alias("n"))
+    )
     in_order = Window.orderBy("piece")
-    return pieces.agg(
-        F.min("key").alias("first_id"), F.max("key").alias("last_id"), F.count("*").alias("row_count")
-    ).select(
+    return pieces.select(
         F.row_number().over(in_order).alias("range_no"),
         "first_id",
         F.coalesce(F.lead("first_id").over(in_order) - 1, "last_id").alias("last_id"),
-        "row_count",
+        F.col("n").alias("row_count"),
     )
 
 
@@ -53,7 +55,7 @@ def _assign_by_sketch(keys: DataFrame, ranges: int) -> DataFrame:
     ranks = F.lit([piece / ranges for piece in range(1, ranges + 1)])
     found = sketch.select(F.kll_sketch_get_quantile_bigint("sketch", ranks)).first()
     starts = [end + 1 for end in sorted(set(found[0]))[:-1]] if found else []
-    return keys.withColumn("piece", bucketize(F.col("key"), starts, range(len(starts) + 1)))
+    return keys.withColumn("piece", bucket_no(F.col("key"), starts))
 
 
 def _assign_by_rank(keys: DataFrame, ranges: int) -> DataFrame:

@@ -2,38 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopquay.customers.ages import age_group
-from shopquay.functions.buckets import bucketize
+from shopquay.customers.ages import AGE_EDGES
+from shopquay.functions.buckets import bucket_no
 from shopquay.functions.text import yes_or_no
-from shopquay.models.logistic import fit_logistic, with_probability
+from shopquay.models.logistic import LogisticModel, fit_logistic
 
 HOLD_OUT_EVERY = 5
 INCOME_EDGES = (50_000, 100_000, 150_000, 200_000, 300_000, 500_000)
 
-_TRAITS = ("income_band", "age_group", "occupation")
-_HASHED_FEATURES = 4_096
+_TRAITS = {"income_band": len(INCOME_EDGES) + 1, "age_band": len(AGE_EDGES) + 1, "trade": 128}
 
 
-def fit_car_model(customers: DataFrame) -> PipelineModel:
-    """Learn ownership from income band, age group and occupation.
+def fit_car_model(customers: DataFrame) -> LogisticModel:
+    """Learn ownership from income band, age group and a hash of the lower-cased occupation.
 
     Only customers with a usable answer who are not held out take part. Bands let the model follow
     a curve of any shape and keep absurd ages and incomes from pulling on it.
     """
     training = _examples(customers).where(F.col("label").isNotNull() & ~F.col("held_out"))
-    hasher = FeatureHasher(inputCols=list(_TRAITS), outputCol="features", numFeatures=_HASHED_FEATURES)
-    return fit_logistic(training, hasher, dict.fromkeys(_TRAITS))
+    return fit_logistic(training, categories=_TRAITS)
 
 
-def score_car_ownership(customers: DataFrame, model: PipelineModel) -> DataFrame:
+def score_car_ownership(customers: DataFrame, model: LogisticModel) -> DataFrame:
     """Each customer's ``id``, own answer as ``label``, ``held_out`` flag and ``probability``."""
-    scored = with_probability(_examples(customers), model)
-    return scored.select("id", "label", "held_out", "probability")
+    return _examples(customers).select("id", "label", "held_out", model.probability())
 
 
 def held_out_log_loss(scored: DataFrame) -> float | None:
@@ -44,12 +39,11 @@ def held_out_log_loss(scored: DataFrame) -> float | None:
 
 
 def _examples(customers: DataFrame) -> DataFrame:
-    bands = ["lowest", *(f"from {edge}" for edge in INCOME_EDGES)]
     return customers.select(
         "id",
         yes_or_no("owns_car").alias("label"),
         (F.col("id") % HOLD_OUT_EVERY == 0).alias("held_out"),
-        bucketize(F.col("income"), INCOME_EDGES, bands).alias("income_band"),
-        age_group(),
-        F.lower("occupation").alias("occupation"),
+        bucket_no(F.col("income"), INCOME_EDGES).alias("income_band"),
+        bucket_no(F.col("age"), AGE_EDGES).alias("age_band"),
+        F.pmod(F.hash(F.lower("occupation")), F.lit(_TRAITS["trade"])).alias("trade"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopquay.customers.ages import AGE_EDGES
-from shopquay.functions.buckets import bucketize
+from shopquay.functions.buckets import bucket_no
 from shopquay.sources.files import read_parquet, write_parquet
 from shopquay.sources.literals import from_rows
 from shopquay.workspace import Scratch
@@ -36,31 +36,33 @@ class _Members(NamedTuple):
 def fit_centres(customers: DataFrame, seed: int = 0) -> list[Point]:
     """Learn four centres, or fewer if there are fewer distinct points, by Lloyd's algorithm.
 
-    Several starts advance in the same passes and the tightest result wins. One start is the means
-    of the fixed age groups, so the result is never worse than those. Customers are first reduced
-    to distinct points, whose number is bounded, and all sums are of integers, so the centres
-    depend on the seed and the rows alone and not on how the rows are partitioned.
+    Several starts advance in the same passes until the tightest of them has settled. One start is
+    the means of the fixed age groups, so the result is never worse than those. Customers are first
+    reduced to distinct points, whose number is bounded. All sums are of integers, so the centres
+    depend on the seed and the rows alone, not on how the rows are partitioned.
     """
     with Scratch(customers.sparkSession, "clusters") as scratch:
         limited = _limited(customers).groupBy("age", "income").agg(F.count("*").alias("n"))
         points = scratch.save(limited.withColumns(_coordinates()))
-        moving, settled = _starts(points, seed), []
-        while moving:
-            runs = list(zip(moving, _members(points, [_nearest(c) for c in moving]), strict=True))
-            moving = []
-            for centres, members in runs:
-                improved = _topped_up(points, [members[place].mean for place in sorted(members)])
-                if len(members) == len(centres) and _are_close(centres, improved):
-                    settled.append((_spread(centres, members), sorted(centres)))
-                else:
-                    moving.append(improved)
-    return min(settled)[1] if settled else []
+        candidates = _starts(points, seed)
+        while candidates:
+            clusterings = _members(points, [_nearest(centres) for centres in candidates])
+            spreads = list(map(_spread, candidates, clusterings))
+            best = spreads.index(min(spreads))
+            improved = [_topped_up(points, _means(members)) for members in clusterings]
+            is_complete = len(clusterings[best]) == len(candidates[best]) == len(improved[best])
+            movement = max(map(math.dist, candidates[best], improved[best]))
+            if is_complete and movement <= _SETTLED_WITHIN:
+                return candidates[best]
+            candidates = improved
+    return []
 
 
 def assign_clusters(customers: DataFrame, centres: Sequence[Point]) -> DataFrame:
     """Each customer's ``id``, point ``x`` and ``y``, nearest ``cluster_no`` and its centre."""
+    all_centres = F.lit([list(centre) for centre in centres]).cast("array<array<double>>")
+    centre = F.element_at(all_centres, F.col("cluster_no"))
     placed = _limited(customers).withColumns(_coordinates())
-    centre = F.element_at(F.lit([list(c) for c in centres]).cast("array<array<double>>"), F.col("cluster_no"))
     return placed.withColumn("cluster_no", _nearest(centres) + 1).select(
         "id", "x", "y", "cluster_no", centre[0].alias("centre_x"), centre[1].alias("centre_y")
     )
@@ -93,16 +95,19 @@ def _coordinates() -> dict[str, Column]:
     return {"x": _scaled(F.col("age"), AGE_RANGE), "y": _scaled(F.col("income"), INCOME_RANGE)}
 
 
-def _distances(centres: Sequence[Point]) -> Column:
-    """The squared distances from a row's point to ``centres``, as an array."""
+def _distances(centres: Sequence[Point]) -> str:
+    """SQL for the array of squared distances from a row's point to ``centres``.
+
+    It is rebuilt for every pass, and one parsed text is far cheaper than dozens of column calls.
+    """
     squares = ", ".join(f"pow(x - {x!r}D, 2) + pow(y - {y!r}D, 2)" for x, y in centres)
-    return F.expr(f"CAST(array({squares}) AS ARRAY<DOUBLE>)")
+    return f"CAST(array({squares}) AS ARRAY<DOUBLE>)"
 
 
 def _nearest(centres: Sequence[Point]) -> Column:
     """The place, from 0, of the centre nearest to a row's point."""
     distances = _distances(centres)
-    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
+    return F.expr(f"CAST(array_position({distances}, array_min({distances})) - 1 AS INT)")
 
 
 def _starts(points: DataFrame, seed: int) -> list[list[Point]]:
@@ -110,9 +115,9 @@ def _starts(points: DataFrame, seed: int) -> list[list[Point]]:
     drawn = [tuple(row) for row in shuffled.select("x", "y").take(_RANDOM_STARTS * CLUSTERS)]
     if not drawn:
         return []
-    [age_groups] = _members(points, [bucketize(F.col("age"), AGE_EDGES, range(CLUSTERS))])
+    [age_groups] = _members(points, [bucket_no(F.col("age"), AGE_EDGES)])
     random_starts = [drawn[first : first + CLUSTERS] for first in range(0, len(drawn), CLUSTERS)]
-    return [sorted(group.mean for group in age_groups.values()), *random_starts]
+    return [_means(age_groups), *random_starts]
 
 
 def _members(points: DataFrame, assignments: Sequence[Column]) -> list[dict[int, _Members]]:
@@ -120,7 +125,7 @@ def _members(points: DataFrame, assignments: Sequence[Column]) -> list[dict[int,
     totals = (
         points.select(F.posexplode(F.array(*assignments)).alias("way", "cluster"), "*")
         .groupBy("way", "cluster")
-        .agg(F.sum("n"), F.sum(F.col("n") * F.col("age")), F.sum(F.col("n") * F.col("income")))
+        .agg(F.expr("sum(n)"), F.expr("sum(n * age)"), F.expr("sum(n * income)"))
     )
     found: list[dict[int, _Members]] = [{} for _ in assignments]
     for way, cluster, size, ages, incomes in totals.collect():
@@ -129,21 +134,21 @@ def _members(points: DataFrame, assignments: Sequence[Column]) -> list[dict[int,
     return found
 
 
+def _means(members: dict[int, _Members]) -> list[Point]:
+    return [members[place].mean for place in sorted(members)]
+
+
 def _topped_up(points: DataFrame, centres: list[Point]) -> list[Point]:
     """Make up for missing centres with the points that lie farthest from all others."""
     while len(centres) < CLUSTERS:
-        apart = points.select(F.array_min(_distances(centres)).alias("distance"), "x", "y")
-        distance, *farthest = apart.agg(F.max(F.struct("*"))).first()[0]
+        remotest = f"max(struct(array_min({_distances(centres)}), x, y))"
+        distance, x, y = points.selectExpr(remotest).first()[0]
         if distance == 0:
             break
-        centres = [*centres, tuple(farthest)]
+        centres = [*centres, (x, y)]
     return centres
 
 
-def _are_close(centres: Sequence[Point], others: Sequence[Point]) -> bool:
-    return len(centres) == len(others) and max(map(math.dist, centres, others)) <= _SETTLED_WITHIN
-
-
 def _spread(centres: Sequence[Point], members: dict[int, _Members]) -> float:
     """The summed squared distance to ``centres``, less a term that is the same for any centres."""
     return math.fsum(

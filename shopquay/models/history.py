@@ -1,4 +1,4 @@
-"""Splitting the clickstream into the history that models learn from and the week that tests them."""
+"""Splitting events into the history that models learn from and the week that tests them."""
 
 from __future__ import annotations
 

@@ -1,49 +1,90 @@
-"""Logistic regression that stays well-defined on little, one-sided or no training data."""
+"""Logistic regression, trained by Spark ML and applied as a plain column expression."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
+from itertools import islice
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopquay.sources.literals import from_rows
+from shopquay.sources.storage import StoragePath
 from shopquay.workspace import Scratch
 
 _PRIOR_PRECISION = 2.0
 _TOLERANCE = 1e-4
-_LEAST_PROBABILITY = 1e-9
+_MAX_LOG_ODDS = 20.0
+
+
+@dataclass(frozen=True)
+class LogisticModel:
+    """Log odds as a sum: the intercept, a slope per numeric input and an effect per category."""
+
+    intercept: float
+    slopes: dict[str, float]
+    effects: dict[str, list[float]]
+
+    def probability(self) -> Column:
+        """The estimate of a true label from a row's inputs, strictly between 0 and 1."""
+        terms = [F.col(name) * slope for name, slope in self.slopes.items()]
+        terms += [F.get(F.lit(effects), name) for name, effects in self.effects.items()]
+        log_odds = sum(terms, F.lit(self.intercept))
+        bounded = F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
+        return (1 / (1 + F.exp(-bounded))).alias("probability")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a JSON file."""
+        StoragePath(spark, path).write_text(json.dumps(asdict(self)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LogisticModel:
+        """The model that :meth:`save` stored."""
+        text = StoragePath(spark, path).read_text()
+        if text is None:
+            raise FileNotFoundError(f"There is no model at {path}")
+        return cls(**json.loads(text))
 
 
 def fit_logistic(
-    examples: DataFrame, featurizer: Transformer, neutral: Mapping[str, object]
-) -> PipelineModel:
-    """Learn the boolean ``label`` from the ``features`` that ``featurizer`` makes of the inputs.
+    examples: DataFrame, numbers: Sequence[str] = (), categories: Mapping[str, int] | None = None
+) -> LogisticModel:
+    """Learn the boolean ``label`` from the columns ``numbers`` and ``categories``.
 
-    ``neutral`` names the input columns, each with a value that says nothing. One such example of
-    either label is added, as in Laplace smoothing, and the penalty on the weights fades as the
-    data grows. Equal examples are counted first, so the solver passes over distinct ones only.
+    ``categories`` maps each column of integer codes from 0 to its number of codes. Equal examples
+    are counted first, so the solver passes over distinct ones only. The model is well-defined on
+    little, one-sided or no data: a blank example of either label is added, as in Laplace smoothing,
+    and the weights bear a penalty that fades as the data grows.
     """
-    spark = examples.sparkSession
-    counted = examples.groupBy(*neutral, F.col("label").cast("double")).agg(F.count("*").alias("n"))
-    prior = from_rows(spark, [(*neutral.values(), label, 1) for label in (0.0, 1.0)], counted.schema)
+    spark, categories = examples.sparkSession, categories or {}
+    inputs = [F.array(*numbers), *[_one_hot(name, codes) for name, codes in categories.items()]]
+    counted = (
+        examples.groupBy(*numbers, *categories, F.col("label").cast("double"))
+        .agg(F.count("*").alias("n"))
+        .select(F.concat(*inputs).cast("array<double>").alias("features"), "label", "n")
+    )
+    blank = [0.0] * (len(numbers) + sum(categories.values()))
+    prior = from_rows(spark, [(blank, 0.0, 1), (blank, 1.0, 1)], counted.schema)
     with Scratch(spark, "training") as scratch:
         training = scratch.save(counted.unionByName(prior))
-        regression = LogisticRegression(
-            weightCol="n",
-            probabilityCol="_probabilities",
-            regParam=_PRIOR_PRECISION / training.agg(F.sum("n")).first()[0],
-            standardization=False,
-            tol=_TOLERANCE,
+        penalty = _PRIOR_PRECISION / training.agg(F.sum("n")).first()[0]
+        solver = LogisticRegression(
+            weightCol="n", regParam=penalty, standardization=False, tol=_TOLERANCE
         )
-        return Pipeline(stages=[featurizer, regression]).fit(training)
+        fitted = solver.fit(training.withColumn("features", array_to_vector(F.col("features"))))
+    # The last digits depend on the order in which tasks finish; without them a fit is repeatable.
+    weights = (round(w, 6) for w in (fitted.intercept, *fitted.coefficients.toArray().tolist()))
+    return LogisticModel(
+        intercept=next(weights),
+        slopes={name: next(weights) for name in numbers},
+        effects={name: list(islice(weights, codes)) for name, codes in categories.items()},
+    )
 
 
-def with_probability(rows: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``probability``, the model's estimate of a true label, strictly between 0 and 1."""
-    estimate = vector_to_array(F.col("_probabilities"))[1]
-    bounded = F.greatest(F.least(estimate, F.lit(1 - _LEAST_PROBABILITY)), F.lit(_LEAST_PROBABILITY))
-    return model.transform(rows).select(*rows.columns, bounded.alias("probability"))
+def _one_hot(name: str, codes: int) -> Column:
+    every_code = F.sequence(F.lit(0), F.lit(codes - 1))
+    return F.transform(every_code, lambda code: (code == F.col(name)).cast("double"))

@@ -2,36 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopquay.events.types import ADD_TO_CART, PURCHASE, is_type
 from shopquay.functions.times import DAY, WEEK, micros, utc_date
 from shopquay.models.history import Timeline, split_at
-from shopquay.models.logistic import fit_logistic, with_probability
-
-_FEATURES = ("event_rate", "cart_rate", "purchase_rate", "active_day_rate", "idleness")
-
-
-def fit_propensity_model(timeline: Timeline) -> PipelineModel:
+from shopquay.models.logistic import LogisticModel, fit_logistic
+
+# Counts become weekly rates, so that histories of different length compare. Ratios start from a
+# typical week or twenty typical events, so that a user with few events does not look extreme.
+_FEATURES = {
+    "event_rate": "log1p(events / weeks)",
+    "cart_rate": "log1p(carts / weeks)",
+    "purchase_rate": "log1p(past_purchases / weeks)",
+    "active_day_rate": "log1p(active_days / weeks)",
+    "regularity": "ln(active_days / (known_days + 7))",
+    "cart_share": "ln((carts + 2) / (events + 20))",
+    "purchase_share": "ln((past_purchases + 1) / (events + 20))",
+    "idleness": "log1p(idle_days)",
+}
+
+
+def fit_propensity_model(timeline: Timeline) -> LogisticModel:
     """Learn from history alone: its last week is what the behaviour before it should foretell.
 
     A history of less than two weeks is halved instead.
     """
     lead = min(micros(WEEK), (timeline.cutoff - timeline.start) // 2)
     rehearsal = split_at(timeline.history, timeline.start, timeline.cutoff - lead)
-    assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    examples = _users(rehearsal).withColumnRenamed("bought", "label")
-    return fit_logistic(examples, assembler, dict.fromkeys(_FEATURES, 0.0))
+    return fit_logistic(_users(rehearsal).withColumnRenamed("bought", "label"), list(_FEATURES))
 
 
-def score_propensity(timeline: Timeline, model: PipelineModel) -> DataFrame:
-    """Each user of the history: ``past_purchases``, whether they ``bought`` later, ``probability``."""
-    scored = with_probability(_users(timeline), model)
-    return scored.select("user_id", "past_purchases", "bought", "probability")
+def score_propensity(timeline: Timeline, model: LogisticModel) -> DataFrame:
+    """Each user of the history: ``past_purchases``, ``bought`` after it, and ``probability``."""
+    return _users(timeline).select("user_id", "past_purchases", "bought", model.probability())
 
 
 def area_under_roc(scored: DataFrame, score: str = "probability") -> float:
@@ -41,23 +47,20 @@ def area_under_roc(scored: DataFrame, score: str = "probability") -> float:
 
 
 def _users(timeline: Timeline) -> DataFrame:
-    """Each user's behaviour in the history, and whether they bought afterwards.
-
-    Counts become logarithms of weekly rates, so that histories of different length compare.
-    """
-    weeks = max(timeline.cutoff - timeline.start, 1) / micros(WEEK)
+    """Each user's behaviour in the history, and whether they bought afterwards."""
 
-    def rate(count: Column) -> Column:
-        return F.log1p(count / weeks)
+    def days_since(time: Column) -> Column:
+        return F.floor((timeline.cutoff - F.unix_micros(time)) / micros(DAY))
 
-    idle_days = F.floor((timeline.cutoff - F.max(F.unix_micros("event_time"))) / micros(DAY))
-    behaviour = timeline.history.groupBy("user_id").agg(
+    totals = timeline.history.groupBy("user_id").agg(
+        F.count("*").alias("events"),
+        F.count_if(is_type(ADD_TO_CART)).alias("carts"),
         F.count_if(is_type(PURCHASE)).alias("past_purchases"),
-        rate(F.count("*")).alias("event_rate"),
-        rate(F.count_if(is_type(ADD_TO_CART))).alias("cart_rate"),
-        rate(F.count_if(is_type(PURCHASE))).alias("purchase_rate"),
-        rate(F.count_distinct(utc_date("event_time"))).alias("active_day_rate"),
-        F.log1p(idle_days).alias("idleness"),
+        F.count_distinct(utc_date("event_time")).alias("active_days"),
+        days_since(F.min("event_time")).alias("known_days"),
+        days_since(F.max("event_time")).alias("idle_days"),
+        F.lit(max(timeline.cutoff - timeline.start, 1) / micros(WEEK)).alias("weeks"),
     )
+    behaviour = totals.withColumns({name: F.expr(sql) for name, sql in _FEATURES.items()})
     buyers = timeline.future.where(is_type(PURCHASE)).select("user_id", F.lit(True).alias("bought"))
     return behaviour.join(buyers.distinct(), "user_id", "left").fillna({"bought": False})

@@ -33,7 +33,7 @@ def car_ownership_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's estimated probability of owning a car."""
     customers, base = read_table(spark, data_dir, "ecommerce"), scratch_folder(spark, "cars")
     model = cars.fit_car_model(customers)
-    model.save(f"{base}/model")
+    model.save(spark, f"{base}/model.json")
     scored = cars.score_car_ownership(customers, model)
     _report(spark, base, held_out_log_loss=cars.held_out_log_loss(scored))
     return scored
@@ -44,7 +44,7 @@ def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     base = scratch_folder(spark, "propensity")
     timeline = hold_out_last_week(read_table(spark, data_dir, "clickstream"))
     model = propensity.fit_propensity_model(timeline)
-    model.save(f"{base}/model")
+    model.save(spark, f"{base}/model.json")
     scored = write_and_read(propensity.score_propensity(timeline, model), f"{base}/scores")
     _report(spark, base, area_under_roc=propensity.area_under_roc(scored))
     return scored

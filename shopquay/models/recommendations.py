@@ -69,7 +69,8 @@ def _leader(label: str, strength: Column | str) -> Column:
 
 def _users_by_favourite(interests: DataFrame) -> DataFrame:
     """The first groups: users who spent most events on the same product."""
-    return interests.groupBy("user_id").agg(_leader("product_id", "events"), F.count("*").alias("seen"))
+    favourite = _leader("product_id", "events")
+    return interests.groupBy("user_id").agg(favourite, F.count("*").alias("seen"))
 
 
 def _fans(interests: DataFrame, users: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def _product_homes(fans: DataFrame) -> DataFrame:
     sized = with_group_values(fans, ["group"], "product_id", of_group=F.sum("fans"))
     sized = with_group_values(sized, ["product_id"], "group", of_product=F.sum("fans"))
     surplus = F.col("fans") - F.col("of_group") / total * F.col("of_product")
-    return sized.withColumn("surplus", surplus).groupBy("product_id").agg(_leader("group", "surplus"))
+    return sized.groupBy("product_id").agg(_leader("group", surplus))
 
 
 def _users_by_majority(interests: DataFrame, homes: DataFrame) -> DataFrame:
@@ -100,7 +101,9 @@ def _charts(fans: DataFrame) -> DataFrame:
     return placed.drop("fewest_last")
 
 
-def _unseen(memberships: DataFrame, charts: DataFrame, interests: DataFrame, size: int) -> DataFrame:
+def _unseen(
+    memberships: DataFrame, charts: DataFrame, interests: DataFrame, size: int
+) -> DataFrame:
     """Scored candidates that are certain to hold each user's ``size`` best unseen products.
 
     A user who has seen ``n`` products needs the first ``n + size`` places of their two charts.

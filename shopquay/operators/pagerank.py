@@ -2,84 +2,106 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopquay.operators.joins import with_group_values
+from shopquay.functions.structs import one_row_each
 from shopquay.session import parallelism
+from shopquay.sources.literals import from_rows
 from shopquay.workspace import Scratch, materialize
 
 DEFAULT_ITERATIONS = 20
 DEFAULT_DAMPING = 0.85
 
+_POOL = ""
+_ITERATIONS_PER_SAVE = 4
+
 
 def page_rank(
     edges: DataFrame, iterations: int = DEFAULT_ITERATIONS, damping: float = DEFAULT_DAMPING
 ) -> DataFrame:
     """The ``score`` of each ``node`` of the edges ``(source, target, weight)``; scores sum to 1.
 
-    All nodes start equal. A node hands its score on in proportion to its edges' weights, or evenly
-    to all nodes if it has no edges. The edges are partitioned once and stay in place, with those of
-    a hub cut into several bundles, so an iteration moves only scores. Each iteration is stored.
+    Nodes are non-empty text and start equal. A node hands ``damping`` of its score on in proportion
+    to its edges' weights. The rest, or all if it has no edges, is shared evenly among all nodes.
+
+    That even share is the score of one extra node, the pool, so an iteration is just one join and
+    one sum, with no total to wait for in between. The links are partitioned once and stay in place,
+    those of a hub cut into several bundles; only scores move. Lineage is cut every few iterations.
     """
     spark = edges.sparkSession
     with Scratch(spark, "pagerank") as scratch:
-        bundles = scratch.save(_bundled(scratch.save(edges)))
-        received = scratch.save(_nodes(bundles))
-        node_count = max(received.count(), 1)
-        links = bundles.drop("bundles").repartition(parallelism(spark), "source", "bundle")
+        links, scores = _links_and_pool(scratch.save(edges), damping, scratch)
+        links = links.repartition(parallelism(spark), "source", "bundle")
         links = links.sortWithinPartitions("source", "bundle").persist()
         try:
-            even_share = 1 / node_count
-            for _iteration in range(iterations):
-                total = Observation()
-                handed_on = _hand_on(received, even_share, links, damping)
-                received = scratch.save(handed_on.observe(total, F.sum("received").alias("sum")))
-                even_share = (1 - (total.get["sum"] or 0)) / node_count
+            # The first step only deals the starting scores out of the pool.
+            for step in range(iterations + 1):
+                scores = _hand_on(scores, links)
+                if 0 < step < iterations and step % _ITERATIONS_PER_SAVE == 0:
+                    scores = scratch.save(scores)
+            return materialize(scores.where(F.col("node") != _POOL).drop("bundles"), "scores")
         finally:
             links.unpersist()
-        scores = received.select("node", (F.col("received") + even_share).alias("score"))
-        return materialize(scores, "scores")
 
 
-def _bundled(edges: DataFrame) -> DataFrame:
-    """Each edge's ``share`` of its source's score, and its ``bundle`` among the source's ``bundles``."""
+def _links_and_pool(
+    edges: DataFrame, damping: float, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The ``factor`` by which each ``source`` feeds each ``node``, and the pool's first score."""
+    ends = edges.select(
+        one_row_each(
+            [
+                {"node": F.col("source"), "weight": F.col("weight")},
+                {"node": F.col("target"), "weight": None},
+            ]
+        )
+    )
     bundle_size = max(edges.count() // (4 * parallelism(edges.sparkSession)), 1)
-    totals = with_group_values(edges, ["source"], "target", edges=F.count("*"), out=F.sum("weight"))
-    bundles = F.ceil(F.col("edges") / bundle_size)
-    return totals.select(
-        "source",
-        "target",
-        (F.col("weight") / F.col("out")).alias("share"),
-        (F.pmod(F.xxhash64("target"), bundles) + 1).alias("bundle"),
-        bundles.alias("bundles"),
+    bundles = F.greatest(F.ceil(F.count("weight") / bundle_size), F.lit(1))
+    nodes = scratch.save(
+        ends.groupBy("node").agg(F.sum("weight").alias("outflow"), bundles.alias("bundles"))
     )
+    node_count = max(nodes.count(), 1)
+    pool_bundles = math.ceil(node_count / bundle_size)
 
-
-def _nodes(bundles: DataFrame) -> DataFrame:
-    """Every node, with nothing received yet; ``bundles`` is null for a node without edges."""
-    sources = bundles.select(F.col("source").alias("node"), "bundles")
-    targets = bundles.select(F.col("target").alias("node"), F.lit(0.0).alias("received"))
-    return _gathered(sources, targets)
-
-
-def _hand_on(nodes: DataFrame, even_share: float, links: DataFrame, damping: float) -> DataFrame:
-    """One iteration. A node's score is what it ``received`` along edges plus ``even_share``."""
-    senders = nodes.select(
-        F.col("node").alias("source"),
-        F.explode(F.sequence(F.lit(1), "bundles")).alias("bundle"),
-        ((F.col("received") + even_share) * damping).alias("sent"),
+    senders = nodes.toDF("source", "source_outflow", "source_bundles")
+    along_edges = edges.join(senders, "source").select(
+        "source",
+        "source_bundles",
+        F.col("target").alias("node"),
+        (damping * F.col("weight") / F.col("source_outflow")).alias("factor"),
     )
-    arriving = links.join(senders, ["source", "bundle"]).select(
-        F.col("target").alias("node"), (F.col("sent") * F.col("share")).alias("received")
+    from_pool = nodes.withColumns(
+        {"source": F.lit(_POOL), "source_bundles": F.lit(pool_bundles), "factor": F.lit(1.0)}
     )
-    return _gathered(nodes.select("node", "bundles"), arriving)
+    # Of all that reaches a node, the pool gets at once what the node will not hand on next time.
+    spilled = F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping) / node_count
+    receivers = one_row_each(
+        [
+            {"node": F.col("node"), "bundles": F.col("bundles"), "factor": F.col("factor")},
+            {"node": _POOL, "bundles": pool_bundles, "factor": F.col("factor") * spilled},
+        ]
+    )
+    links = (
+        along_edges.join(nodes, "node")
+        .unionByName(from_pool)
+        .select("source", F.pmod(F.xxhash64("node"), "source_bundles").alias("bundle"), receivers)
+        .groupBy("source", "bundle", "node", "bundles")
+        .agg(F.sum("factor").alias("factor"))
+    )
+    pool = [(_POOL, pool_bundles, 1 / node_count)]
+    return links, from_rows(edges.sparkSession, pool, "node string, bundles bigint, score double")
 
 
-def _gathered(nodes: DataFrame, arriving: DataFrame) -> DataFrame:
-    received = F.coalesce(F.sum("received"), F.lit(0.0))
+def _hand_on(scores: DataFrame, links: DataFrame) -> DataFrame:
+    senders = scores.selectExpr(
+        "node AS source", "explode(sequence(0, bundles - 1)) AS bundle", "score"
+    )
     return (
-        nodes.unionByName(arriving, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.max("bundles").alias("bundles"), received.alias("received"))
+        links.join(senders, ["source", "bundle"])
+        .groupBy("node", "bundles")
+        .agg(F.expr("sum(score * factor) AS score"))
     )

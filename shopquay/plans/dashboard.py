@@ -37,8 +37,9 @@ def stack_panels(dashboard: Dashboard) -> DataFrame:
         F.lit("histogram").alias("panel"), age_group_order().alias("row_no"), "*"
     )
     size = dashboard.size.select(F.lit("count").alias("panel"), F.lit(1).alias("row_no"), "*")
+    in_id_order = F.sort_array(F.collect_list(F.struct(*CUSTOMER_COLUMNS)))
     first_rows = (
-        dashboard.preview.agg(F.sort_array(F.collect_list(F.struct(*CUSTOMER_COLUMNS))).alias("rows"))
+        dashboard.preview.agg(in_id_order.alias("rows"))
         .select(F.posexplode("rows").alias("place", "row"))
         .select(F.lit("preview").alias("panel"), (F.col("place") + 1).alias("row_no"), "row.*")
     )

@@ -26,6 +26,12 @@ class Check:
     min_value: float | None = None
     max_value: float | None = None
 
+    def __post_init__(self) -> None:
+        # A NaN bound is no bound. Left in place, it would also make the check unequal to itself.
+        for name in ("min_value", "max_value"):
+            if math.isnan(getattr(self, name) or 0):
+                object.__setattr__(self, name, None)
+
     def __str__(self) -> str:
         bounds = f", {self.min_value}, {self.max_value}" if self.kind == BETWEEN else ""
         return f"{self.kind}({self.column}{bounds})"
@@ -46,9 +52,9 @@ class Check:
         if self.kind == NOT_NULL:
             return value.isNull()
         outside = F.isnan(value)
-        if _is_bound(self.min_value):
+        if self.min_value is not None:
             outside |= value < self.min_value
-        if _is_bound(self.max_value):
+        if self.max_value is not None:
             outside |= value > self.max_value
         return value.isNotNull() & outside
 
@@ -59,14 +65,10 @@ def not_null(column: str) -> Check:
 
 
 def between(column: str, min_value: float | None, max_value: float | None) -> Check:
-    """Expect ``column`` within inclusive bounds, of which ``None`` is open. Null passes, NaN fails."""
+    """Expect ``column`` within inclusive bounds; ``None`` is no bound. Null passes, NaN fails."""
     return Check(BETWEEN, column, min_value, max_value)
 
 
-def _is_bound(bound: float | None) -> bool:
-    return bound is not None and not math.isnan(bound)
-
-
 @dataclass(frozen=True)
 class Suite:
     """A named, reusable set of checks."""

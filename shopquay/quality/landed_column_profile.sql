@@ -28,7 +28,8 @@ WITH profiles(
     FROM ecommerce_landed
     UNION ALL
     SELECT 'phone_number', count(*), count(*) - count(phone_number), count(DISTINCT phone_number),
-           NULL, NULL, count(*) FILTER (trim(phone_number, ' ') = ''), max(length(phone_number))::INT
+           NULL, NULL, count(*) FILTER (trim(phone_number, ' ') = ''),
+           max(length(phone_number))::INT
     FROM ecommerce_landed
 )
 SELECT * FROM profiles

@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 from shopquay.operators.joins import broadcast_if_small
 from shopquay.quality.checks import Suite
 from shopquay.quality.validation import validate
-from shopquay.sources.files import (
-    ParquetFolder,
-    read_parquet,
-    replace_partitions,
-    write_parquet,
-)
+from shopquay.sources.files import ParquetFolder, replace_partitions, write_parquet
 
 LANDED = "landed"
 QUARANTINED = "quarantined"
@@ -52,11 +47,11 @@ def land_passing_rows(rows: DataFrame, suite: Suite, path: str) -> DataFrame:
     lost between them or end up in both. Returns the two folders together as read back.
     """
     suite.require_runnable(rows.schema)
-    judged = rows.withColumns(
+    checked = rows.withColumns(
         {
             "status": F.when(suite.violated(), QUARANTINED).otherwise(LANDED),
             "failed_columns": suite.failed_columns(),
         }
     )
-    write_parquet(judged, path, partition_by=["status"])
-    return read_parquet(rows.sparkSession, path, judged.schema).to(judged.schema.toNullable())
+    write_parquet(checked, path, partition_by=["status"])
+    return ParquetFolder(rows.sparkSession, path).read(checked.schema)

@@ -39,6 +39,7 @@ def learn_ranges(
     not_too_low = F.col("history_below") + F.col("history") >= _place(LOW_PERCENT)
     not_too_high = F.col("history_below") < _place(HIGH_PERCENT)
     usual = not_too_low & not_too_high
+    drifted = F.col("violation_count") * 100 > F.col("recent_count") * DRIFT_PERCENT
     return (
         ranked.groupBy(*_SERIES, "history_count")
         .agg(
@@ -47,7 +48,7 @@ def learn_ranges(
             F.sum("recent").alias("recent_count"),
             F.sum(F.when(usual, 0).otherwise(F.col("recent"))).alias("violation_count"),
         )
-        .withColumn("drifted", F.col("violation_count") * 100 > F.col("recent_count") * DRIFT_PERCENT)
+        .withColumn("drifted", drifted)
     )
 
 
@@ -77,7 +78,10 @@ def _value_counts(trips: DataFrame, columns: Sequence[str], recent: timedelta) -
         .unpivot(["vendor_id", "is_recent"], list(columns), "column_name", "value")
         .dropna(subset=["value"])
         .groupBy(*_SERIES, "value")
-        .agg(F.count_if(~F.col("is_recent")).alias("history"), F.count_if("is_recent").alias("recent"))
+        .agg(
+            F.count_if(~F.col("is_recent")).alias("history"),
+            F.count_if("is_recent").alias("recent"),
+        )
     )
 
 

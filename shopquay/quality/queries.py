@@ -23,7 +23,9 @@ logger = logging.getLogger(__name__)
 CHECKED_TABLES = ("trips", "ecommerce", "clickstream")
 
 
-def validation_batches(spark: SparkSession, data_dir: str, split_by: str = "vendor_id") -> DataFrame:
+def validation_batches(
+    spark: SparkSession, data_dir: str, split_by: str = "vendor_id"
+) -> DataFrame:
     """The batches that splitting the trips by a column yields, with their sizes."""
     return list_batches(read_table(spark, data_dir, "trips"), split_by)
 
@@ -50,7 +52,7 @@ def vendor_gated_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     base, trips = scratch_folder(spark, "gated"), read_table(spark, data_dir, "trips")
     land_passing_batches(trips, TRIP_SUITE, "vendor_id", f"{base}/trips", f"{base}/report")
     logger.info("Rejected vendors and their failed checks are listed in %s/report", base)
-    return ParquetFolder(spark, f"{base}/trips").read(trips.schema).select(*trips.columns)
+    return ParquetFolder(spark, f"{base}/trips").read(trips.schema)
 
 
 def trips_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +70,8 @@ def landed_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of each customer column of the landed folder."""
-    return profile_columns(read_table(spark, data_dir, "ecommerce_landed").select(*CUSTOMER_COLUMNS))
+    landed = read_table(spark, data_dir, "ecommerce_landed")
+    return profile_columns(landed.select(*CUSTOMER_COLUMNS))
 
 
 def daily_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def validate_saved(definitions: DataFrame, tables: Mapping[str, DataFrame]) -> D
     for row in saved:
         found = counts.get(row.table_name, {}).get(_check_of(row))
         if found is None:
-            logger.info("Check %d of %s cannot run on %s", row.check_id, row.suite_name, row.table_name)
+            logger.info("The check %s cannot run on %s", _check_of(row), row.table_name)
         outcomes.append((row.check_id, row.suite_name, *(found or (None, None))))
 
     violations = F.col("violation_count")

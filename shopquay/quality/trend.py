@@ -25,13 +25,17 @@ def daily_trend(trips: DataFrame, suite: Suite = TRIP_SUITE) -> DataFrame:
         .agg(F.count("*").alias("row_count"), F.count_if(suite.violated()).alias("bad_rows"))
     )
     vendor = Window.partitionBy("vendor_id")
-    silent_until = F.coalesce(F.date_sub(F.lead("day").over(vendor.orderBy("day")), 1), "day")
-    is_active = F.col("pickup_date") == F.col("day")
+    silent_days = F.datediff(F.lead("day").over(vendor.orderBy("day")), "day") - 1
+    is_active = F.col("days_later") == 0
     all_days = (
-        active_days.withColumn("silent_until", silent_until)
-        .withColumn("day_offset", F.explode(F.sequence(F.lit(0), F.datediff("silent_until", "day"))))
-        .withColumn("pickup_date", F.date_add("day", "day_offset"))
-        .withColumns({n: F.when(is_active, F.col(n)).otherwise(0) for n in ("row_count", "bad_rows")})
+        active_days.withColumn("silent_days", F.coalesce(silent_days, F.lit(0)))
+        .withColumn("days_later", F.explode(F.sequence(F.lit(0), "silent_days")))
+        .select(
+            "vendor_id",
+            F.date_add("day", "days_later").alias("pickup_date"),
+            F.when(is_active, F.col("row_count")).otherwise(0).alias("row_count"),
+            F.when(is_active, F.col("bad_rows")).otherwise(0).alias("bad_rows"),
+        )
     )
     prior = vendor.orderBy("pickup_date").rowsBetween(-PRIOR_DAYS, -1)
     prior_rows = F.coalesce(F.sum("row_count").over(prior), F.lit(0))

@@ -35,7 +35,7 @@ class QualityError(Exception):
     """Rows were held back because they failed a suite."""
 
     def __init__(self, suite: Suite, verdict: Verdict) -> None:
-        failures = (f"{check} in {verdict.violations[check]} rows" for check in verdict.failed_checks)
+        failures = (f"{check} in {n} rows" for check, n in verdict.violations.items() if n)
         super().__init__(f"The suite {suite.name!r} failed: {', '.join(failures)}")
         self.verdict = verdict
 

@@ -24,8 +24,8 @@ def qualified_name(*parts: str) -> str:
 class CatalogTable:
     """The table ``catalog.namespace.table``; the namespace and the table are created on demand.
 
-    In Spark's own catalog the files lie below ``warehouse`` if one is given. Any other catalog,
-    such as one for ``table_format="iceberg"``, places its tables by its own warehouse setting.
+    The files lie below ``warehouse`` if one is given. With ``table_format="iceberg"``, which needs
+    Iceberg's Spark runtime, a catalog that the session does not know is set up on that warehouse.
     """
 
     spark: SparkSession
@@ -38,6 +38,8 @@ class CatalogTable:
     def __post_init__(self) -> None:
         for part in (self.catalog, self.namespace, self.table):
             require_identifier(part)
+        if self.table_format == "iceberg" and self.warehouse and self.catalog != DEFAULT_CATALOG:
+            _ensure_iceberg_catalog(self.spark, self.catalog, self.warehouse)
 
     def __str__(self) -> str:
         return self.name
@@ -76,3 +78,11 @@ class CatalogTable:
             if self.warehouse:
                 writer = writer.option("path", f"{self.warehouse}/{self.namespace}/{self.table}")
         writer.saveAsTable(self.name)
+
+
+def _ensure_iceberg_catalog(spark: SparkSession, catalog: str, warehouse: str) -> None:
+    setting = f"spark.sql.catalog.{catalog}"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "org.apache.iceberg.spark.SparkCatalog")
+        spark.conf.set(f"{setting}.type", "hadoop")
+        spark.conf.set(f"{setting}.warehouse", warehouse)

@@ -123,10 +123,12 @@ class ParquetFolder:
         return StoragePath(self.spark, self.path).exists()
 
     def read(self, schema: StructType | None = None) -> DataFrame:
-        """The landed rows. With a ``schema``, a folder that does not exist yet reads as empty."""
-        if schema and not self.exists():
-            return self.spark.read.schema(schema).parquet()
-        return read_parquet(self.spark, self.path, schema, merge_schemas=True)
+        """The landed rows, or the columns of ``schema``; then a missing folder reads as empty."""
+        if not schema:
+            return read_parquet(self.spark, self.path, merge_schemas=True)
+        paths = [self.path] if self.exists() else []
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return rows if rows.columns == schema.names else rows.to(schema.toNullable())
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the folder's whole content and return their number."""

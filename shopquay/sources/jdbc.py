@@ -14,6 +14,8 @@ from pyspark.sql.types import IntegralType, StructType
 from shopquay.schemas import require_identifier, require_integer_key
 from shopquay.sources.keyed import KeySpan, select_increment
 
+DEFAULT_CONNECTIONS = 8
+
 _FETCH_ROWS = 10_000
 _HISTOGRAM_BARS = 256
 
@@ -26,7 +28,7 @@ class Database:
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     jdbc_class: str | None = None
-    connections: int = 8
+    connections: int = DEFAULT_CONNECTIONS
 
     @classmethod
     def postgres(cls, host: str, port: int, name: str, **settings: object) -> Database:
@@ -162,5 +164,5 @@ def read_jdbc_after(
     after: int | None,
     upto: int | None = None,
 ) -> DataFrame:
-    """The rows of a database table with ``after < key <= upto``; the database does the filtering."""
+    """The rows of a database table with ``after < key <= upto``, filtered by the database."""
     return JdbcSource(spark, database, table).read_range(key, after, upto)

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from shopquay.events.types import ADD_TO_CART, PURCHASE, is_type
 from shopquay.functions.structs import one_row_each
@@ -18,8 +18,9 @@ from shopquay.sources.versioned import MergedTable
 from shopquay.streaming.runs import StreamRun
 
 _PAIR = ("user_id", "product_id")
+_PERIOD = (*_PAIR, "period")
 _ADDITION = ("id", *_PAIR, "event_time")
-_STORED_ADDITION = StructType([*[EVENT[n] for n in _ADDITION], StructField("cleared", BooleanType())])
+_STORED_ADDITION = StructType([EVENT[name] for name in _ADDITION]).add("cleared", "boolean")
 
 
 class LiveAbandonedCarts:
@@ -32,7 +33,7 @@ class LiveAbandonedCarts:
 
     def __init__(self, spark: SparkSession, path: str, patience: timedelta = HOUR) -> None:
         self.additions = MergedTable(spark, f"{path}/additions", ["id"], _merge_additions)
-        self.purchases = MergedTable(spark, f"{path}/purchases", [*_PAIR, "period"], _merge_purchases)
+        self.purchases = MergedTable(spark, f"{path}/purchases", _PERIOD, _merge_purchases)
         self._patience = patience
 
     def follow(self, events: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -49,7 +50,8 @@ class LiveAbandonedCarts:
 
     def _apply(self, events: DataFrame, _batch_no: int) -> None:
         time, is_relevant = F.unix_micros("event_time"), is_type(ADD_TO_CART) | is_type(PURCHASE)
-        earliest, latest, size = events.agg(F.min(time), F.max(time), F.count_if(is_relevant)).first()
+        extent = events.agg(F.min(time), F.max(time), F.count_if(is_relevant))
+        earliest, latest, size = extent.first()
         if latest is None:
             return
         bought = events.where(is_type(PURCHASE)).select(
@@ -67,16 +69,16 @@ class LiveAbandonedCarts:
             ~F.col("cleared") & (F.col("event_time") >= instant(earliest - micros(self._patience)))
         )
         old_purchases = self.purchases.unmerged(bought.schema).where(F.col("last") >= earliest)
-        judged = self._judge(
+        decided = self._clear(
             touched(old_additions).unionByName(added, allowMissingColumns=True),
             touched(old_purchases).unionByName(bought),
         )
-        changed = judged.where(F.col("is_new") | F.col("cleared")).select(*_STORED_ADDITION.names)
+        changed = decided.where(F.col("is_new") | F.col("cleared")).select(*_STORED_ADDITION.names)
         latest = max(latest, self.additions.version().notes.get("latest", latest))
         self.additions.upsert(changed, latest=latest)
         self.purchases.upsert(bought)
 
-    def _judge(self, additions: DataFrame, purchases: DataFrame) -> DataFrame:
+    def _clear(self, additions: DataFrame, purchases: DataFrame) -> DataFrame:
         """Set ``cleared`` on each addition by what ``purchases`` say."""
         period, time = F.col("period"), F.unix_micros("event_time")
         reach = one_row_each(
@@ -85,14 +87,14 @@ class LiveAbandonedCarts:
                 {"period": period - 1, "last": None, "next": F.col("first")},
             ]
         )
-        together = additions.withColumn("period", period_no("event_time", self._patience)).unionByName(
-            purchases.select(*_PAIR, reach), allowMissingColumns=True
-        )
+        placed = additions.withColumn("period", period_no("event_time", self._patience))
+        together = placed.unionByName(purchases.select(*_PAIR, reach), allowMissingColumns=True)
         informed = with_group_values(
-            together, [*_PAIR, "period"], "id", last_here=F.max("last"), first_next=F.min("next")
+            together, _PERIOD, "id", last_here=F.max("last"), first_next=F.min("next")
         )
-        cleared = (F.col("last_here") >= time) | (F.col("first_next") <= time + micros(self._patience))
-        return informed.where(F.col("id").isNotNull()).withColumn("cleared", cleared.eqNullSafe(True))
+        deadline = time + micros(self._patience)
+        cleared = (F.col("last_here") >= time) | (F.col("first_next") <= deadline)
+        return informed.dropna(subset="id").withColumn("cleared", cleared.eqNullSafe(True))
 
 
 def _merge_additions(rows: DataFrame) -> DataFrame:
@@ -100,4 +102,4 @@ def _merge_additions(rows: DataFrame) -> DataFrame:
 
 
 def _merge_purchases(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_PAIR, "period").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return rows.groupBy(*_PERIOD).agg(F.min("first").alias("first"), F.max("last").alias("last"))

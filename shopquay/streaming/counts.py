@@ -81,4 +81,6 @@ def _table_of_counts(spark: SparkSession, path: str, keys: Sequence[str]) -> Mer
 
 
 def _store_updates(counts: DataFrame, table: MergedTable, run: StreamRun) -> StreamingQuery:
-    return run.for_each_batch(counts, lambda batch, _: table.upsert(batch), table, output_mode="update")
+    return run.for_each_batch(
+        counts, lambda batch, _: table.upsert(batch), table, output_mode="update"
+    )

@@ -39,7 +39,9 @@ class LiveCustomers:
 
     def follow(self, changes: DataFrame, run: StreamRun) -> StreamingQuery:
         """Upsert arriving changes. The largest change id wins, so a replay changes nothing."""
-        return run.for_each_batch(changes, lambda batch, _: merge_changes(self.table, batch), self.table)
+        return run.for_each_batch(
+            changes, lambda batch, _: merge_changes(self.table, batch), self.table
+        )
 
     def read(self) -> DataFrame:
         """One row per customer ever known, with ``last_change_id`` and ``is_deleted``."""
@@ -64,7 +66,8 @@ class LiveAgeHistogram:
         """Count ``customers``, unless an earlier run has started the histogram, and publish it."""
         if not self.table.exists():
             states = initial_states(customers).select(*self._STATE)
-            self.table.replace(states, counts=count_age_groups(customers).collect())
+            counts = [tuple(row) for row in count_age_groups(customers).collect()]
+            self.table.replace(states, counts=counts)
         self._publish()
 
     def follow(self, changes: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -80,7 +83,8 @@ class LiveAgeHistogram:
         return Counter(dict(self.table.version().notes.get("counts", [])))
 
     def _apply(self, arrived: DataFrame, _batch_no: int) -> None:
-        stored = narrow_to_keys(self.table.unmerged(arrived.schema), arrived, ["id"], arrived.count())
+        stored = self.table.unmerged(arrived.schema)
+        stored = narrow_to_keys(stored, arrived, ["id"], arrived.count())
         counts = self._counts()
         counts.update(dict(_group_movements(stored, arrived).collect()))
         self.table.upsert(arrived, counts=[item for item in counts.items() if item[1]])
@@ -97,10 +101,11 @@ def _group_movements(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     def latest(condition: Column) -> Column:
         return F.max(F.when(condition, F.struct("last_change_id", "is_deleted", "age")))
 
-    states = stored.withColumn("is_stored", F.lit(True)).unionByName(arrived, allowMissingColumns=True)
     moves = one_row_each([{"state": F.col("old"), "step": -1}, {"state": F.col("new"), "step": 1}])
     return (
-        states.groupBy("id")
+        stored.withColumn("is_stored", F.lit(True))
+        .unionByName(arrived, allowMissingColumns=True)
+        .groupBy("id")
         .agg(latest(F.col("is_stored")).alias("old"), latest(F.lit(True)).alias("new"))
         .select(moves)
         .select("state.*", "step")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,14 @@ from shopquay.schemas import EVENT, EVENT_COLUMNS, MESSAGE
 from shopquay.sources.versioned import MergedTable
 from shopquay.streaming.runs import StreamRun
 
+_STORED_EVENT = StructType([*EVENT, *[MESSAGE[name] for name in ARRIVAL_ORDER]])
+_SESSION = (
+    StructType([EVENT["user_id"]])
+    .add("session_start", "timestamp")
+    .add("session_end", "timestamp")
+    .add("event_count", "long")
+)
+
 
 class LiveEvents:
     """Each event of the topic once, although producers resend and consumers reread.
@@ -24,8 +33,6 @@ class LiveEvents:
     read later, and a copy is recognised however late it comes.
     """
 
-    _SCHEMA = StructType([*EVENT, *[MESSAGE[name] for name in ARRIVAL_ORDER]])
-
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = MergedTable(spark, path, ["id"], first_per_event)
 
@@ -37,19 +44,15 @@ class LiveEvents:
 
     def read(self) -> DataFrame:
         """One row per event id."""
-        return self.table.read(self._SCHEMA).select(*EVENT_COLUMNS)
+        return self.table.read(_STORED_EVENT).select(*EVENT_COLUMNS)
 
 
 class LiveSessions:
     """Users' visits, open ones included. A late event extends or joins the visits it touches."""
 
-    _SCHEMA = "user_id string, session_start timestamp_ltz, session_end timestamp_ltz, event_count bigint"
-
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = SESSION_GAP) -> None:
-        self.table = MergedTable(
-            spark, path, ["user_id"], lambda rows: merge_sessions(rows, "user_id", gap, event_count=F.sum)
-        )
-        self._schema = StructType.fromDDL(self._SCHEMA)
+        merge = partial(merge_sessions, key="user_id", gap=gap, event_count=F.sum)
+        self.table = MergedTable(spark, path, ["user_id"], merge)
 
     def follow(self, events: DataFrame, run: StreamRun) -> StreamingQuery:
         """Keep the table current from a stream of events.
@@ -65,9 +68,9 @@ class LiveSessions:
             if batch_no > last:
                 self.table.upsert(batch, batches={**applied, run.progress_path: batch_no})
 
-        singles = single_event_sessions(events).select(*self._schema.names)
+        singles = single_event_sessions(events).select(*_SESSION.names)
         return run.for_each_batch(singles, add, self.table)
 
     def read(self) -> DataFrame:
         """One row per visit."""
-        return self.table.read(self._schema)
+        return self.table.read(_SESSION)

@@ -52,7 +52,7 @@ def split_by_delay(
 ) -> StreamingQuery:
     """Land valid records as ``on_time``, or as ``late`` if they took over ``max_delay`` to arrive.
 
-    Unlike a watermark, this judges each record by its own times, so a replay gives the same split.
+    Unlike a watermark, this goes by each record's own times, so a replay gives the same split.
     """
 
     def by_delay(records: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def split_by_delay(
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of all folders below ``path``, each with its ``status``."""
-    return ParquetFolder(spark, path).read(_RECORD).select(*_RECORD.names)
+    return ParquetFolder(spark, path).read(_RECORD)
 
 
 def hourly_lateness(records: DataFrame) -> DataFrame:
@@ -81,16 +81,15 @@ def hourly_lateness(records: DataFrame) -> DataFrame:
 def _land_new(batch: DataFrame, path: str, route: Callable[[DataFrame], DataFrame]) -> None:
     """Append what ``route`` makes of the records in ``batch`` that have not landed yet."""
     records = batch.select(*ARRIVAL_ORDER, "payload").dropDuplicates(list(RECORD_KEY))
-    folder = ParquetFolder(
-        batch.sparkSession, path, {"status": F.col("status"), "received_date": utc_date("received_at")}
-    )
+    levels = {"status": F.col("status"), "received_date": utc_date("received_at")}
+    folder = ParquetFolder(batch.sparkSession, path, levels)
     if folder.exists():
         records = records.join(_landed_around(batch, path), list(RECORD_KEY), "left_anti")
     folder.append(route(records))
 
 
 def _landed_around(batch: DataFrame, path: str) -> DataFrame:
-    """The keys of the landed records that ``batch`` might repeat; other days are not even listed."""
+    """The keys of the landed records that ``batch`` might repeat; only its days are listed."""
     spark, received = batch.sparkSession, F.unix_micros("received_at")
     size, first, last, days = batch.agg(
         F.count("*"), F.min(received), F.max(received), F.collect_set(utc_date("received_at"))

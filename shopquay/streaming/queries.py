@@ -86,8 +86,8 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment folder that the arriving customer files have filled."""
-    path = scratch_folder(spark, "segment")
-    follow_segment(_stream(spark, data_dir, "ecommerce"), path, _fresh_run(spark)).awaitTermination()
+    path, customers = scratch_folder(spark, "segment"), _stream(spark, data_dir, "ecommerce")
+    follow_segment(customers, path, _fresh_run(spark)).awaitTermination()
     return read_parquet(spark, path, schemas.CUSTOMER)
 
 

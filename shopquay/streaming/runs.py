@@ -36,7 +36,7 @@ class StreamRun:
         *tables: VersionedTable,
         output_mode: str = "append",
     ) -> StreamingQuery:
-        """Call ``apply`` on each micro-batch and its number, then expire old versions of ``tables``.
+        """Call ``apply`` on each batch and its number, then expire old versions of ``tables``.
 
         After a stop the last batch may come again, so ``apply`` must be safe to repeat.
         """

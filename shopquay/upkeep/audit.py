@@ -25,7 +25,9 @@ def reconcile(source: DataFrame, landed: DataFrame, key: str = "id") -> DataFram
     copies = (
         landed.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.count("*").alias("copies"), F.min(values).alias("least"), F.max(values).alias("most"))
+        .agg(
+            F.count("*").alias("copies"), F.min(values).alias("least"), F.max(values).alias("most")
+        )
     )
     mark = landed.agg(F.max(key)).scalar()
     not_landed, original = F.col("copies").isNull(), F.col("original")
@@ -52,7 +54,7 @@ def key_gaps(source: DataFrame, landed: DataFrame, key: str = "id") -> DataFrame
     """
 
     def keys_of(rows: DataFrame, is_landed: bool) -> DataFrame:
-        return rows.select(F.col(key).cast("long").alias("key"), F.lit(is_landed).alias("is_landed"))
+        return rows.select(F.col(key).cast("long"), F.lit(is_landed)).toDF("key", "is_landed")
 
     both = keys_of(landed, True).unionByName(keys_of(source, False)).dropna()
     keys = materialize(both.groupBy("key").agg(F.bool_or("is_landed").alias("is_landed")), "keys")

@@ -1,4 +1,4 @@
-"""Audits and repairs of the landed customers in a folder of Parquet tables, which stays as it is."""
+"""Audits and repairs run on a folder of Parquet tables, which itself stays as it is."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Catalog tables with a history of versions, and the upkeep that frequent commits make necessary."""
+"""Catalog tables with a history of versions, and the upkeep that frequent commits call for."""
 
 from __future__ import annotations
 

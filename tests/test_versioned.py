@@ -1,0 +1,75 @@
+"""Tables that change in single commits."""
+
+from collections import Counter
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
+
+from shopquay.sources import versioned
+from shopquay.sources.literals import from_rows
+from shopquay.sources.storage import StoragePath
+from shopquay.sources.versioned import MergedTable, VersionedTable
+from shopquay.upkeep.tables import NamedVersionedTable, keep_up
+from tests.helpers import crash_at, keyed_rows, plan_of, spark_settings, values
+
+
+def sums(rows):
+    return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+
+def test_old_versions_stay_readable(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    assert table.read(keyed_rows(spark, []).schema).isEmpty()
+    table.append(keyed_rows(spark, [1]), origin="first")
+    table.append(keyed_rows(spark, [2]))
+    table.replace(keyed_rows(spark, [3]))
+    assert [values(table.read(number=n)) for n in table.history()] == [[1], [1, 2], [3]]
+    assert table.version().notes == {"origin": "first"}
+
+
+def test_a_stop_before_the_commit_changes_nothing(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.replace(keyed_rows(spark, [1]))
+    with crash_at(StoragePath, "write_text"):
+        table.replace(keyed_rows(spark, [2]))
+    assert values(VersionedTable(spark, str(tmp_path)).read()) == [1]
+
+
+def test_expiry_removes_only_what_the_same_writer_made(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path)).replace(keyed_rows(spark, [1]))
+    table = VersionedTable(spark, str(tmp_path))
+    for key in (2, 3, 4):
+        table.replace(keyed_rows(spark, [key]))
+    removed, left_over = table.expire(keep=2)
+    assert [Path(path).exists() for path in removed] == [False, False]
+    assert [Path(path).exists() for path in left_over] == [True, True]
+    assert {n: values(table.read(number=n)) for n in table.history()} == {1: [1], 3: [3], 4: [4]}
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000])
+def test_upserts_leave_a_large_part_alone(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(versioned, "BROADCAST_ROWS", broadcast_rows)
+    table, expected = MergedTable(spark, str(tmp_path), ["id"], sums, small_rows=2), Counter()
+    for keys in [[None, *range(500)], *([None, 7, 7, n, 600 + n] for n in range(9))]:
+        table.upsert(from_rows(spark, [(key, 1) for key in keys], "id long, n long"))
+        expected.update(keys)
+    parts = table.version().parts
+    assert parts[0] == table.version(1).parts[0]
+    assert 1 < len(parts) <= 5
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert ("BroadcastExchange" in plan_of(table.read())) == bool(broadcast_rows)
+    assert Counter(table.read().collect()) == Counter(expected.items())
+
+
+def test_upkeep_tidies_a_named_table_without_changing_its_rows(spark, tmp_path):
+    table = NamedVersionedTable(spark, str(tmp_path), "people", "tidy")
+    table.append(keyed_rows(spark, []))
+    assert spark.table("tidy.people").columns == ["label", "id"]
+    for key in range(4):
+        table.append(keyed_rows(spark, [key]))
+        assert values(spark.table("tidy.people")) == list(range(key + 1))
+    outcome = keep_up(table, keep=1)
+    assert outcome[:4] == (5, 1, 4, 1)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1
+    assert values(spark.table("tidy.people")) == [0, 1, 2, 3]
