@@ -59,6 +59,23 @@ def current_customers(table: MergedTable) -> DataFrame:
     return table.read().where(~F.col("is_deleted")).drop("is_deleted")
 
 
+def state_history(customers: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every state that each customer was ever in, for asking who was what at a point of the log.
+
+    A state holds from ``from_change_id``, null for the initial one, until just before
+    ``to_change_id``, null for the current one. A delete ends a state and starts none.
+    """
+    states = initial_states(customers).unionByName(changed_states(changes).distinct())
+    change_id = F.col("last_change_id")
+    newest_first = {"is_initial": change_id.isNull(), "recency": F.bitwise_not(change_id)}
+    ordered = materialize(states, "customer-states").withColumns(newest_first)
+    return (
+        previous_value(ordered, ["id"], list(newest_first), change_id, "to_change_id")
+        .where(~F.col("is_deleted"))
+        .select(*CUSTOMER_COLUMNS, change_id.alias("from_change_id"), "to_change_id")
+    )
+
+
 def membership_changes(
     customers: DataFrame, changes: DataFrame, segment: Segment = DEFAULT_SEGMENT
 ) -> DataFrame:

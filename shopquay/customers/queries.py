@@ -66,6 +66,12 @@ def segment_membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.membership_changes(customers, read_table(spark, data_dir, "ecommerce_changes"))
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of every customer, with the changes that began and ended it."""
+    customers = read_table(spark, data_dir, "ecommerce")
+    return changes.state_history(customers, read_table(spark, data_dir, "ecommerce_changes"))
+
+
 def change_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customer table after the change log was merged into it."""
     table = changes.customer_table(spark, scratch_folder(spark, "customers"))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from shopquay.functions.urls import url_path
 from shopquay.operators.components import connected_components
-from shopquay.operators.groups import small_groups
-from shopquay.operators.joins import with_group_values
+from shopquay.operators.groups import small_groups, with_group_values
 from shopquay.operators.pagerank import DEFAULT_ITERATIONS, page_rank
 
 NO_ADDRESS = ("", "unknown")
@@ -30,7 +29,7 @@ def link_users(events: DataFrame, max_users: int = MAX_USERS_PER_ADDRESS) -> Dat
     )
     components = connected_components(links).withColumnRenamed("node", "user_id")
     groups = with_group_values(
-        components, ["component"], "user_id", group_id=F.min("user_id"), group_size=F.count("*")
+        components, ["component"], group_id=F.min("user_id"), group_size=F.count("*")
     )
     users = events.select("user_id").distinct()
     return users.join(groups, "user_id", "left").select(

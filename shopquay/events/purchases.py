@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopquay.events.types import ADD_TO_CART, CLICK, EVENT_TYPES, PURCHASE, VIEW, is_type
+from shopquay.functions.buckets import ordinal
 from shopquay.functions.times import WEEK, micros
-from shopquay.operators.joins import with_group_values
+from shopquay.operators.groups import with_group_values
 from shopquay.operators.scans import previous_value
 
 CHANNELS = ("promo", "search", "category")
@@ -19,26 +20,25 @@ NO_CHANNEL = "direct"
 def product_funnel(events: DataFrame) -> DataFrame:
     """Per viewed product, the users who viewed, then clicked, then carted, then purchased it.
 
-    Events are ordered by time and id, and anything may lie between the stages. Nothing is sorted:
-    the whole chain exists exactly if the first click after the first view comes before the last
-    cart addition ahead of the last purchase. That takes two aggregations, which both shrink a hot
-    user or product on the map side.
+    Events are ordered by time and id, and anything may lie between the stages. A user's events
+    are never put in order: the whole chain exists exactly if the first click after the first view
+    comes before the last cart addition ahead of the last purchase, and those are all aggregates.
     """
-    pair, place = ["user_id", "product_id"], F.struct("event_time", "id")
+    pair, place, stage = ["user_id", "product_id"], F.struct("event_time", "id"), F.col("stage")
 
     def places_of(event_type: str, condition: Column | bool = True) -> Column:
-        return F.when(is_type(event_type) & condition, place)
+        return F.when((stage == EVENT_TYPES.index(event_type) + 1) & condition, place)
 
-    staged = events.where(F.lower("event_type").isin(*EVENT_TYPES))
-    bounded = with_group_values(
-        staged, pair, "id", viewed=F.min(places_of(VIEW)), purchased=F.max(places_of(PURCHASE))
+    staged = events.select(
+        *pair, "event_time", "id", ordinal(F.lower("event_type"), EVENT_TYPES).alias("stage")
     )
-    in_the_middle = (is_type(CLICK) | is_type(ADD_TO_CART)) & (place > F.col("viewed"))
+    ends = {"viewed": F.min(places_of(VIEW)), "purchased": F.max(places_of(PURCHASE))}
     chains = (
-        bounded.where(in_the_middle | (place == F.col("viewed")))
+        with_group_values(staged, pair, **ends)
+        .where(F.col("viewed").isNotNull())
         .groupBy(*pair)
         .agg(
-            F.min(places_of(CLICK)).alias("clicked"),
+            F.min(places_of(CLICK, place > F.col("viewed"))).alias("clicked"),
             F.max(places_of(ADD_TO_CART)).alias("carted"),
             F.max(places_of(ADD_TO_CART, place < F.col("purchased"))).alias("carted_to_buy"),
         )

@@ -36,5 +36,5 @@ def bucket_no(value: Column, edges: Sequence[float]) -> Column:
 
 def ordinal(label: Column, labels: Sequence[str]) -> Column:
     """The place of ``label`` in ``labels``, from 1. Null and unknown labels come after them."""
-    places = [F.when(label == known, place) for place, known in enumerate(labels, start=1)]
-    return F.coalesce(*places, F.lit(len(labels) + 1))
+    place = F.array_position(F.lit(list(labels)), label).cast("int")
+    return F.coalesce(F.nullifzero(place), F.lit(len(labels) + 1))

@@ -5,8 +5,8 @@ product's score for a user is the share of the user's group, or of all users if
 showed interest in it. Every step is linear in the number of interests: neither products nor users
 are ever paired with each other, and no candidate that could be among the best is cut off.
 
-Both sides of each join are stored tables, so Spark broadcasts one only if its files are small, and
-otherwise splits the partitions of a best seller or a guest account (adaptive skew join).
+No join on a key that can be hot shares its shuffle with an aggregation. Spark is thus free to split
+the partitions of a best seller or a guest account (adaptive skew join).
 """
 
 from __future__ import annotations
@@ -16,9 +16,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopquay.operators.counting import count_by
 from shopquay.operators.groups import top_per_group
-from shopquay.operators.joins import with_group_values
+from shopquay.operators.joins import broadcast_if_small
 from shopquay.operators.scans import previous_total
+from shopquay.session import parallelism
 from shopquay.workspace import Scratch, materialize
 
 SUGGESTIONS = 10
@@ -41,13 +43,17 @@ def suggest_products(history: DataFrame, size: int = SUGGESTIONS) -> Suggestions
     """For each user of ``history``, the ``size`` best products that never occur with that user."""
     with Scratch(history.sparkSession, "recommendations") as scratch:
         interests = scratch.save(_interests(history))
+        popularity = scratch.save(count_by(interests, "product_id", "fans"))
         users = scratch.save(_users_by_favourite(interests))
         for _refinement in range(_REFINEMENTS):
-            homes = scratch.save(_product_homes(scratch.save(_fans(interests, users))))
+            fans = _fans(interests, users, scratch)
+            homes = scratch.save(_product_homes(fans, popularity))
             users = scratch.save(_users_by_majority(interests, homes))
-        memberships = users.withColumn("group", F.explode(F.array("group", F.lit(_EVERYONE))))
-        charts = scratch.save(_charts(scratch.save(_fans(interests, memberships))))
-        candidates = materialize(_unseen(memberships, charts, interests, size), "candidates")
+        everyone = {"group": F.lit(_EVERYONE), "members": F.lit(users.count())}
+        fans = _fans(interests, users, scratch).drop("interests")
+        fans = scratch.save(fans.unionByName(popularity.withColumns(everyone)))
+        charts = broadcast_if_small(scratch.save(_charts(fans)), fans.count())
+        candidates = materialize(_unseen(users, charts, interests, size), "candidates")
     return Suggestions(_best(candidates, "taste", size), _best(candidates, "popularity", size))
 
 
@@ -62,7 +68,7 @@ def _interests(events: DataFrame) -> DataFrame:
     return named.groupBy("user_id", "product_id").agg(F.count("*").alias("events"))
 
 
-def _leader(label: str, strength: Column | str) -> Column:
+def _leader(label: str, strength: str) -> Column:
     """The aggregate that picks the strongest ``label`` as ``group``; ties go to the greatest."""
     return F.max(F.struct(strength, label))[label].alias("group")
 
@@ -73,19 +79,26 @@ def _users_by_favourite(interests: DataFrame) -> DataFrame:
     return interests.groupBy("user_id").agg(favourite, F.count("*").alias("seen"))
 
 
-def _fans(interests: DataFrame, users: DataFrame) -> DataFrame:
-    """How many users of each group showed interest in each product."""
-    grouped = interests.join(users.select("user_id", "group"), "user_id")
-    return grouped.groupBy("group", "product_id").agg(F.count("*").alias("fans"))
+def _fans(interests: DataFrame, users: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each group's ``fans`` of each product, with the group's ``members`` and ``interests``."""
+    sizes = [F.count("*").alias("members"), F.sum("seen").alias("interests")]
+    grouped_users = users.join(scratch.save(users.groupBy("group").agg(*sizes)), "group")
+    return (
+        interests.join(grouped_users, "user_id")
+        .groupBy("group", "members", "interests", "product_id")
+        .agg(F.count("*").alias("fans"))
+    )
 
 
-def _product_homes(fans: DataFrame) -> DataFrame:
+def _product_homes(fans: DataFrame, popularity: DataFrame) -> DataFrame:
     """The group in which each product has the most fans beyond what chance would give it."""
-    total = fans.agg(F.sum("fans")).scalar()
-    sized = with_group_values(fans, ["group"], "product_id", of_group=F.sum("fans"))
-    sized = with_group_values(sized, ["product_id"], "group", of_product=F.sum("fans"))
-    surplus = F.col("fans") - F.col("of_group") / total * F.col("of_product")
-    return sized.groupBy("product_id").agg(_leader("group", surplus))
+    share = F.col("all_fans") / popularity.agg(F.sum("fans")).scalar()
+    return (
+        fans.join(popularity.withColumnRenamed("fans", "all_fans"), "product_id")
+        .withColumn("surplus", F.col("fans") - F.col("interests") * share)
+        .groupBy("product_id")
+        .agg(_leader("group", "surplus"))
+    )
 
 
 def _users_by_majority(interests: DataFrame, homes: DataFrame) -> DataFrame:
@@ -95,34 +108,33 @@ def _users_by_majority(interests: DataFrame, homes: DataFrame) -> DataFrame:
 
 
 def _charts(fans: DataFrame) -> DataFrame:
-    """Each product's ``place`` in each group, from 0: by most fans, then the smaller id."""
-    ordered = fans.withColumn("fewest_last", -F.col("fans"))
-    placed = previous_total(ordered, ["group"], ["fewest_last", "product_id"], F.lit(1), "place")
-    return placed.drop("fewest_last")
+    """Each product's ``share`` of each group, and its ``place`` from 0; smaller ids win ties."""
+    share = F.col("fans") / (F.col("members") + _GROUP_PRIOR)
+    ordered = fans.select("group", "product_id", (-share).alias("order"))
+    placed = previous_total(ordered, ["group"], ["order", "product_id"], F.lit(1), "place")
+    return placed.select("group", "place", "product_id", (-F.col("order")).alias("share"))
 
 
-def _unseen(
-    memberships: DataFrame, charts: DataFrame, interests: DataFrame, size: int
-) -> DataFrame:
+def _unseen(users: DataFrame, charts: DataFrame, interests: DataFrame, size: int) -> DataFrame:
     """Scored candidates that are certain to hold each user's ``size`` best unseen products.
 
-    A user who has seen ``n`` products needs the first ``n + size`` places of their two charts.
+    A user who has seen ``n`` products needs the first ``n + size`` places of their group's chart
+    and of the overall one. The places are dealt out in blocks, since ``n`` can be huge.
     """
-    sized = with_group_values(memberships, ["group"], "user_id", members=F.count("*"))
     last = F.col("seen") + size - 1
     block_end = F.least(last, F.col("block") + _PLACES_PER_BLOCK - 1)
     places = (
-        sized.withColumn("block", F.explode(F.sequence(F.lit(0), last, F.lit(_PLACES_PER_BLOCK))))
-        .repartition("user_id", "block")
+        users.withColumn("block", F.explode(F.sequence(F.lit(0), last, F.lit(_PLACES_PER_BLOCK))))
+        .repartition(parallelism(users.sparkSession), "user_id", "block")
+        .withColumn("group", F.explode(F.array("group", F.lit(_EVERYONE))))
         .withColumn("place", F.explode(F.sequence("block", block_end)))
     )
-    share = F.col("fans") / (F.col("members") + _GROUP_PRIOR)
     return (
         places.join(charts, ["group", "place"])
         .groupBy("user_id", "product_id")
         .agg(
-            F.max(share).alias("taste"),
-            F.max(F.when(F.col("group") == _EVERYONE, share)).alias("popularity"),
+            F.max("share").alias("taste"),
+            F.max(F.when(F.col("group") == _EVERYONE, F.col("share"))).alias("popularity"),
         )
         .join(interests, ["user_id", "product_id"], "left_anti")
     )

@@ -1,4 +1,4 @@
-"""Picking rows per group without ever gathering a whole group in one task."""
+"""Working per group without ever gathering a large group in one task."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopquay.operators.skew import measure_skew
 from shopquay.session import parallelism
 
 _EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -78,3 +79,20 @@ def small_groups(rows: DataFrame, key: str, member: str, max_size: int) -> DataF
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
         .where(F.size("members") <= max_size)
     )
+
+
+def with_group_values(rows: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
+    """Add the aggregates ``values`` of each row's group to the row. Null keys form groups too.
+
+    Ordinary groups go through a window. The rows of hot groups are not shuffled at all: their
+    aggregates, of which there are boundedly few, are broadcast to them. The input is read several
+    times, so it should be a narrow scan or a materialised table.
+    """
+    is_hot, whole_group = measure_skew(rows, keys).is_hot, Window.partitionBy(*keys)
+    ordinary = rows.where(~is_hot).withColumns(
+        {name: value.over(whole_group) for name, value in values.items()}
+    )
+    hot, group = rows.where(is_hot), F.struct(*keys)
+    aggregates = [value.alias(name) for name, value in values.items()]
+    hot_values = F.broadcast(hot.groupBy(group.alias("_group")).agg(*aggregates))
+    return ordinary.unionByName(hot.join(hot_values, group == F.col("_group")).drop("_group"))

@@ -1,20 +1,21 @@
-"""Joins whose cost is checked: bounded broadcasts and salted group lookups."""
+"""Broadcasts behind a check of their size."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopquay.session import parallelism
-
 BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow ``rows`` for broadcast if their known count allows; else they are shuffled."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+    """Mark narrow ``rows`` for broadcast if their known count allows, else for a sort-merge join.
+
+    Either way Spark does not broadcast the join's other side on a mere estimate of its size.
+    """
+    return rows.hint("broadcast" if row_count <= BROADCAST_ROWS else "merge")
 
 
 def narrow_to_keys(
@@ -28,25 +29,3 @@ def narrow_to_keys(
         return rows
     hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
     return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
-
-
-def with_group_values(
-    rows: DataFrame, keys: Sequence[str], spread_by: Column | str, **values: Column
-) -> DataFrame:
-    """Add aggregates of each row's group to the row, like a window that spans the whole group.
-
-    A window would bring each group into one task. Here rows are salted by ``spread_by``, which
-    should vary within a group, and a group's values are copied to just the salts that it uses.
-    Null keys form groups like any others.
-    """
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(4 * parallelism(rows.sparkSession)))
-    salted = rows.withColumn("_salt", salt)
-    aggregates = [value.alias(name) for name, value in values.items()]
-    groups = (
-        salted.groupBy(*keys)
-        .agg(F.collect_set("_salt").alias("_salts"), *aggregates)
-        .withColumn("_salt", F.explode("_salts"))
-        .select(F.struct(*keys, "_salt").alias("_group"), *values)
-    )
-    same_group = F.struct(*keys, "_salt") == F.col("_group")
-    return salted.join(groups, same_group, "left").drop("_salt", "_group")

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from shopquay.functions.structs import one_row_each
 from shopquay.session import parallelism
 from shopquay.sources.literals import from_rows
-from shopquay.workspace import Scratch, materialize
+from shopquay.workspace import Scratch, cached, materialize
 
 DEFAULT_ITERATIONS = 20
 DEFAULT_DAMPING = 0.85
 
-_POOL = ""
-_ITERATIONS_PER_SAVE = 4
+_POOL = -1
+_BUNDLE = ("sender", "bundle")
+_ITERATIONS_PER_SAVE = 7
 
 
 def page_rank(
@@ -24,84 +25,87 @@ def page_rank(
 ) -> DataFrame:
     """The ``score`` of each ``node`` of the edges ``(source, target, weight)``; scores sum to 1.
 
-    Nodes are non-empty text and start equal. A node hands ``damping`` of its score on in proportion
-    to its edges' weights. The rest, or all if it has no edges, is shared evenly among all nodes.
+    All nodes start equal. A node hands ``damping`` of its score on in proportion to its edges'
+    weights. The rest, or all if it has no edges, is shared evenly among all nodes.
 
     That even share is the score of one extra node, the pool, so an iteration is just one join and
     one sum, with no total to wait for in between. The links are partitioned once and stay in place,
     those of a hub cut into several bundles; only scores move. Lineage is cut every few iterations.
     """
-    spark = edges.sparkSession
+    spark, tasks = edges.sparkSession, parallelism(edges.sparkSession)
     with Scratch(spark, "pagerank") as scratch:
-        links, scores = _links_and_pool(scratch.save(edges), damping, scratch)
-        links = links.repartition(parallelism(spark), "source", "bundle")
-        links = links.sortWithinPartitions("source", "bundle").persist()
-        try:
-            # The first step only deals the starting scores out of the pool.
+        edges = scratch.save(edges)
+        bundle_size = edges.count() // (4 * tasks) + 1
+        nodes = scratch.save(_numbered_nodes(edges, bundle_size))
+        node_count = max(nodes.count(), 1)
+        pool_bundles = math.ceil(node_count / bundle_size)
+        links = _links(edges, nodes, node_count, pool_bundles, damping)
+
+        # The first step only deals the starting scores out of the pool.
+        pool = [(_POOL, pool_bundles, 1 / node_count)]
+        scores = from_rows(spark, pool, "number bigint, bundles bigint, score double")
+        with cached(links.repartition(tasks, *_BUNDLE).sortWithinPartitions(*_BUNDLE)) as links:
             for step in range(iterations + 1):
-                scores = _hand_on(scores, links)
-                if 0 < step < iterations and step % _ITERATIONS_PER_SAVE == 0:
+                if step and step % _ITERATIONS_PER_SAVE == 0:
                     scores = scratch.save(scores)
-            return materialize(scores.where(F.col("node") != _POOL).drop("bundles"), "scores")
-        finally:
-            links.unpersist()
-
-
-def _links_and_pool(
-    edges: DataFrame, damping: float, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """The ``factor`` by which each ``source`` feeds each ``node``, and the pool's first score."""
-    ends = edges.select(
-        one_row_each(
-            [
-                {"node": F.col("source"), "weight": F.col("weight")},
-                {"node": F.col("target"), "weight": None},
-            ]
-        )
+                scores = _hand_on(scores, links)
+            return materialize(nodes.join(scores, "number").select("node", "score"), "scores")
+
+
+def _numbered_nodes(edges: DataFrame, bundle_size: int) -> DataFrame:
+    """Each ``node`` with a ``number``, its total ``outflow`` and the ``bundles`` of its edges."""
+    ends = one_row_each(
+        [
+            {"node": F.col("source"), "weight": F.col("weight")},
+            {"node": F.col("target"), "weight": None},
+        ]
     )
-    bundle_size = max(edges.count() // (4 * parallelism(edges.sparkSession)), 1)
     bundles = F.greatest(F.ceil(F.count("weight") / bundle_size), F.lit(1))
-    nodes = scratch.save(
-        ends.groupBy("node").agg(F.sum("weight").alias("outflow"), bundles.alias("bundles"))
+    return (
+        edges.select(ends)
+        .groupBy("node")
+        .agg(F.sum("weight").alias("outflow"), bundles.alias("bundles"))
+        .withColumn("number", F.monotonically_increasing_id())
     )
-    node_count = max(nodes.count(), 1)
-    pool_bundles = math.ceil(node_count / bundle_size)
 
-    senders = nodes.toDF("source", "source_outflow", "source_bundles")
+
+def _links(
+    edges: DataFrame, nodes: DataFrame, node_count: int, pool_bundles: int, damping: float
+) -> DataFrame:
+    """The ``factor`` by which a ``sender``, the pool included, feeds the node ``number``."""
+    senders = nodes.toDF("source", "sender_outflow", "sender_bundles", "sender")
     along_edges = edges.join(senders, "source").select(
-        "source",
-        "source_bundles",
+        "sender",
+        "sender_bundles",
         F.col("target").alias("node"),
-        (damping * F.col("weight") / F.col("source_outflow")).alias("factor"),
+        (damping * F.col("weight") / F.col("sender_outflow")).alias("factor"),
     )
     from_pool = nodes.withColumns(
-        {"source": F.lit(_POOL), "source_bundles": F.lit(pool_bundles), "factor": F.lit(1.0)}
+        {"sender": F.lit(_POOL), "sender_bundles": F.lit(pool_bundles), "factor": F.lit(1.0)}
     )
     # Of all that reaches a node, the pool gets at once what the node will not hand on next time.
     spilled = F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping) / node_count
     receivers = one_row_each(
         [
-            {"node": F.col("node"), "bundles": F.col("bundles"), "factor": F.col("factor")},
-            {"node": _POOL, "bundles": pool_bundles, "factor": F.col("factor") * spilled},
+            {"number": F.col("number"), "bundles": F.col("bundles"), "factor": F.col("factor")},
+            {"number": _POOL, "bundles": pool_bundles, "factor": F.col("factor") * spilled},
         ]
     )
-    links = (
+    return (
         along_edges.join(nodes, "node")
         .unionByName(from_pool)
-        .select("source", F.pmod(F.xxhash64("node"), "source_bundles").alias("bundle"), receivers)
-        .groupBy("source", "bundle", "node", "bundles")
+        .select("sender", F.pmod(F.xxhash64("node"), "sender_bundles").alias("bundle"), receivers)
+        .groupBy(*_BUNDLE, "number", "bundles")
         .agg(F.sum("factor").alias("factor"))
     )
-    pool = [(_POOL, pool_bundles, 1 / node_count)]
-    return links, from_rows(edges.sparkSession, pool, "node string, bundles bigint, score double")
 
 
 def _hand_on(scores: DataFrame, links: DataFrame) -> DataFrame:
     senders = scores.selectExpr(
-        "node AS source", "explode(sequence(0, bundles - 1)) AS bundle", "score"
+        "number AS sender", "explode(sequence(0, bundles - 1)) AS bundle", "score"
     )
     return (
-        links.join(senders, ["source", "bundle"])
-        .groupBy("node", "bundles")
+        links.join(senders.hint("merge"), list(_BUNDLE))
+        .groupBy("number", "bundles")
         .agg(F.expr("sum(score * factor) AS score"))
     )

@@ -2,26 +2,19 @@
 
 A window function sorts each group in a single task. Here a hot group is cut into consecutive
 slices of its order instead. Each slice is summarised, a window over the few summaries tells each
-slice what came before it, and the slices are then scanned in parallel. A sample of fixed size
-decides which groups are hot and where they are cut; it affects the balance, never the result.
+slice what came before it, and the slices are then scanned in parallel.
 
 The input is read several times, so it should be a narrow scan or a materialised table.
 """
 
 from __future__ import annotations
 
-import json
-from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from shopquay.session import parallelism
-
-_MAX_SLICES = 8_192
-_SAMPLED_ROWS_PER_SLICE = 30
+from shopquay.operators.skew import Skew, measure_skew
 
 
 def previous_value(
@@ -57,9 +50,10 @@ def _scan(
     running: Callable[[str], Column],
 ) -> DataFrame:
     """Apply ``running`` to the ``_value`` of earlier rows; ``summary`` stands for a whole slice."""
-    sliced = rows.withColumn("_slice", _slice_no(rows, keys, order))
+    skew = measure_skew(rows, keys, order)
+    sliced = _with_slice(rows, skew)
     lead_ins = (
-        sliced.where(F.col("_slice").isNotNull())
+        sliced.where(skew.is_hot)
         .groupBy(*keys, "_slice")
         .agg(summary.alias("_value"))
         .withColumn("_value", running("_value").over(_earlier(keys, ["_slice"])))
@@ -77,35 +71,13 @@ def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _slice_no(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """A number that is null in ordinary groups and never falls along the order of a hot one."""
-    group = F.xxhash64(*keys) if keys else F.lit(0)
-    position = F.struct(group.alias("_group"), *order)
-    positions = rows.select(position.alias("position"))
-    cuts = _even_cuts(positions)
-    hot = [key for key, count in Counter(cut["_group"] for cut in cuts).items() if count > 1]
-    if not hot:
-        return F.lit(None).cast("int")
-    table = F.from_json(F.lit(json.dumps(cuts)), ArrayType(positions.schema["position"].dataType))
-    return F.when(group.isin(hot), _count_up_to(table, len(cuts), position))
-
-
-def _even_cuts(positions: DataFrame) -> list[dict]:
-    """Positions that cut the table into a few slices per task, from a sample of bounded size."""
-    slices = min(4 * parallelism(positions.sparkSession), _MAX_SLICES)
-    fraction = min(1.0, slices * _SAMPLED_ROWS_PER_SLICE / max(positions.count(), 1))
-    cuts = F.filter(
-        F.sort_array(F.collect_list("position")),
-        lambda _position, place: place % _SAMPLED_ROWS_PER_SLICE == 0,
-    )
-    return json.loads(positions.sample(fraction, seed=0).agg(F.to_json(cuts)).first()[0])
-
-
-def _count_up_to(ordered: Column, size: int, value: Column) -> Column:
-    """How many of the ``size`` elements of a sorted array are at most ``value``: binary search."""
-    steps = F.lit([2**power for power in reversed(range(size.bit_length()))])
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ordered, count + step - 1) <= value, count + step).otherwise(count)
+def _with_slice(rows: DataFrame, skew: Skew) -> DataFrame:
+    """Add ``_slice``: 0 in ordinary groups, and in a hot one the number of cuts up to the row.
 
-    return F.aggregate(steps, F.lit(0), advance)
+    The binary search is unrolled into one projection per step, which keeps it in generated code.
+    """
+    search = rows.withColumns({"_slice": F.lit(0), "_position": skew.position, "_cuts": skew.cuts})
+    for step in reversed([2**power for power in range(skew.cut_count.bit_length())]):
+        advance = f"IF(get(_cuts, _slice + {step - 1}) <= _position, {step}, 0)"
+        search = search.withColumn("_slice", F.expr(f"_slice + {advance}"))
+    return search.select(*rows.columns, (F.col("_slice") * skew.is_hot.cast("int")).alias("_slice"))

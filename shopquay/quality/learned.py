@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from shopquay.functions.times import WEEK, micros
 from shopquay.operators.counting import max_key
-from shopquay.operators.joins import with_group_values
 from shopquay.operators.scans import previous_total
 from shopquay.quality.checks import BETWEEN
 from shopquay.workspace import materialize
@@ -31,9 +30,10 @@ def learn_ranges(
     A series has ``drifted`` if more than a tenth of its recent values lie outside. Equal values are
     counted first, and a long series is ranked in slices, so no vendor is sorted in a single task.
     """
-    counts = _value_counts(trips, columns, recent)
-    sized = with_group_values(counts, _SERIES, "value", history_count=F.sum("history"))
-    values = materialize(sized.where(F.col("history_count") > 0), "value-counts")
+    values = materialize(_value_counts(trips, columns, recent), "value-counts")
+    series = F.struct(*_SERIES)
+    lengths = values.groupBy(series.alias("series")).agg(F.sum("history").alias("history_count"))
+    lengths = materialize(lengths.where(F.col("history_count") > 0), "history-lengths")
     ranked = previous_total(values, _SERIES, ["value"], F.col("history"), "history_below")
 
     not_too_low = F.col("history_below") + F.col("history") >= _place(LOW_PERCENT)
@@ -41,7 +41,8 @@ def learn_ranges(
     usual = not_too_low & not_too_high
     drifted = F.col("violation_count") * 100 > F.col("recent_count") * DRIFT_PERCENT
     return (
-        ranked.groupBy(*_SERIES, "history_count")
+        ranked.join(lengths, series == F.col("series"))
+        .groupBy(*_SERIES, "history_count")
         .agg(
             F.min(F.when(usual, F.col("value"))).alias("min_value"),
             F.max(F.when(usual, F.col("value"))).alias("max_value"),

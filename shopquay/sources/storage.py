@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from copy import copy
 from typing import Any
 from uuid import uuid4
@@ -44,9 +45,11 @@ class StoragePath:
         """The sorted names of the files and folders in this folder."""
         return sorted(self._entries())
 
-    def file_sizes(self) -> dict[str, int]:
-        """The size in bytes of each file directly in this folder, by name."""
-        return {name: entry.getLen() for name, entry in self._entries().items() if entry.isFile()}
+    def listing(self) -> tuple[dict[str, int], list[str]]:
+        """The files directly in this folder with their sizes in bytes, and its subfolders."""
+        entries = self._entries()
+        sizes = {name: entry.getLen() for name, entry in entries.items() if entry.isFile()}
+        return sizes, sorted(entries.keys() - sizes.keys())
 
     def read_text(self) -> str | None:
         """The content of this file, or ``None`` if there is no file."""
@@ -77,6 +80,13 @@ class StoragePath:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
+    def move_files(self, names: Iterable[str], target: StoragePath) -> None:
+        """Move files of this folder into the folder ``target``, skipping those already there."""
+        self._files.mkdirs(target._path)
+        for name in sorted(set(names).difference(target.names())):
+            if not self._files.rename((self / name)._path, (target / name)._path):
+                raise OSError(f"Could not move {self / name} to {target}")
+
     def remove(self) -> None:
         """Remove this file or folder. Only for what the caller created itself in this run."""
         self._files.delete(self._path, True)

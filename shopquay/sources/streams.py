@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shopquay.session import parallelism
 from shopquay.sources.storage import StoragePath
 
 DEFAULT_BATCH_BYTES = 256 * 2**30
@@ -31,6 +32,8 @@ def stream_topic(spark: SparkSession, brokers: str, topic: str, **options: str)
         "kafka.bootstrap.servers": brokers,
         "subscribe": topic,
         "startingOffsets": "earliest",
+        # A busy topic partition is read by several tasks.
+        "minPartitions": str(parallelism(spark)),
         **options,
     }
     return kafka_messages(spark.readStream.format("kafka").options(**settings).load())

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from shopquay.operators.joins import BROADCAST_ROWS
 from shopquay.sources.files import count_written, write_parquet
+from shopquay.sources.literals import from_rows
 from shopquay.sources.storage import StoragePath
 
 SMALL_PART_ROWS = 1_000_000
@@ -133,6 +134,8 @@ class VersionedTable:
         return self._versions / f"{number:012d}.json"
 
     def _scan(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
+        if not parts:
+            return from_rows(self.spark, [], schema)
         folders = [f"{self._parts}/{part.name}" for part in parts]
         return self.spark.read.schema(schema).parquet(*folders)
 

@@ -12,10 +12,12 @@ from pyspark.sql.types import StructType
 from shopquay.events.types import ADD_TO_CART, PURCHASE, is_type
 from shopquay.functions.structs import one_row_each
 from shopquay.functions.times import HOUR, instant, micros, period_no
-from shopquay.operators.joins import narrow_to_keys, with_group_values
+from shopquay.operators.groups import with_group_values
+from shopquay.operators.joins import narrow_to_keys
 from shopquay.schemas import EVENT
 from shopquay.sources.versioned import MergedTable
 from shopquay.streaming.runs import StreamRun
+from shopquay.workspace import cached
 
 _PAIR = ("user_id", "product_id")
 _PERIOD = (*_PAIR, "period")
@@ -49,34 +51,34 @@ class LiveAbandonedCarts:
         return self.additions.read(_STORED_ADDITION).where(abandoned).select(*_ADDITION)
 
     def _apply(self, events: DataFrame, _batch_no: int) -> None:
-        time, is_relevant = F.unix_micros("event_time"), is_type(ADD_TO_CART) | is_type(PURCHASE)
-        extent = events.agg(F.min(time), F.max(time), F.count_if(is_relevant))
-        earliest, latest, size = extent.first()
+        time = F.unix_micros("event_time")
+        earliest, latest = events.agg(F.min(time), F.max(time)).first()
         if latest is None:
             return
-        bought = events.where(is_type(PURCHASE)).select(
-            *_PAIR,
-            period_no("event_time", self._patience).alias("period"),
-            time.alias("first"),
-            time.alias("last"),
-        )
-        added = events.where(is_type(ADD_TO_CART)).select(*_ADDITION, F.lit(True).alias("is_new"))
-
-        def touched(stored: DataFrame) -> DataFrame:
-            return narrow_to_keys(stored, events.where(is_relevant), _PAIR, size)
-
-        old_additions = self.additions.unmerged(_STORED_ADDITION).where(
+        latest = max(latest, self.additions.version().notes.get("latest", latest))
+        actions = events.where(F.lower("event_type").isin(ADD_TO_CART, PURCHASE))
+        with cached(actions.select(*_ADDITION, is_type(PURCHASE).alias("is_purchase"))) as new:
+            bought = new.where("is_purchase").select(
+                *_PAIR,
+                period_no("event_time", self._patience).alias("period"),
+                time.alias("first"),
+                time.alias("last"),
+            )
+            self.additions.upsert(self._changed_additions(new, bought, earliest), latest=latest)
+            self.purchases.upsert(bought)
+
+    def _changed_additions(self, new: DataFrame, bought: DataFrame, earliest: int) -> DataFrame:
+        """The ``new`` additions, and the stored ones that a new purchase clears."""
+        still_open = self.additions.unmerged(_STORED_ADDITION).where(
             ~F.col("cleared") & (F.col("event_time") >= instant(earliest - micros(self._patience)))
         )
-        old_purchases = self.purchases.unmerged(bought.schema).where(F.col("last") >= earliest)
-        decided = self._clear(
-            touched(old_additions).unionByName(added, allowMissingColumns=True),
-            touched(old_purchases).unionByName(bought),
-        )
-        changed = decided.where(F.col("is_new") | F.col("cleared")).select(*_STORED_ADDITION.names)
-        latest = max(latest, self.additions.version().notes.get("latest", latest))
-        self.additions.upsert(changed, latest=latest)
-        self.purchases.upsert(bought)
+        bought_since = self.purchases.unmerged(bought.schema).where(F.col("last") >= earliest)
+        size = new.count()
+        added = new.where(~F.col("is_purchase")).select(*_ADDITION, F.lit(True).alias("is_new"))
+        additions = narrow_to_keys(still_open, new, _PAIR, size).select(*_ADDITION)
+        purchases = narrow_to_keys(bought_since, new, _PAIR, size).unionByName(bought)
+        checked = self._clear(added.unionByName(additions, allowMissingColumns=True), purchases)
+        return checked.where(F.col("is_new") | F.col("cleared")).select(*_STORED_ADDITION.names)
 
     def _clear(self, additions: DataFrame, purchases: DataFrame) -> DataFrame:
         """Set ``cleared`` on each addition by what ``purchases`` say."""
@@ -90,7 +92,7 @@ class LiveAbandonedCarts:
         placed = additions.withColumn("period", period_no("event_time", self._patience))
         together = placed.unionByName(purchases.select(*_PAIR, reach), allowMissingColumns=True)
         informed = with_group_values(
-            together, _PERIOD, "id", last_here=F.max("last"), first_next=F.min("next")
+            together, _PERIOD, last_here=F.max("last"), first_next=F.min("next")
         )
         deadline = time + micros(self._patience)
         cleared = (F.col("last_here") >= time) | (F.col("first_next") <= deadline)

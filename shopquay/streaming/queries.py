@@ -1,14 +1,16 @@
 """The streaming jobs run on a folder of Parquet tables, whose files stand for what has arrived.
 
-Each query works off its table's files, with output and progress in a fresh scratch folder, and
-returns the stored result.
+Each query works off its table's files, stops, resumes from its stored progress to take whatever
+arrived meanwhile, and returns the stored result. Output and progress lie in fresh scratch folders.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from shopquay import schemas
 from shopquay.events.messages import RECORD_KEY
@@ -33,9 +35,8 @@ _SCHEMAS = {
 
 def stream_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the topic once: landed as a typed event, or quarantined."""
-    path = scratch_folder(spark, "topic")
-    messages = _stream(spark, data_dir, "click_messages")
-    landing.land_stream(messages, path, _fresh_run(spark)).awaitTermination()
+    path, messages = scratch_folder(spark, "topic"), _stream(spark, data_dir, "click_messages")
+    _catch_up(messages, lambda rows, run: landing.land_stream(rows, path, run))
     return landing.read_records(spark, path).select(*RECORD_KEY, "status", *schemas.EVENT_COLUMNS)
 
 
@@ -43,51 +44,50 @@ def stream_late_event_cutoff(
     spark: SparkSession, data_dir: str, max_delay: timedelta = landing.DEFAULT_MAX_DELAY
 ) -> DataFrame:
     """Per hour, the records that were routed to the on-time and to the late folder."""
-    path = scratch_folder(spark, "lateness")
-    messages = _stream(spark, data_dir, "click_messages")
-    landing.split_by_delay(messages, path, _fresh_run(spark), max_delay).awaitTermination()
+    path, messages = scratch_folder(spark, "lateness"), _stream(spark, data_dir, "click_messages")
+    _catch_up(messages, lambda rows, run: landing.split_by_delay(rows, path, run, max_delay))
     return landing.hourly_lateness(landing.read_records(spark, path))
 
 
 def stream_deduplicated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event of the topic once, from the record that arrived first."""
     events = LiveEvents(spark, scratch_folder(spark, "events"))
-    events.follow(_stream(spark, data_dir, "click_messages"), _fresh_run(spark)).awaitTermination()
+    _catch_up(_stream(spark, data_dir, "click_messages"), events.follow)
     return events.read()
 
 
 def stream_five_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site's events counted per five-minute window and event type."""
     counts = LiveEventCounts(spark, scratch_folder(spark, "event-counts"))
-    counts.follow(_stream(spark, data_dir, "clickstream"), _fresh_run(spark)).awaitTermination()
+    _catch_up(_stream(spark, data_dir, "clickstream"), counts.follow)
     return counts.read()
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visit of every user, those still open included."""
     sessions = LiveSessions(spark, scratch_folder(spark, "sessions"))
-    sessions.follow(_stream(spark, data_dir, "clickstream"), _fresh_run(spark)).awaitTermination()
+    _catch_up(_stream(spark, data_dir, "clickstream"), sessions.follow)
     return sessions.read()
 
 
 def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cart additions that no purchase followed within an hour."""
     carts = LiveAbandonedCarts(spark, scratch_folder(spark, "carts"))
-    carts.follow(_stream(spark, data_dir, "clickstream"), _fresh_run(spark)).awaitTermination()
+    _catch_up(_stream(spark, data_dir, "clickstream"), carts.follow)
     return carts.read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of the trip suite per vendor and pickup hour."""
     quality = LiveTripQuality(spark, scratch_folder(spark, "trip-quality"))
-    quality.follow(_stream(spark, data_dir, "trips"), _fresh_run(spark)).awaitTermination()
+    _catch_up(_stream(spark, data_dir, "trips"), quality.follow)
     return quality.read()
 
 
 def stream_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment folder that the arriving customer files have filled."""
     path, customers = scratch_folder(spark, "segment"), _stream(spark, data_dir, "ecommerce")
-    follow_segment(customers, path, _fresh_run(spark)).awaitTermination()
+    _catch_up(customers, lambda rows, run: follow_segment(rows, path, run))
     return read_parquet(spark, path, schemas.CUSTOMER)
 
 
@@ -105,7 +105,7 @@ def _after_changes(
     spark: SparkSession, data_dir: str, live: LiveCustomers | LiveAgeHistogram
 ) -> DataFrame:
     live.start_from(read_table(spark, data_dir, "ecommerce"))
-    live.follow(_stream(spark, data_dir, "ecommerce_changes"), _fresh_run(spark)).awaitTermination()
+    _catch_up(_stream(spark, data_dir, "ecommerce_changes"), live.follow)
     return live.read()
 
 
@@ -113,5 +113,8 @@ def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, table), _SCHEMAS[table])
 
 
-def _fresh_run(spark: SparkSession) -> StreamRun:
-    return StreamRun(scratch_folder(spark, "progress"))
+def _catch_up(rows: DataFrame, start: Callable[[DataFrame, StreamRun], StreamingQuery]) -> None:
+    """A run ends with the files that were there at its start, so a second run follows the first."""
+    run = StreamRun(scratch_folder(rows.sparkSession, "progress"))
+    start(rows, run).awaitTermination()
+    start(rows, run).awaitTermination()

@@ -1,4 +1,4 @@
-"""Comparing a landed copy with its source, whose ``key`` is unique and never null."""
+"""Auditing a landed copy against its source, whose ``key`` is unique and never null."""
 
 from __future__ import annotations
 
@@ -9,6 +9,56 @@ from shopquay.operators.scans import previous_value
 from shopquay.schemas import require_columns
 from shopquay.workspace import materialize
 
+DEFAULT_BLOCK_BITS = 8
+
+
+def compare_blocks(
+    source: DataFrame, landed: DataFrame, key: str = "id", block_bits: int = DEFAULT_BLOCK_BITS
+) -> DataFrame:
+    """Tell for each block of ``2**block_bits`` keys whether its landed rows mirror the source.
+
+    Returns ``block_start``, ``source_rows``, ``landed_rows`` and ``matches``. Only a count and a
+    64-bit checksum per block are shuffled, which makes this the cheap way to find the key ranges
+    that are worth a :func:`reconcile` or a reload.
+    """
+    require_columns(landed, source.columns)
+    # The hash skips nulls, so their places are hashed too.
+    fingerprint = F.xxhash64(*source.columns, *[F.isnull(name) for name in source.columns])
+    block_start = F.shiftleft(F.shiftright(key, block_bits), block_bits).alias("block_start")
+
+    def summaries(rows: DataFrame, side: str) -> DataFrame:
+        return (
+            rows.where(F.col(key).isNotNull())
+            .groupBy(block_start)
+            .agg(F.count("*").alias(f"{side}_rows"), F.bit_xor(fingerprint).alias(f"{side}_sum"))
+        )
+
+    matches = F.expr("source_rows <=> landed_rows AND source_sum <=> landed_sum")
+    return (
+        summaries(source, "source")
+        .join(summaries(landed, "landed"), "block_start", "full")
+        .select("block_start", "source_rows", "landed_rows", matches.alias("matches"))
+        .fillna(0, ["source_rows", "landed_rows"])
+    )
+
+
+def load_history(landed: DataFrame, key: str = "id") -> DataFrame:
+    """Reconstruct the ingest's runs from ``loaded_at``, to show its outages and its retries.
+
+    Returns each load's ``row_count``, ``first_id`` and ``last_id``, the whole ``idle_seconds``
+    since the load before, and whether its keys reach back into that load's (``overlaps``).
+    """
+    loads = landed.groupBy("loaded_at").agg(
+        F.count("*").alias("row_count"), F.min(key).alias("first_id"), F.max(key).alias("last_id")
+    )
+    ending = F.struct("loaded_at", "last_id")
+    idle = F.unix_micros("loaded_at") - F.unix_micros("before.loaded_at")
+    return previous_value(materialize(loads, "loads"), [], ["loaded_at"], ending, "before").select(
+        *loads.columns,
+        F.floor(idle / 1_000_000).alias("idle_seconds"),
+        (F.col("first_id") <= F.col("before.last_id")).eqNullSafe(True).alias("overlaps"),
+    )
+
 
 def reconcile(source: DataFrame, landed: DataFrame, key: str = "id") -> DataFrame:
     """List every key that is wrong in ``landed``, with its ``status`` and ``landed_copies``.

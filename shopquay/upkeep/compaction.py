@@ -47,6 +47,8 @@ def compact_folder(
     folder = StoragePath(spark, path)
     if not folder.exists():
         raise FileNotFoundError(f"There is no folder {path}")
+    if (folder / "_spark_metadata").exists() or (folder / "versions").exists():
+        raise ValueError(f"{path} keeps its own list of files, which a compaction would break")
     outcome = _compact_tree(spark, folder, target_bytes)
     logger.info("Compacted %s: %s", path, outcome)
     return outcome
@@ -55,10 +57,9 @@ def compact_folder(
 def _compact_tree(spark: SparkSession, folder: StoragePath, target_bytes: int) -> Compaction:
     for run in (folder / WORK_FOLDER).names():
         _exchange_files(folder, folder / WORK_FOLDER / run)
-    sizes = folder.file_sizes()
+    sizes, subfolders = folder.listing()
     outcomes = [_compact_files(spark, folder, sizes, target_bytes)]
-    subfolders = [folder / name for name in folder.names() if name not in sizes]
-    outcomes += [_compact_tree(spark, sub, target_bytes) for sub in subfolders if not sub.is_file()]
+    outcomes += [_compact_tree(spark, folder / name, target_bytes) for name in subfolders]
     return Compaction(*map(sum, zip(*outcomes, strict=True)))
 
 
@@ -90,9 +91,9 @@ def _compact_files(
 def _compacted_bytes(rows: DataFrame, row_count: int, trial: StoragePath) -> float:
     """Estimate the size after compaction from a trial file; small files are mostly footers."""
     trial_rows = write_and_read(rows.limit(_TRIAL_ROWS), str(trial)).count()
-    trial_bytes = sum(trial.file_sizes().values())
+    sizes, _subfolders = trial.listing()
     trial.remove()
-    return trial_bytes * row_count / trial_rows
+    return sum(sizes.values()) * row_count / trial_rows
 
 
 def _exchange_files(folder: StoragePath, work: StoragePath) -> None:
@@ -101,9 +102,7 @@ def _exchange_files(folder: StoragePath, work: StoragePath) -> None:
     listed = journal.read_text()
     if listed is None:
         return
-    old, new = work / "old", work / "new"
-    for name in sorted(set(json.loads(listed)).intersection(folder.names())):
-        (folder / name).move_to(old / name)
-    for name in new.names():
-        (new / name).move_to(folder / name)
+    new = work / "new"
+    folder.move_files(json.loads(listed), work / "old")
+    new.move_files(new.names(), folder)
     journal.move_to(work / "done.json")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopquay.schemas import CUSTOMER_COLUMNS
 from shopquay.sources.files import ParquetFolder, read_parquet, read_table
 from shopquay.sources.keyed import FrameSource
-from shopquay.upkeep.audit import key_gaps, reconcile
+from shopquay.upkeep.audit import compare_blocks, key_gaps, load_history, reconcile
 from shopquay.upkeep.repair import LOAD_TIME, backfill, deduplicate
 from shopquay.workspace import scratch_folder
 
@@ -20,6 +20,16 @@ def source_landed_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(*_source_and_landed(spark, data_dir))
 
 
+def landed_block_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which blocks of 256 customer ids differ between the source and the landed folder."""
+    return compare_blocks(*_source_and_landed(spark, data_dir))
+
+
+def landed_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that filled the landed folder, with their pauses and overlaps."""
+    return load_history(read_table(spark, data_dir, "ecommerce_landed"))
+
+
 def landed_key_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in the landed ids, with the number of source rows that each one hides."""
     return key_gaps(*_source_and_landed(spark, data_dir))

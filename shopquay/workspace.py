@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Self
 from uuid import uuid4
@@ -56,3 +58,12 @@ class Scratch:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Like :meth:`Scratch.save`, for rows that a lazily evaluated result goes on reading."""
     return Scratch(rows.sparkSession, label).save(rows)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors while the body runs. Lost blocks are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

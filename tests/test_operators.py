@@ -67,14 +67,14 @@ def test_a_hot_group_is_scanned_by_many_tasks(spark, skewed):
 def test_group_values_equal_a_whole_group_window(skewed):
     whole = Window.partitionBy("key")
     expected = skewed.withColumns({"n": F.count("*").over(whole), "top": F.max("v").over(whole)})
-    actual = joins.with_group_values(skewed, ["key"], "id", n=F.count("*"), top=F.max("v"))
+    actual = groups.with_group_values(skewed, ["key"], n=F.count("*"), top=F.max("v"))
     assert tuples(actual) == tuples(expected)
 
 
 def test_group_values_spread_a_hot_group_over_many_tasks(spark, skewed):
     settings = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
     with spark_settings(spark, settings | {"spark.sql.shuffle.partitions": 32}):
-        joined = joins.with_group_values(skewed, ["key"], "id", n=F.count("*"))
+        joined = groups.with_group_values(skewed, ["key"], n=F.count("*"))
         tasks = joined.withColumn("task", F.spark_partition_id()).collect()
     assert max(Counter(row.task for row in tasks).values()) < len(tasks) / 8
 

@@ -86,7 +86,7 @@ def test_compaction_keeps_partitions_and_drifted_columns(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("step", "call_no"), [("write_text", 1), *[("move_to", n) for n in range(1, 6)]]
+    ("step", "call_no"), [("write_text", 1), ("move_files", 1), ("move_files", 2), ("move_to", 1)]
 )
 def test_a_stopped_compaction_loses_and_doubles_nothing(
     spark, folder, three_small_files, step, call_no
@@ -99,6 +99,25 @@ def test_a_stopped_compaction_loses_and_doubles_nothing(
     assert values(folder.read()) == [*three_small_files, 3]
 
 
+@pytest.mark.parametrize("files_moved", [1, 2])
+def test_a_compaction_stopped_between_two_files_is_completed(
+    spark, folder, three_small_files, files_moved
+):
+    with crash_at(StoragePath, "move_files"):
+        compact_folder(spark, folder.path)
+    [work] = Path(folder.path, compaction.WORK_FOLDER).iterdir()
+    moved = [path.name for path in data_files(folder)[:files_moved]]
+    StoragePath(spark, folder.path).move_files(moved, StoragePath(spark, f"{work}/old"))
+    compact_folder(spark, folder.path)
+    assert values(folder.read()) == three_small_files
+
+
+def test_a_folder_that_lists_its_own_files_is_not_compacted(spark, tmp_path):
+    (tmp_path / "_spark_metadata").mkdir()
+    with pytest.raises(ValueError, match="own list of files"):
+        compact_folder(spark, str(tmp_path))
+
+
 def test_a_compaction_that_miscounts_gives_up_nothing(
     spark, folder, three_small_files, monkeypatch, tmp_path
 ):
