@@ -1,3 +1,5 @@
 """Land, check and analyse a web shop's customer and clickstream data with PySpark."""
 
-__version__ = "0.1.0"
+import logging
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

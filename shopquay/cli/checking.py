@@ -14,6 +14,7 @@ from shopquay.ingest.incremental import DEFAULT_KEY
 from shopquay.plans import storage_check
 from shopquay.quality import validation
 from shopquay.sources.files import ParquetFolder, read_parquet, write_and_read
+from shopquay.sources.versioned import DEFAULT_KEPT_VERSIONS, VersionedTable
 from shopquay.upkeep import audit, repair
 from shopquay.upkeep.compaction import DEFAULT_TARGET_BYTES, compact_folder
 
@@ -49,8 +50,12 @@ def register(commands: Any) -> None:
     add_setting(parser, "--input", _LANDED)
     add_setting(parser, "--target-mb", "file size to aim at", None, DEFAULT_TARGET_BYTES >> 20, int)
 
+    parser = add_command(commands, "list-expired", list_expired)
+    add_setting(parser, "--input", "folder of a versioned or live table")
+    add_setting(parser, "--keep", "versions to keep", None, DEFAULT_KEPT_VERSIONS, int)
+
     parser = add_command(commands, "check-storage", check_storage)
-    add_setting(parser, "--input", "Parquet dataset of a few probe rows")
+    add_setting(parser, "--input", "Parquet dataset of a few probe rows, or else built-in ones")
     add_setting(parser, "--output", "Parquet folder to replace with the copies")
     add_setting(parser, "--copies", "copies of each row", None, storage_check.DEFAULT_COPIES, int)
 
@@ -90,9 +95,15 @@ def compact(spark: SparkSession, options: Namespace) -> None:
     compact_folder(spark, required(options, "input"), options.target_mb << 20)
 
 
+def list_expired(spark: SparkSession, options: Namespace) -> None:
+    """Print the paths of a versioned table that no kept version needs. Stop its writer first."""
+    for path in VersionedTable(spark, required(options, "input")).expire(options.keep).left_over:
+        print(path)
+
+
 def check_storage(spark: SparkSession, options: Namespace) -> None:
     """Write many copies of a few rows, read them back and show the counts."""
-    probe = read_parquet(spark, required(options, "input"))
+    probe = read_parquet(spark, options.input) if options.input else storage_check.probe_rows(spark)
     counts = storage_check.check_storage(probe, required(options, "output"), options.copies)
     counts.show(truncate=False)
 

@@ -11,6 +11,7 @@ from shopquay.functions.buckets import bucketize, ordinal
 from shopquay.functions.structs import one_row_each
 from shopquay.operators.counting import PREVIEW_ROWS, count_by, order_by_labels
 from shopquay.operators.groups import top_per_group
+from shopquay.operators.sketches import integer_quantiles
 from shopquay.schemas import CUSTOMER_COLUMNS
 
 # The ages at which a new group begins, and the groups' published labels, youngest first.
@@ -19,7 +20,7 @@ AGE_GROUPS = ("<30", "[30,45)", "[45,60)", ">=60")
 
 HISTOGRAM_SCHEMA = "age_group string, customer_count bigint"
 INCOME_PERCENTS = (10, 25, 50, 75, 90, 99)
-_QUANTILE_ACCURACY = 5_000
+_QUANTILE_SKETCH_SIZE = 16_000
 
 
 def age_group() -> Column:
@@ -43,18 +44,18 @@ def youngest_first(histogram: DataFrame) -> DataFrame:
 
 
 def income_quantiles(customers: DataFrame, percents: Sequence[int] = INCOME_PERCENTS) -> DataFrame:
-    """Income percentiles per age group, off by at most 0.02% of the group in rank."""
-    incomes = F.percentile_approx("income", [pct / 100 for pct in percents], _QUANTILE_ACCURACY)
+    """Income percentiles per age group, off by about 0.02% of the group in rank."""
+    incomes, ranks = customers.select(age_group(), "income"), [pct / 100 for pct in percents]
+    groups = integer_quantiles(incomes, ["age_group"], "income", ranks, _QUANTILE_SKETCH_SIZE)
     per_percent = one_row_each(
-        {"pct": pct, "customer_count": F.col("customers"), "income": F.col("incomes")[place]}
+        {
+            "pct": pct,
+            "customer_count": F.col("row_count"),
+            "income": F.col("quantiles")[place].cast(incomes.schema["income"].dataType),
+        }
         for place, pct in enumerate(percents)
     )
-    return (
-        customers.where(F.col("income").isNotNull())
-        .groupBy(age_group())
-        .agg(F.count("*").alias("customers"), incomes.alias("incomes"))
-        .select("age_group", per_percent)
-    )
+    return groups.select("age_group", per_percent)
 
 
 def draw_per_age_group(customers: DataFrame, size: int = PREVIEW_ROWS, seed: int = 0) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopquay.functions.times import utc_date
+from shopquay.operators.sketches import merged_sketches
 
 # 2**14 HyperLogLog registers take 16 KB and have a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -18,9 +19,9 @@ def daily_summaries(events: DataFrame) -> DataFrame:
     """One row per UTC ``event_date`` with its ``event_count`` and a sketch of its ``users``."""
     # The sketch ignores empty text, so it is given a hash and the empty user id counts too.
     users = F.hll_sketch_agg(F.xxhash64("user_id"), _REGISTER_BITS)
-    return events.groupBy(utc_date("event_time").alias("event_date")).agg(
-        F.count("*").alias("event_count"), users.alias("users")
-    )
+    dated = events.withColumn("event_date", utc_date("event_time"))
+    summaries = merged_sketches(dated, ["event_date"], users, F.hll_union_agg)
+    return summaries.withColumnsRenamed({"sketch": "users", "row_count": "event_count"})
 
 
 def active_users(summaries: DataFrame) -> DataFrame:

@@ -21,17 +21,17 @@ _ACTION_COUNTS = {
 
 def daily_traffic(events: DataFrame) -> DataFrame:
     """Events, exact users and actions per UTC date and device; a null device is all together."""
-    per_user = events.groupBy(
-        utc_date("event_time").alias("event_date"), F.lower("device").alias("device"), "user_id"
-    ).agg(
-        F.count("*").alias("event_count"),
-        *[F.count_if(is_type(action)).alias(name) for name, action in _ACTION_COUNTS.items()],
+    labelled = events.select(
+        utc_date("event_time").alias("event_date"),
+        F.lower("device").alias("device"),
+        F.lower("event_type").alias("action"),
+        "user_id",
     )
     levels = [["event_date", "device"], ["event_date"]]
-    return per_user.groupingSets(levels, "event_date", "device").agg(
-        F.sum("event_count").alias("event_count"),
+    return labelled.groupingSets(levels, "event_date", "device").agg(
+        F.count("*").alias("event_count"),
         F.count_distinct("user_id").alias("user_count"),
-        *[F.sum(name).alias(name) for name in _ACTION_COUNTS],
+        *[F.count_if(F.col("action") == kind).alias(name) for name, kind in _ACTION_COUNTS.items()],
     )
 
 

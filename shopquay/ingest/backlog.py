@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopquay.ingest.marks import parse_marks
+from shopquay.operators.joins import broadcast_if_small
 from shopquay.operators.scans import previous_total
 from shopquay.schemas import require_integer_key
 from shopquay.workspace import materialize
@@ -58,7 +59,7 @@ def _key_counts(source: DataFrame, key: str, marks: DataFrame) -> DataFrame:
     block = F.shiftright("key", _BLOCK_BITS)
     return (
         source.select(F.col(key).cast("long").alias("key"))
-        .join(cut_blocks, block == F.col("cut_block"), "left")
+        .join(broadcast_if_small(cut_blocks, marks.count()), block == F.col("cut_block"), "left")
         .groupBy(block, F.when(F.col("cut_block").isNotNull(), F.col("key")))
         .agg(F.max("key").alias("key"), F.count("*").alias("rows"))
         .select("key", "rows")

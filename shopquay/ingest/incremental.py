@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from shopquay.ingest.marks import MarkFile
 from shopquay.ingest.targets import Target
+from shopquay.operators.joins import broadcast_if_small
 from shopquay.sources.keyed import Source, select_increment
 
 logger = logging.getLogger(__name__)
@@ -89,6 +90,7 @@ def _load_new(
 
 
 def _not_landed(batch: DataFrame, target: Target, key: str, after: int) -> DataFrame:
-    """Leave out landed keys. Column statistics let the scan skip all files below ``after``."""
+    """Leave out landed keys. Column statistics let the scan skip the rows of all older files."""
     landed = select_increment(target.read(StructType([batch.schema[key]])), key, after)
-    return batch.join(landed.toDF("_landed"), F.col(key) == F.col("_landed"), "left_anti")
+    landed = broadcast_if_small(landed.toDF("_landed"), landed.count())
+    return batch.join(landed, F.col(key) == F.col("_landed"), "left_anti")

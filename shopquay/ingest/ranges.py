@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopquay.functions.buckets import bucket_no
 from shopquay.operators.scans import previous_total
-from shopquay.operators.sketches import merged_sketch
+from shopquay.operators.sketches import integer_quantiles
 from shopquay.schemas import require_integer_key
 
 DEFAULT_RANGES = 32
@@ -45,16 +45,9 @@ def balanced_ranges(rows: DataFrame, key: str = "id", ranges: int = DEFAULT_RANG
 
 
 def _assign_by_sketch(keys: DataFrame, ranges: int) -> DataFrame:
-    """The integer sketch keeps all 64 bits of a key, which quantiles over doubles would not."""
-    size = _SKETCH_SIZE_PER_RANGE * ranges
-    sketch = merged_sketch(
-        keys,
-        F.kll_sketch_agg_bigint("key", size),
-        lambda partial: F.kll_merge_agg_bigint(partial, size),
-    )
-    ranks = F.lit([piece / ranges for piece in range(1, ranges + 1)])
-    found = sketch.select(F.kll_sketch_get_quantile_bigint("sketch", ranks)).first()
-    starts = [end + 1 for end in sorted(set(found[0]))[:-1]] if found else []
+    ranks = [piece / ranges for piece in range(1, ranges + 1)]
+    found = integer_quantiles(keys, [], "key", ranks, _SKETCH_SIZE_PER_RANGE * ranges).first()
+    starts = [end + 1 for end in sorted(set(found.quantiles))[:-1]] if found else []
     return keys.withColumn("piece", bucket_no(F.col("key"), starts))
 
 

@@ -5,8 +5,8 @@ product's score for a user is the share of the user's group, or of all users if
 showed interest in it. Every step is linear in the number of interests: neither products nor users
 are ever paired with each other, and no candidate that could be among the best is cut off.
 
-No join on a key that can be hot shares its shuffle with an aggregation. Spark is thus free to split
-the partitions of a best seller or a guest account (adaptive skew join).
+A table of users, groups or products is broadcast only if it was counted and is small. Otherwise
+Spark splits the partitions of a best seller or a guest account (adaptive skew join).
 """
 
 from __future__ import annotations
@@ -21,12 +21,11 @@ from shopquay.operators.groups import top_per_group
 from shopquay.operators.joins import broadcast_if_small
 from shopquay.operators.scans import previous_total
 from shopquay.session import parallelism
-from shopquay.workspace import Scratch, materialize
+from shopquay.workspace import Counted, Scratch, materialize
 
 SUGGESTIONS = 10
 
 _EVERYONE = ""
-_REFINEMENTS = 1
 # Shares are taken as if each group had this many more users, so tiny groups do not look certain.
 _GROUP_PRIOR = 5
 _PLACES_PER_BLOCK = 1_000
@@ -39,21 +38,26 @@ class Suggestions(NamedTuple):
     by_popularity: DataFrame
 
 
-def suggest_products(history: DataFrame, size: int = SUGGESTIONS) -> Suggestions:
-    """For each user of ``history``, the ``size`` best products that never occur with that user."""
+def suggest_products(
+    history: DataFrame, size: int = SUGGESTIONS, refinements: int = 1
+) -> Suggestions:
+    """For each user of ``history``, the ``size`` best products that never occur with that user.
+
+    Each of the ``refinements`` regroups the users once more; the first gains by far the most.
+    """
     with Scratch(history.sparkSession, "recommendations") as scratch:
         interests = scratch.save(_interests(history))
-        popularity = scratch.save(count_by(interests, "product_id", "fans"))
-        users = scratch.save(_users_by_favourite(interests))
-        for _refinement in range(_REFINEMENTS):
+        popularity = scratch.save_counted(count_by(interests, "product_id", "fans"))
+        users = scratch.save_counted(_users_by_favourite(interests))
+        for _refinement in range(refinements):
             fans = _fans(interests, users, scratch)
-            homes = scratch.save(_product_homes(fans, popularity))
-            users = scratch.save(_users_by_majority(interests, homes))
-        everyone = {"group": F.lit(_EVERYONE), "members": F.lit(users.count())}
+            homes = scratch.save_counted(_product_homes(fans, popularity))
+            users = scratch.save_counted(_users_by_majority(interests, homes.lookup()))
+        everyone = {"group": F.lit(_EVERYONE), "members": F.lit(users.size)}
         fans = _fans(interests, users, scratch).drop("interests")
-        fans = scratch.save(fans.unionByName(popularity.withColumns(everyone)))
-        charts = broadcast_if_small(scratch.save(_charts(fans)), fans.count())
-        candidates = materialize(_unseen(users, charts, interests, size), "candidates")
+        fans = scratch.save(fans.unionByName(popularity.rows.withColumns(everyone)))
+        charts = scratch.save_counted(_charts(fans)).lookup()
+        candidates = materialize(_unseen(users.rows, charts, interests, size), "candidates")
     return Suggestions(_best(candidates, "taste", size), _best(candidates, "popularity", size))
 
 
@@ -79,10 +83,11 @@ def _users_by_favourite(interests: DataFrame) -> DataFrame:
     return interests.groupBy("user_id").agg(favourite, F.count("*").alias("seen"))
 
 
-def _fans(interests: DataFrame, users: DataFrame, scratch: Scratch) -> DataFrame:
+def _fans(interests: DataFrame, users: Counted, scratch: Scratch) -> DataFrame:
     """Each group's ``fans`` of each product, with the group's ``members`` and ``interests``."""
     sizes = [F.count("*").alias("members"), F.sum("seen").alias("interests")]
-    grouped_users = users.join(scratch.save(users.groupBy("group").agg(*sizes)), "group")
+    groups = scratch.save_counted(users.rows.groupBy("group").agg(*sizes))
+    grouped_users = broadcast_if_small(users.rows.join(groups.lookup(), "group"), users.size)
     return (
         interests.join(grouped_users, "user_id")
         .groupBy("group", "members", "interests", "product_id")
@@ -90,11 +95,11 @@ def _fans(interests: DataFrame, users: DataFrame, scratch: Scratch) -> DataFrame
     )
 
 
-def _product_homes(fans: DataFrame, popularity: DataFrame) -> DataFrame:
+def _product_homes(fans: DataFrame, popularity: Counted) -> DataFrame:
     """The group in which each product has the most fans beyond what chance would give it."""
-    share = F.col("all_fans") / popularity.agg(F.sum("fans")).scalar()
+    share = F.col("all_fans") / popularity.rows.agg(F.sum("fans")).scalar()
     return (
-        fans.join(popularity.withColumnRenamed("fans", "all_fans"), "product_id")
+        fans.join(popularity.lookup().withColumnRenamed("fans", "all_fans"), "product_id")
         .withColumn("surplus", F.col("fans") - F.col("interests") * share)
         .groupBy("product_id")
         .agg(_leader("group", "surplus"))

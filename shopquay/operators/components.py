@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopquay.functions.structs import record
-from shopquay.workspace import Scratch, materialize
+from shopquay.workspace import Counted, Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,15 +15,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each step every node is renamed to the neighbour, or itself, that a fresh hash ranks first.
     Edges that close up are dropped, so the graph shrinks by a constant factor per step and a chain
     of ``n`` links takes about ``log2(n)`` steps. Each step is stored, so a lost executor repeats
-    one step at most. Both sides of every join are stored tables: Spark broadcasts one only if its
-    files are small, and otherwise splits the partitions of a hub node (adaptive skew join).
+    one step at most. A step's renaming is broadcast if it is small; otherwise Spark splits the
+    partitions of a hub node (adaptive skew join).
     """
     with Scratch(edges.sparkSession, "contraction") as scratch:
-        renamings: list[DataFrame] = []
-        remaining = scratch.save(edges.select("a", "b"))
-        while not renamings or not remaining.isEmpty():
-            renamings.append(scratch.save(_first_neighbours(remaining, seed=len(renamings))))
-            remaining = scratch.save(_renamed(remaining, renamings[-1]))
+        renamings: list[Counted] = []
+        remaining = scratch.save_counted(edges.select("a", "b"))
+        while remaining.size or not renamings:
+            renaming = scratch.save_counted(_first_neighbours(remaining.rows, seed=len(renamings)))
+            remaining = scratch.save_counted(_renamed(remaining.rows, renaming.lookup()))
+            renamings.append(renaming)
         return materialize(_composed(renamings), "components")
 
 
@@ -47,11 +48,11 @@ def _renamed(edges: DataFrame, renaming: DataFrame) -> DataFrame:
     )
 
 
-def _composed(renamings: list[DataFrame]) -> DataFrame:
+def _composed(renamings: list[Counted]) -> DataFrame:
     """Follow each node through all steps, beginning with the small late ones."""
     final = renamings[-1]
     for earlier in reversed(renamings[:-1]):
-        final = earlier.join(final.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return final
+        followed = earlier.rows.join(final.lookup().toDF("component", "final"), "component", "left")
+        renamed = followed.select("node", F.coalesce("final", "component").alias("component"))
+        final = Counted(renamed, earlier.size)
+    return final.rows

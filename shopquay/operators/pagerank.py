@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopquay.functions.structs import one_row_each
 from shopquay.session import parallelism
 from shopquay.sources.literals import from_rows
-from shopquay.workspace import Scratch, cached, materialize
+from shopquay.workspace import Counted, Scratch, cached, materialize
 
 DEFAULT_ITERATIONS = 20
 DEFAULT_DAMPING = 0.85
@@ -34,22 +34,23 @@ def page_rank(
     """
     spark, tasks = edges.sparkSession, parallelism(edges.sparkSession)
     with Scratch(spark, "pagerank") as scratch:
-        edges = scratch.save(edges)
-        bundle_size = edges.count() // (4 * tasks) + 1
-        nodes = scratch.save(_numbered_nodes(edges, bundle_size))
-        node_count = max(nodes.count(), 1)
-        pool_bundles = math.ceil(node_count / bundle_size)
-        links = _links(edges, nodes, node_count, pool_bundles, damping)
+        edges, edge_count = scratch.save_counted(edges)
+        bundle_size = edge_count // (4 * tasks) + 1
+        nodes = scratch.save_counted(_numbered_nodes(edges, bundle_size))
+        if nodes.size == 0:
+            return from_rows(spark, [], nodes.rows.select("node").schema.add("score", "double"))
+        pool_bundles = math.ceil(nodes.size / bundle_size)
+        links = _links(edges, nodes, pool_bundles, damping)
 
         # The first step only deals the starting scores out of the pool.
-        pool = [(_POOL, pool_bundles, 1 / node_count)]
+        pool = [(_POOL, pool_bundles, 1 / nodes.size)]
         scores = from_rows(spark, pool, "number bigint, bundles bigint, score double")
         with cached(links.repartition(tasks, *_BUNDLE).sortWithinPartitions(*_BUNDLE)) as links:
             for step in range(iterations + 1):
                 if step and step % _ITERATIONS_PER_SAVE == 0:
                     scores = scratch.save(scores)
                 scores = _hand_on(scores, links)
-            return materialize(nodes.join(scores, "number").select("node", "score"), "scores")
+            return materialize(nodes.rows.join(scores, "number").select("node", "score"), "scores")
 
 
 def _numbered_nodes(edges: DataFrame, bundle_size: int) -> DataFrame:
@@ -69,22 +70,20 @@ def _numbered_nodes(edges: DataFrame, bundle_size: int) -> DataFrame:
     )
 
 
-def _links(
-    edges: DataFrame, nodes: DataFrame, node_count: int, pool_bundles: int, damping: float
-) -> DataFrame:
+def _links(edges: DataFrame, nodes: Counted, pool_bundles: int, damping: float) -> DataFrame:
     """The ``factor`` by which a ``sender``, the pool included, feeds the node ``number``."""
-    senders = nodes.toDF("source", "sender_outflow", "sender_bundles", "sender")
+    senders = nodes.lookup().toDF("source", "sender_outflow", "sender_bundles", "sender")
     along_edges = edges.join(senders, "source").select(
         "sender",
         "sender_bundles",
         F.col("target").alias("node"),
         (damping * F.col("weight") / F.col("sender_outflow")).alias("factor"),
     )
-    from_pool = nodes.withColumns(
+    from_pool = nodes.rows.withColumns(
         {"sender": F.lit(_POOL), "sender_bundles": F.lit(pool_bundles), "factor": F.lit(1.0)}
     )
     # Of all that reaches a node, the pool gets at once what the node will not hand on next time.
-    spilled = F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping) / node_count
+    spilled = F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping) / nodes.size
     receivers = one_row_each(
         [
             {"number": F.col("number"), "bundles": F.col("bundles"), "factor": F.col("factor")},
@@ -92,7 +91,7 @@ def _links(
         ]
     )
     return (
-        along_edges.join(nodes, "node")
+        along_edges.join(nodes.lookup(), "node")
         .unionByName(from_pool)
         .select("sender", F.pmod(F.xxhash64("node"), "sender_bundles").alias("bundle"), receivers)
         .groupBy(*_BUNDLE, "number", "bundles")

@@ -1,8 +1,8 @@
-"""Summarising a whole table in one mergeable sketch."""
+"""Summarising a table, or a few large groups of it, in mergeable sketches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,17 +10,37 @@ from pyspark.sql import functions as F
 _FAN_IN = 512
 
 
-def merged_sketch(rows: DataFrame, build: Column, merge: Callable[[Column], Column]) -> DataFrame:
-    """One row with the ``sketch`` of all ``rows`` and their exact ``row_count``; none if empty.
+def merged_sketches(
+    rows: DataFrame, keys: Sequence[str], build: Column, merge: Callable[[Column], Column]
+) -> DataFrame:
+    """The ``sketch`` and the exact ``row_count`` of each group that has rows.
 
-    A plain global aggregate sends the sketch of every task to one task. Here the sketches of
+    A plain aggregate sends a group's sketch from every task to one task. Here the sketches of
     neighbouring tasks are merged first, so that the last step stays small on a very wide scan.
     """
     return (
         rows.withColumn("_branch", F.floor(F.spark_partition_id() / _FAN_IN))
-        .groupBy("_branch")
+        .groupBy(*keys, "_branch")
         .agg(build.alias("sketch"), F.count("*").alias("row_count"))
-        .groupBy(F.lit(True).alias("_root"))
+        .groupBy(*keys, F.lit(True).alias("_root"))
         .agg(merge(F.col("sketch")).alias("sketch"), F.sum("row_count").alias("row_count"))
         .drop("_root")
     )
+
+
+def integer_quantiles(
+    rows: DataFrame, keys: Sequence[str], column: str, ranks: Sequence[float], size: int
+) -> DataFrame:
+    """Each group's ``quantiles`` of ``column`` at ``ranks``, and its ``row_count`` of non-nulls.
+
+    The KLL sketch is exact up to ``size`` values and beyond that off by about ``3 / size`` in rank.
+    It returns values that occur, with all 64 bits, which quantiles over doubles would not.
+    """
+    sketches = merged_sketches(
+        rows.dropna(subset=column),
+        keys,
+        F.kll_sketch_agg_bigint(column, size),
+        lambda partial: F.kll_merge_agg_bigint(partial, size),
+    )
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit(list(ranks)))
+    return sketches.select(*keys, quantiles.alias("quantiles"), "row_count")

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopquay.sources.files import write_and_read
-from shopquay.sources.literals import repeat_rows
+from shopquay.sources.literals import from_rows, repeat_rows
 
 DEFAULT_COPIES = 100_000
 
 
+def probe_rows(spark: SparkSession) -> DataFrame:
+    """A few rows with the values that a faulty storage path is most likely to garble."""
+    rows = [(1, "plain"), (-(2**63), " padded "), (2**63 - 1, "Ünïcödé ✓"), (0, ""), (None, None)]
+    return from_rows(spark, rows, "id bigint, text string")
+
+
 def check_storage(probe: DataFrame, path: str, copies: int = DEFAULT_COPIES) -> DataFrame:
     """Replace ``path`` with many copies of each ``probe`` row, and count what can be read back.
 

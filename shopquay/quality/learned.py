@@ -12,7 +12,7 @@ from shopquay.functions.times import WEEK, micros
 from shopquay.operators.counting import max_key
 from shopquay.operators.scans import previous_total
 from shopquay.quality.checks import BETWEEN
-from shopquay.workspace import materialize
+from shopquay.workspace import Scratch
 
 MEASURED_COLUMNS = ("passenger_count", "trip_distance", "fare_amount", "congestion_surcharge")
 LOW_PERCENT, HIGH_PERCENT = 1, 99
@@ -30,10 +30,10 @@ def learn_ranges(
     A series has ``drifted`` if more than a tenth of its recent values lie outside. Equal values are
     counted first, and a long series is ranked in slices, so no vendor is sorted in a single task.
     """
-    values = materialize(_value_counts(trips, columns, recent), "value-counts")
-    series = F.struct(*_SERIES)
-    lengths = values.groupBy(series.alias("series")).agg(F.sum("history").alias("history_count"))
-    lengths = materialize(lengths.where(F.col("history_count") > 0), "history-lengths")
+    scratch, series = Scratch(trips.sparkSession, "learned-ranges"), F.struct(*_SERIES)
+    values = scratch.save(_value_counts(trips, columns, recent))
+    totals = values.groupBy(series.alias("series")).agg(F.sum("history").alias("history_count"))
+    lengths = scratch.save_counted(totals.where(F.col("history_count") > 0)).lookup()
     ranked = previous_total(values, _SERIES, ["value"], F.col("history"), "history_below")
 
     not_too_low = F.col("history_below") + F.col("history") >= _place(LOW_PERCENT)

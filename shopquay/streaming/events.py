@@ -55,21 +55,8 @@ class LiveSessions:
         self.table = MergedTable(spark, path, ["user_id"], merge)
 
     def follow(self, events: DataFrame, run: StreamRun) -> StreamingQuery:
-        """Keep the table current from a stream of events.
-
-        Counts add up, so each commit names its batch, and a batch that comes again is skipped.
-        """
-
-        def add(batch: DataFrame, batch_no: int) -> None:
-            applied = self.table.version().notes.get("batches", {})
-            last = applied.get(run.progress_path, -1)
-            if batch_no < last:
-                raise RuntimeError(f"{run.progress_path} is behind {self.table}; was it reset?")
-            if batch_no > last:
-                self.table.upsert(batch, batches={**applied, run.progress_path: batch_no})
-
-        singles = single_event_sessions(events).select(*_SESSION.names)
-        return run.for_each_batch(singles, add, self.table)
+        """Keep the table current from a stream of events."""
+        return run.upsert_once(single_event_sessions(events).select(*_SESSION.names), self.table)
 
     def read(self) -> DataFrame:
         """One row per visit."""

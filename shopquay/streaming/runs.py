@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shopquay.sources.versioned import VersionedTable
+from shopquay.sources.storage import StoragePath
+from shopquay.sources.versioned import DEFAULT_KEPT_VERSIONS, MergedTable, VersionedTable
 
-KEPT_VERSIONS = 12
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,25 @@ class StreamRun:
         def handle(batch: DataFrame, batch_no: int) -> None:
             apply(batch, batch_no)
             for table in tables:
-                table.expire(KEPT_VERSIONS)
+                if left_over := table.expire(DEFAULT_KEPT_VERSIONS).left_over:
+                    logger.info("%s holds %d unneeded paths of earlier runs", table, len(left_over))
 
         return self.start(rows.writeStream.outputMode(output_mode).foreachBatch(handle))
+
+    def upsert_once(self, rows: DataFrame, table: MergedTable) -> StreamingQuery:
+        """Upsert each batch exactly once, for a table whose merge would count a replay twice.
+
+        Each commit names its stream and batch. A batch that comes again is skipped, and progress
+        that does not belong to the table is refused.
+        """
+
+        def add(batch: DataFrame, batch_no: int) -> None:
+            metadata = StoragePath(table.spark, self.progress_path) / "metadata"
+            stream = json.loads(metadata.read_text())["id"]
+            notes = {"stream": stream, "batch": -1, **table.version().notes}
+            if notes["stream"] != stream or notes["batch"] > batch_no:
+                raise RuntimeError(f"{self.progress_path} does not match {table}; was it reset?")
+            if notes["batch"] < batch_no:
+                table.upsert(batch, stream=stream, batch=batch_no)
+
+        return self.for_each_batch(rows, add, table)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopquay.functions.text import words
 from shopquay.operators.counting import count_by
-from shopquay.operators.sketches import merged_sketch
+from shopquay.operators.sketches import merged_sketches
 
 DEFAULT_RARITY = 1_000
 
@@ -30,8 +30,9 @@ def frequent_words(
     too low. ``total_words`` is exact.
     """
     counters = F.lit(_COUNTERS_PER_RARITY * rarity)
-    summary = merged_sketch(
+    summary = merged_sketches(
         _occurrences(texts, column),
+        [],
         F.call_function("approx_top_k_accumulate", F.col("word"), counters),
         lambda partial: F.call_function("approx_top_k_combine", partial, counters),
     )

@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shopquay.sources.catalog import DEFAULT_NAMESPACE, qualified_name
-from shopquay.sources.versioned import SMALL_PART_ROWS, Part, Version, VersionedTable
+from shopquay.sources.versioned import (
+    DEFAULT_KEPT_VERSIONS,
+    SMALL_PART_ROWS,
+    Part,
+    Version,
+    VersionedTable,
+)
 
 logger = logging.getLogger(__name__)
 
-DEFAULT_KEPT_VERSIONS = 12
-
 
 class NamedVersionedTable(VersionedTable):
     """A versioned table that SQL finds by name: a catalog view that follows every commit."""

@@ -6,11 +6,13 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
-from typing import Self
+from typing import NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopquay.operators.joins import broadcast_if_small
+from shopquay.sources.files import count_written, read_parquet
 from shopquay.sources.storage import StoragePath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -35,6 +37,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
+class Counted(NamedTuple):
+    """Some ``rows`` and their exact number."""
+
+    rows: DataFrame
+    size: int
+
+    def lookup(self) -> DataFrame:
+        """The rows as one side of a join, which is broadcast only if they are few."""
+        return broadcast_if_small(self.rows, self.size)
+
+
 class Scratch:
     """A private scratch folder. As a context manager it removes itself on exit."""
 
@@ -43,10 +56,19 @@ class Scratch:
         self._folder = StoragePath(spark, scratch_folder(spark, label))
 
     def save(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and return them as a table without lineage and of known size."""
-        path = str(self._folder / uuid4().hex)
+        """Compute ``rows`` once and return them as a stored table without lineage."""
+        path = self._new_path()
         rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return read_parquet(self._spark, path, rows.schema)
+
+    def save_counted(self, rows: DataFrame) -> Counted:
+        """Like :meth:`save`, and count the rows as they are written."""
+        path = self._new_path()
+        size = count_written(rows, lambda counted: counted.write.parquet(path))
+        return Counted(read_parquet(self._spark, path, rows.schema), size)
+
+    def _new_path(self) -> str:
+        return f"{self._folder}/{uuid4().hex}"
 
     def __enter__(self) -> Self:
         return self

@@ -1,10 +1,13 @@
 """The command line, run in the test session."""
 
+from pathlib import Path
+
 import pytest
 
 from shopquay import cli
 from shopquay.cli.options import database_of
 from shopquay.sources.files import read_parquet, read_table, write_parquet
+from shopquay.sources.versioned import VersionedTable
 from shopquay.streaming.customers import LiveCustomers
 from tests.helpers import keyed_rows, tuples, values
 
@@ -95,6 +98,15 @@ def test_words_of_text_files_and_of_a_column(spark, shopquay, tmp_path):
 def test_the_storage_check_shows_its_counts(shopquay, awkward_dir, tmp_path, capsys):
     shopquay("check-storage", input=f"{awkward_dir}/probe_rows.parquet", output=tmp_path, copies=21)
     assert "|42" in capsys.readouterr().out
+    shopquay("check-storage", output=tmp_path, copies=21)
+    assert capsys.readouterr().out.count("|21 ") == 5
+
+
+def test_expired_paths_are_listed_and_left_in_place(spark, shopquay, tmp_path, capsys):
+    for key in (1, 2):
+        VersionedTable(spark, str(tmp_path)).replace(keyed_rows(spark, [key]))
+    shopquay("list-expired", input=tmp_path, keep=1)
+    assert [Path(line).exists() for line in capsys.readouterr().out.splitlines()] == [True, True]
 
 
 def test_a_stream_resumes_from_its_progress(spark, shopquay, awkward_dir, tmp_path):

@@ -102,6 +102,14 @@ def test_state_files_can_be_edited_by_hand(spark, tmp_path):
     assert state.read_text() == "two"
 
 
+def test_a_state_file_is_replaced_where_a_plain_rename_refuses(spark, tmp_path):
+    (tmp_path / "draft").write_text("new")
+    (tmp_path / "state").write_text("old")
+    draft, state = (StoragePath(spark, str(tmp_path / name)) for name in ("draft", "state"))
+    state._rename_over(draft._path)
+    assert state.read_text() == "new"
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_goes_away(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     with workspace.Scratch(spark, "passing") as scratch:

@@ -135,13 +135,13 @@ def test_carts_survive_a_failure_between_their_two_tables(spark, arrivals, upser
     feed.assert_result(carts.read(), "stream_abandoned_carts")
 
 
-def test_sessions_refuse_progress_that_is_behind_the_table(spark, arrivals):
+def test_sessions_refuse_to_count_everything_again_from_fresh_progress(spark, arrivals, tmp_path):
     feed = arrivals("clickstream")
     sessions = LiveSessions(spark, feed.output)
-    sessions.table.replace(sessions.read(), batches={feed.run.progress_path: 5})
     feed.deliver()
+    sessions.follow(feed.stream(), feed.run).awaitTermination()
     with pytest.raises(StreamingQueryException, match="was it reset"):
-        sessions.follow(feed.stream(), feed.run).awaitTermination()
+        sessions.follow(feed.stream(), StreamRun(str(tmp_path / "fresh"))).awaitTermination()
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, arrivals):
