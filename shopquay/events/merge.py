@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopquay.events.messages import first_per_event, valid_records
 from shopquay.ingest.targets import Target
+from shopquay.operators.joins import broadcast_if_small
 from shopquay.schemas import EVENT_COLUMNS
 from shopquay.sources.keyed import key_span
 from shopquay.workspace import materialize
@@ -39,10 +40,19 @@ def insert_unknown(table: Target, streamed: DataFrame) -> int:
 
 
 def events_with_origin(table: Target, streamed: DataFrame) -> DataFrame:
-    """The stored events, whose ``origin`` is ``both`` where the snapshot's were streamed too."""
+    """The stored events, whose ``origin`` is ``both`` where the snapshot's were streamed too.
+
+    A topic covers a short, recent stretch of the table, and only that stretch is joined.
+    """
+    stored, span = table.read(), key_span(streamed, "id")
+    if span.rows == 0:
+        return stored
+    in_stretch = F.col("id").between(span.first, span.last)
+    ids = broadcast_if_small(streamed.select("id", F.lit(True).alias("_streamed")), span.rows)
     confirmed = (F.col("origin") == SNAPSHOT) & F.col("_streamed")
     return (
-        table.read()
-        .join(streamed.select("id", F.lit(True).alias("_streamed")), "id", "left")
+        stored.where(in_stretch)
+        .join(ids, "id", "left")
         .select(*EVENT_COLUMNS, F.when(confirmed, BOTH).otherwise(F.col("origin")).alias("origin"))
+        .unionByName(stored.where(~in_stretch))
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,15 +22,15 @@ def staged_replacement(rows: DataFrame, path: str) -> Iterator[DataFrame]:
     """
     spark = rows.sparkSession
     finish_replacement(spark, path)
-    run = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
-    folder, staged = StoragePath(spark, path), _beside(spark, path, "staging") / run
+    folder = StoragePath(spark, path)
+    staged = _beside(spark, path, "staging").new_child(f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
     try:
         yield write_and_read(rows, str(staged))
     except Exception:
         staged.remove()
         raise
     if folder.exists():
-        folder.move_to(replaced_folder(spark, path) / run)
+        folder.move_to(replaced_folder(spark, path) / staged.name)
     staged.move_to(folder)
 
 

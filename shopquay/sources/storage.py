@@ -33,6 +33,11 @@ class StoragePath:
         child._path = self._path.suffix(f"/{name}")
         return child
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._path.getName()
+
     def exists(self) -> bool:
         """Whether a file or folder is here."""
         return self._files.exists(self._path)
@@ -87,9 +92,16 @@ class StoragePath:
             if not self._files.rename((self / name)._path, (target / name)._path):
                 raise OSError(f"Could not move {self / name} to {target}")
 
-    def remove(self) -> None:
-        """Remove this file or folder. Only for what the caller created itself in this run."""
-        self._files.delete(self._path, True)
+    def new_child(self, prefix: str) -> OwnPath:
+        """A path in this folder that nothing has used before."""
+        return OwnPath(self._spark, f"{self}/{prefix}-{uuid4().hex}")
+
+    def create(self, text: str) -> OwnPath:
+        """Write this file, which must not exist yet."""
+        if self.exists():
+            raise FileExistsError(f"{self} exists already")
+        self.write_text(text)
+        return OwnPath(self._spark, self._location)
 
     def _entries(self) -> dict[str, Any]:
         """The status of everything in this folder that Spark does not treat as hidden."""
@@ -108,3 +120,11 @@ class StoragePath:
 
     def _hadoop(self, class_name: str) -> Any:
         return getattr(self._spark.sparkContext._jvm, f"org.apache.hadoop.{class_name}")
+
+
+class OwnPath(StoragePath):
+    """A path that this run brought into being. No other kind of path can be removed."""
+
+    def remove(self) -> None:
+        """Remove this file or folder."""
+        self._files.delete(self._path, True)

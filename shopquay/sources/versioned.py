@@ -10,7 +10,6 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from pyspark.sql.types import StructType
 from shopquay.operators.joins import BROADCAST_ROWS
 from shopquay.sources.files import count_written, write_parquet
 from shopquay.sources.literals import from_rows
-from shopquay.sources.storage import StoragePath
+from shopquay.sources.storage import OwnPath, StoragePath
 
 DEFAULT_KEPT_VERSIONS = 12
 SMALL_PART_ROWS = 1_000_000
@@ -60,7 +59,7 @@ class VersionedTable:
         self.path = path
         self._parts = StoragePath(spark, path) / "parts"
         self._versions = StoragePath(spark, path) / "versions"
-        self._made_here: set[str] = set()
+        self._made_here: dict[str, OwnPath] = {}
 
     def __str__(self) -> str:
         return self.path
@@ -122,13 +121,12 @@ class VersionedTable:
         unneeded = [self._version_file(number) for number in history[:-keep]]
         unneeded += [self._parts / name for name in self._parts.names() if name not in needed]
         outcome = Expiry([], [])
-        for path in unneeded:
-            if str(path) in self._made_here:
-                path.remove()
-                self._made_here.remove(str(path))
-                outcome.removed.append(str(path))
+        for path in map(str, unneeded):
+            if path in self._made_here:
+                self._made_here.pop(path).remove()
+                outcome.removed.append(path)
             else:
-                outcome.left_over.append(str(path))
+                outcome.left_over.append(path)
         return outcome
 
     def _version_file(self, number: int) -> StoragePath:
@@ -148,21 +146,17 @@ class VersionedTable:
         self, current: Version, kept: Sequence[Part], rows: DataFrame, notes: Mapping[str, Any]
     ) -> int:
         """Write ``rows`` as a new part, then commit it and ``kept`` as the next version."""
-        name = uuid4().hex
-        folder = f"{self._parts}/{name}"
-        self._made_here.add(folder)
-        row_count = count_written(rows, lambda counted: write_parquet(counted, folder, "error"))
+        part = self._parts.new_child("part")
+        self._made_here[str(part)] = part
+        row_count = count_written(rows, lambda counted: write_parquet(counted, str(part), "error"))
         version = Version(
             number=current.number + 1,
-            parts=(*kept, Part(name, row_count)) if row_count else tuple(kept),
+            parts=(*kept, Part(part.name, row_count)) if row_count else tuple(kept),
             schema=rows.schema.jsonValue(),
             notes={**current.notes, **notes},
         )
-        version_file = self._version_file(version.number)
-        if version_file.exists():
-            raise RuntimeError(f"Another writer committed version {version.number} of {self}")
-        version_file.write_text(json.dumps(asdict(version)))
-        self._made_here.add(str(version_file))
+        committed = self._version_file(version.number).create(json.dumps(asdict(version)))
+        self._made_here[str(committed)] = committed
         return row_count
 
 

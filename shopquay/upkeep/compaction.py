@@ -6,12 +6,11 @@ import json
 import logging
 import math
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopquay.sources.files import write_and_read
-from shopquay.sources.storage import StoragePath
+from shopquay.sources.storage import OwnPath, StoragePath
 
 logger = logging.getLogger(__name__)
 
@@ -70,12 +69,12 @@ def _compact_files(
     if len(small) < 2:
         return Compaction(len(sizes), len(sizes), 0)
 
-    work = folder / WORK_FOLDER / uuid4().hex
+    work = (folder / WORK_FOLDER).new_child("run")
     rows = spark.read.option("mergeSchema", True).parquet(*[f"{folder}/{name}" for name in small])
     row_count = rows.count()
     expected_bytes = sum(sizes[name] for name in small)
     if expected_bytes > target_bytes and row_count:
-        expected_bytes = _compacted_bytes(rows, row_count, work / "trial")
+        expected_bytes = _compacted_bytes(rows, row_count, work.new_child("trial"))
     file_count = max(1, math.ceil(expected_bytes / target_bytes))
     rewritten = write_and_read(rows.repartition(file_count), str(work / "new")).count()
     if rewritten != row_count:
@@ -88,7 +87,7 @@ def _compact_files(
     return Compaction(len(sizes), len(sizes) - len(small) + new_files, row_count)
 
 
-def _compacted_bytes(rows: DataFrame, row_count: int, trial: StoragePath) -> float:
+def _compacted_bytes(rows: DataFrame, row_count: int, trial: OwnPath) -> float:
     """Estimate the size after compaction from a trial file; small files are mostly footers."""
     trial_rows = write_and_read(rows.limit(_TRIAL_ROWS), str(trial)).count()
     sizes, _subfolders = trial.listing()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,14 +22,17 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    A session on a single machine gets a temporary folder if none is set; a cluster must name one.
+    A cluster must name one. A session on a single machine that names none gets a temporary folder,
+    which lasts until the process ends.
     """
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(Path(tempfile.mkdtemp(prefix="shopquay-")).as_uri())
+    temporary = tempfile.TemporaryDirectory(prefix="shopquay-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    spark.sparkContext.setCheckpointDir(Path(temporary.name).as_uri())
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -53,7 +57,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, label: str) -> None:
         self._spark = spark
-        self._folder = StoragePath(spark, scratch_folder(spark, label))
+        self._folder = StoragePath(spark, shared_folder(spark)).new_child(label)
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as a stored table without lineage."""
