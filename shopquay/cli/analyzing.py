@@ -14,7 +14,7 @@ from shopquay.cli import options as shared
 from shopquay.cli.options import add_command, add_setting, required
 from shopquay.plans.analysis import Publication, ingest_and_publish, publish_analysis
 from shopquay.plans.dashboard import read_dashboard
-from shopquay.sources.files import read_parquet, write_parquet
+from shopquay.sources.files import ParquetFolder, read_parquet, write_parquet
 from shopquay.text.words import count_words
 
 _QUERY_PACKAGES = (
@@ -59,7 +59,7 @@ def register(commands: Any) -> None:
 
 def analyze(spark: SparkSession, options: Namespace) -> None:
     """Publish the customer segment and the age histogram of a landed folder."""
-    customers = read_parquet(spark, required(options, "input"), merge_schemas=True)
+    customers = ParquetFolder(spark, required(options, "input")).read()
     publish_analysis(customers, _publication(spark, options), shared.segment_of(options))
 
 

@@ -11,6 +11,7 @@ from shopquay.cli import options as shared
 from shopquay.cli.options import add_command, add_setting, required
 from shopquay.ingest.incremental import ingest_incremental
 from shopquay.ingest.live import DEFAULT_INTERVAL, DEFAULT_LOOKBACK, repeat_ingest
+from shopquay.ingest.marks import MarkFile
 from shopquay.ingest.snapshot import ingest_snapshot, ingest_validated_snapshot
 from shopquay.sources.files import read_parquet
 from shopquay.sources.jdbc_load import DEFAULT_BATCH_SIZE, write_jdbc
@@ -46,6 +47,10 @@ def register(commands: Any) -> None:
 
 def snapshot(spark: SparkSession, options: Namespace) -> None:
     """Replace the landed copy of a table; with --suite, only if the extract passes."""
+    # Both kinds of ingest read $HDFS_OUTPUT_PATH, so one could easily be aimed at the other.
+    folder = None if options.catalog_table else options.output
+    if folder and MarkFile.beside(spark, folder).read() is not None:
+        raise shared.UsageError(f"{folder} belongs to an incremental ingest")
     source = shared.source_of(spark, options)
     if not options.suite:
         ingest_snapshot(source, shared.target_of(spark, options))

@@ -25,7 +25,7 @@ def customer_segment(
 def age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed customers counted per age group, youngest group first."""
     histogram = ages.count_age_groups(read_table(spark, data_dir, "ecommerce_landed"))
-    return histogram.select(ages.age_group_order().alias("sort_order"), "*").orderBy("sort_order")
+    return ages.youngest_first(histogram).select(ages.age_group_order().alias("sort_order"), "*")
 
 
 def incremental_histogram_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

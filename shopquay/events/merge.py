@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopquay.events.messages import first_per_event, valid_records
 from shopquay.ingest.targets import Target
 from shopquay.operators.joins import broadcast_if_small
-from shopquay.schemas import EVENT_COLUMNS
+from shopquay.schemas import EVENT, EVENT_COLUMNS
 from shopquay.sources.keyed import key_span
 from shopquay.workspace import materialize
 
 SNAPSHOT, STREAM, BOTH = "snapshot", "stream", "both"
 
+_STORED = StructType([*EVENT]).add("origin", "string")
+
 
 def topic_events(messages: DataFrame) -> DataFrame:
     """Each event of the topic once, from its first valid record. The payloads are parsed now."""
@@ -35,7 +38,7 @@ def insert_unknown(table: Target, streamed: DataFrame) -> int:
     span = key_span(streamed, "id")
     if span.rows == 0:
         return 0
-    known = table.read().select("id").where(F.col("id").between(span.first, span.last))
+    known = table.read(_STORED).select("id").where(F.col("id").between(span.first, span.last))
     return table.append(streamed.join(known, "id", "left_anti").withColumn("origin", F.lit(STREAM)))
 
 
@@ -44,7 +47,7 @@ def events_with_origin(table: Target, streamed: DataFrame) -> DataFrame:
 
     A topic covers a short, recent stretch of the table, and only that stretch is joined.
     """
-    stored, span = table.read(), key_span(streamed, "id")
+    stored, span = table.read(_STORED), key_span(streamed, "id")
     if span.rows == 0:
         return stored
     in_stretch = F.col("id").between(span.first, span.last)

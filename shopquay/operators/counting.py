@@ -28,8 +28,8 @@ def max_key(rows: DataFrame, key: Column | str) -> int | None:
 
 
 def order_by_labels(rows: DataFrame, column: str, labels: Sequence[str]) -> DataFrame:
-    """Sort ``rows`` by the place of ``column`` in ``labels``; other values come last."""
-    return rows.orderBy(ordinal(F.col(column), labels))
+    """Sort a report with a row per label by the place of ``column`` in ``labels``, others last."""
+    return rows.coalesce(1).sortWithinPartitions(ordinal(F.col(column), labels))
 
 
 def preview(rows: DataFrame, size: int = PREVIEW_ROWS, order_by: str | None = None) -> DataFrame:

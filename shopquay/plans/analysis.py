@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopquay.customers.ages import HISTOGRAM_SCHEMA, age_group_order, count_age_groups
+from shopquay.customers import ages
 from shopquay.customers.segment import DEFAULT_SEGMENT, Segment, select_segment
 from shopquay.ingest.incremental import DEFAULT_KEY, LoadResult, ingest_incremental
 from shopquay.ingest.marks import MarkFile
@@ -41,11 +41,12 @@ class Publication:
 
     def histogram(self) -> DataFrame:
         """The published histogram, in no particular order."""
-        return files.read_parquet(self.spark, self.path(HISTOGRAM_OUTPUT), HISTOGRAM_SCHEMA)
+        return files.read_parquet(self.spark, self.path(HISTOGRAM_OUTPUT), ages.HISTOGRAM_SCHEMA)
 
     def histogram_csv(self) -> DataFrame:
         """The published histogram as its CSV file states it."""
-        return files.read_csv_report(self.spark, self.path(HISTOGRAM_CSV_OUTPUT), HISTOGRAM_SCHEMA)
+        path = self.path(HISTOGRAM_CSV_OUTPUT)
+        return files.read_csv_report(self.spark, path, ages.HISTOGRAM_SCHEMA)
 
 
 def publish_analysis(
@@ -58,10 +59,10 @@ def publish_analysis(
     """
     members = select_segment(customers, segment)
     size = files.ParquetFolder(publication.spark, publication.path(SEGMENT_OUTPUT)).replace(members)
-    histogram = count_age_groups(customers).repartition(1).sortWithinPartitions(age_group_order())
+    histogram = ages.youngest_first(ages.count_age_groups(customers))
     files.write_parquet(histogram, publication.path(HISTOGRAM_OUTPUT))
     csv_path = publication.path(HISTOGRAM_CSV_OUTPUT)
-    files.write_csv_report(publication.histogram(), csv_path, [age_group_order()])
+    files.write_csv_report(publication.histogram(), csv_path, [ages.age_group_order()])
     logger.info("Published %s; the segment has %d rows", [*map(publication.path, OUTPUTS)], size)
     return size
 

@@ -83,9 +83,12 @@ def evaluate(rows: DataFrame, checks: Iterable[Check]) -> Verdict:
 
 
 def gate(rows: DataFrame, suite: Suite) -> Verdict:
-    """Return the verdict of ``suite`` if it passes, and raise :class:`QualityError` otherwise."""
+    """Return the verdict of ``suite`` if it passes, and raise :class:`QualityError` otherwise.
+
+    It first only filters for violations. Parquet's statistics can rule nulls out without reading a
+    row, so the usual, clean extract is cheap to check.
+    """
     suite.require_runnable(rows.schema)
-    verdict = evaluate(rows, suite.checks)
-    if not verdict.passed:
-        raise QualityError(suite, verdict)
-    return verdict
+    if rows.where(suite.violated()).count():
+        raise QualityError(suite, evaluate(rows, suite.checks))
+    return Verdict(rows.count(), dict.fromkeys(suite.checks, 0))

@@ -20,6 +20,12 @@ def qualified_name(*parts: str) -> str:
     return ".".join(f"`{require_identifier(part)}`" for part in parts)
 
 
+def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create the namespace with the qualified ``name`` unless it exists."""
+    place, arguments = (" LOCATION :location", {"location": location}) if location else ("", None)
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name}{place}", arguments)
+
+
 @dataclass(frozen=True)
 class CatalogTable:
     """The table ``catalog.namespace.table``; the namespace and the table are created on demand.
@@ -70,14 +76,13 @@ class CatalogTable:
         return count_written(rows, lambda counted: self._write(counted, "append"))
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        namespace = qualified_name(self.catalog, self.namespace)
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-        writer = rows.write.format(self.table_format).mode(mode)
-        if self.catalog == DEFAULT_CATALOG:
-            writer = writer.options(**private_attempt())
-            if self.warehouse:
-                writer = writer.option("path", f"{self.warehouse}/{self.namespace}/{self.table}")
-        writer.saveAsTable(self.name)
+        is_built_in = self.catalog == DEFAULT_CATALOG
+        location = f"{self.warehouse}/{self.namespace}" if is_built_in and self.warehouse else None
+        create_namespace(self.spark, qualified_name(self.catalog, self.namespace), location)
+        options = private_attempt() if is_built_in else {}
+        if location:
+            options["path"] = f"{location}/{self.table}"
+        rows.write.saveAsTable(self.name, self.table_format, mode, **options)
 
 
 def _ensure_iceberg_catalog(spark: SparkSession, catalog: str, warehouse: str) -> None:

@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 from shopquay.session import parallelism
 from shopquay.sources.storage import StoragePath
 
+# While this file exists in a folder, a compaction has moved some of the folder's rows out of sight.
+COMPACTION_JOURNAL = "_compaction.json"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a folder of tables; it may be a file or a folder."""
@@ -124,6 +127,8 @@ class ParquetFolder:
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The landed rows, or the columns of ``schema``; then a missing folder reads as empty."""
+        if (StoragePath(self.spark, self.path) / COMPACTION_JOURNAL).exists():
+            raise RuntimeError(f"A compaction of {self} is under way, or must be run again")
         if not schema:
             return read_parquet(self.spark, self.path, merge_schemas=True)
         paths = [self.path] if self.exists() else []

@@ -146,13 +146,14 @@ class VersionedTable:
         self, current: Version, kept: Sequence[Part], rows: DataFrame, notes: Mapping[str, Any]
     ) -> int:
         """Write ``rows`` as a new part, then commit it and ``kept`` as the next version."""
+        schema = _widened(StructType.fromJson(current.schema), rows.schema) if kept else rows.schema
         part = self._parts.new_child("part")
         self._made_here[str(part)] = part
         row_count = count_written(rows, lambda counted: write_parquet(counted, str(part), "error"))
         version = Version(
             number=current.number + 1,
             parts=(*kept, Part(part.name, row_count)) if row_count else tuple(kept),
-            schema=rows.schema.jsonValue(),
+            schema=schema.jsonValue(),
             notes={**current.notes, **notes},
         )
         committed = self._version_file(version.number).create(json.dumps(asdict(version)))
@@ -166,8 +167,8 @@ class MergedTable(VersionedTable):
     ``merge`` combines rows that share ``keys`` and returns the same columns. It must give the same
     result however the rows are ordered or batched. An upsert is merged into the small, recent
     parts at once. A large part is rewritten only when the parts after it have outgrown it; until
-    then reads merge on the fly. A table of ``n`` rows thus has about ``log2(n)`` parts at most.
-    Rows given to ``replace`` or ``append`` must be merged already.
+    then, or until a ``compact`` that covers it, reads merge on the fly. A table of ``n`` rows has
+    about ``log2(n)`` parts at most. Rows given to ``replace`` or ``append`` must be merged already.
     """
 
     def __init__(
@@ -215,3 +216,13 @@ class MergedTable(VersionedTable):
 
     def _key_hash(self) -> Column:
         return F.xxhash64(*self.keys)
+
+
+def _widened(stored: StructType, added: StructType) -> StructType:
+    """The columns of both schemas. Loads may gain or lack columns, but not change their types."""
+    columns = {column.name: column for column in stored}
+    for column in added:
+        old_type = columns.setdefault(column.name, column).dataType.simpleString()
+        if old_type != column.dataType.simpleString():
+            raise ValueError(f"The column {column.name!r} is stored as {old_type}")
+    return StructType(list(columns.values()))

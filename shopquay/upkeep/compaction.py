@@ -5,18 +5,20 @@ from __future__ import annotations
 import json
 import logging
 import math
+from collections.abc import Iterable
+from functools import reduce
+from operator import truediv
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopquay.sources.files import write_and_read
+from shopquay.sources.files import COMPACTION_JOURNAL, write_and_read
 from shopquay.sources.storage import OwnPath, StoragePath
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_TARGET_BYTES = 128 * 2**20
 WORK_FOLDER = "_compactions"
-_TRIAL_ROWS = 500_000
 
 
 class Compaction(NamedTuple):
@@ -37,71 +39,77 @@ def compact_folder(
 
     The new files are written to a hidden work folder and their row count is checked. Then a
     journal is written, the small files are moved out and the new ones are moved in. A run that
-    stops before the journal has changed nothing; after it, the next run completes the moves. Until
-    the moves are done a reader can miss rows, but never sees one twice. Nothing is deleted: the
-    small files stay in ``_compactions/<run>/old`` until an operator removes them.
+    stops before the journal has changed nothing; after it, the next run completes the moves. In
+    between, a ``ParquetFolder`` refuses to be read rather than show too few rows. Nothing is
+    deleted: the small files stay in ``_compactions/<run>/old`` until an operator removes them.
     """
     if target_bytes < 1:
         raise ValueError(f"The target size must be positive, not {target_bytes}")
-    folder = StoragePath(spark, path)
-    if not folder.exists():
+    root = StoragePath(spark, path)
+    if not root.exists():
         raise FileNotFoundError(f"There is no folder {path}")
-    if (folder / "_spark_metadata").exists() or (folder / "versions").exists():
+    if (root / "_spark_metadata").exists():
         raise ValueError(f"{path} keeps its own list of files, which a compaction would break")
-    outcome = _compact_tree(spark, folder, target_bytes)
+    _exchange_files(root)
+    outcome = _compact_tree(spark, root, [], target_bytes)
     logger.info("Compacted %s: %s", path, outcome)
     return outcome
 
 
-def _compact_tree(spark: SparkSession, folder: StoragePath, target_bytes: int) -> Compaction:
-    for run in (folder / WORK_FOLDER).names():
-        _exchange_files(folder, folder / WORK_FOLDER / run)
-    sizes, subfolders = folder.listing()
-    outcomes = [_compact_files(spark, folder, sizes, target_bytes)]
-    outcomes += [_compact_tree(spark, folder / name, target_bytes) for name in subfolders]
-    return Compaction(*map(sum, zip(*outcomes, strict=True)))
-
-
-def _compact_files(
-    spark: SparkSession, folder: StoragePath, sizes: dict[str, int], target_bytes: int
+def _compact_tree(
+    spark: SparkSession, root: StoragePath, partition: list[str], target_bytes: int
 ) -> Compaction:
-    small = sorted(name for name, size in sizes.items() if size < target_bytes / 2)
-    if len(small) < 2:
-        return Compaction(len(sizes), len(sizes), 0)
-
-    work = (folder / WORK_FOLDER).new_child("run")
-    rows = spark.read.option("mergeSchema", True).parquet(*[f"{folder}/{name}" for name in small])
-    row_count = rows.count()
-    expected_bytes = sum(sizes[name] for name in small)
-    if expected_bytes > target_bytes and row_count:
-        expected_bytes = _compacted_bytes(rows, row_count, work.new_child("trial"))
-    file_count = max(1, math.ceil(expected_bytes / target_bytes))
+    """Compact the folder that the names in ``partition`` lead to, and the partitions below it."""
+    folder = reduce(truediv, partition, root)
+    sizes, subfolders = folder.listing()
+    small = {name: size for name, size in sizes.items() if size < target_bytes / 2}
+    file_count, row_count = len(sizes), 0
+    if len(small) > 1:
+        work = (root / WORK_FOLDER).new_child("run")
+        row_count = _rewrite(spark, folder, small, work, target_bytes)
+        file_count += len((work / "new").names()) - len(small)
+        journal = {"partition": partition, "run": work.name, "old_files": sorted(small)}
+        (root / COMPACTION_JOURNAL).create(json.dumps(journal))
+        _exchange_files(root)
+    below = [
+        _compact_tree(spark, root, [*partition, name], target_bytes)
+        for name in subfolders
+        if "=" in name
+    ]
+    return Compaction(*map(sum, zip((len(sizes), file_count, row_count), *below, strict=True)))
+
+
+def _rewrite(
+    spark: SparkSession, folder: StoragePath, sizes: dict[str, int], work: OwnPath, target: int
+) -> int:
+    """Copy the files in ``sizes`` to ``work/new`` and return their checked number of rows."""
+
+    def read(names: Iterable[str]) -> DataFrame:
+        return spark.read.parquet(*[f"{folder}/{name}" for name in names], mergeSchema=True)
+
+    rows = read(sizes)
+    row_count, file_count = rows.count(), math.ceil(sum(sizes.values()) / target)
+    if file_count > 1:
+        # Small files are largely footers. One file's worth of them shows how much they shrink.
+        trial = work.new_child("trial")
+        sample = read(sorted(sizes, key=sizes.get, reverse=True)[::file_count]).coalesce(1)
+        share = write_and_read(sample, str(trial)).count() / max(row_count, 1)
+        file_count = math.ceil(sum(trial.listing()[0].values()) / (share or 1) / target)
+        trial.remove()
     rewritten = write_and_read(rows.repartition(file_count), str(work / "new")).count()
     if rewritten != row_count:
         work.remove()
         raise RuntimeError(f"Compacting {folder} gave {rewritten} rows instead of {row_count}")
-
-    new_files = len((work / "new").names())
-    (work / "journal.json").write_text(json.dumps(small))
-    _exchange_files(folder, work)
-    return Compaction(len(sizes), len(sizes) - len(small) + new_files, row_count)
-
-
-def _compacted_bytes(rows: DataFrame, row_count: int, trial: OwnPath) -> float:
-    """Estimate the size after compaction from a trial file; small files are mostly footers."""
-    trial_rows = write_and_read(rows.limit(_TRIAL_ROWS), str(trial)).count()
-    sizes, _subfolders = trial.listing()
-    trial.remove()
-    return sum(sizes.values()) * row_count / trial_rows
+    return row_count
 
 
-def _exchange_files(folder: StoragePath, work: StoragePath) -> None:
-    """Carry out what is left of the journal in ``work``. Safe to repeat at any point."""
-    journal = work / "journal.json"
-    listed = journal.read_text()
-    if listed is None:
+def _exchange_files(root: StoragePath) -> None:
+    """Carry out what is left of the journal, if there is one. Safe to repeat at any point."""
+    journal_file = root / COMPACTION_JOURNAL
+    if not journal_file.exists():
         return
-    new = work / "new"
-    folder.move_files(json.loads(listed), work / "old")
-    new.move_files(new.names(), folder)
-    journal.move_to(work / "done.json")
+    journal = json.loads(journal_file.read_text())
+    folder, work = reduce(truediv, journal["partition"], root), root / WORK_FOLDER / journal["run"]
+    folder.move_files(journal["old_files"], work / "old")
+    (work / "new").move_files((work / "new").names(), folder)
+    journal_file.move_to(work / "done.json")

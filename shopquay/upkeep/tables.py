@@ -9,7 +9,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shopquay.sources.catalog import DEFAULT_NAMESPACE, qualified_name
+from shopquay.sources.catalog import DEFAULT_NAMESPACE, create_namespace, qualified_name
 from shopquay.sources.versioned import (
     DEFAULT_KEPT_VERSIONS,
     SMALL_PART_ROWS,
@@ -29,13 +29,14 @@ class NamedVersionedTable(VersionedTable):
     ) -> None:
         self.name = qualified_name(namespace, table)
         self._namespace = qualified_name(namespace)
-        super().__init__(spark, f"{warehouse.rstrip('/')}/{namespace}/{table}")
+        self._namespace_path = f"{warehouse.rstrip('/')}/{namespace}"
+        super().__init__(spark, f"{self._namespace_path}/{table}")
 
     def _commit(
         self, current: Version, kept: Sequence[Part], rows: DataFrame, notes: Mapping[str, Any]
     ) -> int:
         written = super()._commit(current, kept, rows, notes)
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace}")
+        create_namespace(self.spark, self._namespace, self._namespace_path)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._query(rows.schema)}")
         return written
 

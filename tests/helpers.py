@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -92,3 +93,19 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+def brute_force_page_rank(edges: list[tuple], iterations: int) -> dict:
+    """PageRank of ``(source, target, weight)`` edges, straight from its definition."""
+    nodes = {node for source, target, _ in edges for node in (source, target)}
+    outflow = Counter()
+    for source, _, weight in edges:
+        outflow[source] += weight
+    scores = dict.fromkeys(nodes, 1 / len(nodes))
+    for _ in range(iterations):
+        dead_ends = sum(score for node, score in scores.items() if node not in outflow)
+        received = dict.fromkeys(nodes, dead_ends / len(nodes))
+        for source, target, weight in edges:
+            received[target] += scores[source] * weight / outflow[source]
+        scores = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
+    return scores

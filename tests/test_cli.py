@@ -66,6 +66,13 @@ def test_snapshots_into_a_catalog_and_behind_a_gate(spark, shopquay, awkward_dir
     assert not (tmp_path / "t").exists()
 
 
+def test_a_snapshot_does_not_erase_an_incremental_dataset(shopquay, awkward_dir, tmp_path, capsys):
+    shopquay("incremental", source_path=f"{awkward_dir}/ecommerce.parquet", output=tmp_path / "a")
+    with pytest.raises(SystemExit, match="2"):
+        shopquay("snapshot", source_path=f"{awkward_dir}/trips.parquet", output=tmp_path / "a")
+    assert "belongs to an incremental ingest" in capsys.readouterr().err
+
+
 def test_validation_sets_the_exit_status(shopquay, sample_dir, tmp_path):
     settings = {"saved_suites": f"{sample_dir}/check_suites.parquet", "report": tmp_path}
     customers, trips = f"{sample_dir}/ecommerce.parquet", f"{sample_dir}/trips.parquet"

@@ -20,8 +20,7 @@ from shopquay.sources.files import read_table
 from shopquay.text.queries import approx_frequent_words
 from shopquay.text.words import count_words, frequent_words
 from tests.comparison import run_sql
-from tests.helpers import tuples, values
-from tests.test_operators import brute_force_page_rank
+from tests.helpers import brute_force_page_rank, tuples, values
 
 
 def table(data_dir, name):
@@ -75,6 +74,15 @@ def test_income_quantiles(spark, data_dir):
         assert first - slack <= count * pct / 100 <= last + slack
 
 
+def test_income_quantiles_of_a_group_far_larger_than_the_sketch(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_FAN_IN", 4)
+    size = 2_000_000
+    customers = spark.range(1, size + 1, numPartitions=20).selectExpr("40 AS age", "id AS income")
+    found = {row.pct: row.income for row in ages.income_quantiles(customers).collect()}
+    expected = {pct: size * pct / 100 for pct in ages.INCOME_PERCENTS}
+    assert found == pytest.approx(expected, abs=size / 2_000)
+
+
 def assert_frequent(found, exact):
     total = sum(exact.values())
     assert {word for word, n in exact.items() if n * 1000 >= total} <= {row[0] for row in found}

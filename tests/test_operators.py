@@ -15,7 +15,7 @@ from shopquay.operators.components import connected_components
 from shopquay.operators.pagerank import page_rank
 from shopquay.operators.sessions import merge_sessions
 from shopquay.sources.literals import from_rows
-from tests.helpers import plan_of, spark_settings, tuples, values
+from tests.helpers import brute_force_page_rank, plan_of, spark_settings, tuples, values
 
 
 @pytest.fixture(scope="module")
@@ -145,21 +145,6 @@ def test_components_of_a_chain_a_star_and_a_loop(spark):
     assert all(component in nodes for component, nodes in found.items())
 
 
-def brute_force_page_rank(edges, iterations):
-    nodes = {node for source, target, _ in edges for node in (source, target)}
-    outflow = Counter()
-    for source, _, weight in edges:
-        outflow[source] += weight
-    scores = dict.fromkeys(nodes, 1 / len(nodes))
-    for _ in range(iterations):
-        dead_ends = sum(score for node, score in scores.items() if node not in outflow)
-        received = dict.fromkeys(nodes, dead_ends / len(nodes))
-        for source, target, weight in edges:
-            received[target] += scores[source] * weight / outflow[source]
-        scores = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
-    return scores
-
-
 @pytest.mark.parametrize("iterations", [0, 1, 20])
 def test_page_rank_with_a_hub_dead_ends_and_unreached_nodes(spark, iterations):
     rng = random.Random(2)

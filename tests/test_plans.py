@@ -37,7 +37,7 @@ def operators_of(plan):
     ("name", "columns", "shuffles"),
     [
         ("customer_segment", "id name age occupation income owns_car phone_number", 0),
-        ("age_histogram", "age", 2),
+        ("age_histogram", "age", 1),
         ("segment_condition_breakdown", "occupation income owns_car phone_number", 1),
         ("segment_threshold_sweep", "occupation income owns_car phone_number", 1),
         ("duplicate_customers", "id name phone_number", 1),

@@ -94,7 +94,11 @@ def test_a_stopped_compaction_loses_and_doubles_nothing(
     with crash_at(StoragePath, step, call_no):
         compact_folder(spark, folder.path)
     folder.append(keyed_rows(spark, [3]))
-    assert folder.read().count() <= 6
+    if step == "write_text":
+        assert values(folder.read()) == [*three_small_files, 3]
+    else:
+        with pytest.raises(RuntimeError, match="must be run again"):
+            folder.read()
     compact_folder(spark, folder.path)
     assert values(folder.read()) == [*three_small_files, 3]
 

@@ -11,7 +11,7 @@ from shopquay.sources.literals import from_rows
 from shopquay.sources.storage import StoragePath
 from shopquay.sources.versioned import MergedTable, VersionedTable
 from shopquay.upkeep.tables import NamedVersionedTable, keep_up
-from tests.helpers import crash_at, keyed_rows, plan_of, spark_settings, values
+from tests.helpers import crash_at, keyed_rows, plan_of, spark_settings, tuples, values
 
 
 def sums(rows):
@@ -28,6 +28,16 @@ def test_old_versions_stay_readable(spark, tmp_path):
     assert table.version().notes == {"origin": "first"}
 
 
+def test_compaction_keeps_a_column_that_the_latest_load_lacks(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.append(keyed_rows(spark, [1]))
+    table.append(keyed_rows(spark, [2]).drop("label"))
+    table.compact()
+    assert tuples(table.read()) == [(None, 2), ("row 1", 1)]
+    with pytest.raises(ValueError, match="'id' is stored as bigint"):
+        table.append(keyed_rows(spark, [3]).selectExpr("string(id)"))
+
+
 def test_a_stop_before_the_commit_changes_nothing(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.replace(keyed_rows(spark, [1]))
