@@ -29,10 +29,12 @@ _LOOKS_LIKE_OTHER_JSON = r"\A([\[{]|(true|false|\"?-?Infinity\"?|-?\d+(\.\d+)?([
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``event``: a struct of the event columns, or null if the record is not valid."""
-    # The parser stops after the first value. Inside a list, text that trails the object is noticed.
-    listed = F.concat(F.lit("["), "payload", F.lit(",null]"))
+    # The parser ignores whatever trails the first value. So the payload is parsed as the head of a
+    # list, which must go on with a marker that the payload cannot contain: its own hash.
+    marker = F.xxhash64("payload")
+    listed = F.concat(F.lit("["), "payload", F.lit(',{"id":'), marker.cast("string"), F.lit("}]"))
     values = F.from_json(listed, f"array<struct<{_PAYLOAD}>>", _STRICT_JSON)
-    is_one_value = (F.size("_values") == 2) & F.get("_values", 1).isNull()
+    is_one_value = F.get("_values", 1)["id"] == marker
 
     fields = F.get("_values", 0)
     texts = {name: fields[name] for name in EVENT_TEXT_COLUMNS}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from contextlib import ExitStack
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from shopquay.ingest.marks import MarkFile
 from shopquay.ingest.targets import Target
 from shopquay.operators.joins import broadcast_if_small
 from shopquay.sources.keyed import Source, select_increment
+from shopquay.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -76,21 +78,20 @@ def _load_new(
     if not unfinished and not target.exists():
         raise FileNotFoundError(f"{marks} holds the mark of {target}, which is gone")
 
-    batch = source.read_range(key, after, span.last)
-    if unfinished or lookback:
-        batch = _not_landed(batch, target, key, after)
-    if span.last <= mark and batch.isEmpty():
-        return LoadResult("skipped", 0, mark)
-
-    goal = max(mark, span.last)
-    marks.announce(goal)
-    written = target.append(batch)
+    batch, goal = source.read_range(key, after, span.last), max(mark, span.last)
+    with ExitStack() as caches:
+        if unfinished or lookback:
+            # Column statistics let this scan skip the rows of all older files.
+            landed = select_increment(target.read(StructType([batch.schema[key]])), key, after)
+            batch = _without_keys(batch, key, caches.enter_context(cached(landed)))
+        if goal == mark and batch.isEmpty():
+            return LoadResult("skipped", 0, mark)
+        marks.announce(goal)
+        written = target.append(batch)
     marks.commit(goal)
     return LoadResult("delta", written, goal)
 
 
-def _not_landed(batch: DataFrame, target: Target, key: str, after: int) -> DataFrame:
-    """Leave out landed keys. Column statistics let the scan skip the rows of all older files."""
-    landed = select_increment(target.read(StructType([batch.schema[key]])), key, after)
-    landed = broadcast_if_small(landed.toDF("_landed"), landed.count())
-    return batch.join(landed, F.col(key) == F.col("_landed"), "left_anti")
+def _without_keys(batch: DataFrame, key: str, landed: DataFrame) -> DataFrame:
+    keys = broadcast_if_small(landed.toDF("_landed"), landed.count())
+    return batch.join(keys, F.col(key) == F.col("_landed"), "left_anti")

@@ -61,16 +61,18 @@ def fit_logistic(
     and the weights bear a penalty that fades as the data grows.
     """
     spark, categories = examples.sparkSession, categories or {}
+    labelled = examples.select(*numbers, *categories, F.col("label").cast("double"))
+    blank = [0.0] * len(numbers) + [-1] * len(categories)
+    prior = from_rows(spark, [(*blank, 0.0), (*blank, 1.0)], labelled.schema)
     inputs = [F.array(*numbers), *[_one_hot(name, codes) for name, codes in categories.items()]]
     counted = (
-        examples.groupBy(*numbers, *categories, F.col("label").cast("double"))
+        labelled.unionByName(prior)
+        .groupBy(*labelled.columns)
         .agg(F.count("*").alias("n"))
         .select(F.concat(*inputs).cast("array<double>").alias("features"), "label", "n")
     )
-    blank = [0.0] * (len(numbers) + sum(categories.values()))
-    prior = from_rows(spark, [(blank, 0.0, 1), (blank, 1.0, 1)], counted.schema)
     with Scratch(spark, "training") as scratch:
-        training = scratch.save(counted.unionByName(prior))
+        training = scratch.save(counted)
         penalty = _PRIOR_PRECISION / training.agg(F.sum("n")).first()[0]
         solver = LogisticRegression(
             weightCol="n", regParam=penalty, standardization=False, tol=_TOLERANCE

@@ -1,4 +1,7 @@
+import re
 from datetime import UTC, date, datetime, timedelta
+from itertools import product
+from urllib.parse import unquote_to_bytes
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,3 +89,16 @@ def test_decoding_rejects_broken_escapes_and_bytes(spark):
     # Deliberately corrupt encodings, made up for this test.
     broken = dict.fromkeys(["%", "%4", "%+1", "%zz", "%C3", "%C3%EF%BF%BD", "%C0%80", "%ED%A0%80"])
     check(spark, urls.strict_url_decode(F.col("v")), sound | broken)
+
+
+def test_decoding_agrees_with_python_on_all_short_texts(spark):
+    def decoded(encoded):
+        try:
+            plain = unquote_to_bytes(encoded.replace("+", " ")).decode()
+        except UnicodeDecodeError:
+            return None
+        return None if "%" in re.sub("%[0-9A-Fa-f]{2}", "", encoded) else plain
+
+    pieces = ["", "%", "+", "-", "4", "é", "%C3", "%a9", "%EF", "%BF", "%BD", "%F0", "%9F", "%ED"]
+    texts = {"".join(parts) for parts in product(pieces, repeat=4)}
+    check(spark, urls.strict_url_decode(F.col("v")), {each: decoded(each) for each in texts})

@@ -63,7 +63,8 @@ def test_filters_reach_the_scan(spark, sample_dir):
 
 
 def test_payloads_are_parsed_once(spark, awkward_dir):
-    assert plan_of(QUERIES["topic_delivery_audit"](spark, awkward_dir)).count(",null]") == 1
+    plan = plan_of(QUERIES["topic_delivery_audit"](spark, awkward_dir))
+    assert plan.count("from_json(ArrayType") == 1
 
 
 @pytest.mark.parametrize(
