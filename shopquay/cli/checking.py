@@ -38,7 +38,7 @@ def register(commands: Any) -> None:
 
     parser = add_command(commands, "backfill", backfill)
     shared.add_source(parser, "ECOMMERCE_TABLE", "ecommerce")
-    add_setting(parser, "--input", _LANDED)
+    shared.add_target(parser)
 
     parser = add_command(commands, "deduplicate", deduplicate)
     add_setting(parser, "--input", _LANDED)
@@ -80,8 +80,9 @@ def reconcile(spark: SparkSession, options: Namespace) -> int:
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Land the source rows below the high-water mark that an ingest skipped."""
-    count = repair.backfill(shared.source_of(spark, options), _input(spark, options), options.key)
-    logger.info("Backfilled %d rows into %s", count, options.input)
+    source, target = shared.source_of(spark, options), shared.target_of(spark, options)
+    count = repair.backfill(source, target, options.key)
+    logger.info("Backfilled %d rows into %s", count, target)
 
 
 def deduplicate(spark: SparkSession, options: Namespace) -> None:

@@ -82,6 +82,7 @@ def add_database(parser: ArgumentParser) -> None:
     add_setting(parser, "--port", "PostgreSQL port", "POSTGRES_PORT", 5432, int)
     add_setting(parser, "--database", "PostgreSQL database", "POSTGRES_DB", "postgres")
     add_setting(parser, "--jdbc-url", "URL of any database, in place of --host")
+    add_setting(parser, "--jdbc-class", "the Java class that handles --jdbc-url")
     add_setting(parser, "--user", "database user", "POSTGRES_USER")
     add_setting(parser, "--connections", "parallel connections", None, DEFAULT_CONNECTIONS, int)
 
@@ -94,7 +95,7 @@ def database_of(options: Namespace) -> Database:
         "connections": options.connections,
     }
     if options.jdbc_url:
-        return Database(options.jdbc_url, **access)
+        return Database(options.jdbc_url, jdbc_class=options.jdbc_class, **access)
     return Database.postgres(required(options, "host"), options.port, options.database, **access)
 
 

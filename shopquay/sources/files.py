@@ -141,8 +141,16 @@ class ParquetFolder:
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` as new files and return their number; earlier files are not touched."""
+        self._require_same_layout()
         return self._write(rows, "append")
 
+    def _require_same_layout(self) -> None:
+        """Spark silently skips loose files that lie beside partition folders, so never mix them."""
+        name = StoragePath(self.spark, self.path).any_name()
+        stored_level = name.partition("=")[0] if name and "=" in name else None
+        if name and stored_level != next(iter(self.partitions), None):
+            raise ValueError(f"{self} holds {name!r}, so it is not partitioned like this load")
+
     def _write(self, rows: DataFrame, mode: str) -> int:
         levels = list(self.partitions)
         if levels:

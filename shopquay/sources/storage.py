@@ -48,11 +48,15 @@ class StoragePath:
 
     def names(self) -> list[str]:
         """The sorted names of the files and folders in this folder."""
-        return sorted(self._entries())
+        return sorted(name for name, _status in self._entries())
+
+    def any_name(self) -> str | None:
+        """One of :meth:`names`, found without listing the whole folder."""
+        return next((name for name, _status in self._entries()), None)
 
     def listing(self) -> tuple[dict[str, int], list[str]]:
         """The files directly in this folder with their sizes in bytes, and its subfolders."""
-        entries = self._entries()
+        entries = dict(self._entries())
         sizes = {name: entry.getLen() for name, entry in entries.items() if entry.isFile()}
         return sizes, sorted(entries.keys() - sizes.keys())
 
@@ -103,11 +107,16 @@ class StoragePath:
         self.write_text(text)
         return OwnPath(self._spark, self._location)
 
-    def _entries(self) -> dict[str, Any]:
-        """The status of everything in this folder that Spark does not treat as hidden."""
-        listed = self._files.listStatus(self._path) if self.exists() else []
-        entries = {entry.getPath().getName(): entry for entry in listed}
-        return {name: entry for name, entry in entries.items() if not name.startswith(("_", "."))}
+    def _entries(self) -> Iterator[tuple[str, Any]]:
+        """The name and status of everything in this folder that Spark does not treat as hidden."""
+        if not self.exists():
+            return
+        statuses = self._files.listStatusIterator(self._path)
+        while statuses.hasNext():
+            status = statuses.next()
+            name = status.getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name, status
 
     def _rename_over(self, draft: Any) -> None:
         """Rename onto an existing file, which HDFS only does when asked through a file context."""

@@ -44,7 +44,7 @@ def test_a_missing_setting_is_a_usage_error(shopquay, capsys):
 
 
 def test_from_database_to_dashboard(spark, shopquay, database, awkward_dir, tmp_path, capsys):
-    source = {"jdbc_url": database.url, "table": "ecommerce"}
+    source = {"jdbc_url": database.url, "jdbc_class": "org.apache.derby.jdbc.EmbeddedDriver"}
     landed, base = tmp_path / "landed", tmp_path / "analysis"
     shopquay("load", input=f"{awkward_dir}/ecommerce.parquet", key="id", **source)
     shopquay("ingest-and-analyze", output=landed, output_base=base, **source)
@@ -88,7 +88,7 @@ def test_repairs_make_a_folder_match_its_source(spark, shopquay, tmp_path):
     reconcile = {"source_path": source, "input": landed, "report": tmp_path / "report"}
     assert shopquay("reconcile", **reconcile) == 1
     shopquay("deduplicate", input=landed, output=landed, quarantine=tmp_path / "quarantine")
-    shopquay("backfill", source_path=source, input=landed)
+    shopquay("backfill", source_path=source, output=landed)
     shopquay("compact", input=landed)
     assert shopquay("reconcile", **reconcile) == 0
     assert values(read_parquet(spark, landed)) == [1, 2, 3]

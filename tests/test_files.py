@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopquay import workspace
 from shopquay.schemas import MESSAGE
@@ -44,6 +45,14 @@ def test_an_append_does_not_publish_the_tasks_of_a_killed_write(spark, folder, t
     assert values(folder.read()) == [1, 2]
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_flat_and_partitioned_loads_are_never_mixed(spark, folder, order):
+    first, second = [folder, files.ParquetFolder(spark, folder.path, {"n": F.col("id")})][::order]
+    first.append(keyed_rows(spark, [1]))
+    with pytest.raises(ValueError, match="not partitioned like this load"):
+        second.append(keyed_rows(spark, [2]))
+
+
 def test_overwrite_means_everything_whatever_the_session_says(spark, folder):
     with spark_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for key in (1, 2):
