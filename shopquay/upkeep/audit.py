@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopquay.operators.scans import previous_value
 from shopquay.schemas import require_columns
+from shopquay.session import parallelism
 from shopquay.workspace import materialize
 
 DEFAULT_BLOCK_BITS = 8
@@ -99,20 +100,15 @@ def reconcile(source: DataFrame, landed: DataFrame, key: str = "id") -> DataFram
 def key_gaps(source: DataFrame, landed: DataFrame, key: str = "id") -> DataFrame:
     """The holes between landed keys: ``gap_start``, ``gap_end`` and the ``source_rows`` within.
 
-    A hole with no source rows is harmless. Both tables' keys are put in one order, where each
-    learns the landed key before it. No hole is ever enumerated, so its width costs nothing.
+    A hole with no source rows is harmless. The keys in and around holes are put in one order, where
+    each learns the landed key before it. No hole is ever enumerated, so its width costs nothing.
     """
-
-    def keys_of(rows: DataFrame, is_landed: bool) -> DataFrame:
-        return rows.select(F.col(key).cast("long"), F.lit(is_landed)).toDF("key", "is_landed")
-
-    both = keys_of(landed, True).unionByName(keys_of(source, False)).dropna()
-    keys = materialize(both.groupBy("key").agg(F.bool_or("is_landed").alias("is_landed")), "keys")
+    keys = _keys_near_holes(materialize(_key_bitmaps(source, landed, key), "key-bitmaps"))
     landed_key = F.when(F.col("is_landed"), F.col("key"))
+    ends_a_hole = ~F.col("follows_landed") & (F.col("before") + 1 < F.col("key"))
     return (
         previous_value(keys, [], ["key"], landed_key, "before")
-        .where(F.col("before").isNotNull())
-        .where(~F.col("is_landed") | (F.col("before") + 1 < F.col("key")))
+        .where(F.col("before").isNotNull() & (~F.col("is_landed") | ends_a_hole))
         .groupBy("before")
         .agg(F.max(landed_key).alias("after"), F.count_if(~F.col("is_landed")).alias("source_rows"))
         .where(F.col("after").isNotNull())
@@ -122,3 +118,35 @@ def key_gaps(source: DataFrame, landed: DataFrame, key: str = "id") -> DataFrame
             "source_rows",
         )
     )
+
+
+def _key_bitmaps(source: DataFrame, landed: DataFrame, key: str) -> DataFrame:
+    """For each ``word`` of 64 neighbouring keys, the bits of those ``present`` and ``landed``."""
+
+    def bits(rows: DataFrame) -> DataFrame:
+        keys = rows.select(F.col(key).cast("long").alias("key")).dropna()
+        return keys.selectExpr("key >> 6 AS word", "1L << int(key & 63) AS present")
+
+    return (
+        bits(landed)
+        .withColumn("landed", F.col("present"))
+        .unionByName(bits(source).withColumn("landed", F.lit(0)))
+        .groupBy("word")
+        .agg(F.bit_or("present").alias("present"), F.bit_or("landed").alias("landed"))
+        # Bitmaps are small for the work they stand for, so Spark would give them too few tasks.
+        .repartition(parallelism(source.sparkSession))
+    )
+
+
+def _keys_near_holes(bitmaps: DataFrame) -> DataFrame:
+    """Unpack the keys, except those that lie between two landed neighbours in their word."""
+    return (
+        bitmaps.withColumn("inside", F.expr("landed & (landed << 1) & (landed >>> 1)"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where("getbit(present & ~inside, place) = 1")
+        .selectExpr(
+            "(word << 6) + place AS key",
+            "getbit(landed, place) = 1 AS is_landed",
+            "getbit(landed << 1, place) = 1 AS follows_landed",
+        )
+    )

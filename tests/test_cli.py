@@ -1,11 +1,12 @@
 """The command line, run in the test session."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from shopquay import cli
-from shopquay.cli.options import database_of
+from shopquay.cli.options import database_of, target_of
 from shopquay.sources.files import read_parquet, read_table, write_parquet
 from shopquay.sources.versioned import VersionedTable
 from shopquay.streaming.customers import LiveCustomers
@@ -73,6 +74,34 @@ def test_a_snapshot_does_not_erase_an_incremental_dataset(shopquay, awkward_dir,
     assert "belongs to an incremental ingest" in capsys.readouterr().err
 
 
+def test_an_iceberg_catalog_is_set_up_from_the_environment(spark, monkeypatch):
+    monkeypatch.setenv("ICEBERG_TABLE", "clickstream")
+    monkeypatch.setenv("SPARK_ICEBERG_CATALOG", "lake")
+    monkeypatch.setenv("SPARK_ICEBERG_WAREHOUSE", "/warehouse")
+    session = spark.newSession()
+    table = target_of(session, cli.build_parser().parse_args(["snapshot"]))
+    assert (table.name, table.table_format) == ("`lake`.`raw`.`clickstream`", "iceberg")
+    assert session.conf.get("spark.sql.catalog.lake.warehouse") == "/warehouse"
+
+
+def test_a_live_ingest_keeps_its_versioned_table_tidy(spark, shopquay, tmp_path, monkeypatch):
+    source = str(tmp_path / "source")
+
+    def tick_ten_times(_spark, run, interval):
+        assert interval == "5 minutes"
+        for key in range(10):
+            write_parquet(keyed_rows(spark, [key]), source, "append")
+            run()
+        return SimpleNamespace(awaitTermination=lambda: None)
+
+    monkeypatch.setattr(cli.landing, "repeat_ingest", tick_ten_times)
+    table = {"catalog_table": "cli_live", "table_format": "versioned", "warehouse": tmp_path}
+    shopquay("live", source_path=source, mark=tmp_path / "mark", **table)
+    stored = VersionedTable(spark, str(tmp_path / "raw" / "cli_live"))
+    assert values(spark.table("raw.cli_live")) == list(range(10))
+    assert (len(stored.history()), len(stored.version().parts)) == (12, 1)
+
+
 def test_validation_sets_the_exit_status(shopquay, sample_dir, tmp_path):
     settings = {"saved_suites": f"{sample_dir}/check_suites.parquet", "report": tmp_path}
     customers, trips = f"{sample_dir}/ecommerce.parquet", f"{sample_dir}/trips.parquet"
@@ -124,6 +153,13 @@ def test_a_stream_resumes_from_its_progress(spark, shopquay, awkward_dir, tmp_pa
     assert read_parquet(spark, str(tmp_path / "out")).count() == records.count()
 
 
+def test_the_cutoff_is_a_setting(shopquay, awkward_dir, tmp_path):
+    places = {"output": tmp_path / "out", "progress": tmp_path / "progress"}
+    messages = f"{awkward_dir}/click_messages.parquet"
+    shopquay("stream", "late-cutoff", input=messages, max_delay=90_000, **places)
+    assert [path.name for path in (tmp_path / "out").glob("status=*")] == ["status=on_time"]
+
+
 def test_a_change_stream_starts_from_a_table(spark, shopquay, awkward_dir, tmp_path):
     shopquay(
         "stream",
