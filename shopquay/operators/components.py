@@ -14,9 +14,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each step every node is renamed to the neighbour, or itself, that a fresh hash ranks first.
     Edges that close up are dropped, so the graph shrinks by a constant factor per step and a chain
-    of ``n`` links takes about ``log2(n)`` steps. Each step is stored, so a lost executor repeats
-    one step at most. A step's renaming is broadcast if it is small; otherwise Spark splits the
-    partitions of a hub node (adaptive skew join).
+    of ``n`` links takes about ``log2(n)`` steps. The first step ranks nodes by their own order,
+    which closes a star around its least node at once.
+
+    Each step is stored, so a lost executor repeats one step at most. A step's renaming is broadcast
+    if it is small; otherwise Spark splits the partitions of a hub node (adaptive skew join).
     """
     with Scratch(edges.sparkSession, "contraction") as scratch:
         renamings: list[Counted] = []
@@ -30,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(end: str) -> Column:
-        return record(rank=F.xxhash64(F.lit(seed), end), node=F.col(end))
+        return record(rank=F.xxhash64(F.lit(seed), end) if seed else F.lit(0), node=F.col(end))
 
     ends = edges.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("first")

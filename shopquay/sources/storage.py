@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from copy import copy
 from typing import Any
 from uuid import uuid4
@@ -38,6 +38,11 @@ class StoragePath:
         """The last part of the path."""
         return self._path.getName()
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with the scheme of its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether a file or folder is here."""
         return self._files.exists(self._path)
@@ -71,11 +76,15 @@ class StoragePath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Like :meth:`write_bytes`, in UTF-8."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Replace this file in one step, so that a stop leaves the earlier content readable."""
         draft = self._hadoop("fs.Path")(self._path.getParent(), f"_draft-{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._files.rename(draft, self._path):
