@@ -61,6 +61,13 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def sorted_repeats(hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings each run's equal hashes together, and which then repeat the last."""
+    keys = combine(hashes, owners(lengths))
+    order = np.argsort(keys)
+    return order, ~run_starts(keys[order])
+
+
 def steps_since(flags: np.ndarray) -> np.ndarray:
     """For each position, how far back the latest true flag lies; zero on a flag."""
     positions = np.arange(len(flags))

@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pyarrow.compute as pc
 
-from shopquay.llm.arrays import combine, owners, ranges, run_starts, run_sums
+from shopquay.llm.arrays import owners, ranges, run_sums, sorted_repeats
 from shopquay.llm.texts import Texts
 
 SYMBOLS = b"#*$%&|<>"
@@ -39,7 +39,7 @@ def repeated_word_count(texts: Texts) -> np.ndarray:
     """The number of words inside any eight-word window that the text has more than once."""
     words = texts.words
     windows, counts = words.shingles(REPEAT_WINDOW)
-    order, again = _sorted_repeats(windows, counts)
+    order, again = sorted_repeats(windows, counts)
     repeated = order[again | np.roll(again, -1)]
     first_words = ranges(words.offsets[:-1], counts)[repeated]
     covered = np.zeros(len(words.starts), bool)
@@ -87,7 +87,7 @@ def lettered_word_share(texts: Texts) -> np.ndarray:
 def commonest_word_share(texts: Texts) -> np.ndarray:
     """The share of the words that are the text's commonest word."""
     words = texts.words
-    order, again = _sorted_repeats(words.hashes, words.counts)
+    order, again = sorted_repeats(words.hashes, words.counts)
     firsts = np.flatnonzero(~again)
     most = np.zeros(len(texts), np.int64)
     np.maximum.at(most, owners(words.counts)[order[firsts]], np.diff(firsts, append=len(order)))
@@ -97,7 +97,7 @@ def commonest_word_share(texts: Texts) -> np.ndarray:
 def _duplicate_lines(texts: Texts) -> np.ndarray:
     """Flag all but one of each text's equal lines, unless they are blank."""
     lines = texts.lines
-    order, again = _sorted_repeats(lines.hashes, lines.counts)
+    order, again = sorted_repeats(lines.hashes, lines.counts)
     copies = order[again]
     begins = lines.starts[copies]
     words_before = np.searchsorted(texts.words.starts, [begins, begins + lines.lengths[copies]])
@@ -106,12 +106,5 @@ def _duplicate_lines(texts: Texts) -> np.ndarray:
     return flags
 
 
-def _sorted_repeats(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order that brings each text's equal hashes together, and which then repeat the last."""
-    keys = combine(hashes, owners(counts))
-    order = np.argsort(keys)
-    return order, ~run_starts(keys[order])
-
-
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)

@@ -39,15 +39,24 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", size: str | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    size: str | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a ``table`` that has one row per ``key``, sharing hot keys among tasks.
 
     The commonest ``HOT_KEYS`` keys are broadcast as hashes. Their rows are salted and their table
-    row is repeated for each salt; no other key can hold over a ten-thousandth of the rows. ``size``
-    names a column of ``table`` that counts each key's rows, and saves counting them again.
+    row is repeated for each salt; no other key can hold over a ten-thousandth of the rows.
+
+    Finding them takes a pass over ``rows``, or over ``counted``, a cheaper table with the same
+    keys. It is saved if ``size`` names a column of ``table`` that counts each key's rows.
     """
-    sizes = table.select(key, F.col(size).alias("count")) if size else rows.groupBy(key).count()
+    sizes = (rows if counted is None else counted).groupBy(key).count()
+    sizes = table.select(key, F.col(size).alias("count")) if size else sizes
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(parallelism(rows.sparkSession)))
     hot = F.broadcast(
         sizes.where(F.col("count") > ROWS_PER_SALT)
