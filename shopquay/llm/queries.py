@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopquay.llm.cascade import TEXT_COUNTS, judge_quality
+from shopquay.llm.context_mixing import mixing_score, train_mixing_model
+from shopquay.llm.decontamination import find_leaks
+from shopquay.llm.extraction import body_text, extract_main_text, label_by_markup, train_extractor
+from shopquay.llm.language import declared_language, identify_languages, train_language_model
+from shopquay.llm.near_duplicates import near_duplicate_classes
+from shopquay.llm.personal_data import find_personal_data
+from shopquay.llm.pii_patterns import PATTERN_KINDS
 from shopquay.llm.resharding import ShardLayout, reshard, stored_size
 from shopquay.llm.tokenization import (
     decoded_text,
@@ -13,10 +20,56 @@ from shopquay.llm.tokenization import (
     ids_digest,
     standard_vocabulary,
 )
+from shopquay.llm.unigrams import count_tokens, score_unigrams
 from shopquay.sources.files import read_table, table_path
 from shopquay.workspace import scratch_folder
 
 SHARD_COUNT = 40
+FOLDS = 10
+
+
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page and every document; a row has a ``page_id`` or a ``doc_id``.
+
+    A page has all four kinds of evidence. A document has its text, and its source for a host.
+    """
+    documents = _documents(spark, data_dir)
+    pages = read_table(spark, data_dir, "pages", spread=True).select(
+        "page_id",
+        body_text("html").alias("text"),
+        F.col("url").alias("address"),
+        declared_language("html").alias("declared"),
+    )
+    texts = documents.select("doc_id", "text", F.col("source").alias("address"))
+    return identify_languages(
+        texts.unionByName(pages, allowMissingColumns=True),
+        train_language_model(documents),
+        ["doc_id", "page_id"],
+        address="address",
+        declared="declared",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability by word frequencies and by context mixing.
+
+    Both models learn from all documents but a tenth, which the checksum of the id holds out.
+    """
+    documents = _documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
+    training = documents.where(~held_out)
+    counts, mixed = count_tokens(training), mixing_score("text", train_mixing_model(training))
+    carried = ["doc_id", held_out.alias("held_out"), mixed.alias("mixed")]
+    return score_unigrams(documents, counts, carried).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(counts.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        F.col("mixed.log10_probability").alias("score"),
+        "mixed.bits_per_byte",
+    )
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +87,41 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by a model trained on pages that mark their own article."""
+    pages = read_table(spark, data_dir, "pages", spread=True)
+    return extract_main_text(pages, train_extractor(label_by_markup(pages)))
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of copies and near copies, and whether it is the one to keep."""
+    return near_duplicate_classes(_documents(spark, data_dir))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, once for each item, with the evidence."""
+    return find_leaks(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the patterns' own."""
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("bigint")
+
+    matched = F.filter("spans", lambda span: span.by_pattern)
+    return find_personal_data(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repeat counts, and whether the prose rules keep it."""
     judged = judge_quality(_documents(spark, data_dir), counts=TEXT_COUNTS)
