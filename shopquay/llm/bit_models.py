@@ -10,18 +10,31 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shopquay.llm.arrays import GOLDEN, offsets_of, portions, ranges, steps_since
+from shopquay.llm.arrays import (
+    GOLDEN,
+    offsets_of,
+    owners,
+    portions,
+    ranges,
+    run_starts,
+    steps_since,
+)
 from shopquay.llm.texts import Texts
 
 # A byte that UTF-8 never uses stands for the end of a text.
 END = 0xFF
 PREDICTORS = ("last two bytes", "last four bytes", "word so far", "earlier match in the text")
 # The mixer's weight set for each number of bytes that the match has predicted in a row.
-GATE_OF_STREAK = np.repeat([1, 2, 3], [3, 12, 1])
+GATE_OF_STREAK = np.repeat(np.int8([1, 2, 3]), [3, 12, 1])
 GATES = 4
 MATCH_BYTES = 5
-# How much of a text is worked on at once, which is also the furthest that a match looks back.
-STRETCH_BYTES = 1 << 17
+# A long text is read in parts of this size, and a match looks back within its part.
+PART_BYTES = 1 << 16
+_STRETCH_BYTES = 1 << 14
+
+BIT_PSEUDO_COUNT = 0.3
+# Logits are stored in one byte each, in steps of this size, so that the table stays in the cache.
+LOGIT_STEP = np.float32(1 / 12)
 
 FIRST_STEP_BYTES = 128
 LONGEST_STEP_BYTES = 2_048
@@ -57,10 +70,28 @@ class ByteCode:
         return cls(lengths, offsets_of(lengths)[:-1], nodes.copy(), signs.astype(np.float32))
 
     def decisions(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """How many decisions each byte takes, and the node and outcome (-1 or 1) of them all."""
+        """For each decision: the place of its byte, its node, and its outcome as -1 or 1."""
         lengths = self.lengths.take(symbols)
-        places = ranges(self.starts.take(symbols), lengths)
-        return lengths, self.nodes.take(places), self.signs.take(places)
+        byte = owners(lengths)
+        places = (self.starts.take(symbols) - offsets_of(lengths)[:-1]).take(byte)
+        places += np.arange(len(byte))
+        return byte, self.nodes.take(places), self.signs.take(places)
+
+
+class Predictions(NamedTuple):
+    """For each decision: every predictor's logit, a 1 in the row of its gate, and its outcome.
+
+    The decisions of byte ``i`` are those from ``offsets[i]`` to ``offsets[i + 1]``.
+    """
+
+    logits: np.ndarray
+    gates: np.ndarray
+    signs: np.ndarray
+    offsets: np.ndarray
+
+    def part(self, start: int, end: int) -> Predictions:
+        """Those of the bytes from ``start`` to before ``end``."""
+        return self._replace(offsets=self.offsets[start : end + 1])
 
 
 class Stretch(NamedTuple):
@@ -70,9 +101,17 @@ class Stretch(NamedTuple):
     slots: np.ndarray
     gates: np.ndarray
 
-    def part(self, start: int, end: int) -> Stretch:
-        """The bytes from ``start`` to before ``end``."""
-        return Stretch(self.symbols[start:end], self.slots[:, start:end], self.gates[start:end])
+    def predictions(self, code: ByteCode, table: np.ndarray) -> Predictions:
+        """Look every decision up in a :func:`logit_table`."""
+        byte, nodes, signs = code.decisions(self.symbols)
+        logits = np.empty((len(self.slots), len(byte)), np.float32)
+        for slots, row in zip(self.slots, logits, strict=True):
+            cells = slots.take(byte)
+            cells += nodes
+            np.multiply(table.take(cells), LOGIT_STEP, out=row)
+        gates = self.gates.take(byte) == np.arange(GATES, dtype=np.int8)[:, None]
+        offsets = offsets_of(code.lengths.take(self.symbols))
+        return Predictions(logits, gates.astype(np.float32), signs, offsets)
 
 
 def symbols_of(texts: Texts) -> np.ndarray:
@@ -85,10 +124,10 @@ def symbols_of(texts: Texts) -> np.ndarray:
 def stretches(texts: Texts, table_bits: int) -> Iterator[tuple[Stretch, np.ndarray]]:
     """The batch in stretches of bounded size, each with the offsets of the texts or parts in it."""
     symbols = symbols_of(texts)
-    parts = -(-np.diff(texts.offsets) // STRETCH_BYTES)
-    cuts = np.repeat(texts.offsets[:-1], parts) + STRETCH_BYTES * ranges(0, parts)
+    parts = -(-np.diff(texts.offsets) // PART_BYTES)
+    cuts = np.repeat(texts.offsets[:-1], parts) + PART_BYTES * ranges(0, parts)
     cuts = np.append(cuts, len(symbols))
-    for first, last in portions(cuts, STRETCH_BYTES):
+    for first, last in portions(cuts, _STRETCH_BYTES):
         offsets = cuts[first : last + 1] - cuts[first]
         yield _with_contexts(symbols[cuts[first] : cuts[last]], offsets, table_bits), offsets
 
@@ -100,60 +139,66 @@ def table_size(table_bits: int) -> int:
 
 def count_bits(counts: np.ndarray, texts: Texts, code: ByteCode, table_bits: int) -> None:
     """Add every decision of ``texts`` to the ``counts`` of noes and yeses in each slot."""
-    events = [
-        (stretch.slots << 8 | stretch.symbols).astype(np.uint32).ravel()
-        for stretch, _offsets in stretches(texts, table_bits)
-    ]
-    different, repeats = np.unique(np.concatenate(events), return_counts=True)
-    lengths, nodes, signs = code.decisions(different & 0xFF)
-    cells = 2 * (np.repeat(different >> 8, lengths) + nodes) + (signs > 0)
-    np.add.at(counts.reshape(-1), cells, np.repeat(repeats, lengths))
+    events = np.concatenate(
+        [
+            (stretch.slots.astype(np.uint32) << 8 | stretch.symbols).ravel()
+            for stretch, _offsets in stretches(texts, table_bits)
+        ]
+    )
+    events.sort()
+    firsts = np.flatnonzero(run_starts(events))
+    different, repeats = events[firsts], np.diff(firsts, append=len(events))
+    for start in range(0, len(different), _STRETCH_BYTES):
+        some = different[start : start + _STRETCH_BYTES]
+        event, nodes, signs = code.decisions(some & 0xFF)
+        cells = 2 * ((some >> 8).take(event) + nodes) + (signs > 0)
+        np.add.at(counts.reshape(-1), cells, repeats[start:].take(event).astype(counts.dtype))
+
+
+def logit_table(counts: np.ndarray) -> np.ndarray:
+    """The log odds of a yes in each slot, in multiples of ``LOGIT_STEP``."""
+    noes, yeses = (side.astype(np.float32) + BIT_PSEUDO_COUNT for side in counts.T)
+    return np.rint(np.log(yeses / noes) / LOGIT_STEP).clip(-127, 127).astype(np.int8)
 
 
 @dataclass
 class Mixer:
-    """Gated weights over the predictors' logits, and corrections by gate and size of the result."""
+    """Gated weights over the predictors' logits, and the refiner's correction for each result."""
 
     weights: np.ndarray = field(
         default_factory=lambda: np.full((GATES, len(PREDICTORS)), 0.3, np.float32)
     )
     corrections: np.ndarray = field(
-        default_factory=lambda: np.zeros(GATES * (2 * LOGIT_LIMIT + 1), np.float32)
+        default_factory=lambda: np.zeros(2 * LOGIT_LIMIT + 1, np.float32)
     )
 
     def copy(self) -> Mixer:
         """A mixer that goes on learning without changing this one."""
         return Mixer(self.weights.copy(), self.corrections.copy())
 
-    def read(self, stretch: Stretch, code: ByteCode, logits: np.ndarray) -> float:
-        """The bits that ``stretch`` costs. The mixer learns from each step after predicting it."""
-        bits, start, step = 0.0, 0, FIRST_STEP_BYTES
-        while start < len(stretch.symbols):
-            bits += self._step(stretch.part(start, start + step), code, logits)
-            start, step = start + step, min(4 * step, LONGEST_STEP_BYTES)
+    def read(self, predictions: Predictions) -> float:
+        """The bits that the decisions cost. The mixer learns from each step after predicting it."""
+        logits, gates, signs, offsets = predictions
+        bits, step = 0.0, FIRST_STEP_BYTES
+        while len(offsets) > 1:
+            now = slice(offsets[0], offsets[: step + 1][-1])
+            bits += self._step(logits[:, now], gates[:, now], signs[now])
+            offsets, step = offsets[step:], min(4 * step, LONGEST_STEP_BYTES)
         return bits
 
-    def _step(self, stretch: Stretch, code: ByteCode, logits: np.ndarray) -> float:
-        lengths, nodes, signs = code.decisions(stretch.symbols)
-        count, gates = len(nodes), stretch.gates.repeat(lengths)
-        slots = stretch.slots.repeat(lengths, axis=1)
-        slots += nodes
-        inputs = logits.take(slots)
-        gated = gates * count + np.arange(count)
-        mixed = (self.weights @ inputs).take(gated).clip(-LOGIT_LIMIT, LOGIT_LIMIT)
-        cells = (mixed + LOGIT_LIMIT).astype(np.intp) * GATES + gates
-        odds_against = np.exp(-signs * (mixed + self.corrections.take(cells)))
-        surprise = 1 + odds_against
-
-        errors = signs * odds_against / surprise
-        gated_errors = np.zeros(GATES * count, np.float32)
-        gated_errors[gated] = errors
-        gate_bits = np.bincount(stretch.gates, lengths, GATES)[:, None]
-        gradient = gated_errors.reshape(GATES, count) @ inputs.T
-        self.weights += MIXER_RATE * gradient / (gate_bits + DAMPING_BITS)
+    def _step(self, logits: np.ndarray, gates: np.ndarray, signs: np.ndarray) -> float:
+        mixed = np.add.reduce(self.weights @ logits * gates)
+        mixed = np.minimum(np.maximum(mixed, -LOGIT_LIMIT), LOGIT_LIMIT)
+        cells = (mixed + LOGIT_LIMIT).astype(np.intp)
+        odds_for = np.exp(signs * (mixed + self.corrections.take(cells)))
+        missed = 1 / (1 + odds_for)
+
+        errors = signs * missed
+        gate_bits = np.add.reduce(gates, axis=1, keepdims=True)
+        self.weights += gates * errors @ logits.T * (MIXER_RATE / (gate_bits + DAMPING_BITS))
         cell_errors = np.bincount(cells, errors, len(self.corrections))
-        self.corrections += REFINER_RATE / (count + DAMPING_BITS) * cell_errors
-        return float(np.log(surprise).sum()) / math.log(2)
+        self.corrections += REFINER_RATE / (len(signs) + DAMPING_BITS) * cell_errors
+        return -float(np.add.reduce(np.log(odds_for * missed))) / math.log(2)
 
 
 def _with_contexts(symbols: np.ndarray, offsets: np.ndarray, table_bits: int) -> Stretch:
