@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopquay.models import cars, clusters, propensity
 from shopquay.models.history import hold_out_last_week
 from shopquay.models.recommendations import count_hits, suggest_products
+from shopquay.schemas import as_events
 from shopquay.sources.files import read_table, write_and_read
 from shopquay.sources.storage import StoragePath
 from shopquay.workspace import scratch_folder
@@ -42,7 +43,7 @@ def car_ownership_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each earlier user's estimated probability of buying in the clickstream's last week."""
     base = scratch_folder(spark, "propensity")
-    timeline = hold_out_last_week(read_table(spark, data_dir, "clickstream"))
+    timeline = hold_out_last_week(as_events(read_table(spark, data_dir, "clickstream")))
     model = propensity.fit_propensity_model(timeline)
     model.save(spark, f"{base}/model.json")
     scored = write_and_read(propensity.score_propensity(timeline, model), f"{base}/scores")
@@ -53,7 +54,7 @@ def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new products for each user, learned without the clickstream's last week."""
     base = scratch_folder(spark, "suggestions")
-    timeline = hold_out_last_week(read_table(spark, data_dir, "clickstream"))
+    timeline = hold_out_last_week(as_events(read_table(spark, data_dir, "clickstream")))
     suggestions = suggest_products(timeline.history)
     stored = write_and_read(suggestions.by_taste, f"{base}/suggestions")
     _report(

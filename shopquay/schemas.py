@@ -70,12 +70,26 @@ SAVED_CHECK = _schema(
     kind=StringType(),
     min_value=DoubleType(),
     max_value=DoubleType(),
+    batch_column=StringType(),
+    batch_value=StringType(),
 )
 
 CUSTOMER_COLUMNS = tuple(CUSTOMER.names)
 CUSTOMER_ATTRIBUTES = CUSTOMER_COLUMNS[1:]
 EVENT_COLUMNS = tuple(EVENT.names)
 EVENT_TEXT_COLUMNS = EVENT_COLUMNS[2:]
+# What the source database calls the column that the event jobs know as event_time.
+SOURCE_TIME_COLUMN = "timestamp"
+
+
+def as_events(rows: DataFrame, time_column: str | None = None) -> DataFrame:
+    """Rename ``time_column`` to ``event_time``; by default the source's, if that name is missing."""
+    if time_column is None:
+        time_column = "event_time" if "event_time" in rows.columns else SOURCE_TIME_COLUMN
+    require_columns(rows, [time_column])
+    if time_column == "event_time":
+        return rows
+    return rows.drop("event_time").withColumnRenamed(time_column, "event_time")
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -95,8 +109,13 @@ def require_integer_key(schema: StructType, key: str) -> None:
         raise ValueError(f"The key column {key!r} is {key_type.simpleString()}, not an integer")
 
 
+def is_identifier(name: str) -> bool:
+    """Whether ``name`` is safe to place in an SQL statement."""
+    return bool(re.fullmatch(r"[A-Za-z0-9_]+", name))
+
+
 def require_identifier(name: str) -> str:
     """Return ``name``, or fail unless it is safe to place in an SQL statement."""
-    if not re.fullmatch(r"[A-Za-z0-9_]+", name):
+    if not is_identifier(name):
         raise ValueError(f"Unsafe name {name!r}: only letters, digits and underscores are allowed")
     return name

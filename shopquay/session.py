@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -16,6 +19,7 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+CONCURRENT_CALLS = 8
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -28,3 +32,12 @@ def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a wide stage should have in this session."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def concurrently(spark: SparkSession, call: Callable[[Any], Any], items: Sequence) -> list:
+    """``call`` on each item, several at a time. Jobs that it starts join the caller's job group."""
+    if len(items) < 2:
+        return [call(item) for item in items]
+    with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
+        calls = [pool.submit(inheritable_thread_target(spark)(call), item) for item in items]
+        return [started.result() for started in calls]

@@ -101,9 +101,10 @@ class StoragePath:
     def move_files(self, names: Iterable[str], target: StoragePath) -> None:
         """Move files of this folder into the folder ``target``, skipping those already there."""
         self._files.mkdirs(target._path)
-        for name in sorted(set(names).difference(target.names())):
-            if not self._files.rename((self / name)._path, (target / name)._path):
-                raise OSError(f"Could not move {self / name} to {target}")
+        for name in names:
+            source, moved = self / name, target / name
+            if not moved.exists() and not self._files.rename(source._path, moved._path):
+                raise OSError(f"Could not move {source} to {target}")
 
     def new_child(self, prefix: str) -> OwnPath:
         """A path in this folder that nothing has used before."""

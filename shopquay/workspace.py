@@ -12,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopquay.operators.joins import broadcast_if_small
+from shopquay.operators import joins
 from shopquay.sources.files import count_written, read_parquet
 from shopquay.sources.storage import StoragePath
 
@@ -49,7 +49,13 @@ class Counted(NamedTuple):
 
     def lookup(self) -> DataFrame:
         """The rows as one side of a join, which is broadcast only if they are few."""
-        return broadcast_if_small(self.rows, self.size)
+        return joins.broadcast_if_small(self.rows, self.size)
+
+    def attach(self, facts: DataFrame, key: str) -> DataFrame:
+        """Join the one row of each ``key`` to ``facts``: by broadcast if few, else with salt."""
+        if self.size <= joins.BROADCAST_ROWS:
+            return facts.join(self.lookup(), key)
+        return joins.salted_join(facts, self.rows, key)
 
 
 class Scratch:
