@@ -14,7 +14,7 @@ from shopquay.customers.segment import DEFAULT_SEGMENT, Segment
 from shopquay.operators.groups import greatest_per_key
 from shopquay.operators.scans import previous_value
 from shopquay.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, require_columns
-from shopquay.sources.versioned import MergedTable
+from shopquay.sources.merged import MergedTable, id_range
 from shopquay.workspace import materialize
 
 _BEFORE_ALL_CHANGES = -(2**63)
@@ -46,7 +46,7 @@ def latest_states(states: DataFrame) -> DataFrame:
 
 def customer_table(spark: SparkSession, path: str) -> MergedTable:
     """The stored table of customer states at ``path``."""
-    return MergedTable(spark, path, ["id"], latest_states)
+    return MergedTable(spark, path, latest_states, id_range("id"))
 
 
 def merge_changes(table: MergedTable, changes: DataFrame) -> None:

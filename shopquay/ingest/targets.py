@@ -12,7 +12,7 @@ from shopquay.sources.files import ParquetFolder
 
 
 class Target(Protocol):
-    """A Parquet folder, a catalog table or a versioned table."""
+    """A Parquet folder or a catalog table."""
 
     def exists(self) -> bool:
         """Whether anything was ever landed."""

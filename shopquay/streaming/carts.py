@@ -11,13 +11,13 @@ from pyspark.sql.types import StructType
 
 from shopquay.events.types import ADD_TO_CART, PURCHASE, is_type
 from shopquay.functions.structs import one_row_each
-from shopquay.functions.times import HOUR, instant, micros, period_no
+from shopquay.functions.times import DAY, HOUR, instant, micros, period_no
 from shopquay.operators.groups import with_group_values
 from shopquay.operators.joins import narrow_to_keys
 from shopquay.schemas import EVENT
-from shopquay.sources.versioned import MergedTable
+from shopquay.sources.merged import MergedTable, Span
 from shopquay.streaming.runs import StreamRun
-from shopquay.workspace import cached
+from shopquay.workspace import Counted, Scratch
 
 _PAIR = ("user_id", "product_id")
 _PERIOD = (*_PAIR, "period")
@@ -30,59 +30,62 @@ class LiveAbandonedCarts:
 
     Of a user's purchases of a product, only the first and last in each ``patience``-long period are
     kept. An addition is cleared by the last purchase of its own period or the first of the next,
-    so additions and purchases are never paired up, however many of them share a key.
+    so additions and purchases are never paired up, however many of them share a key. Both are
+    stored by UTC day, and a batch reads only the days within ``patience`` of its own events.
     """
 
     def __init__(self, spark: SparkSession, path: str, patience: timedelta = HOUR) -> None:
-        self.additions = MergedTable(spark, f"{path}/additions", ["id"], _merge_additions)
-        self.purchases = MergedTable(spark, f"{path}/purchases", _PERIOD, _merge_purchases)
+        bought_on = period_no(F.timestamp_micros(F.col("period") * micros(patience)), DAY)
+        added_on = period_no("event_time", DAY)
+        self.additions = MergedTable(spark, f"{path}/additions", _merge_additions, added_on)
+        self.purchases = MergedTable(spark, f"{path}/purchases", _merge_purchases, bought_on)
         self._patience = patience
 
     def follow(self, events: DataFrame, run: StreamRun) -> StreamingQuery:
         """Keep the list current from a stream of events. Every step is safe to repeat."""
         needed = events.select(*_ADDITION, "event_type")
-        return run.for_each_batch(needed, self._apply, self.additions, self.purchases)
+        return run.for_each_batch(needed, self._apply)
 
     def read(self) -> DataFrame:
         """The additions that are not cleared although the latest event is past their deadline."""
-        latest = self.additions.version().notes.get("latest")
+        latest = self.additions.notes().get("latest")
         decided_before = None if latest is None else latest - micros(self._patience)
         abandoned = ~F.col("cleared") & (F.col("event_time") < instant(decided_before))
         return self.additions.read(_STORED_ADDITION).where(abandoned).select(*_ADDITION)
 
     def _apply(self, events: DataFrame, _batch_no: int) -> None:
         time = F.unix_micros("event_time")
-        earliest, latest = events.agg(F.min(time), F.max(time)).first()
+        is_action = F.lower("event_type").isin(ADD_TO_CART, PURCHASE)
+        ends = (F.timestamp_micros(time + side * micros(self._patience)) for side in (-1, 1))
+        nearby = F.when(is_action, F.struct(*(period_no(end, DAY) for end in ends)))
+        days, latest = events.agg(F.collect_set(nearby), F.max(time)).first()
         if latest is None:
             return
-        latest = max(latest, self.additions.version().notes.get("latest", latest))
-        actions = events.where(F.lower("event_type").isin(ADD_TO_CART, PURCHASE))
-        with cached(actions.select(*_ADDITION, is_type(PURCHASE).alias("is_purchase"))) as new:
-            bought = new.where("is_purchase").select(
+        latest = max(latest, self.additions.notes().get("latest", latest))
+        actions = events.where(is_action).select(*_ADDITION, is_type(PURCHASE).alias("is_purchase"))
+        with Scratch(events.sparkSession, "cart-actions") as scratch:
+            new = scratch.save_counted(actions)
+            bought = new.rows.where("is_purchase").select(
                 *_PAIR,
                 period_no("event_time", self._patience).alias("period"),
                 time.alias("first"),
                 time.alias("last"),
             )
-            self.additions.upsert(self._changed_additions(new, bought, earliest), latest=latest)
+            together = scratch.save(self._side_by_side(new, bought, days))
+            self.additions.upsert(self._changed_additions(together), latest=latest)
             self.purchases.upsert(bought)
 
-    def _changed_additions(self, new: DataFrame, bought: DataFrame, earliest: int) -> DataFrame:
-        """The ``new`` additions, and the stored ones that a new purchase clears."""
-        still_open = self.additions.unmerged(_STORED_ADDITION).where(
-            ~F.col("cleared") & (F.col("event_time") >= instant(earliest - micros(self._patience)))
-        )
-        bought_since = self.purchases.unmerged(bought.schema).where(F.col("last") >= earliest)
-        size = new.count()
-        added = new.where(~F.col("is_purchase")).select(*_ADDITION, F.lit(True).alias("is_new"))
-        additions = narrow_to_keys(still_open, new, _PAIR, size).select(*_ADDITION)
-        purchases = narrow_to_keys(bought_since, new, _PAIR, size).unionByName(bought)
-        checked = self._clear(added.unionByName(additions, allowMissingColumns=True), purchases)
-        return checked.where(F.col("is_new") | F.col("cleared")).select(*_STORED_ADDITION.names)
+    def _side_by_side(self, new: Counted, bought: DataFrame, days: list[Span]) -> DataFrame:
+        """The open additions and the purchases that the batch concerns, each in its ``period``."""
+
+        def concerned(stored: DataFrame) -> DataFrame:
+            return narrow_to_keys(stored, new.rows, _PAIR, new.size)
 
-    def _clear(self, additions: DataFrame, purchases: DataFrame) -> DataFrame:
-        """Set ``cleared`` on each addition by what ``purchases`` say."""
-        period, time = F.col("period"), F.unix_micros("event_time")
+        added = new.rows.where(~F.col("is_purchase")).select(*_ADDITION, F.lit(True).alias("is_new"))
+        still_open = self.additions.read(_STORED_ADDITION, days).where(~F.col("cleared"))
+        additions = added.unionByName(concerned(still_open.drop("cleared")), allowMissingColumns=True)
+        purchases = concerned(self.purchases.read(bought.schema, days)).unionByName(bought)
+        period = F.col("period")
         reach = one_row_each(
             [
                 {"period": period, "last": F.col("last"), "next": None},
@@ -90,13 +93,18 @@ class LiveAbandonedCarts:
             ]
         )
         placed = additions.withColumn("period", period_no("event_time", self._patience))
-        together = placed.unionByName(purchases.select(*_PAIR, reach), allowMissingColumns=True)
+        return placed.unionByName(purchases.select(*_PAIR, reach), allowMissingColumns=True)
+
+    def _changed_additions(self, together: DataFrame) -> DataFrame:
+        """The new additions, and the stored ones that a purchase now clears."""
+        time = F.unix_micros("event_time")
         informed = with_group_values(
             together, _PERIOD, last_here=F.max("last"), first_next=F.min("next")
         )
         deadline = time + micros(self._patience)
         cleared = (F.col("last_here") >= time) | (F.col("first_next") <= deadline)
-        return informed.dropna(subset="id").withColumn("cleared", cleared.eqNullSafe(True))
+        checked = informed.dropna(subset="id").withColumn("cleared", cleared.eqNullSafe(True))
+        return checked.where(F.col("is_new") | F.col("cleared")).select(*_STORED_ADDITION.names)
 
 
 def _merge_additions(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ group: it grows with the calendar, not with the traffic.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from shopquay.functions.times import HOUR, period_start
+from shopquay.functions.times import HOUR, WEEK, period_no, period_start
 from shopquay.quality.suites import HAS_PASSENGERS, HAS_PICKUP, PLAUSIBLE_SURCHARGE
-from shopquay.sources.versioned import MergedTable
+from shopquay.sources.merged import MergedTable
 from shopquay.streaming.runs import StreamRun
 
 DEFAULT_WINDOW = timedelta(minutes=5)
@@ -32,7 +31,7 @@ class LiveEventCounts:
     """The number of events per window of event time and lower-cased event type."""
 
     def __init__(self, spark: SparkSession, path: str, window: timedelta = DEFAULT_WINDOW) -> None:
-        self.table = _table_of_counts(spark, path, ["window_start", "event_type"])
+        self.table = _table_of_counts(spark, path, "window_start", "event_type")
         self._window = window
 
     def follow(self, events: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -53,7 +52,7 @@ class LiveTripQuality:
     """The verdict of the trip suite per vendor and UTC pickup hour; a late row can overturn it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = _table_of_counts(spark, path, ["vendor_id", "pickup_hour"])
+        self.table = _table_of_counts(spark, path, "pickup_hour", "vendor_id")
 
     def follow(self, trips: DataFrame, run: StreamRun) -> StreamingQuery:
         """Keep the report current from a stream of trips."""
@@ -70,17 +69,15 @@ class LiveTripQuality:
         return self.table.read(schema).withColumn("passed", F.greatest(*_MONITORED_CHECKS) == 0)
 
 
-def _table_of_counts(spark: SparkSession, path: str, keys: Sequence[str]) -> MergedTable:
+def _table_of_counts(spark: SparkSession, path: str, time: str, group: str) -> MergedTable:
     """Running counts only grow, so the largest is the latest and a replay changes nothing."""
 
     def largest(rows: DataFrame) -> DataFrame:
-        counts = [F.max(name).alias(name) for name in rows.columns if name not in keys]
-        return rows.groupBy(*keys).agg(*counts)
+        counts = [F.max(name).alias(name) for name in rows.columns if name not in (time, group)]
+        return rows.groupBy(time, group).agg(*counts)
 
-    return MergedTable(spark, path, keys, largest)
+    return MergedTable(spark, path, largest, period_no(time, WEEK))
 
 
 def _store_updates(counts: DataFrame, table: MergedTable, run: StreamRun) -> StreamingQuery:
-    return run.for_each_batch(
-        counts, lambda batch, _: table.upsert(batch), table, output_mode="update"
-    )
+    return run.for_each_batch(counts, lambda batch, _: table.upsert(batch), "update")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,11 +15,12 @@ from shopquay.customers.ages import HISTOGRAM_SCHEMA, age_group, count_age_group
 from shopquay.customers.changes import changed_states, customer_table, initial_states, merge_changes
 from shopquay.customers.segment import DEFAULT_SEGMENT, Segment, select_segment
 from shopquay.functions.structs import one_row_each
-from shopquay.operators.joins import narrow_to_keys
-from shopquay.sources.files import read_parquet, write_parquet
-from shopquay.sources.literals import from_rows
+from shopquay.sources.files import read_parquet
+from shopquay.sources.storage import StoragePath
 from shopquay.streaming.runs import StreamRun
 
+_HISTOGRAM = pa.schema({"age_group": pa.string(), "customer_count": pa.int64()})
+
 
 def follow_segment(
     customers: DataFrame, path: str, run: StreamRun, segment: Segment = DEFAULT_SEGMENT
@@ -39,9 +43,7 @@ class LiveCustomers:
 
     def follow(self, changes: DataFrame, run: StreamRun) -> StreamingQuery:
         """Upsert arriving changes. The largest change id wins, so a replay changes nothing."""
-        return run.for_each_batch(
-            changes, lambda batch, _: merge_changes(self.table, batch), self.table
-        )
+        return run.for_each_batch(changes, lambda batch, _: merge_changes(self.table, batch))
 
     def read(self) -> DataFrame:
         """One row per customer ever known, with ``last_change_id`` and ``is_deleted``."""
@@ -73,26 +75,29 @@ class LiveAgeHistogram:
     def follow(self, changes: DataFrame, run: StreamRun) -> StreamingQuery:
         """Keep the histogram current from the change stream."""
         states = changed_states(changes).select(*self._STATE)
-        return run.for_each_batch(states, self._apply, self.table)
+        return run.for_each_batch(states, self._apply)
 
     def read(self) -> DataFrame:
         """The published histogram."""
         return read_parquet(self._spark, self.histogram_path, HISTOGRAM_SCHEMA)
 
     def _counts(self) -> Counter:
-        return Counter(dict(self.table.version().notes.get("counts", [])))
+        return Counter(dict(self.table.notes().get("counts", [])))
 
     def _apply(self, arrived: DataFrame, _batch_no: int) -> None:
-        stored = self.table.unmerged(arrived.schema)
-        stored = narrow_to_keys(stored, arrived, ["id"], arrived.count())
+        stored = self.table.read(arrived.schema, self.table.spans_of(arrived))
         counts = self._counts()
         counts.update(dict(_group_movements(stored, arrived).collect()))
         self.table.upsert(arrived, counts=[item for item in counts.items() if item[1]])
         self._publish()
 
     def _publish(self) -> None:
-        histogram = from_rows(self._spark, self._counts().items(), HISTOGRAM_SCHEMA)
-        write_parquet(histogram.coalesce(1), self.histogram_path)
+        """The five counts are one file, replaced in one step, so a reader never finds it gone."""
+        groups = [dict(zip(_HISTOGRAM.names, group, strict=True)) for group in self._counts().items()]
+        content = io.BytesIO()
+        pq.write_table(pa.Table.from_pylist(groups, _HISTOGRAM), content)
+        file = StoragePath(self._spark, self.histogram_path) / "histogram.parquet"
+        file.write_bytes(content.getvalue())
 
 
 def _group_movements(stored: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 
 from shopquay.events.messages import ARRIVAL_ORDER, first_per_event, valid_records
 from shopquay.events.visits import SESSION_GAP, single_event_sessions
+from shopquay.functions.times import DAY, micros, period_no
 from shopquay.operators.sessions import merge_sessions
 from shopquay.schemas import EVENT, EVENT_COLUMNS, MESSAGE
-from shopquay.sources.versioned import MergedTable
+from shopquay.sources.merged import MergedTable, id_range
 from shopquay.streaming.runs import StreamRun
 
 _STORED_EVENT = StructType([*EVENT, *[MESSAGE[name] for name in ARRIVAL_ORDER]])
@@ -34,13 +35,12 @@ class LiveEvents:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = MergedTable(spark, path, ["id"], first_per_event)
+        self.table = MergedTable(spark, path, first_per_event, id_range("id"))
 
     def follow(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         """Keep the table current from a stream of topic messages."""
-        return run.for_each_batch(
-            valid_records(messages), lambda batch, _: self.table.upsert(batch), self.table
-        )
+        records = valid_records(messages)
+        return run.for_each_batch(records, lambda batch, _: self.table.upsert(batch))
 
     def read(self) -> DataFrame:
         """One row per event id."""
@@ -52,7 +52,9 @@ class LiveSessions:
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = SESSION_GAP) -> None:
         merge = partial(merge_sessions, key="user_id", gap=gap, event_count=F.sum)
-        self.table = MergedTable(spark, path, ["user_id"], merge)
+        open_until = F.timestamp_micros(F.unix_micros("session_end") + micros(gap))
+        days = period_no("session_start", DAY), period_no(open_until, DAY)
+        self.table = MergedTable(spark, path, merge, *days)
 
     def follow(self, events: DataFrame, run: StreamRun) -> StreamingQuery:
         """Keep the table current from a stream of events."""

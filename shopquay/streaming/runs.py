@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 import json
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shopquay.sources.merged import MergedTable
 from shopquay.sources.storage import StoragePath
-from shopquay.sources.versioned import DEFAULT_KEPT_VERSIONS, MergedTable, VersionedTable
-
-logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -33,24 +30,13 @@ class StreamRun:
         return writer.option("checkpointLocation", self.progress_path).trigger(**trigger).start()
 
     def for_each_batch(
-        self,
-        rows: DataFrame,
-        apply: Callable[[DataFrame, int], object],
-        *tables: VersionedTable,
-        output_mode: str = "append",
+        self, rows: DataFrame, apply: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``apply`` on each batch and its number, then expire old versions of ``tables``.
+        """Call ``apply`` on each batch and its number, in the given output ``mode``.
 
         After a stop the last batch may come again, so ``apply`` must be safe to repeat.
         """
-
-        def handle(batch: DataFrame, batch_no: int) -> None:
-            apply(batch, batch_no)
-            for table in tables:
-                if left_over := table.expire(DEFAULT_KEPT_VERSIONS).left_over:
-                    logger.info("%s holds %d unneeded paths of earlier runs", table, len(left_over))
-
-        return self.start(rows.writeStream.outputMode(output_mode).foreachBatch(handle))
+        return self.start(rows.writeStream.outputMode(mode).foreachBatch(apply))
 
     def upsert_once(self, rows: DataFrame, table: MergedTable) -> StreamingQuery:
         """Upsert each batch exactly once, for a table whose merge would count a replay twice.
@@ -62,10 +48,10 @@ class StreamRun:
         def add(batch: DataFrame, batch_no: int) -> None:
             metadata = StoragePath(table.spark, self.progress_path) / "metadata"
             stream = json.loads(metadata.read_text())["id"]
-            notes = {"stream": stream, "batch": -1, **table.version().notes}
+            notes = {"stream": stream, "batch": -1, **table.notes()}
             if notes["stream"] != stream or notes["batch"] > batch_no:
                 raise RuntimeError(f"{self.progress_path} does not match {table}; was it reset?")
             if notes["batch"] < batch_no:
                 table.upsert(batch, stream=stream, batch=batch_no)
 
-        return self.for_each_batch(rows, add, table)
+        return self.for_each_batch(rows, add)
