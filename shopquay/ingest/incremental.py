@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from contextlib import ExitStack
+import time
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopquay.ingest.marks import MarkFile
+from shopquay.ingest.recent import RecentKeys
 from shopquay.ingest.targets import Target
-from shopquay.operators.joins import broadcast_if_small
-from shopquay.sources.keyed import Source, select_increment
-from shopquay.workspace import cached
+from shopquay.sources.keyed import Source, key_span
+from shopquay.workspace import Counted, Scratch
 
 logger = logging.getLogger(__name__)
 
@@ -30,7 +30,11 @@ class LoadResult(NamedTuple):
 
 
 def ingest_incremental(
-    source: Source, target: Target, marks: MarkFile, key: str = DEFAULT_KEY, lookback: int = 0
+    source: Source,
+    target: Target,
+    marks: MarkFile,
+    key: str = DEFAULT_KEY,
+    recent: RecentKeys | None = None,
 ) -> LoadResult:
     """Land the rows of ``source`` whose unique, rising integer ``key`` is above the stored mark.
 
@@ -41,57 +45,86 @@ def ingest_incremental(
     reading and becomes the new mark. No row is doubled by a stop, because a run that follows an
     unfinished one leaves out the keys that have already landed.
 
-    A transaction can commit after one that drew a later key. ``lookback`` is how many keys below
-    the mark are checked again for such rows. Updates and deletes are never seen, and rows with a
-    null key land only in a full load. One run at a time may write to a target.
+    A transaction can commit after one that drew a later key. With ``recent``, such rows land too,
+    however far below the mark they are. Updates and deletes are never seen, and rows with a null
+    key land only in a full load. One run at a time may write to a target.
     """
-    if lookback < 0:
-        raise ValueError(f"The lookback cannot be negative: {lookback}")
     mark = marks.read()
     if mark is None:
-        result = _load_all(source, target, marks, key)
+        result = _load_all(source, target, marks, key, recent)
+    elif marks.was_committed() and not target.exists():
+        raise FileNotFoundError(f"{marks} holds the mark of {target}, which is gone")
+    elif recent is None:
+        result = _load_above(source, target, marks, key, mark)
     else:
-        result = _load_new(source, target, marks, key, mark, lookback)
+        result = _load_unseen(source, target, marks, key, mark, recent)
     logger.info("Ingest into %s: %s", target, result)
     return result
 
 
-def _load_all(source: Source, target: Target, marks: MarkFile, key: str) -> LoadResult:
+def _load_all(
+    source: Source, target: Target, marks: MarkFile, key: str, recent: RecentKeys | None
+) -> LoadResult:
     span = source.key_span(key)
     if span.rows == 0:
         return LoadResult("skipped", 0, None)
     written = target.replace(source.read_range(key, upto=span.last))
     if span.last is not None:
         marks.announce(span.last)
+        if recent:
+            recent.start_over(_landed_keys(source, target, key, span.first), span.last)
         marks.commit(span.last)
     return LoadResult("full", written, span.last)
 
 
-def _load_new(
-    source: Source, target: Target, marks: MarkFile, key: str, mark: int, lookback: int
-) -> LoadResult:
-    after = max(mark - lookback, -(2**63))
-    span = source.key_span(key, after)
+def _load_above(source: Source, target: Target, marks: MarkFile, key: str, mark: int) -> LoadResult:
+    span = source.key_span(key, mark)
     if span.rows == 0:
         return LoadResult("skipped", 0, mark)
-    unfinished = marks.may_lag(mark)
-    if not unfinished and not target.exists():
-        raise FileNotFoundError(f"{marks} holds the mark of {target}, which is gone")
+    batch = source.read_range(key, mark, span.last)
+    with Scratch(batch.sparkSession, "ingest") as scratch:
+        if marks.may_lag(mark):
+            landed = scratch.save_counted(_landed_keys(source, target, key, span.first))
+            batch = _matched(batch, key, landed, "left_anti")
+        marks.announce(span.last)
+        written = target.append(batch)
+    marks.commit(span.last)
+    return LoadResult("delta", written, span.last)
+
 
-    batch, goal = source.read_range(key, after, span.last), max(mark, span.last)
-    with ExitStack() as caches:
-        if unfinished or lookback:
-            # Column statistics let this scan skip the rows of all older files.
-            landed = select_increment(target.read(StructType([batch.schema[key]])), key, after)
-            batch = _without_keys(batch, key, caches.enter_context(cached(landed)))
-        if goal == mark and batch.isEmpty():
+def _load_unseen(
+    source: Source, target: Target, marks: MarkFile, key: str, mark: int, recent: RecentKeys
+) -> LoadResult:
+    """Fix the new keys first, and then fetch just their rows.
+
+    The target is read only if a key has turned up below the mark or the last run did not finish.
+    """
+    looked_at = time.time()
+    keys = source.read_range(key, recent.floor()).select(key)
+    with Scratch(keys.sparkSession, "ingest") as scratch:
+        due = unseen = scratch.save(recent.unseen(keys).toDF(key))
+        span = key_span(unseen, key)
+        if span.rows == 0:
             return LoadResult("skipped", 0, mark)
+        goal, written = max(mark, span.last), 0
+        if span.first <= mark or marks.may_lag(mark):
+            landed = _landed_keys(source, target, key, span.first)
+            due = scratch.save(unseen.join(landed.hint("merge"), key, "left_anti"))
+            span = key_span(due, key)
         marks.announce(goal)
-        written = target.append(batch)
-    marks.commit(goal)
+        if span.rows:
+            batch = source.read_range(key, span.first - 1 if span.first > -(2**63) else None, span.last)
+            written = target.append(_matched(batch, key, Counted(due, span.rows), "left_semi"))
+        marks.commit(goal)
+        # Keys that a stop keeps from being recorded are looked up in the target by the next run.
+        recent.add(unseen, goal, looked_at)
     return LoadResult("delta", written, goal)
 
 
-def _without_keys(batch: DataFrame, key: str, landed: DataFrame) -> DataFrame:
-    keys = broadcast_if_small(landed.toDF("_landed"), landed.count())
-    return batch.join(keys, F.col(key) == F.col("_landed"), "left_anti")
+def _landed_keys(source: Source, target: Target, key: str, first: int) -> DataFrame:
+    """Column statistics let this scan skip the rows of all older files."""
+    return target.read(StructType([source.schema[key]])).where(F.col(key) >= first)
+
+
+def _matched(batch: DataFrame, key: str, keys: Counted, how: str) -> DataFrame:
+    return batch.join(keys.lookup().toDF("_listed"), F.col(key) == F.col("_listed"), how)

@@ -13,7 +13,6 @@ from shopquay.workspace import scratch_folder
 logger = logging.getLogger(__name__)
 
 DEFAULT_INTERVAL = "5 minutes"
-DEFAULT_LOOKBACK = 10_000
 
 
 def repeat_ingest(

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from shopquay.sources.storage import StoragePath
 
+# Where the earlier ingest kept its mark, inside the folder that it filled.
+INHERITED_MARK = "_metadata/last_ingested_id.txt"
+
 _FIRST_LINE = r"\A[^\r\n]*"
 _PADDING = " \t"
 _INTEGER = "[+-]?[0-9]+"
@@ -36,35 +39,52 @@ def parse_marks(text: Column | str) -> tuple[Column, Column]:
 
 
 class MarkFile:
-    """A stored mark, and beside it the mark that the latest run set out to reach."""
+    """A stored mark. A file beside it tells where the last run ended, and if another has begun.
+
+    Until the mark is first stored, the one in the file ``inherited`` stands in for it.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, inherited: str | None = None) -> None:
         self._mark = StoragePath(spark, path)
-        self._goal = StoragePath(spark, f"{path}.goal")
+        self._progress = StoragePath(spark, f"{path}.goal")
+        self._inherited = StoragePath(spark, inherited) if inherited else self._mark
 
     @classmethod
     def beside(cls, spark: SparkSession, dataset_path: str) -> MarkFile:
-        """The default place: outside the dataset, where neither readers nor rewrites meet it."""
-        return cls(spark, f"{dataset_path.rstrip('/')}_state/mark.txt")
+        """The default place: outside the dataset, where neither readers nor rewrites meet it.
+
+        A folder that has an ``INHERITED_MARK`` inside is continued from there.
+        """
+        folder = dataset_path.rstrip("/")
+        return cls(spark, f"{folder}_state/mark.txt", f"{folder}/{INHERITED_MARK}")
 
     def __str__(self) -> str:
         return str(self._mark)
 
     def read(self) -> int | None:
         """The stored mark, or ``None`` if there is none."""
+        file = self._mark if self._mark.exists() else self._inherited
         try:
-            return parse_mark(self._mark.read_text())
+            return parse_mark(file.read_text())
         except ValueError as error:
-            raise ValueError(f"{error} (in {self})") from None
+            raise ValueError(f"{error} (in {file})") from None
 
     def announce(self, goal: int) -> None:
         """Record, before any row is written, that keys up to ``goal`` are about to land."""
-        self._goal.write_text(f"{goal}\n")
+        self._progress.write_text(f"{self._last_end()}\nheading for {goal}\n")
 
     def commit(self, mark: int) -> None:
         """Store ``mark`` once its rows are written. A stop keeps the earlier mark readable."""
         self._mark.write_text(f"{mark}\n")
+        self._progress.write_text(f"{mark}\n")
 
     def may_lag(self, mark: int) -> bool:
-        """Whether rows above ``mark`` may have landed: no run is known to have ended there."""
-        return (self._goal.read_text() or "").strip() != str(mark)
+        """Whether rows may have landed since ``mark``: no run is known to have ended there."""
+        return (self._progress.read_text() or "").strip() != str(mark)
+
+    def was_committed(self) -> bool:
+        """Whether a run has ever stored this mark, rather than a person or another program."""
+        return bool(self._last_end())
+
+    def _last_end(self) -> str:
+        return (self._progress.read_text() or "").partition("\n")[0]

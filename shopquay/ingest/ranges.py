@@ -5,33 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopquay.functions.buckets import bucket_no
 from shopquay.operators.scans import previous_total
-from shopquay.operators.sketches import integer_quantiles
 from shopquay.schemas import require_integer_key
 
 DEFAULT_RANGES = 32
 
-# A sketch of this size per range misplaces a boundary by about 0.6% of a range.
-_SKETCH_SIZE_PER_RANGE = 500
-_MAX_SKETCHED_RANGES = 128
-
 
 def balanced_ranges(rows: DataFrame, key: str = "id", ranges: int = DEFAULT_RANGES) -> DataFrame:
     """Cut the unique integer ``key`` into gapless ranges, for extracting a table in pieces.
 
     Returns ``range_no`` from 1, the inclusive ``first_id`` and ``last_id``, and the exact
-    ``row_count``. A table with fewer rows than ``ranges`` gets one range per row. The boundaries of
-    a few ranges come from a quantile sketch, with no shuffle of the keys; many ranges need more
-    precision than a sketch has, and are cut by exact rank.
+    ``row_count``. A table with fewer rows than ``ranges`` gets one range per row. The cuts are by exact
+    rank, and only the keys are shuffled, in slices of about equal size.
     """
     require_integer_key(rows.schema, key)
     if ranges < 1:
         raise ValueError(f"At least one range is needed, not {ranges}")
     keys = rows.select(F.col(key).cast("long").alias("key")).dropna()
-    assign = _assign_by_sketch if ranges <= _MAX_SKETCHED_RANGES else _assign_by_rank
+    ranked = previous_total(keys, [], ["key"], F.lit(1), "rank")
+    piece = F.call_function("div", F.col("rank") * ranges, F.lit(max(keys.count(), 1)))
     pieces = (
-        assign(keys, ranges)
+        ranked.withColumn("piece", piece)
         .groupBy("piece")
         .agg(F.min("key").alias("first_id"), F.max("key").alias("last_id"), F.count("*").alias("n"))
     )
@@ -42,16 +36,3 @@ def balanced_ranges(rows: DataFrame, key: str = "id", ranges: int = DEFAULT_RANG
         F.coalesce(F.lead("first_id").over(in_order) - 1, "last_id").alias("last_id"),
         F.col("n").alias("row_count"),
     )
-
-
-def _assign_by_sketch(keys: DataFrame, ranges: int) -> DataFrame:
-    ranks = [piece / ranges for piece in range(1, ranges + 1)]
-    found = integer_quantiles(keys, [], "key", ranks, _SKETCH_SIZE_PER_RANGE * ranges).first()
-    starts = [end + 1 for end in sorted(set(found.quantiles))[:-1]] if found else []
-    return keys.withColumn("piece", bucket_no(F.col("key"), starts))
-
-
-def _assign_by_rank(keys: DataFrame, ranges: int) -> DataFrame:
-    ranked = previous_total(keys, [], ["key"], F.lit(1), "rank")
-    piece = F.call_function("div", F.col("rank") * ranges, F.lit(max(keys.count(), 1)))
-    return ranked.withColumn("piece", piece)

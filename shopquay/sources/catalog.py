@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from shopquay.schemas import require_identifier
 from shopquay.sources.files import count_written, private_attempt
 from shopquay.sources.literals import from_rows
+from shopquay.sources.storage import StoragePath
 
 DEFAULT_CATALOG = "spark_catalog"
 DEFAULT_NAMESPACE = "raw"
@@ -56,8 +57,17 @@ class CatalogTable:
         return qualified_name(self.catalog, self.namespace, self.table)
 
     def exists(self) -> bool:
-        """Whether the catalog knows the table."""
-        return self.spark.catalog.tableExists(self.name)
+        """Whether the table is there. One that the catalog has forgotten is registered again.
+
+        Without a metastore, Spark's own catalog ends with its process, while the files stay.
+        """
+        if self.spark.catalog.tableExists(self.name):
+            return True
+        if self.catalog != DEFAULT_CATALOG or not self._has_files():
+            return False
+        self._create_namespace()
+        self.spark.catalog.createTable(self.name, self._location(), self.table_format)
+        return True
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The table's rows. With a ``schema``, a table that does not exist yet reads as empty."""
@@ -76,14 +86,32 @@ class CatalogTable:
         return count_written(rows, lambda counted: self._write(counted, "append"))
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        is_built_in = self.catalog == DEFAULT_CATALOG
-        location = f"{self.warehouse}/{self.namespace}" if is_built_in and self.warehouse else None
-        create_namespace(self.spark, qualified_name(self.catalog, self.namespace), location)
-        options = private_attempt() if is_built_in else {}
-        if location:
-            options["path"] = f"{location}/{self.table}"
+        # Asking first keeps an append from creating the table anew over its forgotten files.
+        known = self.exists()
+        self._create_namespace()
+        options = {}
+        if self.catalog == DEFAULT_CATALOG:
+            options = private_attempt()
+            external = known and self.spark.catalog.getTable(self.name).tableType == "EXTERNAL"
+            if self.warehouse or (external and self._has_files()):
+                options["path"] = self._location()
         rows.write.saveAsTable(self.name, self.table_format, mode, **options)
 
+    def _create_namespace(self) -> None:
+        placed = self.catalog == DEFAULT_CATALOG and self.warehouse
+        location = f"{self.warehouse}/{self.namespace}" if placed else None
+        create_namespace(self.spark, qualified_name(self.catalog, self.namespace), location)
+
+    def _location(self) -> str:
+        """Where Spark's own catalog keeps the table's files."""
+        if self.warehouse:
+            return f"{self.warehouse}/{self.namespace}/{self.table}"
+        folder = f"{self.namespace}.db/{self.table}".lower().removeprefix("default.db/")
+        return f"{self.spark.conf.get('spark.sql.warehouse.dir')}/{folder}"
+
+    def _has_files(self) -> bool:
+        return StoragePath(self.spark, self._location()).any_name() is not None
+
 
 def _ensure_iceberg_catalog(spark: SparkSession, catalog: str, warehouse: str) -> None:
     setting = f"spark.sql.catalog.{catalog}"

@@ -22,6 +22,7 @@ SCHEMAS = {
     "click_messages": schemas.MESSAGE,
     "ecommerce": schemas.CUSTOMER,
     "ecommerce_landed": StructType([*schemas.CUSTOMER]).add("loaded_at", "timestamp"),
+    "ecommerce_live": StructType([*schemas.CUSTOMER]).add("committed_at", "timestamp"),
     "ecommerce_changes": schemas.CUSTOMER_CHANGE,
     "trips": schemas.TRIP,
     "check_suites": schemas.SAVED_CHECK,
@@ -103,6 +104,10 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         "load_marks": [{"dataset": f"/d/{n}", "mark_text": t} for n, t in enumerate(MARK_TEXTS)],
         "probe_rows": probes,
         "documents": [{"doc_id": n, "text": text} for n, text in enumerate(TEXTS * 2)],
+        "ecommerce_live": [
+            {**row, "committed_at": START + timedelta(minutes=n * 7 % 90)}
+            for n, row in enumerate(customers)
+        ],
     }
     return _write(folder, {name: rng.sample(rows, len(rows)) for name, rows in tables.items()})
 

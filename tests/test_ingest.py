@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from shopquay.ingest import snapshot
 from shopquay.ingest.incremental import ingest_incremental
 from shopquay.ingest.live import repeat_ingest
-from shopquay.ingest.marks import MarkFile, parse_mark, parse_marks
+from shopquay.ingest.marks import INHERITED_MARK, MarkFile, parse_mark, parse_marks
 from shopquay.ingest.ranges import balanced_ranges
+from shopquay.ingest.recent import RecentKeys
 from shopquay.ingest.targets import daily_folders
 from shopquay.quality.checks import Suite, between, not_null
 from shopquay.quality.validation import QualityError
@@ -27,9 +28,18 @@ from shopquay.sources.jdbc import JdbcSource
 from shopquay.sources.jdbc_load import write_jdbc
 from shopquay.sources.keyed import FrameSource
 from shopquay.sources.literals import from_rows
-from shopquay.upkeep.tables import NamedVersionedTable
+from shopquay.upkeep.repair import backfill
 from tests.awkward_tables import IDS, MARK_TEXTS, START
-from tests.helpers import crash_at, evaluated, file_states, keyed_rows, keyed_source, tuples, values
+from tests.helpers import (
+    crash_at,
+    evaluated,
+    fail_at,
+    file_states,
+    keyed_rows,
+    keyed_source,
+    tuples,
+    values,
+)
 
 KEYED = Suite("keyed", (not_null("id"), between("id", 0, 99)))
 
@@ -39,13 +49,12 @@ def folder(spark, tmp_path):
     return ParquetFolder(spark, str(tmp_path / "landed"))
 
 
-@pytest.fixture(params=["folder", "catalog", "versioned"])
+@pytest.fixture(params=["folder", "catalog"])
 def target(request, spark, folder, tmp_path):
     namespace = f"raw_{uuid4().hex}"
     return {
         "folder": folder,
         "catalog": CatalogTable(spark, "people", namespace, warehouse=str(tmp_path)),
-        "versioned": NamedVersionedTable(spark, str(tmp_path), "people", namespace),
     }[request.param]
 
 
@@ -201,14 +210,81 @@ def test_a_row_inserted_during_a_run_lands_in_the_next(spark, database, folder,
     assert values(folder.read()) == [1, 2, 3]
 
 
-def test_the_lookback_finds_rows_that_committed_late(spark, folder, marks):
+def test_rows_that_commit_late_land_once_across_any_gap(spark, folder, marks):
     def run(keys):
-        return ingest_incremental(keyed_source(spark, keys), folder, marks, lookback=5)
+        recent = RecentKeys(spark, marks)
+        return ingest_incremental(keyed_source(spark, keys), folder, marks, recent=recent)
+
+    far = 5 * 10**9
+    assert run([1, far]) == ("full", 2, far)
+    assert run([-(2**63), 1, 2, far]) == ("delta", 2, far)
+    assert run([-(2**63), 1, 2, far]) == ("skipped", 0, far)
+    with fail_at(ParquetFolder, "read", AssertionError("an ordinary run reads no landed file")):
+        assert run([-(2**63), 1, 2, far, far + 1]) == ("delta", 1, far + 1)
+    backfill(keyed_source(spark, [3]), folder)
+    assert run([3]).row_count == 0
+    assert values(folder.read()) == [-(2**63), 1, 2, 3, far, far + 1]
+
+
+@pytest.mark.parametrize("stop", [(MarkFile, "announce"), (MarkFile, "commit"), (RecentKeys, "add")])
+def test_a_stop_while_landing_late_rows_doubles_nothing(spark, folder, marks, stop):
+    recent = RecentKeys(spark, marks)
+    ingest_incremental(keyed_source(spark, [1, 9]), folder, marks, recent=recent)
+    with crash_at(*stop):
+        ingest_incremental(keyed_source(spark, [1, 5, 9, 12]), folder, marks, recent=recent)
+    ingest_incremental(keyed_source(spark, [1, 5, 9, 10, 12]), folder, marks, recent=recent)
+    assert values(folder.read()) == [1, 5, 9, 10, 12]
+
+
+def test_holes_get_a_last_look_before_they_are_given_up(spark, folder, marks):
+    recent = RecentKeys(spark, marks, longest_transaction=timedelta(0))
+    for keys in ([1, 9], [1, 5, 9, 20]):
+        ingest_incremental(keyed_source(spark, keys), folder, marks, recent=recent)
+    assert (values(folder.read()), recent.floor()) == ([1, 5, 9, 20], 9)
+
+
+@pytest.mark.parametrize("has_warehouse", [True, False])
+def test_a_catalog_that_forgot_its_table_loses_no_rows(spark, marks, tmp_path, has_warehouse):
+    namespace = f"raw_{uuid4().hex}"
+    table = CatalogTable(spark, "people", namespace, warehouse=str(tmp_path) * has_warehouse)
+    default = f"{spark.conf.get('spark.sql.warehouse.dir')}/{namespace}.db"
+    # What a process leaves behind whose catalog was only in its memory: the files and the mark.
+    files = ParquetFolder(spark, f"{tmp_path / namespace if has_warehouse else default}/people")
+    ingest_incremental(keyed_source(spark, range(3)), files, marks)
+    with crash_at(MarkFile, "commit"):
+        ingest_incremental(keyed_source(spark, range(5)), files, marks)
+    assert ingest_incremental(keyed_source(spark, range(8)), table, marks) == ("delta", 3, 7)
+    assert values(spark.table(table.name)) == list(range(8))
+    table.replace(keyed_rows(spark, [1]))
+    assert values(table.read()) == [1]
 
-    assert run([1, 20]) == ("full", 2, 20)
-    assert run([1, 15, 16, 20]) == ("delta", 1, 20)
-    assert run([1, 15, 16, 20]) == ("skipped", 0, 20)
-    assert values(folder.read()) == [1, 16, 20]
+
+def test_a_dataset_that_is_gone_is_an_error_after_an_unfinished_run(spark, folder, marks, tmp_path):
+    ingest_incremental(keyed_source(spark, [1]), folder, marks)
+    marks.announce(2)
+    with pytest.raises(FileNotFoundError):
+        ingest_incremental(keyed_source(spark, [2]), ParquetFolder(spark, f"{tmp_path}/no"), marks)
+
+
+def test_an_empty_daily_snapshot_keeps_its_columns_and_takes_appends(spark, tmp_path):
+    days = daily_folders(spark, str(tmp_path), "at")
+    rows = from_rows(spark, [(1, START)], "id long, at timestamp")
+    snapshot.ingest_snapshot(FrameSource(rows.where("id < 0")), days)
+    assert days.read().dtypes == [*rows.dtypes, ("event_date", "date")]
+    days.append(rows)
+    assert values(days.read()) == [1]
+
+
+def test_an_inherited_mark_is_found_without_being_named(spark, folder):
+    folder.replace(keyed_rows(spark, [None, 2, 2]))
+    inside, marks = Path(folder.path, INHERITED_MARK), MarkFile.beside(spark, folder.path)
+    inside.parent.mkdir()
+    inside.write_text("two")
+    with pytest.raises(ValueError, match="last_ingested_id"):
+        ingest_incremental(keyed_source(spark, range(4)), folder, marks)
+    inside.write_text("2")
+    assert ingest_incremental(keyed_source(spark, range(4)), folder, marks) == ("delta", 1, 3)
+    assert values(folder.read()) == [None, 2, 2, 3]
 
 
 @given(st.lists(st.integers(0, len(IDS)), max_size=3))
@@ -253,7 +329,7 @@ def test_live_ingest_keeps_up_with_writers_that_commit_out_of_order(spark, datab
     write_jdbc(keyed_rows(spark, []), database, "people")
 
     def run():
-        finished.append(ingest_incremental(source, folder, marks, lookback=100))
+        finished.append(ingest_incremental(source, folder, marks, recent=RecentKeys(spark, marks)))
 
     query = repeat_ingest(spark, run, "100 milliseconds")
     try:
