@@ -5,6 +5,7 @@ from __future__ import annotations
 import secrets
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from shopquay.sources.storage import StoragePath
 
 # While this file exists in a folder, a compaction has moved some of the folder's rows out of sight.
 COMPACTION_JOURNAL = "_compaction.json"
+# Values of a partition without rows, from which a reader can tell the type of its column.
+_PLACEHOLDERS = {"date": "1970-01-01", "string": "none"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -47,25 +50,52 @@ def read_parquet(
     Without a ``schema`` the columns are those of one file, or of all files with
     ``merge_schemas``. A column that a file lacks is null in that file's rows.
     """
+    require_whole(spark, path)
     reader = spark.read.option("mergeSchema", merge_schemas)
     return (reader.schema(schema) if schema else reader).parquet(path)
 
 
+def require_whole(spark: SparkSession, path: str) -> None:
+    """Fail if the dataset at ``path``, or the one it is a partition of, is half compacted."""
+    folder = path.rstrip("/")
+    if (StoragePath(spark, folder) / COMPACTION_JOURNAL).exists():
+        raise RuntimeError(f"A compaction of {folder} is under way, or must be run again")
+    parent, _slash, name = folder.rpartition("/")
+    if parent and "=" in name:
+        require_whole(spark, parent)
+
+
+def partition_columns(rows: DataFrame) -> list[str]:
+    """The columns by which the dataset that ``rows`` are read from is split into folders."""
+    folders = [step for file in rows.inputFiles()[:1] for step in file.split("/")[:-1]]
+    levels = takewhile(lambda step: "=" in step, reversed(folders))
+    return [name for step in levels if (name := step.partition("=")[0]) in rows.columns][::-1]
+
+
 def write_parquet(
     rows: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()
 ) -> None:
     """Replace (``"overwrite"``) or add to (``"append"``) the Parquet dataset at ``path``."""
+    if mode == "append":
+        require_whole(rows.sparkSession, path)
     rows.write.options(**private_attempt()).parquet(path, mode, list(partition_by) or None)
+    if partition_by and mode == "overwrite" and not StoragePath(rows.sparkSession, path).any_name():
+        # Spark writes no file for a partitioned dataset without rows, so its columns would be lost.
+        types = dict(rows.dtypes)
+        levels = [f"{name}={_PLACEHOLDERS.get(types[name], 0)}" for name in partition_by]
+        empty = rows.sparkSession.read.schema(rows.drop(*partition_by).schema).parquet()
+        empty.write.parquet("/".join([path, *levels]))
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the dataset at ``path`` with ``rows`` and return what is stored there."""
-    write_parquet(rows, path)
+    write_parquet(rows, path, partition_by=partition_by)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that ``rows`` has data for and leave all others untouched."""
+    require_whole(rows.sparkSession, path)
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, "overwrite", list(partition_by))
 
@@ -127,10 +157,9 @@ class ParquetFolder:
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The landed rows, or the columns of ``schema``; then a missing folder reads as empty."""
-        if (StoragePath(self.spark, self.path) / COMPACTION_JOURNAL).exists():
-            raise RuntimeError(f"A compaction of {self} is under way, or must be run again")
         if not schema:
             return read_parquet(self.spark, self.path, merge_schemas=True)
+        require_whole(self.spark, self.path)
         paths = [self.path] if self.exists() else []
         rows = self.spark.read.schema(schema).parquet(*paths)
         return rows if rows.columns == schema.names else rows.to(schema.toNullable())

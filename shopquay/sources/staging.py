@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -13,7 +13,9 @@ from shopquay.sources.storage import StoragePath
 
 
 @contextmanager
-def staged_replacement(rows: DataFrame, path: str) -> Iterator[DataFrame]:
+def staged_replacement(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = ()
+) -> Iterator[DataFrame]:
     """Write ``rows`` beside ``path``, yield them as stored, then make them the folder at ``path``.
 
     If the body raises, ``path`` stays untouched. ``rows`` may be read from ``path`` itself. The
@@ -25,7 +27,7 @@ def staged_replacement(rows: DataFrame, path: str) -> Iterator[DataFrame]:
     folder = StoragePath(spark, path)
     staged = _beside(spark, path, "staging").new_child(f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
     try:
-        yield write_and_read(rows, str(staged))
+        yield write_and_read(rows, str(staged), partition_by)
     except Exception:
         staged.remove()
         raise

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopquay.session import parallelism
+from shopquay.sources.files import require_whole
 from shopquay.sources.storage import StoragePath
 
 DEFAULT_BATCH_BYTES = 256 * 2**30
@@ -19,6 +20,7 @@ def stream_files(
 
     A backlog is worked off in micro-batches of about ``batch_bytes``, so a stop loses little work.
     """
+    require_whole(spark, path)
     if StoragePath(spark, path).is_file():
         # The file source rejects the path of a file, but accepts a pattern that matches only it.
         parent, slash, name = path.rpartition("/")

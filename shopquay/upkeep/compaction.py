@@ -11,7 +11,9 @@ from operator import truediv
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shopquay.session import concurrently
 from shopquay.sources.files import COMPACTION_JOURNAL, write_and_read
 from shopquay.sources.storage import OwnPath, StoragePath
 
@@ -19,6 +21,7 @@ logger = logging.getLogger(__name__)
 
 DEFAULT_TARGET_BYTES = 128 * 2**20
 WORK_FOLDER = "_compactions"
+_MOVES_AT_ONCE = 128
 
 
 class Compaction(NamedTuple):
@@ -29,19 +32,29 @@ class Compaction(NamedTuple):
     rows_rewritten: int
 
 
+class _Exchange(NamedTuple):
+    """In the folder that ``partition`` leads to, ``new`` files take the place of ``old`` ones."""
+
+    partition: tuple[str, ...]
+    old: list[str]
+    new: list[str]
+    rows: int
+
+
 def compact_folder(
-    spark: SparkSession, path: str, target_bytes: int = DEFAULT_TARGET_BYTES
+    spark: SparkSession, path: str, target_bytes: int = DEFAULT_TARGET_BYTES, key: str = "id"
 ) -> Compaction:
-    """Compact a Parquet folder and each of its partition folders without changing a row.
+    """Compact a Parquet folder and its partition folders, several at a time, changing no row.
 
     Only files below half the target are rewritten, so the cost follows what has landed since the
-    last compaction, and files that land meanwhile are not touched.
+    last compaction, and files that land meanwhile are not touched. If the rows have the column
+    ``key``, each new file holds its own range of it in order, so that scans can go on skipping.
 
     The new files are written to a hidden work folder and their row count is checked. Then a
     journal is written, the small files are moved out and the new ones are moved in. A run that
     stops before the journal has changed nothing; after it, the next run completes the moves. In
-    between, a ``ParquetFolder`` refuses to be read rather than show too few rows. Nothing is
-    deleted: the small files stay in ``_compactions/<run>/old`` until an operator removes them.
+    between, the library refuses to read the folder or append to it. Nothing is deleted: the small
+    files stay in ``_compactions/<run>/old`` until an operator removes them.
     """
     if target_bytes < 1:
         raise ValueError(f"The target size must be positive, not {target_bytes}")
@@ -50,39 +63,54 @@ def compact_folder(
         raise FileNotFoundError(f"There is no folder {path}")
     if (root / "_spark_metadata").exists():
         raise ValueError(f"{path} keeps its own list of files, which a compaction would break")
-    _exchange_files(root)
-    outcome = _compact_tree(spark, root, [], target_bytes)
+    _exchange_files(spark, root)
+
+    sizes, work = _file_sizes(spark, root), (root / WORK_FOLDER).new_child("run")
+    small = {
+        partition: {name: size for name, size in files.items() if size < target_bytes / 2}
+        for partition, files in sizes.items()
+    }
+    try:
+        exchanges = concurrently(
+            spark,
+            lambda place: _rewrite(spark, root, place, small[place], work, target_bytes, key),
+            [partition for partition, files in small.items() if len(files) > 1],
+        )
+    except Exception:
+        work.remove()
+        raise
+    if exchanges:
+        (root / COMPACTION_JOURNAL).create(json.dumps({"run": work.name, "exchanges": exchanges}))
+        _exchange_files(spark, root)
+    before = sum(map(len, sizes.values()))
+    saved = sum(len(exchange.old) - len(exchange.new) for exchange in exchanges)
+    outcome = Compaction(before, before - saved, sum(exchange.rows for exchange in exchanges))
     logger.info("Compacted %s: %s", path, outcome)
     return outcome
 
 
-def _compact_tree(
-    spark: SparkSession, root: StoragePath, partition: list[str], target_bytes: int
-) -> Compaction:
-    """Compact the folder that the names in ``partition`` lead to, and the partitions below it."""
-    folder = reduce(truediv, partition, root)
-    sizes, subfolders = folder.listing()
-    small = {name: size for name, size in sizes.items() if size < target_bytes / 2}
-    file_count, row_count = len(sizes), 0
-    if len(small) > 1:
-        work = (root / WORK_FOLDER).new_child("run")
-        row_count = _rewrite(spark, folder, small, work, target_bytes)
-        file_count += len((work / "new").names()) - len(small)
-        journal = {"partition": partition, "run": work.name, "old_files": sorted(small)}
-        (root / COMPACTION_JOURNAL).create(json.dumps(journal))
-        _exchange_files(root)
-    below = [
-        _compact_tree(spark, root, [*partition, name], target_bytes)
-        for name in subfolders
-        if "=" in name
-    ]
-    return Compaction(*map(sum, zip((len(sizes), file_count, row_count), *below, strict=True)))
+def _file_sizes(spark: SparkSession, root: StoragePath) -> dict[tuple[str, ...], dict[str, int]]:
+    """The files of the folder and of each partition below it, by the names that lead there."""
+    sizes, level = {}, [()]
+    while level:
+        listings = concurrently(spark, lambda partition: _below(root, partition).listing(), level)
+        listed = list(zip(level, listings, strict=True))
+        sizes |= {partition: files for partition, (files, _folders) in listed}
+        level = [(*above, name) for above, (_files, names) in listed for name in names if "=" in name]
+    return sizes
 
 
 def _rewrite(
-    spark: SparkSession, folder: StoragePath, sizes: dict[str, int], work: OwnPath, target: int
-) -> int:
-    """Copy the files in ``sizes`` to ``work/new`` and return their checked number of rows."""
+    spark: SparkSession,
+    root: StoragePath,
+    partition: tuple[str, ...],
+    sizes: dict[str, int],
+    work: OwnPath,
+    target: int,
+    key: str,
+) -> _Exchange:
+    """Copy the files in ``sizes`` to the work folder and check their number of rows."""
+    folder, staged = _below(root, partition), _below(work / "new", partition) / "files"
 
     def read(names: Iterable[str]) -> DataFrame:
         return spark.read.parquet(*[f"{folder}/{name}" for name in names], mergeSchema=True)
@@ -96,20 +124,38 @@ def _rewrite(
         share = write_and_read(sample, str(trial)).count() / max(row_count, 1)
         file_count = math.ceil(sum(trial.listing()[0].values()) / (share or 1) / target)
         trial.remove()
-    rewritten = write_and_read(rows.repartition(file_count), str(work / "new")).count()
+    rewritten = write_and_read(_in_files(rows, file_count, key), str(staged)).count()
     if rewritten != row_count:
-        work.remove()
         raise RuntimeError(f"Compacting {folder} gave {rewritten} rows instead of {row_count}")
-    return row_count
+    return _Exchange(partition, sorted(sizes), staged.names(), row_count)
+
+
+def _in_files(rows: DataFrame, count: int, key: str) -> DataFrame:
+    """Where a row came from breaks ties, so that a hot key can fill several files."""
+    if key not in rows.columns:
+        return rows.repartition(count)
+    origin = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("origin")
+    ranged = rows.select(F.struct("*").alias("row"), F.col(key).alias("key"), origin)
+    return ranged.repartitionByRange(count, "key", "origin").sortWithinPartitions("key").select("row.*")
 
 
-def _exchange_files(root: StoragePath) -> None:
+def _exchange_files(spark: SparkSession, root: StoragePath) -> None:
     """Carry out what is left of the journal, if there is one. Safe to repeat at any point."""
     journal_file = root / COMPACTION_JOURNAL
     if not journal_file.exists():
         return
     journal = json.loads(journal_file.read_text())
-    folder, work = reduce(truediv, journal["partition"], root), root / WORK_FOLDER / journal["run"]
-    folder.move_files(journal["old_files"], work / "old")
-    (work / "new").move_files((work / "new").names(), folder)
+    work = root / WORK_FOLDER / journal["run"]
+    out, back = [], []
+    for partition, old, new, _rows in journal["exchanges"]:
+        folder = _below(root, partition)
+        for start in range(0, len(old), _MOVES_AT_ONCE):
+            out.append((folder, old[start : start + _MOVES_AT_ONCE], _below(work / "old", partition)))
+        back.append((_below(work / "new", partition) / "files", new, folder))
+    for moves in (out, back):
+        concurrently(spark, lambda move: StoragePath.move_files(*move), moves)
     journal_file.move_to(work / "done.json")
+
+
+def _below(folder: StoragePath, names: Iterable[str]) -> StoragePath:
+    return reduce(truediv, names, folder)

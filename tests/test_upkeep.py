@@ -1,5 +1,6 @@
 """Repairs and merges must be safe to stop and to repeat."""
 
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from shopquay.customers import changes
 from shopquay.events import merge
 from shopquay.events.cleaning import publish_clean_events
+from shopquay.ingest.targets import daily_folders
 from shopquay.sources.files import ParquetFolder, read_parquet, read_table
 from shopquay.sources.storage import StoragePath
+from shopquay.sources.streams import stream_files
 from shopquay.upkeep import compaction
 from shopquay.upkeep.compaction import compact_folder
 from shopquay.upkeep.repair import backfill, deduplicate
@@ -46,11 +49,49 @@ def test_backfill_completes_an_interrupted_one_and_then_finds_nothing(spark, fol
 def test_a_folder_can_be_deduplicated_in_place_twice(spark, awkward_dir, folder, tmp_path):
     landed = read_table(spark, awkward_dir, "ecommerce_landed")
     folder.replace(landed)
-    deduplicate(folder.read(), folder.path, f"{tmp_path}/first")
+    with crash_at(StoragePath, "move_to"):
+        deduplicate(folder.read(), folder.path, f"{tmp_path}/keyless")
+    deduplicate(folder.read(), folder.path, f"{tmp_path}/keyless")
     repaired = tuples(folder.read().drop("copies"))
-    deduplicate(folder.read(), folder.path, f"{tmp_path}/second")
+    deduplicate(folder.read(), folder.path, f"{tmp_path}/keyless")
     assert tuples(folder.read().drop("copies")) == repaired
-    assert tuples(read_parquet(spark, f"{tmp_path}/first")) == tuples(landed.where("id IS NULL"))
+    assert tuples(read_parquet(spark, f"{tmp_path}/keyless")) == tuples(landed.where("id IS NULL"))
+
+
+def test_a_deduplicated_daily_folder_takes_its_next_ingest(spark, awkward_dir, tmp_path):
+    landed = read_table(spark, awkward_dir, "ecommerce_landed")
+    days = daily_folders(spark, f"{tmp_path}/days", "loaded_at")
+    days.replace(landed.where("id < 10"))
+    deduplicate(days.read(), days.path, f"{tmp_path}/keyless")
+    appended = days.append(landed.where("id >= 10"))
+    assert days.read().count() == landed.where("id < 10").select("id").distinct().count() + appended
+
+
+def test_compacted_files_hold_disjoint_key_ranges(spark, folder):
+    rows = spark.range(4_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("x"))
+    folder.append(rows.repartition(20))
+    compact_folder(spark, folder.path, 80_000)
+    extents = folder.read().groupBy(F.input_file_name()).agg(F.min("id"), F.max("id")).collect()
+    ranges = sorted(extent[1:] for extent in extents)
+    assert len(ranges) > 2
+    assert all(earlier[1] < later[0] for earlier, later in pairwise(ranges))
+
+
+def test_every_reader_and_writer_refuses_a_half_compacted_folder(spark, tmp_path):
+    folder, rows = ParquetFolder(spark, str(tmp_path), {"n": F.lit(1)}), keyed_rows(spark, [1])
+    for _load in range(2):
+        folder.append(rows)
+    with crash_at(StoragePath, "move_files", 2):
+        compact_folder(spark, folder.path)
+    for use in (
+        lambda: read_parquet(spark, folder.path),
+        lambda: read_parquet(spark, f"{folder}/n=1"),
+        lambda: stream_files(spark, folder.path, rows.schema),
+        lambda: folder.read(rows.schema),
+        lambda: folder.append(rows),
+    ):
+        with pytest.raises(RuntimeError, match="must be run again"):
+            use()
 
 
 def test_compaction_keeps_every_row_and_then_has_nothing_to_do(spark, folder, three_small_files):
@@ -93,13 +134,13 @@ def test_a_stopped_compaction_loses_and_doubles_nothing(
 ):
     with crash_at(StoragePath, step, call_no):
         compact_folder(spark, folder.path)
-    folder.append(keyed_rows(spark, [3]))
     if step == "write_text":
-        assert values(folder.read()) == [*three_small_files, 3]
+        assert values(folder.read()) == three_small_files
     else:
         with pytest.raises(RuntimeError, match="must be run again"):
             folder.read()
     compact_folder(spark, folder.path)
+    folder.append(keyed_rows(spark, [3]))
     assert values(folder.read()) == [*three_small_files, 3]
 
 
