@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
+from datetime import datetime, timedelta
 from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, StructType, TimestampNTZType, TimestampType
 
-from shopquay.schemas import require_identifier, require_integer_key
+from shopquay.schemas import is_identifier, require_identifier, require_integer_key
 from shopquay.sources.keyed import KeySpan, select_increment
 
 DEFAULT_CONNECTIONS = 8
 
 _FETCH_ROWS = 10_000
 _HISTOGRAM_BARS = 256
+_TIME_STEPS = 16
+_TIME_ZOOMS = 8
 
 
 @dataclass(frozen=True)
@@ -56,7 +59,10 @@ class JdbcSource:
 
     The database computes key bounds and filters ranges. Reads are split into ranges of about equal
     row counts, since ranges of equal width leave most connections idle when keys have wide gaps.
-    A whole-table read splits on ``split_key`` if that is an integer column of the table.
+
+    A whole-table read splits on ``split_key`` if that is an integer or timestamp column; else on
+    the first timestamp column, or the first integer one. ``predicates`` take the place of all
+    these: trusted SQL conditions, one for each task, of which every row must meet exactly one.
     """
 
     spark: SparkSession
@@ -64,6 +70,7 @@ class JdbcSource:
     table: str
     split_key: str = "id"
     min_rows_per_connection: int = 5_000
+    predicates: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         for part in self.table.split(".", maxsplit=1):
@@ -74,11 +81,17 @@ class JdbcSource:
         return self._scan(self.table).schema
 
     def read(self) -> DataFrame:
-        rows = self._scan(self.table)
-        types = {column.name: column.dataType for column in rows.schema}
-        if isinstance(types.get(self.split_key), IntegralType):
-            return self.read_range(self.split_key)
-        return rows
+        if self.predicates:
+            return self._scan(self.table, list(self.predicates))
+        columns = [column for column in self.schema if is_identifier(column.name)]
+        times = [c.name for c in columns if isinstance(c.dataType, TimestampType | TimestampNTZType)]
+        usable = times + [c.name for c in columns if isinstance(c.dataType, IntegralType)]
+        if not usable:
+            return self._scan(self.table)
+        split = self.split_key if self.split_key in usable else usable[0]
+        if split in times:
+            return self._scan(self.table, self._time_pieces(self.quoted(split)))
+        return self.read_range(split)
 
     def read_range(self, key: str, after: int | None = None, upto: int | None = None) -> DataFrame:
         require_integer_key(self.schema, key)
@@ -150,6 +163,38 @@ class JdbcSource:
         for bar in sorted(bars, key=lambda bar: bar.first):
             yield from self._histogram(key, bar, max_rows)
 
+    def _time_pieces(self, column: str) -> list[str] | None:
+        """Conditions on a timestamp ``column`` that share the rows about evenly, nulls included."""
+        extent = f"SELECT COUNT({column}) AS n, MIN({column}) AS lo, MAX({column}) AS hi"
+        rows, first, last = self._scan(f"({extent} FROM {self.table}) extent").first()
+        pieces = min(self.database.connections, rows // self.min_rows_per_connection)
+        if pieces < 2:
+            return None
+        # The margin of a day covers any time zone in which the database may read the literals.
+        earlier = {first - timedelta(days=1): 0, last + timedelta(days=1): rows}
+
+        def around(share: float) -> tuple[datetime, datetime]:
+            return next(ends for ends in pairwise(sorted(earlier)) if earlier[ends[1]] >= share)
+
+        shares = [rows * piece / pieces for piece in range(1, pieces)]
+        for _zoom in range(_TIME_ZOOMS):
+            wide = {(a, b) for a, b in map(around, shares) if earlier[b] - earlier[a] > shares[0] / 8}
+            probes = [a + (b - a) * n / _TIME_STEPS for a, b in wide for n in range(1, _TIME_STEPS)]
+            if not probes:
+                break
+            counts = ", ".join(
+                f"COUNT(CASE WHEN {column} < '{probe}' THEN 1 END) AS n{place}"
+                for place, probe in enumerate(probes)
+            )
+            counted = self._scan(f"(SELECT {counts} FROM {self.table}) counts").first()
+            earlier |= zip(probes, counted, strict=True)
+        cuts = sorted({around(share)[1] for share in shares})
+        return [
+            f"({column} < '{cuts[0]}' OR {column} IS NULL)",
+            *(f"{column} >= '{start}' AND {column} < '{end}'" for start, end in pairwise(cuts)),
+            f"{column} >= '{cuts[-1]}'",
+        ]
+
 
 def read_jdbc(spark: SparkSession, database: Database, table: str) -> DataFrame:
     """All rows and columns of a database table."""

@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from shopquay.ingest.incremental import ingest_incremental
@@ -14,7 +15,7 @@ from shopquay.sources.files import ParquetFolder, read_table
 from shopquay.sources.jdbc import Database, JdbcSource, read_jdbc, read_jdbc_after
 from shopquay.sources.jdbc_load import write_jdbc
 from shopquay.sources.literals import from_rows
-from tests.helpers import keyed_rows, plan_of, tuples, values
+from tests.helpers import crash_at, keyed_rows, plan_of, tuples, values
 
 
 @pytest.mark.parametrize("batch_size", [1, 500])
@@ -82,6 +83,35 @@ def test_connections_share_uneven_keys_evenly(spark, database):
     assert max(sizes) <= 1.3 * len(keys) / database.connections
 
 
+def test_a_table_without_a_key_is_read_in_parallel(spark, database, sample_dir):
+    trips = read_table(spark, sample_dir, "trips")
+    write_jdbc(trips, database, "trips")
+    extract = JdbcSource(spark, database, "trips", min_rows_per_connection=100).read()
+    sizes = values(extract.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(sizes) == database.connections
+    assert max(sizes) <= 1.3 * sum(sizes) / database.connections
+    assert tuples(extract) == tuples(trips)
+
+
+def test_the_caller_s_predicates_split_a_read(spark, database):
+    write_jdbc(keyed_rows(spark, [None, 1, 1]), database, "people")
+    source = JdbcSource(spark, database, "people", predicates=['"id" IS NULL', '"id" IS NOT NULL'])
+    assert tuples(source.read().select("id", F.spark_partition_id())) == [(None, 0), (1, 1), (1, 1)]
+
+
+def test_the_database_enforces_the_rules_even_after_a_stop(spark, database):
+    def load(rows):
+        write_jdbc(rows, database, "people", key="id", required=["label"])
+
+    with crash_at(jdbc_load, "_enforce_rules"):
+        load(keyed_rows(spark, [1]))
+    load(keyed_rows(spark, [1]))
+    for row in (("again", 1), ("keyless", None), (None, 2)):
+        with pytest.raises(Py4JJavaError, match="duplicate key|cannot accept a NULL"):
+            write_jdbc(from_rows(spark, [row], "label string, id bigint"), database, "people")
+    assert values(read_jdbc(spark, database, "people")) == [1]
+
+
 def test_a_snapshot_takes_a_table_of_any_schema(spark, database, tmp_path):
     row = ("k", Decimal("1.25"), date(2025, 3, 3), 0.5, True, b"\x00\xff")
     schema = "id string, `unit price` decimal(9,2), day date, x double, ok boolean, raw binary"
