@@ -19,12 +19,18 @@ BETWEEN = "between"
 
 @dataclass(frozen=True)
 class Check:
-    """An expectation about every value of a column. It passes only with no violation at all."""
+    """An expectation about every value of a column. It passes only with no violation at all.
+
+    With a ``batch_column`` it concerns just the rows in which that column, as text, is
+    ``batch_value``. ``None`` then stands for the rows in which it is null.
+    """
 
     kind: str
     column: str | None
     min_value: float | None = None
     max_value: float | None = None
+    batch_column: str | None = None
+    batch_value: str | None = None
 
     def __post_init__(self) -> None:
         # A NaN bound is no bound. Left in place, it would also make the check unequal to itself.
@@ -42,21 +48,29 @@ class Check:
             return f"unknown kind of check {self.kind!r}"
         if self.column not in schema.names:
             return f"no column {self.column!r}"
+        if self.batch_column not in (None, *schema.names):
+            return f"no column {self.batch_column!r}"
         if self.kind == BETWEEN and not isinstance(schema[self.column].dataType, NumericType):
             return f"column {self.column!r} is not numeric"
         return None
 
+    def applies(self) -> Column:
+        """Whether the check concerns a row; never null."""
+        if self.batch_column is None:
+            return F.lit(True)
+        return exact_column(self.batch_column).cast("string").eqNullSafe(self.batch_value)
+
     def violated(self) -> Column:
         """Whether a row violates the check; never null."""
         value = exact_column(self.column)
         if self.kind == NOT_NULL:
-            return value.isNull()
+            return self.applies() & value.isNull()
         outside = F.isnan(value)
         if self.min_value is not None:
             outside |= value < self.min_value
         if self.max_value is not None:
             outside |= value > self.max_value
-        return value.isNotNull() & outside
+        return self.applies() & value.isNotNull() & outside
 
 
 def not_null(column: str) -> Check:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopquay.functions.times import WEEK, micros
@@ -54,17 +54,22 @@ def learn_ranges(
 
 
 def range_definitions(ranges: DataFrame, table_name: str = "trips") -> DataFrame:
-    """Learned ``ranges`` as saved checks: the suite ``learned_vendor_<id>`` for each vendor."""
-    vendor = F.coalesce(F.col("vendor_id").cast("string"), F.lit("unknown"))
-    place = F.row_number().over(Window.partitionBy("vendor_id").orderBy("column_name"))
+    """Learned ``ranges`` as saved checks: the suite ``learned_vendor_<id>`` for each vendor.
+
+    A check concerns only its vendor's rows. Its id is a hash of the table, vendor and column.
+    """
+    vendor = F.col("vendor_id").cast("string")
+    suite = F.concat(F.lit("learned_vendor_"), F.coalesce(vendor, F.lit("unknown")))
     return ranges.select(
-        place.alias("check_id"),
-        F.concat(F.lit("learned_vendor_"), vendor).alias("suite_name"),
+        F.xxhash64(F.lit(table_name), suite, "column_name").alias("check_id"),
+        suite.alias("suite_name"),
         F.lit(table_name).alias("table_name"),
         "column_name",
         F.lit(BETWEEN).alias("kind"),
         "min_value",
         "max_value",
+        F.lit("vendor_id").alias("batch_column"),
+        vendor.alias("batch_value"),
     )
 
 

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import islice
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopquay.quality.checks import Check, Suite
-from shopquay.quality.validation import evaluate
 from shopquay.schemas import SAVED_CHECK
-from shopquay.sources.files import replace_partitions
+from shopquay.sources.files import ParquetFolder, replace_partitions
 from shopquay.sources.literals import from_rows
+from shopquay.workspace import scratch_folder
 
 logger = logging.getLogger(__name__)
 
-# Definitions become expressions of a query plan, so they have to fit into memory.
-MAX_SAVED_CHECKS = 100_000
+# Definitions become expressions of a query plan, so only this many are fetched at a time.
+CHECKS_AT_ONCE = 10_000
 _CHECKS_PER_SCAN = 200
 _OUTCOME = "check_id bigint, suite_name string, row_count bigint, violation_count bigint"
 
@@ -31,6 +33,7 @@ def suite_definitions(spark: SparkSession, suite: Suite, table_name: str) -> Dat
     """``suite`` as rows for :func:`save_checks`; ``check_id`` is the place within the suite."""
     rows = [
         (place, suite.name, table_name, check.column, check.kind, check.min_value, check.max_value)
+        + (check.batch_column, check.batch_value)
         for place, check in enumerate(suite.checks, start=1)
     ]
     return from_rows(spark, rows, SAVED_CHECK)
@@ -38,46 +41,47 @@ def suite_definitions(spark: SparkSession, suite: Suite, table_name: str) -> Dat
 
 def load_suite(definitions: DataFrame, name: str) -> Suite:
     """The saved suite called ``name``."""
-    saved = _fetch(definitions.where(F.col("suite_name") == name))
+    saved = definitions.where(F.col("suite_name") == name).to(SAVED_CHECK).collect()
     if not saved:
         raise LookupError(f"There is no saved suite {name!r}")
     return Suite(name, tuple(map(_check_of, sorted(saved, key=lambda row: row.check_id))))
 
 
 def validate_saved(definitions: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Run every saved check on its whole table, with one scan for all checks of a table.
+    """Run every saved check on all rows that it concerns. Checks of a table share their scans.
 
     Returns one row per check with its counts, its ``status`` (``passed``, ``failed``, or ``error``
     with null counts if it cannot run), and ``suite_passed``. No check stops another.
     """
-    saved = _fetch(definitions)
-    counts = {
-        name: _count_violations(rows, (_check_of(row) for row in saved if row.table_name == name))
-        for name, rows in tables.items()
-    }
-    outcomes = []
-    for row in saved:
-        found = counts.get(row.table_name, {}).get(_check_of(row))
-        if found is None:
-            logger.info("The check %s cannot run on %s", _check_of(row), row.table_name)
-        outcomes.append((row.check_id, row.suite_name, *(found or (None, None))))
+    spark = definitions.sparkSession
+    outcomes = ParquetFolder(spark, scratch_folder(spark, "check-outcomes"))
+    waiting = definitions.to(SAVED_CHECK).toLocalIterator()
+    while saved := list(islice(waiting, CHECKS_AT_ONCE)):
+        outcomes.append(from_rows(spark, _outcomes(saved, tables), _OUTCOME).coalesce(1))
 
     violations = F.col("violation_count")
     status = F.when(violations == 0, "passed").when(violations > 0, "failed").otherwise("error")
     suite_passed = F.bool_and(F.col("status") == "passed").over(Window.partitionBy("suite_name"))
-    report = from_rows(definitions.sparkSession, outcomes, _OUTCOME)
+    report = outcomes.read(StructType.fromDDL(_OUTCOME))
     return report.withColumn("status", status).withColumn("suite_passed", suite_passed)
 
 
-def _fetch(definitions: DataFrame) -> list[Row]:
-    saved = definitions.take(MAX_SAVED_CHECKS + 1)
-    if len(saved) > MAX_SAVED_CHECKS:
-        raise ValueError(f"More than {MAX_SAVED_CHECKS} saved checks: run the suites in groups")
-    return saved
+def _outcomes(saved: list[Row], tables: Mapping[str, DataFrame]) -> Iterator[tuple]:
+    counts = {
+        name: _count_violations(rows, {_check_of(row) for row in saved if row.table_name == name})
+        for name, rows in tables.items()
+    }
+    for row in saved:
+        found = counts.get(row.table_name, {}).get(_check_of(row))
+        if found is None:
+            logger.info("The check %s cannot run on %s", _check_of(row), row.table_name)
+        yield row.check_id, row.suite_name, *(found or (None, None))
 
 
 def _check_of(row: Row) -> Check:
-    return Check(row.kind, row.column_name, row.min_value, row.max_value)
+    return Check(
+        row.kind, row.column_name, row.min_value, row.max_value, row.batch_column, row.batch_value
+    )
 
 
 def _count_violations(rows: DataFrame, checks: Iterable[Check]) -> dict[Check, tuple[int, int]]:
@@ -85,6 +89,7 @@ def _count_violations(rows: DataFrame, checks: Iterable[Check]) -> dict[Check, t
     runnable = [check for check in checks if check.obstacle(rows.schema) is None]
     counts = {}
     for start in range(0, len(runnable), _CHECKS_PER_SCAN):
-        verdict = evaluate(rows, runnable[start : start + _CHECKS_PER_SCAN])
-        counts |= {check: (verdict.row_count, n) for check, n in verdict.violations.items()}
+        some = runnable[start : start + _CHECKS_PER_SCAN]
+        both = [F.array(F.count_if(check.applies()), F.count_if(check.violated())) for check in some]
+        counts |= zip(some, map(tuple, rows.agg(*both).first()), strict=True)
     return counts

@@ -54,18 +54,19 @@ def validate(rows: DataFrame, suite: Suite, split_by: str | None = None) -> Data
     suite.require_runnable(rows.schema)
     batch = [split_by] if split_by else []
     counts = F.array(*[F.count_if(check.violated()) for check in suite.checks])
+    concerned = F.array(*[F.count_if(check.applies()) for check in suite.checks])
     per_check = one_row_each(
         {
             "check_name": check.kind,
             "column_name": check.column,
-            "row_count": F.col("_rows"),
+            "row_count": F.col("_rows")[place],
             "violation_count": F.col("_violations")[place],
             "passed": F.col("_violations")[place] == 0,
             "batch_passed": F.array_max("_violations") == 0,
         }
         for place, check in enumerate(suite.checks)
     )
-    totals = rows.groupBy(*batch).agg(F.count("*").alias("_rows"), counts.alias("_violations"))
+    totals = rows.groupBy(*batch).agg(concerned.alias("_rows"), counts.alias("_violations"))
     return totals.select(*batch, per_check)
 
 

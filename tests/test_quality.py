@@ -74,7 +74,21 @@ def test_learned_bounds_can_be_used_as_a_suite(spark, awkward_dir, tmp_path):
     saved.save_checks(range_definitions(ranges), str(tmp_path))
     suite = saved.load_suite(read_parquet(spark, str(tmp_path), SAVED_CHECK), "learned_vendor_1")
     learned = ranges.where("vendor_id = 1").first()
-    assert suite.checks == (between("fare_amount", learned.min_value, learned.max_value),)
+    own = trips.where("vendor_id = 1")
+    outside = own.where(~own.fare_amount.between(learned.min_value, learned.max_value))
+    counts, expected = ["row_count", "violation_count"], [(own.count(), outside.count())]
+    assert tuples(validate(trips, suite).select(counts)) == expected
+    report = saved.validate_saved(read_parquet(spark, str(tmp_path)), {"trips": trips})
+    assert tuples(report.where("suite_name = 'learned_vendor_1'").select(counts)) == expected
+    assert len(set(values(report, "check_id"))) == ranges.count() > 1
+
+
+def test_saved_checks_are_worked_through_in_groups(spark, monkeypatch):
+    definitions = saved.suite_definitions(spark, SUITE, "amounts")
+    tables = {"amounts": amounts(spark, [(1, None), (1, 99.0), (2, 1.0)])}
+    at_once = tuples(saved.validate_saved(definitions, tables))
+    monkeypatch.setattr(saved, "CHECKS_AT_ONCE", 1)
+    assert tuples(saved.validate_saved(definitions, tables)) == at_once
 
 
 def test_only_accepted_batches_replace_their_landed_rows(spark, tmp_path):
