@@ -12,6 +12,7 @@ from shopquay.functions.buckets import ordinal
 from shopquay.functions.times import WEEK, micros
 from shopquay.operators.groups import with_group_values
 from shopquay.operators.scans import previous_value
+from shopquay.workspace import materialize
 
 CHANNELS = ("promo", "search", "category")
 NO_CHANNEL = "direct"
@@ -34,7 +35,7 @@ def product_funnel(events: DataFrame) -> DataFrame:
     )
     ends = {"viewed": F.min(places_of(VIEW)), "purchased": F.max(places_of(PURCHASE))}
     chains = (
-        with_group_values(staged, pair, **ends)
+        with_group_values(materialize(staged, "funnel-stages"), pair, **ends)
         .where(F.col("viewed").isNotNull())
         .groupBy(*pair)
         .agg(
@@ -66,6 +67,7 @@ def attribute_purchases(events: DataFrame, lookback: timedelta = WEEK) -> DataFr
         is_type(PURCHASE).alias("is_purchase"),
         F.when(is_type(PURCHASE), F.col("product_id")).alias("product_id"),
     ).where(F.col("is_purchase") | F.col("channel").isNotNull())
+    steps = materialize(steps, "touches")
 
     own_touch = F.when(F.col("channel").isNotNull(), F.struct("id", "time", "channel"))
     last_touch = F.coalesce(own_touch, "earlier_touch")

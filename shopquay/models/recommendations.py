@@ -6,7 +6,8 @@ showed interest in it. Every step is linear in the number of interests: neither
 are ever paired with each other, and no candidate that could be among the best is cut off.
 
 A table of users, groups or products is broadcast only if it was counted and is small. Otherwise
-Spark splits the partitions of a best seller or a guest account (adaptive skew join).
+the top places of the charts, which many users ask for, are salted, and Spark splits the partitions
+of a best seller or a guest account (adaptive skew join).
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def suggest_products(
         everyone = {"group": F.lit(_EVERYONE), "members": F.lit(users.size)}
         fans = _fans(interests, users, scratch).drop("interests")
         fans = scratch.save(fans.unionByName(popularity.rows.withColumns(everyone)))
-        charts = scratch.save_counted(_charts(fans)).lookup()
+        charts = scratch.save_counted(_charts(fans))
         candidates = materialize(_unseen(users.rows, charts, interests, size), "candidates")
     return Suggestions(_best(candidates, "taste", size), _best(candidates, "popularity", size))
 
@@ -120,12 +121,25 @@ def _charts(fans: DataFrame) -> DataFrame:
     return placed.select("group", "place", "product_id", (-F.col("order")).alias("share"))
 
 
-def _unseen(users: DataFrame, charts: DataFrame, interests: DataFrame, size: int) -> DataFrame:
+def _unseen(users: DataFrame, charts: Counted, interests: DataFrame, size: int) -> DataFrame:
     """Scored candidates that are certain to hold each user's ``size`` best unseen products.
 
     A user who has seen ``n`` products needs the first ``n + size`` places of their group's chart
-    and of the overall one. The places are dealt out in blocks, since ``n`` can be huge.
+    and of the overall one.
     """
+    return (
+        _charted(users, charts, size)
+        .groupBy("user_id", "product_id")
+        .agg(
+            F.max("share").alias("taste"),
+            F.max(F.when(F.col("slot.group") == _EVERYONE, F.col("share"))).alias("popularity"),
+        )
+        .join(interests, ["user_id", "product_id"], "left_anti")
+    )
+
+
+def _charted(users: DataFrame, charts: Counted, size: int) -> DataFrame:
+    """The chart places that each user needs. They are dealt out in blocks, as they can be many."""
     last = F.col("seen") + size - 1
     block_end = F.least(last, F.col("block") + _PLACES_PER_BLOCK - 1)
     places = (
@@ -134,15 +148,9 @@ def _unseen(users: DataFrame, charts: DataFrame, interests: DataFrame, size: int
         .withColumn("group", F.explode(F.array("group", F.lit(_EVERYONE))))
         .withColumn("place", F.explode(F.sequence("block", block_end)))
     )
-    return (
-        places.join(charts, ["group", "place"])
-        .groupBy("user_id", "product_id")
-        .agg(
-            F.max("share").alias("taste"),
-            F.max(F.when(F.col("group") == _EVERYONE, F.col("share"))).alias("popularity"),
-        )
-        .join(interests, ["user_id", "product_id"], "left_anti")
-    )
+    slot = F.struct("group", "place").alias("slot")
+    entries = Counted(charts.rows.select(slot, "product_id", "share"), charts.size)
+    return entries.attach(places.select("user_id", slot), "slot")
 
 
 def _best(candidates: DataFrame, score: str, size: int) -> DataFrame:

@@ -62,6 +62,11 @@ def test_filters_reach_the_scan(spark, sample_dir):
     assert re.search(r"GreaterThan\(id,\d+\), LessThanOrEqual\(id,\d+\)", extracts)
 
 
+@pytest.mark.parametrize("name", ["purchase_attribution", "purchase_funnel"])
+def test_jobs_that_look_for_hot_users_go_on_from_one_scan(spark, awkward_dir, name):
+    assert "clickstream" not in str(QUERIES[name](spark, awkward_dir).inputFiles())
+
+
 def test_payloads_are_parsed_once(spark, awkward_dir):
     plan = plan_of(QUERIES["topic_delivery_audit"](spark, awkward_dir))
     assert plan.count("from_json(ArrayType") == 1
@@ -73,6 +78,8 @@ def test_payloads_are_parsed_once(spark, awkward_dir):
         "backfill_missed_rows",
         "learned_range_checks",
         "linked_user_groups",
+        "page_importance",
+        "product_basket_rules",
         "product_recommendations",
         "resume_from_marks",
         "stream_age_histogram",
@@ -81,7 +88,11 @@ def test_payloads_are_parsed_once(spark, awkward_dir):
 )
 def test_results_are_the_same_beyond_the_broadcast_limit(spark, awkward_dir, request, name):
     def result():
-        return tuples(QUERIES[name](spark, awkward_dir).select(F.to_json(F.struct("*"))))
+        rows = QUERIES[name](spark, awkward_dir)
+        if name == "page_importance":
+            # Sums of doubles depend on the order of their terms.
+            rows = rows.withColumns({c: F.round(c, 9) for c, kind in rows.dtypes if kind == "double"})
+        return tuples(rows.select(F.to_json(F.struct("*"))))
 
     broadcasting = result()
     request.getfixturevalue("nothing_is_small")
@@ -108,7 +119,18 @@ def test_spark_can_split_the_hot_keys_of_large_joins(spark, nothing_is_small):
             components._renamed(edges.toDF("b", "a"), renaming),
             recommendations._fans(guest, users, scratch),
             recommendations._users_by_majority(best_seller, renaming.toDF("product_id", "group")),
-            recommendations._unseen(users.rows, charts.lookup(), guest, size=1),
+            recommendations._unseen(users.rows, charts, guest, size=1),
         ):
             joined.toArrow()
             assert "SortMergeJoin(skew=true)" in plan_of(joined)
+
+
+def test_the_chart_join_is_balanced_without_adaptive_execution(spark, nothing_is_small):
+    unique, ids = F.col("id").cast("string"), spark.range(8_000)
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": False}), Scratch(spark, "c") as scratch:
+        users = ids.select(unique, unique, F.lit(1)).toDF("user_id", "group", "seen")
+        chart = ids.select(F.lit(""), "id", unique, "id").toDF("group", "place", "product_id", "share")
+        charted = recommendations._charted(users, scratch.save_counted(chart), size=1)
+        sizes = [count for _task, count in charted.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 16_000
+    assert max(sizes) < 0.35 * sum(sizes)
