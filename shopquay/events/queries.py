@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopquay.events import activity, graphs, merge, purchases, traffic
+from shopquay.events import activity, baskets, graphs, merge, purchases, traffic
 from shopquay.events.cleaning import publish_clean_events
 from shopquay.events.messages import audit_deliveries
 from shopquay.events.search import search_words
 from shopquay.events.visits import find_sessions
+from shopquay.schemas import as_events
 from shopquay.sources.files import ParquetFolder, read_table, write_and_read
 from shopquay.workspace import scratch_folder
 
@@ -55,6 +56,13 @@ def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases.attribute_purchases(_events(spark, data_dir))
 
 
+def product_basket_rules(
+    spark: SparkSession, data_dir: str, min_baskets: int = baskets.MIN_BASKETS
+) -> DataFrame:
+    """The products that share baskets, and how much more often than by chance."""
+    return baskets.basket_rules(_events(spark, data_dir), min_baskets)
+
+
 def search_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that visitors search for."""
     return search_words(_events(spark, data_dir))
@@ -85,7 +93,7 @@ def snapshot_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "clickstream")
+    return as_events(read_table(spark, data_dir, "clickstream"))
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopquay import schemas
@@ -21,6 +22,7 @@ from shopquay.streaming.carts import LiveAbandonedCarts
 from shopquay.streaming.counts import LiveEventCounts, LiveTripQuality
 from shopquay.streaming.customers import LiveAgeHistogram, LiveCustomers, follow_segment
 from shopquay.streaming.events import LiveEvents, LiveSessions
+from shopquay.streaming.publishing import publish_to_folder
 from shopquay.streaming.runs import StreamRun
 from shopquay.workspace import scratch_folder
 
@@ -33,6 +35,14 @@ _SCHEMAS = {
 }
 
 
+def stream_event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message that was sent for each event, read from a folder that stands for the topic."""
+    path, events = scratch_folder(spark, "messages"), _stream(spark, data_dir, "clickstream")
+    _catch_up(events, lambda rows, run: publish_to_folder(rows, path, run))
+    messages = read_parquet(spark, path, schemas.MESSAGE)
+    return messages.select(F.col("msg_offset").alias("id"), "msg_key", "payload")
+
+
 def stream_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the topic once: landed as a typed event, or quarantined."""
     path, messages = scratch_folder(spark, "topic"), _stream(spark, data_dir, "click_messages")

@@ -10,18 +10,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shopquay import schemas, streaming
+from shopquay.sources import merged
 from shopquay.sources.files import read_parquet, read_table
+from shopquay.sources.merged import MergedTable
+from shopquay.sources.storage import StoragePath
 from shopquay.sources.streams import stream_files
-from shopquay.sources.versioned import MergedTable
 from shopquay.streaming import landing
 from shopquay.streaming.carts import LiveAbandonedCarts
 from shopquay.streaming.counts import LiveEventCounts, LiveTripQuality
 from shopquay.streaming.customers import LiveAgeHistogram, LiveCustomers, follow_segment
 from shopquay.streaming.events import LiveEvents, LiveSessions
+from shopquay.streaming.publishing import publish_to_folder
+from shopquay.streaming.queries import stream_event_publish
 from shopquay.streaming.runs import StreamRun
 from tests.awkward_tables import SCHEMAS
 from tests.comparison import assert_matches_sql
-from tests.helpers import fail_at, tuples
+from tests.helpers import crash_at, fail_at, tuples
 
 
 @dataclass
@@ -63,6 +67,12 @@ class Arrivals:
         assert_matches_sql(rows, sql, self.data_dir)
 
 
+@pytest.fixture(autouse=True)
+def narrow_id_ranges(monkeypatch):
+    """Spread even these small tables over many stored ranges."""
+    monkeypatch.setattr(merged, "ID_RANGE_BITS", 7)
+
+
 @pytest.fixture
 def arrivals(spark, awkward_dir, tmp_path):
     return lambda table: Arrivals(spark, awkward_dir, table, tmp_path)
@@ -85,10 +95,6 @@ def test_live_tables_survive_replays(spark, awkward_dir, arrivals, job, table, s
 
     def start():
         live = job(spark, feed.output)
-        # Without small parts the tables behave as they do when they are far larger than a batch.
-        for stored in vars(live).values():
-            if isinstance(stored, MergedTable):
-                stored.small_rows = 0
         if table == "ecommerce_changes":
             live.start_from(read_table(spark, awkward_dir, "ecommerce"))
         return live.follow(feed.stream(), feed.run)
@@ -156,3 +162,28 @@ def test_a_stream_with_an_interval_keeps_running(spark, arrivals):
     finally:
         query.stop()
     feed.assert_result(quality.read(), "stream_quality_monitor")
+
+
+def test_landing_the_published_messages_gives_the_events_back(spark, awkward_dir, arrivals, tmp_path):
+    feed = arrivals("clickstream")
+    feed.feed(lambda: publish_to_folder(feed.stream(), feed.output, feed.run))
+    messages, landed = stream_files(spark, feed.output, schemas.MESSAGE), f"{tmp_path}/landed"
+    landing.land_stream(messages, landed, StreamRun(f"{tmp_path}/landing")).awaitTermination()
+    events = read_table(spark, awkward_dir, "clickstream")
+    assert tuples(landing.read_records(spark, landed).select(*events.columns)) == tuples(events)
+    assert read_parquet(spark, feed.output).count() == events.count()
+
+
+def test_each_event_is_published_once_under_its_user(spark, data_dir):
+    events = read_table(spark, data_dir, "clickstream").select("id", "user_id")
+    assert tuples(stream_event_publish(spark, data_dir).drop("payload")) == tuples(events)
+
+
+def test_a_stop_while_publishing_leaves_the_earlier_histogram(spark, awkward_dir, tmp_path):
+    histogram = LiveAgeHistogram(spark, str(tmp_path))
+    customers = read_table(spark, awkward_dir, "ecommerce")
+    histogram.start_from(customers)
+    published = tuples(histogram.read())
+    with crash_at(StoragePath, "write_bytes"):
+        histogram.start_from(customers)
+    assert tuples(histogram.read()) == published != []
