@@ -14,6 +14,8 @@ from shopquay.cli import options as shared
 from shopquay.cli.options import add_command, add_setting, required
 from shopquay.plans.analysis import Publication, ingest_and_publish, publish_analysis
 from shopquay.plans.dashboard import read_dashboard
+from shopquay.plans.pages import snapshot_and_report
+from shopquay.schemas import SOURCE_TIME_COLUMN
 from shopquay.sources.files import ParquetFolder, read_parquet, write_parquet
 from shopquay.text.words import count_words
 
@@ -46,6 +48,12 @@ def register(commands: Any) -> None:
 
     _add_output_base(add_command(commands, "dashboard", dashboard))
 
+    parser = add_command(commands, "page-report", page_report)
+    shared.add_source(parser, "CLICKSTREAM_TABLE", "clickstream")
+    shared.add_target(parser)
+    add_setting(parser, "--time-column", "the source's time of an event", None, SOURCE_TIME_COLUMN)
+    add_setting(parser, "--report", "Parquet folder to replace with the report")
+
     parser = add_command(commands, "word-count", word_count)
     add_setting(parser, "--input", "text files, or with --column a Parquet dataset")
     add_setting(parser, "--column", "the dataset's text column")
@@ -81,6 +89,12 @@ def dashboard(spark: SparkSession, options: Namespace) -> None:
         panel.show(truncate=False)
 
 
+def page_report(spark: SparkSession, options: Namespace) -> None:
+    """Snapshot the event source, then publish where visits begin, linger and end."""
+    source, snapshot = shared.source_of(spark, options), shared.target_of(spark, options)
+    snapshot_and_report(source, snapshot, required(options, "report"), options.time_column)
+
+
 def word_count(spark: SparkSession, options: Namespace) -> None:
     """Count the words of text files or of a table's text column."""
     path = required(options, "input")

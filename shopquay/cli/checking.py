@@ -14,9 +14,10 @@ from shopquay.ingest.incremental import DEFAULT_KEY
 from shopquay.plans import storage_check
 from shopquay.quality import validation
 from shopquay.sources.files import ParquetFolder, read_parquet, write_and_read
-from shopquay.sources.versioned import DEFAULT_KEPT_VERSIONS, VersionedTable
+from shopquay.sources.merged import unused_folders
 from shopquay.upkeep import audit, repair
 from shopquay.upkeep.compaction import DEFAULT_TARGET_BYTES, compact_folder
+from shopquay.upkeep.restore import restore_customers
 
 logger = logging.getLogger(__name__)
 
@@ -44,15 +45,21 @@ def register(commands: Any) -> None:
     add_setting(parser, "--input", _LANDED)
     add_setting(parser, "--key", "column that should be unique", None, DEFAULT_KEY)
     add_setting(parser, "--output", "the repaired folder, which may be --input")
-    add_setting(parser, "--quarantine", "Parquet folder to replace with the rows without a key")
+    add_setting(parser, "--quarantine", "Parquet folder that collects the rows without a key")
 
     parser = add_command(commands, "compact", compact)
     add_setting(parser, "--input", _LANDED)
     add_setting(parser, "--target-mb", "file size to aim at", None, DEFAULT_TARGET_BYTES >> 20, int)
+    add_setting(parser, "--key", "column by which the new files are ordered", None, DEFAULT_KEY)
 
-    parser = add_command(commands, "list-expired", list_expired)
-    add_setting(parser, "--input", "folder of a versioned or live table")
-    add_setting(parser, "--keep", "versions to keep", None, DEFAULT_KEPT_VERSIONS, int)
+    parser = add_command(commands, "restore", restore)
+    shared.add_database(parser)
+    add_setting(parser, "--input", _LANDED)
+    add_setting(parser, "--table", "database table to rebuild", "ECOMMERCE_TABLE", "ecommerce")
+    add_setting(parser, "--quarantine", "Parquet folder to replace with the rows left out")
+
+    parser = add_command(commands, "list-unused", list_unused)
+    add_setting(parser, "--input", "folder of a live table")
 
     parser = add_command(commands, "check-storage", check_storage)
     add_setting(parser, "--input", "Parquet dataset of a few probe rows, or else built-in ones")
@@ -93,12 +100,19 @@ def deduplicate(spark: SparkSession, options: Namespace) -> None:
 
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite a folder's small files into a few large ones."""
-    compact_folder(spark, required(options, "input"), options.target_mb << 20)
+    compact_folder(spark, required(options, "input"), options.target_mb << 20, options.key)
+
+
+def restore(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild the customer table in a database from a landed folder."""
+    landed, quarantine = _input(spark, options).read(), required(options, "quarantine")
+    outcome = restore_customers(landed, shared.database_of(options), options.table, quarantine)
+    outcome.groupBy("status").count().show()
 
 
-def list_expired(spark: SparkSession, options: Namespace) -> None:
-    """Print the paths of a versioned table that no kept version needs. Stop its writer first."""
-    for path in VersionedTable(spark, required(options, "input")).expire(options.keep).left_over:
+def list_unused(spark: SparkSession, options: Namespace) -> None:
+    """Print the folders of a live table that hold no current rows. Stop its writer first."""
+    for path in unused_folders(spark, required(options, "input")):
         print(path)
 
 

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from argparse import Namespace
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from shopquay.cli import options as shared
 from shopquay.cli.options import add_command, add_setting, required
+from shopquay.functions.times import HOUR
 from shopquay.ingest.incremental import ingest_incremental
-from shopquay.ingest.live import DEFAULT_INTERVAL, DEFAULT_LOOKBACK, repeat_ingest
+from shopquay.ingest.live import DEFAULT_INTERVAL, repeat_ingest
 from shopquay.ingest.marks import MarkFile
+from shopquay.ingest.recent import LONGEST_TRANSACTION, RecentKeys
 from shopquay.ingest.snapshot import ingest_snapshot, ingest_validated_snapshot
 from shopquay.sources.files import read_parquet
 from shopquay.sources.jdbc_load import DEFAULT_BATCH_SIZE, write_jdbc
-from shopquay.sources.versioned import VersionedTable
-from shopquay.upkeep.tables import keep_up
 
-_LOOKBACK = "keys below the mark to check again for rows that committed late"
+_LATE = "hours that a transaction may stay open and still have its rows landed; inf for no limit"
 
 
 def register(commands: Any) -> None:
@@ -28,12 +30,12 @@ def register(commands: Any) -> None:
     shared.add_target(parser)
     shared.add_suite(parser)
 
-    for name, job, lookback in (("incremental", incremental, 0), ("live", live, DEFAULT_LOOKBACK)):
-        parser = add_command(commands, name, job)
+    for job, late_hours in ((incremental, None), (live, LONGEST_TRANSACTION / HOUR)):
+        parser = add_command(commands, job.__name__, job)
         shared.add_source(parser, "ECOMMERCE_TABLE", "ecommerce")
         shared.add_target(parser)
         shared.add_mark(parser)
-        add_setting(parser, "--lookback", _LOOKBACK, None, lookback, int)
+        add_setting(parser, "--late-hours", _LATE, None, late_hours, float)
         if job is live:
             add_setting(parser, "--every", "time between runs", None, DEFAULT_INTERVAL)
 
@@ -41,7 +43,7 @@ def register(commands: Any) -> None:
     shared.add_database(parser)
     add_setting(parser, "--input", "Parquet dataset to load")
     add_setting(parser, "--table", "database table", "ECOMMERCE_TABLE", "ecommerce")
-    add_setting(parser, "--key", "unique integer key; makes the load safe to repeat")
+    add_setting(parser, "--key", "integer primary key; makes the load safe to repeat")
     add_setting(parser, "--batch-size", "rows per insert", None, DEFAULT_BATCH_SIZE, int)
 
 
@@ -64,21 +66,18 @@ def snapshot(spark: SparkSession, options: Namespace) -> None:
 def incremental(spark: SparkSession, options: Namespace) -> None:
     """Land a table in full once, and then only the rows above its high-water mark."""
     source, target = shared.source_of(spark, options), shared.target_of(spark, options)
-    marks = shared.marks_of(spark, options)
-    ingest_incremental(source, target, marks, options.key, options.lookback)
+    marks, hours, recent = shared.marks_of(spark, options), options.late_hours, None
+    if hours:
+        recent = RecentKeys(spark, marks, None if math.isinf(hours) else timedelta(hours=hours))
+    ingest_incremental(source, target, marks, options.key, recent)
 
 
 def live(spark: SparkSession, options: Namespace) -> None:
     """Run the incremental ingest at a fixed interval until stopped."""
-    target, marks = shared.target_of(spark, options), shared.marks_of(spark, options)
-
-    def run() -> None:
-        source = shared.source_of(spark, options)
-        ingest_incremental(source, target, marks, options.key, options.lookback)
-        if isinstance(target, VersionedTable):
-            keep_up(target)
-
-    repeat_ingest(spark, run, options.every).awaitTermination()
+    # Settings that do not add up should fail now, not at every tick.
+    shared.target_of(spark, options)
+    shared.marks_of(spark, options)
+    repeat_ingest(spark, lambda: incremental(spark, options), options.every).awaitTermination()
 
 
 def load(spark: SparkSession, options: Namespace) -> None:

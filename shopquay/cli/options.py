@@ -21,9 +21,6 @@ from shopquay.sources.catalog import DEFAULT_CATALOG, DEFAULT_NAMESPACE, Catalog
 from shopquay.sources.files import ParquetFolder, read_parquet
 from shopquay.sources.jdbc import DEFAULT_CONNECTIONS, Database, JdbcSource
 from shopquay.sources.keyed import FrameSource, Source
-from shopquay.upkeep.tables import NamedVersionedTable
-
-VERSIONED_FORMAT = "versioned"
 
 Job = Callable[[SparkSession, Namespace], int | None]
 
@@ -103,7 +100,7 @@ def add_source(parser: ArgumentParser, table_variable: str, table: str) -> None:
     """Add the settings that :func:`source_of` reads."""
     add_database(parser)
     add_setting(parser, "--table", "source table", table_variable, table)
-    add_setting(parser, "--key", "rising integer key", "INCREMENTAL_KEY_COLUMN", DEFAULT_KEY)
+    add_setting(parser, "--key", "column to split on", "INCREMENTAL_KEY_COLUMN", DEFAULT_KEY)
     add_setting(parser, "--source-path", "Parquet dataset to read in place of a database")
 
 
@@ -122,7 +119,7 @@ def add_target(parser: ArgumentParser) -> None:
     add_setting(parser, "--catalog", "its catalog", "SPARK_ICEBERG_CATALOG", DEFAULT_CATALOG)
     add_setting(parser, "--namespace", "namespace", "SPARK_ICEBERG_NAMESPACE", DEFAULT_NAMESPACE)
     add_setting(parser, "--warehouse", "folder of the catalog's tables", "SPARK_ICEBERG_WAREHOUSE")
-    formats = f"parquet, orc, iceberg or {VERSIONED_FORMAT}; by default what suits the catalog"
+    formats = "parquet, orc or iceberg; by default what suits the catalog"
     add_setting(parser, "--table-format", formats)
 
 
@@ -135,9 +132,6 @@ def target_of(spark: SparkSession, options: Namespace) -> Target:
         return ParquetFolder(spark, path)
     if options.daily_by:
         raise UsageError("--daily-by applies to folders only")
-    if options.table_format == VERSIONED_FORMAT:
-        warehouse = required(options, "warehouse")
-        return NamedVersionedTable(spark, warehouse, options.catalog_table, options.namespace)
     usual_format = "parquet" if options.catalog == DEFAULT_CATALOG else "iceberg"
     return CatalogTable(
         spark,

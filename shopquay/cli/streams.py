@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from shopquay import schemas
 from shopquay.cli import options as shared
@@ -19,6 +20,7 @@ from shopquay.streaming.counts import LiveEventCounts, LiveTripQuality
 from shopquay.streaming.customers import LiveAgeHistogram, LiveCustomers, follow_segment
 from shopquay.streaming.events import LiveEvents, LiveSessions
 from shopquay.streaming.landing import DEFAULT_MAX_DELAY, land_stream, split_by_delay
+from shopquay.streaming.publishing import publish_to_folder, publish_to_topic
 from shopquay.streaming.runs import StreamRun
 
 _INPUT_SCHEMAS = {
@@ -48,17 +50,22 @@ def register(commands: Any) -> None:
     """Add this module's commands."""
     parser = add_command(commands, "stream", stream)
     parser.add_argument("job", choices=_INPUT_SCHEMAS)
-    add_setting(parser, "--input", "folder in which Parquet files arrive")
     add_setting(parser, "--brokers", "Kafka brokers to read messages from, in place of --input")
-    add_setting(parser, "--topic", "the Kafka topic")
-    add_setting(parser, "--output", "folder that the job maintains")
-    add_setting(parser, "--progress", "folder from which the job resumes")
-    add_setting(parser, "--every", "trigger interval; without it the job ends once caught up")
     add_setting(parser, "--start-from", "customers, age-histogram: Parquet dataset of customers")
     max_delay = DEFAULT_MAX_DELAY.total_seconds()
     add_setting(parser, "--max-delay", "late-cutoff: seconds allowed", None, max_delay, float)
     shared.add_segment(parser)
 
+    publisher = add_command(commands, "publish", publish)
+    add_setting(publisher, "--brokers", "Kafka brokers to send messages to, in place of --output")
+    for command in (parser, publisher):
+        add_setting(command, "--input", "folder in which Parquet files arrive")
+        add_setting(command, "--time-column", "the time of an event in them", None, "event_time")
+        add_setting(command, "--topic", "the Kafka topic")
+        add_setting(command, "--output", "folder that the job maintains")
+        add_setting(command, "--progress", "folder from which the job resumes")
+        add_setting(command, "--every", "trigger interval; without it the job ends once caught up")
+
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job, resuming where it last stopped."""
@@ -66,6 +73,17 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     _start(spark, options, required(options, "output"), run).awaitTermination()
 
 
+def publish(spark: SparkSession, options: Namespace) -> None:
+    """Send arriving events to the event topic, resuming where it last stopped."""
+    run = StreamRun(required(options, "progress"), options.every)
+    events = _files(spark, options, schemas.EVENT)
+    if options.brokers:
+        query = publish_to_topic(events, options.brokers, required(options, "topic"), run)
+    else:
+        query = publish_to_folder(events, required(options, "output"), run)
+    query.awaitTermination()
+
+
 def _start(spark: SparkSession, options: Namespace, output: str, run: StreamRun) -> StreamingQuery:
     rows = _input(spark, options)
     match options.job:
@@ -84,7 +102,13 @@ def _start(spark: SparkSession, options: Namespace, output: str, run: StreamRun)
 def _input(spark: SparkSession, options: Namespace) -> DataFrame:
     schema = _INPUT_SCHEMAS[options.job]
     if not options.brokers:
-        return stream_files(spark, required(options, "input"), schema)
+        return _files(spark, options, schema)
     if schema != schemas.MESSAGE:
         raise shared.UsageError(f"the job {options.job!r} reads files, not a topic")
     return stream_topic(spark, options.brokers, required(options, "topic"))
+
+
+def _files(spark: SparkSession, options: Namespace, schema: StructType) -> DataFrame:
+    names = {"event_time": options.time_column}
+    stored = StructType([StructField(names.get(c.name, c.name), c.dataType) for c in schema])
+    return stream_files(spark, required(options, "input"), stored).toDF(*schema.names)

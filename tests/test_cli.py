@@ -7,8 +7,8 @@ import pytest
 
 from shopquay import cli
 from shopquay.cli.options import database_of, target_of
+from shopquay.customers.changes import customer_table
 from shopquay.sources.files import read_parquet, read_table, write_parquet
-from shopquay.sources.versioned import VersionedTable
 from shopquay.streaming.customers import LiveCustomers
 from tests.helpers import keyed_rows, tuples, values
 
@@ -84,22 +84,39 @@ def test_an_iceberg_catalog_is_set_up_from_the_environment(spark, monkeypatch):
     assert session.conf.get("spark.sql.catalog.lake.warehouse") == "/warehouse"
 
 
-def test_a_live_ingest_keeps_its_versioned_table_tidy(spark, shopquay, tmp_path, monkeypatch):
+def test_a_live_ingest_lands_rows_that_commit_late(spark, shopquay, tmp_path, monkeypatch):
     source = str(tmp_path / "source")
 
-    def tick_ten_times(_spark, run, interval):
+    def tick_twice(_spark, run, interval):
         assert interval == "5 minutes"
-        for key in range(10):
+        for key in (10**7, 1):
             write_parquet(keyed_rows(spark, [key]), source, "append")
             run()
         return SimpleNamespace(awaitTermination=lambda: None)
 
-    monkeypatch.setattr(cli.landing, "repeat_ingest", tick_ten_times)
-    table = {"catalog_table": "cli_live", "table_format": "versioned", "warehouse": tmp_path}
-    shopquay("live", source_path=source, mark=tmp_path / "mark", **table)
-    stored = VersionedTable(spark, str(tmp_path / "raw" / "cli_live"))
-    assert values(spark.table("raw.cli_live")) == list(range(10))
-    assert (len(stored.history()), len(stored.version().parts)) == (12, 1)
+    monkeypatch.setattr(cli.landing, "repeat_ingest", tick_twice)
+    shopquay("live", source_path=source, output=tmp_path / "landed")
+    assert values(read_parquet(spark, f"{tmp_path}/landed")) == [1, 10**7]
+
+
+def test_events_with_another_time_column(spark, shopquay, awkward_dir, tmp_path):
+    events, source = read_table(spark, awkward_dir, "clickstream"), f"{tmp_path}/source"
+    write_parquet(events.withColumnRenamed("event_time", "timestamp"), source)
+    shopquay("page-report", source_path=source, output=tmp_path / "copy", report=tmp_path / "pages")
+    places = {"output": tmp_path / "topic", "progress": tmp_path / "progress"}
+    shopquay("publish", input=source, time_column="timestamp", **places)
+    messages = read_parquet(spark, f"{tmp_path}/topic").where("contains(payload, 'event_time')")
+    reported = sum(values(read_parquet(spark, f"{tmp_path}/pages"), "event_count"))
+    assert reported == messages.count() == events.count()
+
+
+def test_a_restore_shows_what_became_of_the_rows(shopquay, database, awkward_dir, tmp_path, capsys):
+    landed, shown = f"{awkward_dir}/ecommerce_landed.parquet", []
+    for _run in range(2):
+        shopquay("restore", input=landed, quarantine=tmp_path, jdbc_url=database.url)
+        shown.append(sorted(capsys.readouterr().out.splitlines()))
+    assert shown[0] == shown[1]
+    assert all(status in str(shown[0]) for status in ("restored", "superseded", "rejected"))
 
 
 def test_validation_sets_the_exit_status(shopquay, sample_dir, tmp_path):
@@ -138,11 +155,11 @@ def test_the_storage_check_shows_its_counts(shopquay, awkward_dir, tmp_path, cap
     assert capsys.readouterr().out.count("|21 ") == 5
 
 
-def test_expired_paths_are_listed_and_left_in_place(spark, shopquay, tmp_path, capsys):
+def test_unused_folders_are_listed_and_left_in_place(spark, shopquay, tmp_path, capsys):
     for key in (1, 2):
-        VersionedTable(spark, str(tmp_path)).replace(keyed_rows(spark, [key]))
-    shopquay("list-expired", input=tmp_path, keep=1)
-    assert [Path(line).exists() for line in capsys.readouterr().out.splitlines()] == [True, True]
+        customer_table(spark, str(tmp_path)).replace(keyed_rows(spark, [key]))
+    shopquay("list-unused", input=tmp_path)
+    assert [Path(line).exists() for line in capsys.readouterr().out.splitlines()] == [True]
 
 
 def test_a_stream_resumes_from_its_progress(spark, shopquay, awkward_dir, tmp_path):
