@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopquay.llm.arrays import GOLDEN, run_sums
-from shopquay.llm.rows import draw, fingerprint, row_key, salted_join, without_keys
+from shopquay.llm.rows import draw, fingerprint, row_key, without_keys
 from shopquay.llm.tasks import accumulate, map_texts, text_of
 from shopquay.llm.texts import Texts, slabs
+from shopquay.operators.joins import salted_join
 from shopquay.workspace import Scratch, materialize
 
 UNDETERMINED = "und"

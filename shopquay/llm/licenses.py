@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from shopquay.functions.structs import record
 from shopquay.llm.license_templates import RESERVED, TEMPLATES
-from shopquay.llm.rows import salted_join
 from shopquay.llm.tasks import map_texts
 from shopquay.llm.texts import Texts
+from shopquay.operators.joins import salted_join
 from shopquay.workspace import materialize
 
 UNRECOGNISED = "NOASSERTION"

@@ -24,9 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopquay.llm.arrays import offsets_of, owners, run_starts
-from shopquay.llm.rows import salted_join
 from shopquay.llm.tasks import Batches, map_batches
 from shopquay.llm.texts import slabs
+from shopquay.operators.joins import salted_join
 from shopquay.session import parallelism
 from shopquay.workspace import Scratch
 

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from shopquay.llm.arrays import combine, owners, sorted_repeats, steps_since
 from shopquay.llm.bagminhash import bag_signatures
 from shopquay.llm.linking import Similarity, link_groups
-from shopquay.llm.rows import fingerprint, row_key, salted_join, without_keys
+from shopquay.llm.rows import fingerprint, row_key, without_keys
 from shopquay.llm.tasks import map_texts, text_of
 from shopquay.llm.texts import Texts
 from shopquay.operators.components import connected_components
+from shopquay.operators.joins import salted_join
 from shopquay.workspace import Scratch, materialize
 
 # Signatures may fall this many standard deviations short of the threshold and still be verified.

@@ -1,4 +1,4 @@
-"""Sampling, naming, joining and removing rows when one key may hold a third of them."""
+"""Sampling, naming and removing rows, whatever their ids and however they are partitioned."""
 
 from __future__ import annotations
 
@@ -6,11 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopquay.llm.tasks import text_of
-from shopquay.session import parallelism
 from shopquay.workspace import Counted
 
-HOT_KEYS = 10_000
-ROWS_PER_SALT = 32
 _DRAW_STEPS = 1 << 52
 
 
@@ -38,45 +35,6 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     return rows.where(lot < 2 * limit / max(rows.count(), 1)).distinct().orderBy(lot).limit(limit)
 
 
-def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    how: str = "inner",
-    *,
-    size: str | None = None,
-    counted: DataFrame | None = None,
-) -> DataFrame:
-    """Join ``rows`` with a ``table`` that has one row per ``key``, sharing hot keys among tasks.
-
-    The commonest ``HOT_KEYS`` keys are broadcast as hashes. Their rows are salted and their table
-    row is repeated for each salt; no other key can hold over a ten-thousandth of the rows.
-
-    Finding them takes a pass over ``rows``, or over ``counted``, a cheaper table with the same
-    keys. It is saved if ``size`` names a column of ``table`` that counts each key's rows.
-    """
-    sizes = (rows if counted is None else counted).groupBy(key).count()
-    sizes = table.select(key, F.col(size).alias("count")) if size else sizes
-    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(parallelism(rows.sparkSession)))
-    hot = F.broadcast(
-        sizes.where(F.col("count") > ROWS_PER_SALT)
-        .select(F.xxhash64(key).alias("_hot"), "count")
-        .orderBy(F.desc("count"), "_hot")
-        .limit(HOT_KEYS)
-        .groupBy("_hot")
-        .agg(F.max(salts).alias("_salts"))
-    )
-
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot, F.xxhash64(key) == F.col("_hot"), "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
-
-    salt_count = F.coalesce("_salts", F.lit(1))
-    spread = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), salt_count))
-    repeated = with_salt(table, F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return spread.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")
-
-
 def without_keys(rows: DataFrame, key: Column, keys: Counted) -> DataFrame:
     """The ``rows`` whose ``key`` is not among the stored ``keys``, with all their columns.
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from shopquay.llm.arrays import offsets_of, portions
 from shopquay.llm.bpe import LEAF_CHARS, Encoder, Vocabulary
-from shopquay.llm.rows import fingerprint, salted_join
+from shopquay.llm.rows import fingerprint
 from shopquay.llm.tasks import Batches, map_arrays, map_batches, text_of
 from shopquay.llm.texts import SLAB_BYTES, slabs
+from shopquay.operators.joins import salted_join
 from shopquay.session import parallelism
 from shopquay.workspace import materialize
 
