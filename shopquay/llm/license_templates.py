@@ -85,9 +85,19 @@ _CLAUSES = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     RESERVED: "All rights reserved.",
 }
+# The title lines of the full licence texts.
+_TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+}
 
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *_CLAUSES.items(),
+    *_TITLES.items(),
     *((identifier, f"SPDX-License-Identifier: {identifier}") for identifier in _NAMES),
     *(
         (identifier, notice.format(name))
