@@ -21,7 +21,7 @@ _PRODUCTS_PER_BLOCK = 256
 def basket_rules(
     events: DataFrame, min_baskets: int = MIN_BASKETS, guests: Sequence[str] = GUEST_ACCOUNTS
 ) -> DataFrame:
-    """Both directions of each pair of products in ``min_baskets`` baskets, with confidence and lift.
+    """Both directions of each product pair in ``min_baskets`` baskets, with confidence and lift.
 
     A basket is what one user put into the cart or bought on one UTC day. Shared ``guests`` accounts
     and empty ids are left out.
@@ -44,7 +44,8 @@ def basket_rules(
         basket = F.struct("size", "visit").alias("basket")
         items = scratch.save(sizes.attach(items, "visit").select(basket, "product_id"))
         products = scratch.save_counted(_products(items, min_baskets - 1))
-        early = products.attach(items, "product_id").where(~F.array_contains("largest", F.col("basket")))
+        is_largest = F.array_contains("largest", F.col("basket"))
+        early = products.attach(items, "product_id").where(~is_largest)
         pairs = _with_largest(scratch.save(_pairs(early)), items)
         pairs = materialize(pairs.where(F.col("basket_count") >= min_baskets), "basket-pairs")
     directions = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -70,7 +71,8 @@ def _pairs(early: DataFrame) -> DataFrame:
     """Count the baskets of each pair ``a < b``; a large basket is paired block by block."""
     product = F.struct("largest", "product_id", "baskets")
     blocks = F.ceil(F.col("basket.size") / _PRODUCTS_PER_BLOCK)
-    own, every = F.pmod(F.xxhash64("product_id"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    own = F.pmod(F.xxhash64("product_id"), blocks)
+    every = F.explode(F.sequence(F.lit(0), blocks - 1))
     left = early.select("basket", own.alias("block"), product.alias("a"))
     right = early.select("basket", every.alias("block"), product.alias("b"))
     paired = left.join(right.hint("merge"), ["basket", "block"]).where(F.col("a") < F.col("b"))
@@ -78,7 +80,7 @@ def _pairs(early: DataFrame) -> DataFrame:
 
 
 def _with_largest(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """Those of ``a`` begin no later than those of ``b``, so all uncounted baskets are among them."""
+    """The largest baskets of ``a`` begin no later than those of ``b``, so they hold the rest."""
     asked = pairs.select("a", "b", "b.product_id", F.explode("a.largest").alias("basket"))
     shared = asked.join(items.hint("merge"), ["basket", "product_id"], "left_semi")
     counted = pairs.unionByName(shared.select("a", "b", F.lit(1).alias("count")))

@@ -47,7 +47,8 @@ def _stays(events: DataFrame, gap: timedelta) -> DataFrame:
     """Each event's page, and the microseconds until the next event of its visit."""
     time = F.unix_micros("event_time")
     newest_first = {"age": F.bitwise_not(time), "recency": F.bitwise_not("id")}
-    followed = previous_value(events.withColumns(newest_first), ["user_id"], [*newest_first], time, "next")
+    ordered = events.withColumns(newest_first)
+    followed = previous_value(ordered, ["user_id"], list(newest_first), time, "next")
     stay = F.col("next") - time
     return followed.select(
         "page", F.lit(True).alias("event_count"), F.when(stay <= micros(gap), stay).alias("stay")

@@ -113,7 +113,8 @@ def _load_unseen(
             span = key_span(due, key)
         marks.announce(goal)
         if span.rows:
-            batch = source.read_range(key, span.first - 1 if span.first > -(2**63) else None, span.last)
+            after = span.first - 1 if span.first > -(2**63) else None
+            batch = source.read_range(key, after, span.last)
             written = target.append(_matched(batch, key, Counted(due, span.rows), "left_semi"))
         marks.commit(goal)
         # Keys that a stop keeps from being recorded are looked up in the target by the next run.

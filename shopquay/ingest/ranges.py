@@ -15,7 +15,7 @@ def balanced_ranges(rows: DataFrame, key: str = "id", ranges: int = DEFAULT_RANG
     """Cut the unique integer ``key`` into gapless ranges, for extracting a table in pieces.
 
     Returns ``range_no`` from 1, the inclusive ``first_id`` and ``last_id``, and the exact
-    ``row_count``. A table with fewer rows than ``ranges`` gets one range per row. The cuts are by exact
+    ``row_count``. A table with fewer rows than ``ranges`` gets one range per row. Cuts are by exact
     rank, and only the keys are shuffled, in slices of about equal size.
     """
     require_integer_key(rows.schema, key)

@@ -90,6 +90,6 @@ def _count_violations(rows: DataFrame, checks: Iterable[Check]) -> dict[Check, t
     counts = {}
     for start in range(0, len(runnable), _CHECKS_PER_SCAN):
         some = runnable[start : start + _CHECKS_PER_SCAN]
-        both = [F.array(F.count_if(check.applies()), F.count_if(check.violated())) for check in some]
+        both = [F.array(F.count_if(c.applies()), F.count_if(c.violated())) for c in some]
         counts |= zip(some, map(tuple, rows.agg(*both).first()), strict=True)
     return counts

@@ -83,7 +83,7 @@ SOURCE_TIME_COLUMN = "timestamp"
 
 
 def as_events(rows: DataFrame, time_column: str | None = None) -> DataFrame:
-    """Rename ``time_column`` to ``event_time``; by default the source's, if that name is missing."""
+    """Rename ``time_column`` to ``event_time``; by default the source's, if there is no other."""
     if time_column is None:
         time_column = "event_time" if "event_time" in rows.columns else SOURCE_TIME_COLUMN
     require_columns(rows, [time_column])

@@ -19,6 +19,7 @@ DEFAULT_CONNECTIONS = 8
 
 _FETCH_ROWS = 10_000
 _HISTOGRAM_BARS = 256
+_TIME_TYPES = (TimestampType, TimestampNTZType)
 _TIME_STEPS = 16
 _TIME_ZOOMS = 8
 
@@ -84,7 +85,7 @@ class JdbcSource:
         if self.predicates:
             return self._scan(self.table, list(self.predicates))
         columns = [column for column in self.schema if is_identifier(column.name)]
-        times = [c.name for c in columns if isinstance(c.dataType, TimestampType | TimestampNTZType)]
+        times = [c.name for c in columns if isinstance(c.dataType, _TIME_TYPES)]
         usable = times + [c.name for c in columns if isinstance(c.dataType, IntegralType)]
         if not usable:
             return self._scan(self.table)
@@ -178,7 +179,8 @@ class JdbcSource:
 
         shares = [rows * piece / pieces for piece in range(1, pieces)]
         for _zoom in range(_TIME_ZOOMS):
-            wide = {(a, b) for a, b in map(around, shares) if earlier[b] - earlier[a] > shares[0] / 8}
+            slack = shares[0] / 8
+            wide = {(a, b) for a, b in map(around, shares) if earlier[b] - earlier[a] > slack}
             probes = [a + (b - a) * n / _TIME_STEPS for a, b in wide for n in range(1, _TIME_STEPS)]
             if not probes:
                 break

@@ -70,7 +70,9 @@ class MergedTable:
         """The small facts that were committed together with the rows."""
         return _current(self._root)["notes"]
 
-    def read(self, schema: StructType | None = None, spans: Iterable[Span] | None = None) -> DataFrame:
+    def read(
+        self, schema: StructType | None = None, spans: Iterable[Span] | None = None
+    ) -> DataFrame:
         """All rows, or those of the ranges that overlap ``spans`` of places, ends included.
 
         With a ``schema``, a table without commits reads as empty.
@@ -81,7 +83,8 @@ class MergedTable:
         folders = current["folders"]
         names = folders if spans is None else _overlapping(folders, spans)
         paths = [f"{self}/{folders[name]}" for name in names]
-        return self.spark.read.schema(schema or StructType.fromJson(current["schema"])).parquet(*paths)
+        columns = schema or StructType.fromJson(current["schema"])
+        return self.spark.read.schema(columns).parquet(*paths)
 
     def spans_of(self, rows: DataFrame) -> list[Span]:
         """The places in which stored rows could merge with ``rows``."""
@@ -109,7 +112,8 @@ class MergedTable:
         write_parquet(placed, str(run), "error", [_LEVEL])
         written = {name.partition("=")[2]: f"{run.name}/{name}" for name in run.names()}
         folders = {**kept, **written}
-        current = {"schema": rows.schema.jsonValue(), "folders": folders, "notes": self.notes() | notes}
+        notes = self.notes() | notes
+        current = {"schema": rows.schema.jsonValue(), "folders": folders, "notes": notes}
         (self._root / _POINTER).write_text(json.dumps(current))
         self._own[run.name] = run
         self._own |= {folder: run / folder.partition("/")[2] for folder in written.values()}

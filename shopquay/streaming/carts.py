@@ -81,9 +81,10 @@ class LiveAbandonedCarts:
         def concerned(stored: DataFrame) -> DataFrame:
             return narrow_to_keys(stored, new.rows, _PAIR, new.size)
 
-        added = new.rows.where(~F.col("is_purchase")).select(*_ADDITION, F.lit(True).alias("is_new"))
+        added = new.rows.where("NOT is_purchase").select(*_ADDITION, F.lit(True).alias("is_new"))
         still_open = self.additions.read(_STORED_ADDITION, days).where(~F.col("cleared"))
-        additions = added.unionByName(concerned(still_open.drop("cleared")), allowMissingColumns=True)
+        waiting = concerned(still_open.drop("cleared"))
+        additions = added.unionByName(waiting, allowMissingColumns=True)
         purchases = concerned(self.purchases.read(bought.schema, days)).unionByName(bought)
         period = F.col("period")
         reach = one_row_each(

@@ -93,7 +93,7 @@ class LiveAgeHistogram:
 
     def _publish(self) -> None:
         """The five counts are one file, replaced in one step, so a reader never finds it gone."""
-        groups = [dict(zip(_HISTOGRAM.names, group, strict=True)) for group in self._counts().items()]
+        groups = [dict(zip(_HISTOGRAM.names, row, strict=True)) for row in self._counts().items()]
         content = io.BytesIO()
         pq.write_table(pa.Table.from_pylist(groups, _HISTOGRAM), content)
         file = StoragePath(self._spark, self.histogram_path) / "histogram.parquet"

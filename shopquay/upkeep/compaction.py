@@ -96,7 +96,7 @@ def _file_sizes(spark: SparkSession, root: StoragePath) -> dict[tuple[str, ...],
         listings = concurrently(spark, lambda partition: _below(root, partition).listing(), level)
         listed = list(zip(level, listings, strict=True))
         sizes |= {partition: files for partition, (files, _folders) in listed}
-        level = [(*above, name) for above, (_files, names) in listed for name in names if "=" in name]
+        level = [(*above, name) for above, (_, names) in listed for name in names if "=" in name]
     return sizes
 
 
@@ -136,7 +136,8 @@ def _in_files(rows: DataFrame, count: int, key: str) -> DataFrame:
         return rows.repartition(count)
     origin = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("origin")
     ranged = rows.select(F.struct("*").alias("row"), F.col(key).alias("key"), origin)
-    return ranged.repartitionByRange(count, "key", "origin").sortWithinPartitions("key").select("row.*")
+    in_order = ranged.repartitionByRange(count, "key", "origin").sortWithinPartitions("key")
+    return in_order.select("row.*")
 
 
 def _exchange_files(spark: SparkSession, root: StoragePath) -> None:
@@ -150,7 +151,8 @@ def _exchange_files(spark: SparkSession, root: StoragePath) -> None:
     for partition, old, new, _rows in journal["exchanges"]:
         folder = _below(root, partition)
         for start in range(0, len(old), _MOVES_AT_ONCE):
-            out.append((folder, old[start : start + _MOVES_AT_ONCE], _below(work / "old", partition)))
+            some = old[start : start + _MOVES_AT_ONCE]
+            out.append((folder, some, _below(work / "old", partition)))
         back.append((_below(work / "new", partition) / "files", new, folder))
     for moves in (out, back):
         concurrently(spark, lambda move: StoragePath.move_files(*move), moves)

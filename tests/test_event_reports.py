@@ -18,7 +18,7 @@ from tests.awkward_tables import START
 from tests.helpers import tuples
 
 
-def test_a_snapshot_with_the_source_s_time_column_feeds_the_event_jobs(spark, awkward_dir, tmp_path):
+def test_a_snapshot_with_a_timestamp_column_feeds_the_event_jobs(spark, awkward_dir, tmp_path):
     events = read_table(spark, awkward_dir, "clickstream")
     source = FrameSource(events.withColumnRenamed("event_time", "timestamp"))
     ingest_snapshot(source, ParquetFolder(spark, f"{tmp_path}/clickstream.parquet"))

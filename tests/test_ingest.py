@@ -226,7 +226,9 @@ def test_rows_that_commit_late_land_once_across_any_gap(spark, folder, marks):
     assert values(folder.read()) == [-(2**63), 1, 2, 3, far, far + 1]
 
 
-@pytest.mark.parametrize("stop", [(MarkFile, "announce"), (MarkFile, "commit"), (RecentKeys, "add")])
+@pytest.mark.parametrize(
+    "stop", [(MarkFile, "announce"), (MarkFile, "commit"), (RecentKeys, "add")]
+)
 def test_a_stop_while_landing_late_rows_doubles_nothing(spark, folder, marks, stop):
     recent = RecentKeys(spark, marks)
     ingest_incremental(keyed_source(spark, [1, 9]), folder, marks, recent=recent)

@@ -91,7 +91,8 @@ def test_results_are_the_same_beyond_the_broadcast_limit(spark, awkward_dir, req
         rows = QUERIES[name](spark, awkward_dir)
         if name == "page_importance":
             # Sums of doubles depend on the order of their terms.
-            rows = rows.withColumns({c: F.round(c, 9) for c, kind in rows.dtypes if kind == "double"})
+            doubles = [column for column, kind in rows.dtypes if kind == "double"]
+            rows = rows.withColumns({column: F.round(column, 9) for column in doubles})
         return tuples(rows.select(F.to_json(F.struct("*"))))
 
     broadcasting = result()
@@ -127,10 +128,11 @@ def test_spark_can_split_the_hot_keys_of_large_joins(spark, nothing_is_small):
 
 def test_the_chart_join_is_balanced_without_adaptive_execution(spark, nothing_is_small):
     unique, ids = F.col("id").cast("string"), spark.range(8_000)
-    with spark_settings(spark, {"spark.sql.adaptive.enabled": False}), Scratch(spark, "c") as scratch:
+    not_adaptive = spark_settings(spark, {"spark.sql.adaptive.enabled": False})
+    with not_adaptive, Scratch(spark, "charts") as scratch:
         users = ids.select(unique, unique, F.lit(1)).toDF("user_id", "group", "seen")
-        chart = ids.select(F.lit(""), "id", unique, "id").toDF("group", "place", "product_id", "share")
+        chart = ids.selectExpr("'' group", "id place", "string(id) product_id", "id share")
         charted = recommendations._charted(users, scratch.save_counted(chart), size=1)
-        sizes = [count for _task, count in charted.groupBy(F.spark_partition_id()).count().collect()]
+        sizes = [row["count"] for row in charted.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 16_000
     assert max(sizes) < 0.35 * sum(sizes)

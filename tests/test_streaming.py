@@ -164,7 +164,7 @@ def test_a_stream_with_an_interval_keeps_running(spark, arrivals):
     feed.assert_result(quality.read(), "stream_quality_monitor")
 
 
-def test_landing_the_published_messages_gives_the_events_back(spark, awkward_dir, arrivals, tmp_path):
+def test_landing_published_messages_gives_the_events_back(spark, awkward_dir, arrivals, tmp_path):
     feed = arrivals("clickstream")
     feed.feed(lambda: publish_to_folder(feed.stream(), feed.output, feed.run))
     messages, landed = stream_files(spark, feed.output, schemas.MESSAGE), f"{tmp_path}/landed"
