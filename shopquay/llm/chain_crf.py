@@ -63,7 +63,8 @@ def fit_chain_crf(sequences: Sequence[tuple[Features, Sequence[bool]]]) -> Chain
     parameters, squares = np.zeros(len(names) + 4), np.ones(len(names) + 4)
     weights, transitions = parameters[:-4], parameters[-4:].reshape(2, 2)
     for _ in range(ITERATIONS):
-        pairs = pair_marginals(np.bincount(item, weights[feature], len(items)), lengths, transitions)
+        gains = np.bincount(item, weights[feature], len(items))
+        pairs = pair_marginals(gains, lengths, transitions)
         errors = pairs[:, :, 1].sum(1) - labels
         slopes = np.append(np.bincount(feature, errors[item]), pairs.sum(0).ravel() - seen_pairs)
         slopes += PENALTY * parameters

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopquay.llm.chain_crf import ChainCrf, fit_chain_crf
-from shopquay.llm.html_blocks import ARTICLE, FURNITURE, Page
+from shopquay.llm.html_blocks import ARTICLE, CONTENT, Page
 from shopquay.llm.html_features import block_features, zones
 from shopquay.llm.html_layouts import composed_pages
 from shopquay.llm.rows import bounded_sample
@@ -29,10 +29,7 @@ def label_by_markup(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> DataFr
     """
 
     def marked_blocks(texts: Texts) -> list[list[str]]:
-        return [
-            [block.text for block, zone in zip(p.blocks, zones(p), strict=True) if zone == ARTICLE]
-            for p in map(Page, texts)
-        ]
+        return [_texts_in(html, ARTICLE) for html in texts]
 
     blocks = map_texts(marked_blocks, "html", pa.list_(pa.string()))
     sample = bounded_sample(pages.select("html"), max_pages)
@@ -76,10 +73,7 @@ def body_text(html: Column | str) -> Column:
     """All text that a page does not itself mark as furniture. This needs no model."""
 
     def extract(pages: Texts) -> list[str]:
-        return [
-            " ".join(b.text for b, zone in zip(p.blocks, zones(p), strict=True) if zone != FURNITURE)
-            for p in map(Page, pages)
-        ]
+        return [" ".join(_texts_in(page, ARTICLE, CONTENT, None)) for page in pages]
 
     return map_texts(extract, html, pa.string())
 
@@ -96,6 +90,11 @@ def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def _texts_in(html: str, *wanted: str | None) -> list[str]:
+    page = Page(html)
+    return [block.text for block in compress(page.blocks, (zone in wanted for zone in zones(page)))]
+
+
 def _labels(page: Page, main_blocks: Sequence[str]) -> list[bool]:
     """Whether each block is the next of the ``main_blocks``."""
     labels, found = [], 0

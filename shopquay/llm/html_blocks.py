@@ -51,6 +51,7 @@ _MARKUP = re.compile(
 _UNSEEN_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in _UNSEEN_TAGS}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_CACHED_CHARS = 512
 
 
 @dataclass(eq=False, slots=True)
@@ -108,12 +109,12 @@ class Page:
         if tag in _VOID_TAGS:
             self._pieces.append(" " if tag in ("br", "hr") else "")
             return
-        mark = _mark(tag, attributes) if len(attributes) < 512 else _mark.__wrapped__(tag, attributes)
+        mark = (_cached_mark if len(attributes) < _CACHED_CHARS else _mark)(tag, attributes)
         if tag not in BLOCK_TAGS and mark != FURNITURE:
             self._top.open_inline[tag] = 1 if tag == "a" else self._top.open_inline.get(tag, 0) + 1
             return
         self._flush()
-        while tag in BLOCK_TAGS and (self._top.tag == "p" or self._top.tag in _ENDED_BY.get(tag, ())):
+        while tag in BLOCK_TAGS and self._top.tag in ("p", *_ENDED_BY.get(tag, ())):
             self._pop()
         self._top = Element(tag, mark, self._top, self._in_link() or tag == "a")
         self._open[tag] += 1
@@ -144,7 +145,6 @@ class Page:
             self._pieces, self._linked = [], 0
 
 
-@lru_cache(maxsize=1 << 12)
 def _mark(tag: str, attributes: str) -> str | None:
     """What the author says an element is. Hidden elements count as furniture."""
     if tag in ("html", "body"):
@@ -159,3 +159,6 @@ def _mark(tag: str, attributes: str) -> str | None:
     if tag == "article":
         return ARTICLE
     return CONTENT if tag == "main" or words & _CONTENT_WORDS else None
+
+
+_cached_mark = lru_cache(maxsize=1 << 12)(_mark)

@@ -7,6 +7,7 @@ from collections import Counter
 
 from shopquay.llm.html_blocks import ARTICLE, CONTENT, FURNITURE, Element, Page
 
+_PRECEDENCE = (FURNITURE, ARTICLE, CONTENT, None)
 _CONTAINER_TAGS = frozenset("article body div html main section td".split())
 _SECTIONING_FURNITURE = frozenset("aside footer header nav".split())
 # Phrases of notices, adverts and footers.
@@ -31,7 +32,7 @@ def zones(page: Page) -> list[str | None]:
         above, mark = inherited[element.parent], element.mark
         if mark == FURNITURE and element in wrappers and element.tag not in _SECTIONING_FURNITURE:
             mark = None
-        inherited[element] = next((z for z in (FURNITURE, ARTICLE) if z in (above, mark)), mark or above)
+        inherited[element] = min(above, mark, key=_PRECEDENCE.index)
     return [inherited[block.element] for block in page.blocks]
 
 

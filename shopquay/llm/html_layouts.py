@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from random import Random
 from string import ascii_lowercase
 
-_NOTICES = ("We use cookies.", "© All rights reserved.", "Advertisement", "Subscribe now", "Privacy")
+_NOTICES = ("We use cookies.", "© All rights reserved.", "Advertisement", "Subscribe", "Privacy")
 
 
 def composed_pages(count: int, seed: int = 0) -> Iterator[tuple[str, list[str]]]:
@@ -66,13 +66,15 @@ class _Layout:
         return f"<{tag}>{f'<a>{first}</a>{space}{rest}' if self._chance(0.2) else text}</{tag}>"
 
     def _header(self) -> str:
-        return self._box("header", "masthead", f"<a>{self._words(1, 3)}</a><p>{self._words(2, 8)}</p>")
+        name, motto = self._words(1, 3), self._words(2, 8)
+        return self._box("header", "masthead", f"<a>{name}</a><p>{motto}</p>")
 
     def _menu(self) -> str:
         return self._box("nav", "menu", self._link_list(2))
 
     def _links(self, style: str | None = None) -> str:
-        return self._box("aside", "related", f"<h3>{self._words(1, 3)}</h3>{self._link_list(9)}", style)
+        heading = f"<h3>{self._words(1, 3)}</h3>"
+        return self._box("aside", "related", heading + self._link_list(9), style)
 
     def _sidebar(self) -> str:
         return self._box("aside", "sidebar", f"<p>{self._words(3, 25)}.</p>{self._link_list(5)}")
@@ -82,7 +84,8 @@ class _Layout:
         return self._box("aside", "ad", self._random.choice((f"{text}.", f"<a>{text}</a>")), style)
 
     def _notice(self) -> str:
-        return self._box("dialog", "notice", f"{self._random.choice(_NOTICES)} {self._words(1, 20)}.")
+        phrase = self._random.choice(_NOTICES)
+        return self._box("dialog", "notice", f"{phrase} {self._words(1, 20)}.")
 
     def _form(self, style: str | None = None) -> str:
         fields = f"<p>{self._words(2, 12)}</p><input><button>{self._words(1, 2)}</button>"

@@ -148,7 +148,8 @@ def identify_languages(
     texts = materialize(texts.withColumn("vote", _vote(classes)), "language-evidence")
     judged = salted_join(texts, _host_priors(texts, len(classes)), "host", size="texts")
     prior = _smoothed(_minus("host_votes", "vote"), F.col("domain_prior"))
-    judged = judged.withColumn("posterior", _normalized(F.zip_with(prior, "vote", lambda p, v: p * v)))
+    posterior = _normalized(F.zip_with(prior, "vote", lambda share, vote: share * vote))
+    judged = judged.withColumn("posterior", posterior)
     lettered = F.col("scores").isNotNull()
     lang = F.when(lettered, _best(classes, "posterior")).otherwise(UNDETERMINED)
     confidence = F.when(lettered, F.round(F.array_max("posterior"), 6)).otherwise(0.0)
@@ -169,7 +170,7 @@ def keep_identified(
     wanted: Sequence[str] | None = None,
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
-    """The rows, unchanged, that :func:`identify_languages` keeps and finds in a ``wanted`` language.
+    """The rows, unchanged, that :func:`identify_languages` keeps, if in a ``wanted`` language.
 
     A model that knows no language can reject none, so then only texts without letters go.
     """
@@ -177,7 +178,8 @@ def keep_identified(
     judged = identify_languages(
         documents, model, [key.alias("key")], address=address, min_confidence=min_confidence
     )
-    accepted = F.col("kept") & F.col("lang").isin([*(model.languages if wanted is None else wanted)])
+    languages = list(model.languages if wanted is None else wanted)
+    accepted = F.col("kept") & F.col("lang").isin(languages)
     rejected = judged.where(~accepted if model.languages else F.col("confidence") == 0)
     keys = Scratch(documents.sparkSession, "unidentified").save_counted(rejected.select("key"))
     return without_keys(documents, key, keys)
@@ -216,7 +218,9 @@ def _host_priors(texts: DataFrame, width: int) -> DataFrame:
     def summed(votes: str) -> Column:
         return F.array(*(F.coalesce(F.sum(F.col(votes)[i]), F.lit(0.0)) for i in range(width)))
 
-    hosts = texts.groupBy("host").agg(F.count("*").alias("texts"), summed("vote").alias("host_votes"))
+    hosts = texts.groupBy("host").agg(
+        F.count("*").alias("texts"), summed("vote").alias("host_votes")
+    )
     levels = {"domain": F.regexp_extract("host", _DOMAIN, 0), "suffix": _suffix("host")}
     placed = hosts = materialize(hosts.withColumns(levels), "host-votes")
     for level in levels:

@@ -101,7 +101,9 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     return idf
 
 
-def fit_latent_space(texts: DataFrame, idf: np.ndarray, queries: np.ndarray, rank: int) -> LatentSpace:
+def fit_latent_space(
+    texts: DataFrame, idf: np.ndarray, queries: np.ndarray, rank: int
+) -> LatentSpace:
     """The top ``rank`` right singular vectors of the passages of ``texts`` and of ``queries``.
 
     The sorted bucket rows of ``queries`` together weigh as much as all other passages. Without
@@ -119,7 +121,8 @@ def fit_latent_space(texts: DataFrame, idf: np.ndarray, queries: np.ndarray, ran
             for slab in slabs(batch["text"]):
                 _add_gram_product(total, Passages.of(slab.lower().terms).rows(), *shared.value)
 
-        of_corpus, of_queries = accumulate(texts, add, basis.shape, np.float32), np.zeros_like(basis)
+        of_corpus = accumulate(texts, add, basis.shape, np.float32)
+        of_queries = np.zeros_like(basis)
         shared.unpersist()
         _add_gram_product(of_queries, queries, idf, columns, basis)
         product = sum(part / max(part[0, 0], 1) for part in (of_corpus, of_queries))

@@ -57,7 +57,7 @@ class LicenseMatcher:
         self._min_cosine = min_cosine
         self._licenses = [identifier for identifier, _text in templates]
         counts = [Counter(_terms(text)) for _identifier, text in templates]
-        uses = {(i, term) for i, terms in zip(self._licenses, counts, strict=True) for term in terms}
+        uses = {(identifier, term) for identifier, text in templates for term in _terms(text)}
         kinds, users = len(set(self._licenses)), Counter(term for _identifier, term in uses)
         self._idf = {term: math.log(1 + kinds / count) for term, count in users.items()}
         self._unknown_idf = math.log(1 + kinds)

@@ -57,7 +57,9 @@ def link_groups(members: DataFrame, similarity: Similarity, scratch: Scratch) ->
     load = F.greatest(F.col("size") / similarity.block_bytes, F.lit(1 / similarity.block_rows))
     members = members.withColumn("load", load)
     groups = members.groupBy("group").agg(
-        F.count("*").alias("rows"), F.ceil(F.sum("load")).alias("blocks"), F.min("node").alias("least")
+        F.count("*").alias("rows"),
+        F.ceil(F.sum("load")).alias("blocks"),
+        F.min("node").alias("least"),
     )
     large = scratch.save_counted(groups.where(F.col("blocks") > 1))
     if not large.size:
@@ -66,7 +68,8 @@ def link_groups(members: DataFrame, similarity: Similarity, scratch: Scratch) ->
     blocks = F.coalesce("blocks", F.lit(1))
     drawn = _block("probe", blocks * _PROBE_FRACTION) == 0
     probe = F.col("least").isNotNull() & (drawn | (F.col("node") == F.col("least")))
-    tiles = F.when(probe, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block("own", blocks)))
+    own_block = F.array(_block("own", blocks))
+    tiles = F.when(probe, F.sequence(F.lit(0), blocks - 1)).otherwise(own_block)
     dealt = salted_join(members, large.rows, "group", "left", size="rows")
     dealt = dealt.select("*", F.explode(tiles).alias("tile"))
     forests = scratch.save(_forests(dealt, similarity, probe))

@@ -54,7 +54,8 @@ class Nearness:
         order, again = sorted_repeats(shingles, counts)
         firsts = np.flatnonzero(~again)
         different, weights = order[firsts], np.diff(firsts, append=len(order))
-        rows = bag_signatures(owners(counts)[different], shingles[different], weights, self.components)
+        bags = owners(counts)[different]
+        rows = bag_signatures(bags, shingles[different], weights, self.components)
         return [row.tobytes() for row in rows]
 
     def by_signature(self) -> Similarity:

@@ -135,5 +135,6 @@ def _fitted(labelled: Iterable[tuple[str, list[Span]]]) -> SemiCrf:
                     exact = (region.starts[starts] == start) & (region.ends[ends - 1] == end)
                     labels[exact] = KINDS.index(kind) + 1
                 skipped = starts.min(initial=len(region.starts))
-                examples.append(Example(Segments(starts - skipped, ends - skipped, features), labels))
+                segments = Segments(starts - skipped, ends - skipped, features)
+                examples.append(Example(segments, labels))
     return fit_semi_crf(examples, len(KINDS))

@@ -75,8 +75,14 @@ _HARMLESS = (
     *("{harmless} #.", "{harmless} ########", "{Harmless}: ^^#######", "ISBN 978-#-###-#####-#"),
     *("commit " + "~" * 40, "@{word}", "{word}#", "^#", "(19##)", "+##", "{secret} {word} ##"),
 )
-_ALPHABETS = {"#": digits, "^": ascii_uppercase, "~": digits + "abcdef", "*": ascii_letters + digits}
-_GAPS = (*[" "] * 12, ", ", ". ", ".\n", "\n", "!! ", " | ", "; ", ") ", "### ", "%% ", "$ ", "* ", "& ")
+_ALPHABETS = {
+    "#": digits,
+    "^": ascii_uppercase,
+    "~": digits + "abcdef",
+    "*": ascii_letters + digits,
+}
+_PUNCTUATION = (", ", ". ", ".\n", "\n", "!! ", " | ", "; ", ") ", "### ", "%% ", "$ ", "* ", "& ")
+_GAPS = (" ",) * 12 + _PUNCTUATION
 
 
 def composed_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
@@ -93,7 +99,8 @@ def composed_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Spa
                 text += harmless if random.random() < 0.9 else f"{_word('Word', random)} " * 4 + "a"
             else:
                 kind, evident, cues, formats = random.choices(kinds, weights)[0]
-                cue = "" if evident and random.random() < 0.75 else _filled(random.choice(cues), random)
+                uncued = evident and random.random() < 0.75
+                cue = "" if uncued else _filled(random.choice(cues), random)
                 text += cue + " " * (cue[-1:] not in ("", '"', "="))
                 value = _filled(random.choice(formats), random)
                 spans.append(Span(kind, len(text), len(text) + len(value)))
@@ -116,5 +123,6 @@ def _word(name: str, random: Random) -> str:
 
 
 def _prose(random: Random) -> str:
-    cases = random.choices((str.lower, str.capitalize, str.upper), (10, 2, 1), k=random.randint(0, 3))
+    count = random.randint(0, 3)
+    cases = random.choices((str.lower, str.capitalize, str.upper), (10, 2, 1), k=count)
     return "".join(case(_word("word", random)) + random.choice(_GAPS) for case in cases)

@@ -27,9 +27,13 @@ LEXICON = {
     "account": "account bank compte cuenta iban konto",
     "birth": "birth birthdate birthday born dob geboren nacido nacimiento naissance",
     "card": "amex card carte karte kreditkarte mastercard tarjeta visa",
-    "harmless": "build checksum commit invoice isbn model order page price serial sha total version",
+    "harmless": (
+        "build checksum commit invoice isbn model order page price serial sha total version"
+    ),
     "identity": "ausweis dni insurance passport security ssn taxpayer",
-    "month": "january february march april may june july august september october november december",
+    "month": (
+        "january february march april may june july august september october november december"
+    ),
     "naming": "attn contact dear name named patient regards signed sincerely",
     "phone": "call cell fax mobile phone tel telefon telephone teléfono téléphone",
     "secret": "apikey bearer key passwd password pwd secret token",

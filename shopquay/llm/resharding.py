@@ -93,7 +93,9 @@ class ShardLayout:
         rows = self.spark.read.schema(self.schema).parquet(*paths)
         origin = rows.metadataColumn("_metadata")
         return rows.select(
-            origin.file_path.alias("uri"), origin.row_index.alias("row"), F.struct("*").alias("record")
+            origin.file_path.alias("uri"),
+            origin.row_index.alias("row"),
+            F.struct("*").alias("record"),
         )
 
 

@@ -25,7 +25,7 @@ _IMPOSSIBLE = -500.0
 
 
 class Segments(NamedTuple):
-    """Candidate entities: tokens from ``starts`` to before ``ends``, and a row of feature hashes."""
+    """Candidate entities: tokens from ``starts`` to before ``ends``, and their feature hashes."""
 
     starts: np.ndarray
     ends: np.ndarray
@@ -67,7 +67,8 @@ class SemiCrf:
         for place in sorted({*starting, *ending}):
             touching = ending.get(place, {})
             for end, label, score in starting.get(place, ()):
-                joined = ((t + self.transitions[last, label], p) for last, (t, p) in touching.items())
+                gains = self.transitions[:, label]
+                joined = ((sofar + gains[last], via) for last, (sofar, via) in touching.items())
                 total, path = max((best, *joined), key=itemgetter(0))
                 if label not in ending[end] or total + score > ending[end][label][0]:
                     ending[end][label] = (total + score, (path, (place, end, label)))

@@ -71,7 +71,8 @@ def score_unigrams(
         index, token_gains = shared.value
         tokens, offsets = _tokens(texts)
         places = index.get_indexer(tokens)
-        rare = pa.ListArray.from_arrays(offsets_of(run_sums(places < 0, offsets)), tokens[places < 0])
+        is_rare = places < 0
+        rare = pa.ListArray.from_arrays(offsets_of(run_sums(is_rare, offsets)), tokens[is_rare])
         gain = run_sums(token_gains[places], offsets, float)
         return pa.StructArray.from_arrays([np.diff(offsets), gain, rare], type=result)
 

@@ -19,6 +19,7 @@ from tests.helpers import tuples
 from tests.llm.corpora import numbered, prose, words
 
 FRAGMENTS = ["a b c d ", "a a a a ", "é", "#", "\n", "\n", " ", "\r", " "]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join)
 
 
 def plain_counts(text):
@@ -26,13 +27,14 @@ def plain_counts(text):
     lines = [line for line in text.split("\n") if line.strip(" \t\v\f\r")]
     windows = [tuple(split[at : at + 8]) for at in range(len(split) - 7)]
     uses = Counter(windows)
-    covered = {at + shift for at, window in enumerate(windows) if uses[window] > 1 for shift in range(8)}
+    repeated = [at for at, window in enumerate(windows) if uses[window] > 1]
+    covered = {at + shift for at in repeated for shift in range(8)}
     symbols = len(re.findall("[#*$%&|<>]", text))
     return len(split), len("".join(split)), symbols, len(lines) - len(set(lines)), len(covered)
 
 
 @settings(max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=4))
+@given(st.lists(TEXTS, min_size=1, max_size=4))
 def test_counts_match_plain_python(batch):
     counted = zip(*(measure(Texts.of(batch)) for measure in TEXT_COUNTS.values()), strict=True)
     assert list(counted) == [plain_counts(text) for text in batch]
@@ -92,7 +94,8 @@ def test_verdicts_match_their_sql_and_agree_with_the_labels(spark, sample_dir):
     verdicts = quality_verdicts(spark, sample_dir)
     sql = Path(cascade.__file__).with_name("quality_verdicts.sql").read_text(encoding="utf-8")
     assert_matches_sql(verdicts, sql, sample_dir)
-    labelled = verdicts.where("n_words >= 20").join(read_table(spark, sample_dir, "labels"), "doc_id")
+    labels = read_table(spark, sample_dir, "labels")
+    labelled = verdicts.where("n_words >= 20").join(labels, "doc_id")
     assert np.mean([row.kept == row.quality for row in labelled.collect()]) > 0.97
 
 
@@ -101,4 +104,5 @@ def test_every_odd_row_gets_its_counts(spark, corpus):
         return key, *counts, counts[0] < 20, counts[0] >= 20
 
     rows = tuples(quality_verdicts(spark, corpus.folder))
-    assert Counter(rows) == Counter(expected(key, plain_counts(text or "")) for key, text in corpus.texts)
+    counted = [(key, plain_counts(text or "")) for key, text in corpus.texts]
+    assert Counter(rows) == Counter(expected(*document) for document in counted)

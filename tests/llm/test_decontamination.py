@@ -2,7 +2,6 @@
 
 import random
 import re
-from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -29,7 +28,8 @@ from tests.llm.corpora import numbered, prose, words
 def test_the_common_subsequence_matches_the_plain_recurrence(first, second):
     table = np.zeros((len(first) + 1, len(second) + 1), int)
     for i, j in np.ndindex(len(first), len(second)):
-        table[i + 1, j + 1] = max(table[i, j] + (first[i] == second[j]), table[i, j + 1], table[i + 1, j])
+        diagonal = table[i, j] + (first[i] == second[j])
+        table[i + 1, j + 1] = max(diagonal, table[i, j + 1], table[i + 1, j])
     assert longest_common_subsequence(first, second) == table[-1, -1]
 
 
@@ -37,7 +37,8 @@ def test_the_randomised_space_keeps_nearly_as_much_as_the_exact_one(spark):
     rng = random.Random(0)
     texts = [" ".join(rng.choices(words(n % 6, 12), k=32)) for n in range(90)]
     documents = numbered(spark, texts).repartition(3)
-    idf, rows = latent.inverse_frequencies(documents), latent.Passages.of(Texts.of(texts).terms).rows()
+    idf = latent.inverse_frequencies(documents)
+    rows = latent.Passages.of(Texts.of(texts).terms).rows()
     matrix = np.array([(rows == bucket).sum(1) * idf[bucket] for bucket in np.unique(rows)]).T
     exact = np.linalg.svd(matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).S[:6]
     embedded = latent.fit_latent_space(documents, idf, rows[:0], rank=6).embed_rows(rows)
@@ -78,7 +79,7 @@ def test_a_loose_paraphrase_leaks_only_with_its_answer_in_any_block(spark):
     documents = numbered(spark, [f"{swapped} It is Forty-Two.", swapped, *map(prose, range(20))])
     items = [("q", " ".join(question), "forty two"), ("other", prose("other", 10), None)]
     benchmark = from_rows(spark, items, "item_id string, text string, answer string")
-    leaks = find_leaks(documents, benchmark, replace(LeakSearch(), block_bytes=200, fit_documents=None))
+    leaks = find_leaks(documents, benchmark, LeakSearch(block_bytes=200, fit_documents=None))
     assert tuples(leaks.drop("cosine")) == [(0, "q", 0.5, True)]
 
 

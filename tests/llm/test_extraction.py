@@ -27,7 +27,8 @@ LAYOUTS = {
     "classes": f"""<body class="has-sidebar"><div class=cookie-notice>{OTHER}</div>
         <div class="content-sidebar-wrap"><div class="entry tag-social"><h1>Title</h1><p>{FIRST}</p>
         <div class=adSlot>{OTHER}</div><p hidden>{OTHER}</p><p>{SECOND}</p></div>
-        <div id=sidebar><p>{OTHER}</div></div><div class=comment><div class=content>{OTHER}</div>""",
+        <div id=sidebar><p>{OTHER}</div></div>
+        <div class=comment><div class=content>{OTHER}</div>""",
     "bare": f"""<div>{LINKS}</div><div><h1>Title</h1><div>{FIRST}</div><div>{SECOND}</div></div>
         <div><h3>More</h3>{LINKS}</div><div>© Site. All rights reserved.</div>""",
     "table": f"""<table><tr><td>{LINKS}<td><h1>Title</h1><p>{FIRST}<p>{SECOND}
@@ -64,7 +65,8 @@ def test_viterbi_and_marginals_match_enumeration(seed):
     rng = np.random.default_rng(seed)
     gains, transitions = rng.normal(size=6), rng.normal(size=(2, 2))
     paths = np.array(list(product((0, 1), repeat=6)))
-    odds = np.exp([path @ gains + sum(transitions[step] for step in pairwise([0, *path])) for path in paths])
+    steps = [sum(transitions[step] for step in pairwise([0, *path])) for path in paths]
+    odds = np.exp(paths @ gains + steps)
     chain = ChainCrf(dict(zip("abcdef", gains.tolist(), strict=True)), transitions.tolist())
     assert chain.decode("abcdef") == paths[odds.argmax()].tolist()
     twice = pair_marginals(np.tile(gains, 2), np.array([6, 6]), transitions)

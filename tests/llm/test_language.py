@@ -19,7 +19,8 @@ UNDECIDED = language.LanguageModel(("en", "fr"), np.full((2, 1 << language.TRIGR
 
 def fused(spark, rows):
     schema = "doc_id int, url string, declared string"
-    texts = from_rows(spark, [(n, *row) for n, row in enumerate(rows)], schema).selectExpr("*", "'ab' text")
+    keyed = from_rows(spark, [(key, *row) for key, row in enumerate(rows)], schema)
+    texts = keyed.selectExpr("*", "'ab' AS text")
     judged = identify_languages(texts, UNDECIDED, address="url", declared="declared")
     return [(row.lang, row.confidence) for row in sorted(judged.collect())]
 
@@ -52,7 +53,8 @@ def test_the_nearest_level_with_other_texts_sets_the_prior(spark):
 def test_declarations_are_read_from_the_markup(spark):
     pages = ["<HTML class=a xml:lang='de-AT'>", '<meta content="es" http-equiv=Content-Language>']
     pages += ["<html><p lang=fr>", None]
-    assert evaluated(spark, language.declared_language("v"), pages, "string") == ["de", "es", None, None]
+    declared = evaluated(spark, language.declared_language("v"), pages, "string")
+    assert declared == ["de", "es", None, None]
 
 
 def test_without_any_label_only_texts_without_letters_go(spark):

@@ -47,7 +47,8 @@ def test_notices_in_other_words_and_places(text, expected):
 
 def test_the_nearest_licence_file_decides(spark):
     files = [("r/LICENSE", MIT), ("r/a/b/x.py", None), ("r/own.py", APACHE), ("rr/x.py", "")]
-    files += [("r/v/COPYING.txt", "Ask us."), ("./r//v/w/x.py", ""), ("r/a/license.py", ""), (None, MIT)]
+    files += [("r/v/COPYING.txt", "Ask us."), ("./r//v/w/x.py", ""), ("r/a/license.py", "")]
+    files += [(None, MIT)]
     assert scanned(spark, files) == [
         (None, "MIT", "own", None),
         ("./r//v/w/x.py", "NOASSERTION", "inherited", "r/v/COPYING.txt"),

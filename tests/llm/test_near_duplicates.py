@@ -37,7 +37,12 @@ def edited(original, edits, rng):
 
 @pytest.mark.parametrize(
     ("first", "second"),
-    [([1, 1, 0], [1, 1, 1]), ([5], [7]), ([3, 1_000, 2], [6, 700, 0]), ([10**9, 1], [3 * 10**8, 9])],
+    [
+        ([1, 1, 0], [1, 1, 1]),
+        ([5], [7]),
+        ([3, 1_000, 2], [6, 700, 0]),
+        ([10**9, 1], [3 * 10**8, 9]),
+    ],
 )
 def test_signatures_agree_as_often_as_the_weighted_jaccard_says(first, second):
     weights = np.array([first, second] * 100)
@@ -61,7 +66,7 @@ def test_classes_match_those_of_all_pairs(spark, block_rows):
     family = [edited(base, edits, rng) for edits in (0, 1, 2, 3, 4) * 8]
     around_threshold = [words("edge", count) for count in (104, 84, 67)]
     same_set_other_weights = [["a"] * count for count in (9, 50, 60)]
-    texts = [" ".join(text) for text in (*chain, *family, *around_threshold, *same_set_other_weights)]
+    texts = [*map(" ".join, (*chain, *family, *around_threshold, *same_set_other_weights))]
     texts += ["one two", "One\ttwo", "two one", *map(prose, range(10))]
     rng.shuffle(texts)
     classes = near_duplicate_classes(numbered(spark, texts), Nearness(block_rows=block_rows))
@@ -80,7 +85,8 @@ def test_a_large_group_of_near_copies_gets_one_edge_for_each_member(spark):
 
 def test_odd_rows_fall_into_their_classes(spark, corpus):
     def expected(key, text):
-        name, size = (1, 4) if not (text or "").strip() else {4: (4, 2), 5: (4, 2), 6: (6, 2)}.get(key, (key, 1))
+        shared = {4: (4, 2), 5: (4, 2), 6: (6, 2)}
+        name, size = shared.get(key, (key, 1)) if (text or "").strip() else (1, 4)
         return key, name, size, key == name
 
     rows = tuples(duplicate_classes(spark, corpus.folder))

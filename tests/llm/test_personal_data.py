@@ -1,4 +1,4 @@
-"""Patterns, the semi-Markov model and redaction. All personal data here is made up for the tests."""
+"""Patterns, the semi-Markov model and redaction. All personal data is made up for the tests."""
 
 import hashlib
 import re
@@ -21,12 +21,13 @@ from shopquay.sources.literals import from_rows
 from tests.helpers import tuples
 from tests.llm.corpora import LONG_TEXT, numbered
 
-FRAGMENTS = [*"a.@-+ (1é", "a@b.c", "b.c", "0255.", "1.2.3.4", "256", "+1 ", "4111 1111", "11111111"]
+FRAGMENTS = [*"a.@-+ (1é", "a@b.c", "b.c", "0255.", "1.2.3.4", "256", "+1 ", "4111 1111", "1" * 8]
 
 
 def plain_spans(text):
     def luhn(numerals):
-        return sum(sum(divmod(int(n) << at % 2, 10)) for at, n in enumerate(numerals[::-1])) % 10 == 0
+        weighted = (int(numeral) << at % 2 for at, numeral in enumerate(reversed(numerals)))
+        return sum(sum(divmod(value, 10)) for value in weighted) % 10 == 0
 
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m, n: True),
@@ -63,8 +64,10 @@ def test_long_runs_take_no_quadratic_time():
 
 @pytest.mark.parametrize("seed", range(10))
 def test_decoding_and_marginals_match_enumeration(seed):
-    rng, spans = np.random.default_rng(seed), [(a, b) for a in range(5) for b in (a + 1, a + 2) if b <= 5]
-    scores, transitions = rng.normal(-0.5, 1, (len(spans), 3)), np.pad(rng.normal(size=(2, 2)), (1, 0))
+    rng = np.random.default_rng(seed)
+    spans = [(start, end) for start in range(5) for end in (start + 1, start + 2) if end <= 5]
+    scores = rng.normal(-0.5, 1, (len(spans), 3))
+    transitions = np.pad(rng.normal(size=(2, 2)), (1, 0))
 
     def total(path):
         touching = (transitions[a[2], b[2]] for a in path for b in path if a[1] == b[0])
@@ -72,9 +75,10 @@ def test_decoding_and_marginals_match_enumeration(seed):
 
     paths, (starts, ends) = segmentations(0, 5), np.array(spans).T
     model = SemiCrf(pd.Index(range(len(spans))), scores, transitions)
-    assert model.decode([Segments(starts, ends, np.arange(len(spans))[:, None])]) == max(paths, key=total)
+    candidates = Segments(starts, ends, np.arange(len(spans))[:, None])
+    assert model.decode([candidates]) == max(paths, key=total)
     odds = np.exp([total(path) for path in paths])
-    expected = [[odds @ [(*span, label) in path for path in paths] for label in (1, 2)] for span in spans]
+    expected = [[odds @ [(*span, kind) in p for p in paths] for kind in (1, 2)] for span in spans]
     found = marginals(0 * starts, starts, ends, scores, transitions)[0]
     assert found[:, 1:] == pytest.approx(np.array(expected) / odds.sum())
 
@@ -96,13 +100,14 @@ def test_cues_decide_and_touching_entities_are_told_apart(spark):
         f'😀 a@b.example token = "{"3f" * 20}" x': '😀 [EMAIL] token = "[SECRET]" x',
         "write to a@10.0.0.1 now": "write to [EMAIL] now",
     }
-    harmless = "Version 3.2.1 of the Apache License shipped on 12/03/1971 in New York for $1,299.00."
+    harmless = "Version 3.2.1 of the Apache License came on 12/03/1971 in New York for $1,299.00."
     documents = numbered(spark, [*redacted, harmless])
     assert tuples(redact_personal_data(documents)) == [*enumerate([*redacted.values(), harmless])]
 
 
 def test_a_tagger_learns_from_the_caller_s_labels(spark):
-    rows = [(f"badge Z{n}/{n} room {n}", [{"kind": "id_number", "start": 6, "end": 14}]) for n in range(100, 400)]
+    badge = [{"kind": "id_number", "start": 6, "end": 14}]
+    rows = [(f"badge Z{n}/{n} room {n}", badge) for n in range(100, 400)]
     schema = "text string, spans array<struct<kind string, start int, end int>>"
     tagger = personal_data.train_tagger(from_rows(spark, [*rows, (None, None), ("", None)], schema))
     assert list(tagged_spans("my badge Z777/123 room 555", tagger)) == [("id_number", 9, 17)]
@@ -126,6 +131,6 @@ def test_every_odd_row_gets_its_spans(spark, corpus):
 
 
 def test_redaction_leaves_the_other_odd_rows_as_they_are(corpus):
-    before, after = (tuples(rows) for rows in (corpus.documents, redact_personal_data(corpus.documents)))
+    before, after = tuples(corpus.documents), tuples(redact_personal_data(corpus.documents))
     changed = [row[0] for row, old in zip(after, before, strict=True) if row != old]
     assert changed == [8][: len(corpus.texts)]

@@ -58,7 +58,8 @@ def test_only_the_affected_files_are_written_again(spark, tmp_path):
     assert shard_sizes(grown) == {0: 11_400, 1: 11_400, 2: 5_700, 3: 5_700}
     grown.save(f"{tmp_path}/manifest.json")
 
-    shrunk = reshard(ShardLayout.load(spark, f"{tmp_path}/manifest.json"), [1, 1], f"{tmp_path}/new")
+    loaded = ShardLayout.load(spark, f"{tmp_path}/manifest.json")
+    shrunk = reshard(loaded, [1, 1], f"{tmp_path}/new")
     assert sum(move.size for move in shrunk.transfers if move.source != move.target) == 11_400
     assert shard_sizes(shrunk.layout) == {0: 17_100, 1: 17_100}
     assert tuples(shrunk.layout.read().select(*rows.columns)) == tuples(rows)
