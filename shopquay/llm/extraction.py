@@ -16,6 +16,7 @@ from shopquay.llm.html_layouts import composed_pages
 from shopquay.llm.rows import bounded_sample
 from shopquay.llm.tasks import map_texts
 from shopquay.llm.texts import Texts
+from shopquay.workspace import materialize
 
 TRAINING_PAGES = 300
 TRAINING_PAGE_BYTES = 1 << 18
@@ -32,8 +33,8 @@ def label_by_markup(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> DataFr
         return [_texts_in(html, ARTICLE) for html in texts]
 
     blocks = map_texts(marked_blocks, "html", pa.list_(pa.string()))
-    sample = bounded_sample(pages.select("html"), max_pages)
-    return sample.withColumn("main_blocks", blocks).where(F.size("main_blocks") > 0)
+    sample = bounded_sample(pages.select("html"), max_pages).withColumn("main_blocks", blocks)
+    return materialize(sample, "labelled-pages").where(F.size("main_blocks") > 0)
 
 
 def train_extractor(
