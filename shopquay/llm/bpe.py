@@ -10,21 +10,25 @@ from __future__ import annotations
 import heapq
 import json
 from array import array
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+from shopquay.llm.arrays import offsets_of, ranges
+
 LEAF_CHARS = 4_096
 # Tokens that must agree at each end of a window: five characters, even at four tokens each.
 AGREEING_TOKENS = 20
 CACHED_PIECES = 300_000
-_CACHED_PIECE_CHARS = 32
+_SHORT_PIECE_CHARS = 24
+_NO_MERGE = np.iinfo(np.int32).max
 
 # How byte-level tokenizers cut text into pieces, across which no merge reaches.
 _SPLIT = regex.compile(
@@ -82,17 +86,21 @@ class Encoder:
         self._leaf_chars = leaf_chars
         self._tokens = vocabulary.tokens.to_pylist()
         self._pieces = _PieceCache(vocabulary)
-        self._added = {text: array("i", [n]).tobytes() for text, n in vocabulary.added.items()}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_split = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        added = "|".join(map(regex.escape, sorted(vocabulary.added, key=len, reverse=True)))
+        self._added = regex.compile(f"({added or '(?!)'})")
         # A cut through an added token spoils one token for each of its bytes at most.
-        spoiled = max((len(text.encode()) for text in self._added), default=0)
+        spoiled = max((len(text.encode()) for text in vocabulary.added), default=0)
         self._first_reach = 2 * AGREEING_TOKENS + spoiled
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of ``text``, from leaves that are cut with no regard for words."""
-        starts = range(0, max(len(text), 1), self._leaf_chars)
-        return self.concatenate([self._leaf(text[at : at + self._leaf_chars]) for at in starts])
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """The ids of each text, from leaves that are cut with no regard for words."""
+        size = self._leaf_chars
+        trees = [
+            [self._split(text[at : at + size]) for at in range(0, max(len(text), 1), size)]
+            for text in texts
+        ]
+        self._pieces.prepare(chain.from_iterable(chain.from_iterable(trees)))
+        return [self.concatenate([self._leaf(pieces) for pieces in tree]) for tree in trees]
 
     def concatenate(self, parts: Sequence[np.ndarray]) -> np.ndarray:
         """The ids of a text, given those of its consecutive ``parts``."""
@@ -107,7 +115,7 @@ class Encoder:
             start = self._character_edge(left, max(len(left) - back, 0), -1)
             end = self._character_edge(right, min(ahead, len(right)), 1)
             old = left[start:].tolist() + right[:end].tolist()
-            window = self._leaf(b"".join(map(self._tokens.__getitem__, old)).decode())
+            window = self._leaf(self._split(b"".join(map(self._tokens.__getitem__, old)).decode()))
             new = window.tolist()
             left_agrees = start == 0 or new[:AGREEING_TOKENS] == old[:AGREEING_TOKENS]
             right_agrees = end == len(right) or new[-AGREEING_TOKENS:] == old[-AGREEING_TOKENS:]
@@ -122,12 +130,14 @@ class Encoder:
             place += step
         return place
 
-    def _leaf(self, text: str) -> np.ndarray:
-        parts = [
-            self._added.get(part) or b"".join(map(self._pieces.__getitem__, _SPLIT.findall(part)))
-            for part in self._added_split.split(text)
-        ]
-        return np.frombuffer(b"".join(parts), np.int32)
+    def _split(self, text: str) -> list[str]:
+        pieces = []
+        for place, part in enumerate(self._added.split(text)):
+            pieces += [part] if place % 2 else _SPLIT.findall(part)
+        return pieces
+
+    def _leaf(self, pieces: list[str]) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.int32)
 
 
 class _PieceCache(dict):
@@ -135,18 +145,48 @@ class _PieceCache(dict):
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         super().__init__()
-        left, right, merged = vocabulary.merges.astype(np.int64).T
-        self._byte_ids = vocabulary.byte_ids
+        left, right, self._merged = vocabulary.merges.astype(np.int64).T
+        self._byte_ids, self._added = vocabulary.byte_ids, vocabulary.added
         self._ranks = {pair: rank for rank, pair in enumerate((left << 32 | right).tolist())}
-        self._merged = merged.tolist()
+        self._pairs = pd.Index(list(self._ranks), np.int64)
+        self._pair_ranks = np.array([*self._ranks.values(), _NO_MERGE], np.int32)
 
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("i", self._merge([self._byte_ids[b] for b in piece.encode()])).tobytes()
+    def prepare(self, pieces: Iterable[str]) -> None:
+        """Merge all new short ``pieces`` side by side, which is far cheaper than one by one."""
         if len(self) >= CACHED_PIECES:
             self.clear()
-        if len(piece) <= _CACHED_PIECE_CHARS:
-            self[piece] = packed
-        return packed
+        unseen = set(filterfalse(self.__contains__, pieces)).difference(self._added)
+        new = [piece for piece in unseen if len(piece) <= _SHORT_PIECE_CHARS]
+        if new:
+            ids = self._merge_rows([piece.encode() for piece in new])
+            packed, ends = ids[ids >= 0].tobytes(), ids.itemsize * offsets_of((ids >= 0).sum(1))
+            self.update(zip(new, (packed[a:b] for a, b in pairwise(ends.tolist())), strict=True))
+
+    def __missing__(self, piece: str) -> bytes:
+        if piece in self._added:
+            return array("i", [self._added[piece]]).tobytes()
+        return array("i", self._merge([self._byte_ids[byte] for byte in piece.encode()])).tobytes()
+
+    def _merge_rows(self, pieces: list[bytes]) -> np.ndarray:
+        """Like :meth:`_merge` with a row for each piece; every step makes one merge in each row."""
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        rows, width = np.arange(len(pieces)), lengths.max() + 1
+        ids, ranks = np.full(len(rows) * width, -1), np.full(len(rows) * width, _NO_MERGE, np.int32)
+        before, after = np.arange(-1, len(ids) - 1), np.arange(1, len(ids) + 1)
+        changed = ranges(rows * width, lengths)
+        ids[changed] = np.take(self._byte_ids, np.frombuffer(b"".join(pieces), np.uint8))
+        while len(rows):
+            following = ids.take(after[changed], mode="wrap")
+            pairs = self._pairs.get_indexer(ids[changed] << 32 | following)
+            ranks[changed] = self._pair_ranks[pairs]
+            places = rows * width + ranks.reshape(-1, width).take(rows, axis=0).argmin(1)
+            merging = ranks[places] != _NO_MERGE
+            rows, places = rows[merging], places[merging]
+            partners = after[places]
+            ids[places], ids[partners], ranks[partners] = self._merged[ranks[places]], -1, _NO_MERGE
+            after[places], before[after[partners]] = after[partners], places
+            changed = np.concatenate([before[places], places])
+        return ids.astype(np.int32).reshape(-1, width)
 
     def _merge(self, ids: list[int]) -> list[int]:
         """Apply merges by rank, leftmost first, on a linked list in which -1 marks no token."""
@@ -164,7 +204,7 @@ class _PieceCache(dict):
             partner = after[place]
             if rank_of(ids[place] << 32 | ids[partner]) != rank:
                 continue
-            merged = ids[place] = self._merged[rank]
+            merged = ids[place] = self._merged.item(rank)
             ids[partner] = -1
             earlier, later = before[place], after[partner]
             after[place], before[later] = later, place

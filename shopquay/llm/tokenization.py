@@ -22,6 +22,7 @@ from shopquay.workspace import materialize
 
 BRANCH_BYTES = 1 << 16
 STANDARD_VOCABULARY = "byte_bpe_50k.json"
+_ENCODED_AT_ONCE = 1 << 17
 
 
 def standard_vocabulary(folder: str | None = None) -> Vocabulary:
@@ -54,8 +55,8 @@ def encode_documents(
         for batch in batches:
             encoder = encoder or Encoder(shared.value, leaf_chars)
             others = batch.drop_columns("text")
-            for slab in slabs(batch["text"]):
-                ids = _id_lists([encoder.encode(text) for text in slab])
+            for slab in slabs(batch["text"], _ENCODED_AT_ONCE):
+                ids = _id_lists(encoder.encode(slab))
                 yield others.slice(0, len(slab)).append_column("ids", ids)
                 others = others.slice(len(slab))
 
