@@ -11,9 +11,11 @@ import pandas as pd
 
 from shopquay.llm.arrays import offsets_of, owners
 
-ITERATIONS = 80
-LEARNING_RATE = 0.6
-PENALTY = 0.05
+ITERATIONS = 100
+LEARNING_RATE = 0.5
+PENALTY = 0.2
+# Without a far higher penalty, the transitions that long runs teach would overrule a short one.
+TRANSITION_PENALTY = 100.0
 # Training cuts longer sequences, so that all are worked through side by side in few steps.
 TRAINING_LENGTH = 64
 
@@ -42,7 +44,7 @@ class ChainCrf:
 
 
 def fit_chain_crf(sequences: Sequence[tuple[Features, Sequence[bool]]]) -> ChainCrf:
-    """Maximise the penalised conditional likelihood of the labelled ``sequences`` by AdaGrad."""
+    """Maximise the penalised conditional likelihood of the labelled ``sequences`` by Adam."""
     items = [features for sequence, _labels in sequences for features in sequence]
     if not items:
         return ChainCrf({}, [[0.0, 0.0], [0.0, 0.0]])
@@ -60,16 +62,16 @@ def fit_chain_crf(sequences: Sequence[tuple[Features, Sequence[bool]]]) -> Chain
     before[offsets_of(lengths)[:-1]] = 0
     seen_pairs = np.bincount(2 * before + labels, minlength=4)
 
-    parameters, squares = np.zeros(len(names) + 4), np.ones(len(names) + 4)
+    parameters, momentum, squares = np.zeros((3, len(names) + 4))
     weights, transitions = parameters[:-4], parameters[-4:].reshape(2, 2)
-    for _ in range(ITERATIONS):
+    for rate in np.linspace(LEARNING_RATE, 0, ITERATIONS, endpoint=False):
         gains = np.bincount(item, weights[feature], len(items))
         pairs = pair_marginals(gains, lengths, transitions)
         errors = pairs[:, :, 1].sum(1) - labels
         slopes = np.append(np.bincount(feature, errors[item]), pairs.sum(0).ravel() - seen_pairs)
-        slopes += PENALTY * parameters
-        squares = 0.9 * squares + slopes**2
-        parameters -= LEARNING_RATE * slopes / np.sqrt(squares)
+        slopes += np.append(PENALTY * weights, TRANSITION_PENALTY * transitions)
+        momentum, squares = 0.8 * momentum + 0.2 * slopes, 0.9 * squares + 0.1 * slopes**2
+        parameters -= rate * momentum / np.sqrt(squares + 1e-8)
     return ChainCrf(dict(zip(names, weights.tolist(), strict=True)), transitions.tolist())
 
 

@@ -20,7 +20,7 @@ from shopquay.workspace import materialize
 
 TRAINING_PAGES = 300
 TRAINING_PAGE_BYTES = 1 << 18
-COMPOSED_PAGES = 700
+COMPOSED_PAGES = 1_000
 
 
 def label_by_markup(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> DataFrame:

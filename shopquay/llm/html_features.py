@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from shopquay.llm.html_blocks import ARTICLE, CONTENT, FURNITURE, Element, Page
+from shopquay.llm.html_blocks import ARTICLE, CONTENT, FURNITURE, Block, Element, Page
 
 _PRECEDENCE = (FURNITURE, ARTICLE, CONTENT, None)
+_FAIR_SHARE = 0.25
 _CONTAINER_TAGS = frozenset("article body div html main section td".split())
 _SECTIONING_FURNITURE = frozenset("aside footer header nav".split())
 # Phrases of notices, adverts and footers.
@@ -37,46 +38,93 @@ def zones(page: Page) -> list[str | None]:
 
 
 def block_features(page: Page) -> list[list[str]]:
-    """The names of the features of each block. Most are taken together with the block's zone."""
-    block_zones = zones(page)
-    best_zone = next((zone for zone in (ARTICLE, CONTENT) if zone in block_zones), None)
+    """The names of the features of each block. All are taken together with the block's standing."""
+    standings = _standings(page)
     prose: Counter[Element] = Counter()
     titled = None
-    for block, zone in zip(page.blocks, block_zones, strict=True):
-        if zone == best_zone:
-            prose[_container(block.element)] += len(block.text) * (1 - block.link_share)
-            titled = titled or (block.element.parent if block.element.tag == "h1" else None)
+    for block, standing in zip(page.blocks, standings, strict=True):
+        if standing in (ARTICLE, CONTENT, None):
+            prose[_container(block.element)] += _prose(block)
+            titled = block.element.parent if block.element.tag == "h1" else titled
     richest = max(prose, key=prose.get, default=None)
 
-    places = {None: (frozenset(), False, False)}
+    def depth(element: Element, box: Element | None, above: int | None) -> int | None:
+        """How many boxes deep ``element`` lies in ``box``, up to two; ``None`` outside it."""
+        if element is box or above is None:
+            return 0 if element is box else None
+        return min(above + (element.tag in _CONTAINER_TAGS), 2)
+
+    places = {None: (frozenset(), None, None)}
     for element in page.elements:
         tags, in_richest, in_titled = places[element.parent]
         tags = tags if element.tag in tags or element.mark == FURNITURE else tags | {element.tag}
-        places[element] = (tags, in_richest or element is richest, in_titled or element is titled)
+        depths = depth(element, richest, in_richest), depth(element, titled, in_titled)
+        places[element] = (tags, *depths)
 
-    features = []
-    for block, zone in zip(page.blocks, block_zones, strict=True):
+    features, met, all_prose = [], set(), max(prose.total(), 1)
+    for block, standing in zip(page.blocks, standings, strict=True):
         tags, in_richest, in_titled = places[block.element]
-        standing = zone if zone in (best_zone, FURNITURE) else "outside"
-        place = f"{standing} richest={in_richest} titled={titled and in_titled}"
+        by_title = titled and in_titled is not None
+        place = f"{standing} richest={in_richest is not None} titled={by_title}"
         text, links = block.text, round(2 * block.link_share)
         notice = len(text) < _NOTICE_CHARS and bool(_NOTICE.search(text.lower()))
         features.append(
             [
                 f"{standing}",
+                f"{standing} first={standing not in met}",
                 place,
                 f"{place} links={links}",
+                f"{place} first={place not in met}",
+                f"{place} depths={in_richest},{in_titled}",
                 f"{standing} tag={block.element.tag}",
                 f"{standing} tag={block.element.tag} links={links}",
                 f"{standing} words={min(text.count(' ').bit_length(), 6)}",
+                f"{standing} share={min(int(4 * _prose(block) / all_prose), 4)}",
                 f"{standing} sentence={text[-1] in '.!?'}",
                 f"{standing} notice={notice}",
                 *(f"{standing} under={tag}" for tag in sorted(tags)),
             ]
         )
+        met |= {standing, place}
     return features
 
 
+def _standings(page: Page) -> list[str | None]:
+    """Each block's zone, which is called ``other`` unless it is furniture or the main one.
+
+    A zone counts if it has a title or a fair share of the prose, and the most specific one wins.
+    Teasers and replies are often articles too: of several, those without a title come last.
+    """
+    nearest: dict[Element | None, Element | None] = {None: None}
+    for element in page.elements:
+        nearest[element] = element if element.mark == ARTICLE else nearest[element.parent]
+    blocks = zip(page.blocks, zones(page), strict=True)
+    parts = [(zone, nearest[block.element]) for block, zone in blocks]
+    prose, titled = Counter(), set()
+    for block, part in zip(page.blocks, parts, strict=True):
+        if part[0] != FURNITURE:
+            prose[part] += _prose(block)
+            titled.update([part] if block.element.tag == "h1" else [])
+    fair_share = _FAIR_SHARE * prose.total()
+    articles = {part for part in prose if part[0] == ARTICLE}
+    doubtful = articles - titled if len(articles) > 1 else set()
+    ranks = {
+        part: (part in doubtful, _PRECEDENCE.index(part[0]))
+        for part in prose
+        if part in titled or prose[part] >= fair_share
+    }
+    best = min(ranks.values(), default=None)
+    main = {part for part in prose if ranks.get(part) == best}
+    return [
+        zone if zone == FURNITURE or (zone, article) in main else f"other {zone}"
+        for zone, article in parts
+    ]
+
+
+def _prose(block: Block) -> float:
+    return len(block.text) * (1 - block.link_share)
+
+
 def _container(element: Element) -> Element:
     """The nearest box around a block's own element, if one is a few levels up at most."""
     for _ in range(4):

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from random import Random
-from string import ascii_lowercase
 
 _NOTICES = ("We use cookies.", "© All rights reserved.", "Advertisement", "Subscribe", "Privacy")
 
@@ -24,29 +23,48 @@ class _Layout:
     def __init__(self, random: Random) -> None:
         self.main_blocks: list[str] = []
         self._random = random
+        self._clutter = random.choice((0.05, 0.5, 0.6, 0.7))
         self._styles = random.choice((["tag"], ["class"], ["bare"], ["tag", "class", "bare"]))
 
     def page(self) -> str:
+        if self._chance(0.05):
+            return "<body>" * self._chance(0.8) + self._main("p", self._words(1, 12))
         top = self._some(self._header, self._menu, self._notice, self._advert)
-        column = self._article() + self._some(self._links, self._comments, self._form)
-        if self._chance(0.4):
+        title_outside = self._chance(0.3)
+        column = self._title() if title_outside else ""
+        column += self._article(titled=not title_outside and self._chance(0.8))
+        column += self._some(self._links, self._comments, self._form)
+        if title_outside or self._chance(0.4):
             column = self._box("main", "content", self._some(self._menu) + column)
         middle = self._random.sample([column, self._some(self._sidebar)], 2)
-        body = top + "".join(middle) + self._some(self._advert, self._footer, self._notice)
+        bottom = self._some(self._advert, self._footer, self._notice)
+        body = top + "".join(middle) + bottom
+        if self._chance(0.1):
+            body = f"<table><tr><td>{top}<tr><td>{'<td>'.join(middle)}<tr><td>{bottom}</table>"
         return f"<html><body>{f'<div>{body}</div>' if self._chance(0.4) else body}</body></html>"
 
-    def _article(self) -> str:
+    def _title(self) -> str:
+        return self._main("h1", self._words(2, 9))
+
+    def _article(self, titled: bool) -> str:
         style = self._random.choice(self._styles)
         paragraph = self._random.choice(("p", "p", "p", "div"))
-        parts = [self._main("h1", self._words(2, 9))] if self._chance(0.8) else []
-        for _ in range(self._random.choice((1, 2, 3, 5, 8, 12))):
+        title, parts = self._title() if titled else "", []
+        for _ in range(self._random.choice((1, 1, 2, 3, 5, 8, 12))):
             parts.append(self._main(paragraph, self._prose()))
             if self._chance(0.3):
                 parts.append(self._structure())
+            if style == "tag" and self._chance(0.1):
+                parts.append(self._sources())
             if style != "bare" and self._chance(0.15):
                 inset = self._random.choice((self._advert, self._links, self._form, self._comments))
                 parts.append(inset(style))
-        return self._box("article", "post", "".join(parts), style)
+        body = f"<div>{''.join(parts)}</div>" if self._chance(0.25) else "".join(parts)
+        if style == "bare" and self._chance(0.3):
+            return title + body
+        if style == "tag" and title and self._chance(0.2):
+            body += f"<section><article><p>{self._prose()}</p></article></section>"
+        return self._box("article", "post", title + body, style)
 
     def _structure(self) -> str:
         """A heading, list, table, quotation or the like that belongs to the article."""
@@ -60,6 +78,10 @@ class _Layout:
             html = f"<{outer}>{html}</{outer}>"
         return html
 
+    def _sources(self) -> str:
+        titles = [self._words(1, 5) for _ in range(self._random.randint(1, 4))]
+        return f"<ul>{''.join('<li>' + self._main('a', title) for title in titles)}</ul>"
+
     def _main(self, tag: str, text: str) -> str:
         self.main_blocks.append(text)
         first, space, rest = text.partition(" ")
@@ -67,7 +89,8 @@ class _Layout:
 
     def _header(self) -> str:
         name, motto = self._words(1, 3), self._words(2, 8)
-        return self._box("header", "masthead", f"<a>{name}</a><p>{motto}</p>")
+        logo = self._random.choice(("<a>{}</a>", "<a>{}</a>", "<h1>{}</h1>", "<h1><a>{}</a></h1>"))
+        return self._box("header", "masthead", f"{logo.format(name)}<p>{motto}</p>")
 
     def _menu(self) -> str:
         return self._box("nav", "menu", self._link_list(2))
@@ -92,14 +115,16 @@ class _Layout:
         return self._box("form", "signup", fields, style)
 
     def _comments(self, style: str | None = None) -> str:
+        box = self._random.choice(("div", "div", "li", "article"))
+        author = self._random.choice(("<div><a>{}</a></div>", "<b>{}</b>", ""))
         replies = "".join(
-            f"<div><div><a>{self._words(1, 2)}</a></div><p>{self._prose()}</p></div>"
-            for _ in range(self._random.randint(1, 3))
+            f"<{box}>{author.format(self._words(1, 2))}<p>{self._words(3, 30)}.</p></{box}>"
+            for _ in range(self._random.randint(1 + (box == "article"), 3))
         )
         return self._box("aside", "comments", f"<h2>{self._words(1, 2)}</h2>{replies}", style)
 
     def _footer(self) -> str:
-        legal = f"<p>{self._random.choice(_NOTICES)} {self._words(1, 15)}</p>"
+        legal = "<p>" * self._chance(0.5) + f"{self._random.choice(_NOTICES)} {self._words(1, 15)} "
         return self._box("footer", "footer", legal + self._some(lambda: self._link_list(2)))
 
     def _link_list(self, words: int) -> str:
@@ -114,14 +139,14 @@ class _Layout:
         return f'<div class="{name if style == "class" else "box"}">{html}</div>'
 
     def _some(self, *makers) -> str:
-        return "".join(make() for make in makers if self._chance(0.55))
+        return "".join(make() for make in makers if self._chance(self._clutter))
 
     def _prose(self) -> str:
         return self._words(1, self._random.choice((4, 25, 50, 70))) + "." * self._chance(0.9)
 
     def _words(self, least: int, most: int) -> str:
-        letters = self._random.choices(ascii_lowercase, k=self._random.randint(least, most))
-        return " ".join(letter * 5 for letter in letters)
+        count = self._random.randint(least, most)
+        return " ".join(self._random.randbytes(3).hex() for _ in range(count))
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability

@@ -33,6 +33,12 @@ LAYOUTS = {
         <div><h3>More</h3>{LINKS}</div><div>© Site. All rights reserved.</div>""",
     "table": f"""<table><tr><td>{LINKS}<td><h1>Title</h1><p>{FIRST}<p>{SECOND}
         <tr><td>© Site <a href=/p>Privacy</a></table>""",
+    "unmarked replies": f"""<div>{LINKS}</div><div><h1>Title</h1><div><p>{FIRST}<p>{SECOND}</div>
+        <div><h3>Replies</h3><div><b>Ann</b><p>{OTHER}</div><div><b>Bo</b><p>Yes.""",
+    "replies as articles": f"""<article><h1>Title</h1><p>{FIRST}<p>{SECOND}
+        <section><article><p>{OTHER}</article></section></article><article><p>{OTHER}</article>""",
+    "only teasers are articles": f"""<div><h1>Title</h1><p>{FIRST}<p>{SECOND}</div>
+        <div><article><h3><a href=/n>Next</a></h3><p>{OTHER[:80]}</article></div>""",
     "in a form": f"<form><nav>{LINKS}</nav><main><h1>Title</h1><p>{FIRST}<p>{SECOND}</main></form>",
 }
 
