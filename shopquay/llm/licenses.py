@@ -30,6 +30,7 @@ MIN_COSINE = 0.75
 # Of matches that are this close to the best cosine, the one on the most text wins.
 NEARLY_AS_GOOD = 0.05
 NOTICE_SENTENCES = 24
+_REMEMBERED_RUNS = 1_000
 
 # No notice is without one of these, so sentences far from them need not be compared.
 _ANCHOR = r"(?i)licen[cs]|copyright|rights|permission|redistribut|public domain|gpl|\bcc[ 0-]"
@@ -55,6 +56,7 @@ class LicenseMatcher:
         self, templates: Sequence[tuple[str, str]] = TEMPLATES, min_cosine: float = MIN_COSINE
     ) -> None:
         self._min_cosine = min_cosine
+        self._seen: dict[tuple, list[_Match]] = {}
         self._licenses = [identifier for identifier, _text in templates]
         counts = [Counter(_terms(text)) for _identifier, text in templates]
         uses = {(identifier, term) for identifier, text in templates for term in _terms(text)}
@@ -77,7 +79,7 @@ class LicenseMatcher:
         A licence that grants rights goes before a mere reservation of them. Among close matches
         the longest wins, then the closest, and then the identifier that is last in the alphabet.
         """
-        matches = [match for run in set(self._runs(text)) for match in self._matches(run)]
+        matches = [match for run in set(self._runs(text)) for match in self._remembered(run)]
         matches = [match for match in matches if match.license != RESERVED] or matches
         if not matches:
             return None
@@ -95,6 +97,14 @@ class LicenseMatcher:
         runs = (tuple(run) for legal, run in groupby(sentences, is_legal) if legal)
         return (run for run in runs if re.search(_ANCHOR, " ".join(map(" ".join, run))))
 
+    def _remembered(self, run: tuple) -> list[_Match]:
+        """The same header stands in many files, so recent runs are not compared again."""
+        if run not in self._seen:
+            if len(self._seen) >= _REMEMBERED_RUNS:
+                self._seen.clear()
+            self._seen[run] = list(set(self._matches(run)))
+        return self._seen[run]
+
     def _matches(self, run: Sequence[Sequence[str]]) -> Iterator[_Match]:
         """The closest template of each window of sentences, if it is close enough."""
         sentences = [self._weights(Counter(terms)) for terms in run]
