@@ -54,8 +54,11 @@ class RecentKeys:
 
     def add(self, keys: DataFrame, mark: int, looked_at: float) -> None:
         """Record the ``keys`` and the ``mark`` of a run that began to look at ``looked_at``."""
+        if self._patience is None:
+            self._table.upsert(_as_keys(keys), floor=None, marks=[])
+            return
         notes = {"floor": None, "marks": [], **self._table.notes()}
-        horizon = -1 if self._patience is None else looked_at - self._patience.total_seconds()
+        horizon = looked_at - self._patience.total_seconds()
         settled = [old for reached_at, old in notes["marks"] if reached_at <= horizon]
         marks = [*(entry for entry in notes["marks"] if entry[0] > horizon), (time.time(), mark)]
         self._table.upsert(_as_keys(keys), floor=max(settled, default=notes["floor"]), marks=marks)
