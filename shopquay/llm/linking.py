@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -33,6 +33,7 @@ from shopquay.workspace import Scratch
 # The probes of a group weigh about this fraction of a block.
 _PROBE_FRACTION = 16
 _MATRIX_CELLS = 1 << 22
+_REPORTED_AT_ONCE = 10_000
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,7 @@ def link_groups(members: DataFrame, similarity: Similarity, scratch: Scratch) ->
     ``members`` is a stored table of ``group``, ``node``, the ``size`` of its ``payload``, and that.
     """
     load = F.greatest(F.col("size") / similarity.block_bytes, F.lit(1 / similarity.block_rows))
-    members = members.withColumn("load", load)
+    members = members.withColumns({"load": load, "probe": F.lit(False), "settled": F.lit(False)})
     groups = members.groupBy("group").agg(
         F.count("*").alias("rows"),
         F.ceil(F.sum("load")).alias("blocks"),
@@ -71,8 +72,8 @@ def link_groups(members: DataFrame, similarity: Similarity, scratch: Scratch) ->
     own_block = F.array(_block("own", blocks))
     tiles = F.when(probe, F.sequence(F.lit(0), blocks - 1)).otherwise(own_block)
     dealt = salted_join(members, large.rows, "group", "left", size="rows")
-    dealt = dealt.select("*", F.explode(tiles).alias("tile"))
-    forests = scratch.save(_forests(dealt, similarity, probe))
+    dealt = dealt.withColumns({"probe": probe, "tile": F.explode(tiles)})
+    forests = scratch.save(_forests(dealt, similarity))
     rest = _remaining_tiles(members, forests, large.rows, scratch)
     return _edges(forests.unionByName(_forests(rest, similarity)))
 
@@ -85,11 +86,12 @@ def _remaining_tiles(
     reach = probed.groupBy("group", "probe").count()
     widest = reach.groupBy("group").agg(F.max(F.struct("count", "probe"))["probe"].alias("widest"))
     groups = scratch.save(large.join(widest, "group").select("group", "rows", "widest"))
-    reached = probed.select("group", "node", F.col("probe").alias("widest")).distinct()
+    reached = probed.groupBy("group", "node", F.col("probe").alias("widest")).count()
     sorted_out = scratch.save(
         salted_join(members, groups, "group", size="rows")
-        .join(reached.withColumn("settled", F.lit(True)), ["group", "node", "widest"], "left")
-        .select("group", "node", "payload", "load", F.col("settled").isNotNull().alias("settled"))
+        .join(reached, ["group", "node", "widest"], "left")
+        .withColumn("settled", F.col("count").isNotNull())
+        .select(*members.columns)
     )
 
     def block_count(wanted: Column) -> Column:
@@ -121,33 +123,37 @@ def _edges(forests: DataFrame) -> DataFrame:
     return linked.select(F.col("root").alias("a"), F.col("node").alias("b")).distinct()
 
 
-def _forests(tiles: DataFrame, similarity: Similarity, probe: Column | None = None) -> DataFrame:
-    """For each member of each tile, the least ``root`` and ``probe`` that it is connected to."""
+def _forests(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The first ``root`` and ``probe`` that each member is connected to in its tile, if any.
+
+    Settled members come first, so that others are connected to them, and are not reported again.
+    """
     schema = pa.schema(dict.fromkeys(("group", "node", "root", "probe"), pa.int64()))
+    labels = ("group", "tile", "node", "probe", "settled")
 
     def members(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
-            columns = (batch[name].to_pylist() for name in ("group", "tile", "node", "probe"))
+            columns = (batch[name].to_pylist() for name in labels)
             yield from zip(*columns, _each_set(batch["payload"], similarity), strict=True)
 
-    def connect(batches: Batches) -> Batches:
-        found: list[tuple] = []
-        for _tile, rows in groupby(members(batches), itemgetter(0, 1)):
-            groups, _tiles, nodes, probes, sets = zip(*rows, strict=True)
+    def connections(batches: Batches) -> Iterator[tuple]:
+        for (group, _tile), rows in groupby(members(batches), itemgetter(0, 1)):
+            _groups, _tiles, nodes, probes, settled, sets = zip(*rows, strict=True)
             roots = [nodes[place] for place in _roots(_linked(sets, similarity.least))]
             probe_of = {roots[i]: nodes[i] for i in reversed(range(len(nodes))) if probes[i]}
-            found += zip(groups, nodes, roots, map(probe_of.get, roots), strict=True)
-            if len(found) >= 10_000:
-                yield pa.record_batch(list(zip(*found, strict=True)), schema=schema)
-                found = []
-        if found:
-            yield pa.record_batch(list(zip(*found, strict=True)), schema=schema)
-
-    probe = F.lit(False) if probe is None else probe
+            for node, root, known in zip(nodes, roots, settled, strict=True):
+                if not known and (node != root or root in probe_of):
+                    yield group, node, root, probe_of.get(root)
+
+    def connect(batches: Batches) -> Batches:
+        found = connections(batches)
+        while rows := list(islice(found, _REPORTED_AT_ONCE)):
+            yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
+
     in_order = (
-        tiles.select("group", "tile", "node", probe.alias("probe"), "payload")
+        tiles.select(*labels, "payload")
         .repartition(parallelism(tiles.sparkSession), "group", "tile")
-        .sortWithinPartitions("group", "tile", "node")
+        .sortWithinPartitions("group", "tile", F.desc("settled"), "node")
     )
     return map_batches(in_order, connect, "group bigint, node bigint, root bigint, probe bigint")
 

@@ -1,7 +1,7 @@
 """Near-duplicate classes by the weighted Jaccard similarity of word shingles.
 
 A shingle counts as often as it occurs. Exact copies are collapsed first. BagMinHash signatures are
-then banded, texts with a common band and similar signatures are connected into candidate groups,
+then banded, texts with common bands and similar signatures are connected into candidate groups,
 and the multiset overlap of the texts themselves decides within each candidate group.
 """
 
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopquay.llm.arrays import combine, owners, sorted_repeats, steps_since
@@ -33,14 +33,16 @@ _SIGNATURE_MARGIN = 5
 class Nearness:
     """When two texts are near copies, and how they are found.
 
-    With the defaults, a pair at the threshold shares no band or fails on its signatures about four
-    times in a million, and a pair at 0.85 less than once in a hundred million.
+    Every pair with at least ``shared_bands`` bands in common is compared. With the defaults, a pair
+    at the threshold has fewer, or fails on its signatures, about four times in a million, and a
+    pair at 0.85 less than once in a hundred million.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    bands: int = 32
-    band_components: int = 5
+    bands: int = 40
+    band_components: int = 4
+    shared_bands: int = 4
     block_rows: int = Similarity.block_rows
 
     @property
@@ -143,7 +145,11 @@ def _classified(documents: DataFrame, nearness: Nearness) -> DataFrame:
 
 
 def _bucket_members(texts: DataFrame, nearness: Nearness, scratch: Scratch) -> DataFrame:
-    """The signatures in each bucket of several. Of buckets with the same members, one is enough."""
+    """The signatures in each bucket of several. Of buckets with the same members, one is enough.
+
+    A text stays out of its ``shared_bands - 1`` fullest buckets, since a pair with enough bands in
+    common still meets in the emptiest of them. That empties the buckets that boilerplate fills.
+    """
     width = 2 * nearness.band_components
     bands = (
         F.xxhash64(F.lit(band), F.substring("signature", 1 + band * width, width))
@@ -155,10 +161,13 @@ def _bucket_members(texts: DataFrame, nearness: Nearness, scratch: Scratch) -> D
         .agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64("node")).alias("membership"))
         .where(F.col("rows") > 1)
         .groupBy("membership", "rows")
-        .agg(F.min("group").alias("group"))
+        .agg(F.min("group").alias("group"), F.count("*").alias("bands"))
     )
     members = salted_join(entries, scratch.save(buckets.drop("membership")), "group", size="rows")
-    return members.join(texts.hint("merge"), "node").select(
+    fullest_first = Window.partitionBy("node").orderBy(F.desc("rows"), "group")
+    ranked = members.withColumn("rank", F.sum("bands").over(fullest_first))
+    needed = ranked.where(F.col("rank") >= nearness.shared_bands)
+    return needed.join(texts.hint("merge"), "node").select(
         "group", "node", F.length("signature").alias("size"), F.col("signature").alias("payload")
     )
 
