@@ -52,12 +52,14 @@ def salted_join(
     Finding them takes a pass over ``rows``, or over ``counted``, a cheaper table with the same
     keys. It is saved if ``size`` names a column of ``table`` that counts each key's rows.
     """
+    # Equal keys of different types, such as int and bigint, would have different hashes.
+    hashed = F.xxhash64(F.col(key).cast(rows.select(key).union(table.select(key)).dtypes[0][1]))
     sizes = (rows if counted is None else counted).groupBy(key).count()
     sizes = table.select(key, F.col(size).alias("count")) if size else sizes
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(parallelism(rows.sparkSession)))
     hot = F.broadcast(
         sizes.where(F.col("count") > ROWS_PER_SALT)
-        .select(F.xxhash64(key).alias("_hot"), "count")
+        .select(hashed.alias("_hot"), "count")
         .orderBy(F.desc("count"), "_hot")
         .limit(HOT_KEYS)
         .groupBy("_hot")
@@ -65,7 +67,7 @@ def salted_join(
     )
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot, F.xxhash64(key) == F.col("_hot"), "left")
+        marked = side.join(hot, hashed == F.col("_hot"), "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     salt_count = F.coalesce("_salts", F.lit(1))

@@ -106,7 +106,7 @@ def test_spark_can_split_the_hot_keys_of_large_joins(spark, nothing_is_small):
     unique, ids = F.col("id").cast("string"), spark.range(0, 200_000, numPartitions=8)
     with spark_settings(spark, EAGER_SKEW_JOIN), Scratch(spark, "skew") as scratch:
         edges = scratch.save(ids.select(hot, unique).toDF("a", "b"))
-        renaming = scratch.save_counted(components._first_neighbours(edges, seed=0)).lookup()
+        renaming = scratch.save_counted(components._first_neighbours(edges, seed=1)).lookup()
         users = scratch.save_counted(
             ids.select(unique, unique, F.lit(1)).toDF("user_id", "group", "seen")
         )
