@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from shopquay.operators import counting, groups, joins, scans
 from shopquay.operators.components import connected_components
-from shopquay.operators.joins import salted_join
 from shopquay.operators.pagerank import page_rank
 from shopquay.operators.sessions import merge_sessions
 from shopquay.sources.literals import from_rows
@@ -161,4 +160,5 @@ def test_page_rank_with_a_hub_dead_ends_and_unreached_nodes(spark, iterations):
 def test_a_salted_join_equals_the_plain_one_even_across_key_types(spark, how):
     facts = spark.range(900).selectExpr("id", "int(CASE WHEN id < 600 THEN id % 2 * id END) AS key")
     table = spark.range(300).selectExpr("id AS key", "-id AS value")
-    assert tuples(salted_join(facts, table, "key", how)) == tuples(facts.join(table, "key", how))
+    salted = joins.salted_join(facts, table, "key", how)
+    assert tuples(salted) == tuples(facts.join(table, "key", how))
