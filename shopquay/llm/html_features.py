@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import repeat
 
 from shopquay.llm.html_blocks import ARTICLE, CONTENT, FURNITURE, Block, Element, Page
 
 _PRECEDENCE = (FURNITURE, ARTICLE, CONTENT, None)
+_SERIES = "one of several articles"
 _FAIR_SHARE = 0.25
 _CONTAINER_TAGS = frozenset("article body div html main section td".split())
 _SECTIONING_FURNITURE = frozenset("aside footer header nav".split())
@@ -38,14 +40,21 @@ def zones(page: Page) -> list[str | None]:
 
 
 def block_features(page: Page) -> list[list[str]]:
-    """The names of the features of each block. All are taken together with the block's standing."""
+    """The names of the features of each block. All are taken together with the block's standing.
+
+    A block's place is told by three boxes: the one with the most prose, the one with the title,
+    and the one in which the text after the title opens.
+    """
     standings = _standings(page)
     prose: Counter[Element] = Counter()
-    titled = None
+    titled = opening = None
     for block, standing in zip(page.blocks, standings, strict=True):
-        if standing in (ARTICLE, CONTENT, None):
+        if standing in (ARTICLE, _SERIES, CONTENT, None):
             prose[_container(block.element)] += _prose(block)
-            titled = block.element.parent if block.element.tag == "h1" else titled
+            if block.element.tag == "h1":
+                titled, opening = block.element.parent, None
+            elif titled and not opening:
+                opening = _container(block.element)
     richest = max(prose, key=prose.get, default=None)
 
     def depth(element: Element, box: Element | None, above: int | None) -> int | None:
@@ -54,16 +63,16 @@ def block_features(page: Page) -> list[list[str]]:
             return 0 if element is box else None
         return min(above + (element.tag in _CONTAINER_TAGS), 2)
 
-    places = {None: (frozenset(), None, None)}
+    places = {None: (frozenset(), None, None, None)}
     for element in page.elements:
-        tags, in_richest, in_titled = places[element.parent]
+        tags, *above = places[element.parent]
         tags = tags if element.tag in tags or element.mark == FURNITURE else tags | {element.tag}
-        depths = depth(element, richest, in_richest), depth(element, titled, in_titled)
+        depths = map(depth, repeat(element), (richest, titled, opening), above)
         places[element] = (tags, *depths)
 
     features, met, all_prose = [], set(), max(prose.total(), 1)
     for block, standing in zip(page.blocks, standings, strict=True):
-        tags, in_richest, in_titled = places[block.element]
+        tags, in_richest, in_titled, in_opening = places[block.element]
         by_title = titled and in_titled is not None
         place = f"{standing} richest={in_richest is not None} titled={by_title}"
         text, links = block.text, round(2 * block.link_share)
@@ -75,6 +84,7 @@ def block_features(page: Page) -> list[list[str]]:
                 place,
                 f"{place} links={links}",
                 f"{place} first={place not in met}",
+                f"{place} opening={in_opening}",
                 f"{place} depths={in_richest},{in_titled}",
                 f"{standing} tag={block.element.tag}",
                 f"{standing} tag={block.element.tag} links={links}",
@@ -114,11 +124,13 @@ def _standings(page: Page) -> list[str | None]:
         if part in titled or prose[part] >= fair_share
     }
     best = min(ranks.values(), default=None)
-    main = {part for part in prose if ranks.get(part) == best}
-    return [
-        zone if zone == FURNITURE or (zone, article) in main else f"other {zone}"
-        for zone, article in parts
-    ]
+
+    def standing(part: tuple[str | None, Element | None]) -> str | None:
+        if part[0] != FURNITURE and ranks.get(part) != best:
+            return f"other {part[0]}"
+        return _SERIES if part in doubtful else part[0]
+
+    return [*map(standing, parts)]
 
 
 def _prose(block: Block) -> float:

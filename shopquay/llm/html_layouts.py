@@ -32,7 +32,9 @@ class _Layout:
         top = self._some(self._header, self._menu, self._notice, self._advert)
         title_outside = self._chance(0.3)
         column = self._title() if title_outside else ""
-        column += self._article(titled=not title_outside and self._chance(0.8))
+        count = self._random.randint(2, 3) if self._styles == ["tag"] and self._chance(0.2) else 1
+        for _ in range(count):
+            column += self._article(titled=count == 1 and not title_outside and self._chance(0.8))
         column += self._some(self._links, self._comments, self._form)
         if title_outside or self._chance(0.4):
             column = self._box("main", "content", self._some(self._menu) + column)
