@@ -26,7 +26,7 @@ from shopquay.llm.arrays import offsets_of, ranges
 LEAF_CHARS = 4_096
 # Tokens that must agree at each end of a window: five characters, even at four tokens each.
 AGREEING_TOKENS = 20
-CACHED_PIECES = 300_000
+CACHED_PIECES = 150_000
 _SHORT_PIECE_CHARS = 24
 _NO_MERGE = np.iinfo(np.int32).max
 

@@ -14,12 +14,7 @@ from shopquay.llm.near_duplicates import near_duplicate_classes
 from shopquay.llm.personal_data import find_personal_data
 from shopquay.llm.pii_patterns import PATTERN_KINDS
 from shopquay.llm.resharding import ShardLayout, reshard, stored_size
-from shopquay.llm.tokenization import (
-    decoded_text,
-    encode_documents,
-    ids_digest,
-    standard_vocabulary,
-)
+from shopquay.llm.tokenization import encode_documents, standard_vocabulary, token_digests
 from shopquay.llm.unigrams import count_tokens, score_unigrams
 from shopquay.sources.files import read_table, table_path
 from shopquay.workspace import scratch_folder
@@ -132,13 +127,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text decoded from them."""
-    vocabulary, ids = standard_vocabulary(), F.col("ids")
-    return encode_documents(_documents(spark, data_dir), vocabulary).select(
-        "doc_id",
-        F.size(ids).cast("bigint").alias("n_tokens"),
-        ids_digest(ids).alias("ids_sha256"),
-        F.sha2(decoded_text(ids, vocabulary), 256).alias("decoded_sha256"),
-    )
+    vocabulary = standard_vocabulary()
+    encoded = encode_documents(_documents(spark, data_dir), vocabulary)
+    digested = encoded.select("doc_id", token_digests(F.col("ids"), vocabulary).alias("digests"))
+    return digested.select("doc_id", "digests.*")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -11,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopquay.llm.arrays import offsets_of, portions
+from shopquay.llm.arrays import portions
 from shopquay.llm.bpe import LEAF_CHARS, Encoder, Vocabulary
 from shopquay.llm.rows import fingerprint
 from shopquay.llm.tasks import Batches, map_arrays, map_batches, text_of
-from shopquay.llm.texts import SLAB_BYTES, slabs
+from shopquay.llm.texts import slabs
 from shopquay.operators.joins import salted_join
 from shopquay.session import parallelism
 from shopquay.workspace import materialize
@@ -23,6 +26,10 @@ from shopquay.workspace import materialize
 BRANCH_BYTES = 1 << 16
 STANDARD_VOCABULARY = "byte_bpe_50k.json"
 _ENCODED_AT_ONCE = 1 << 17
+_IDS = pa.list_(pa.int32())
+_DIGESTS = pa.struct(
+    {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
+)
 
 
 def standard_vocabulary(folder: str | None = None) -> Vocabulary:
@@ -48,58 +55,71 @@ def encode_documents(
     A null or empty text has no ids. Repeated rows and null ids each get their own row, an empty
     table gives an empty result, and other columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def encode(batches: Batches) -> Batches:
-        encoder = None
-        for batch in batches:
-            encoder = encoder or Encoder(shared.value, leaf_chars)
-            others = batch.drop_columns("text")
-            for slab in slabs(batch["text"], _ENCODED_AT_ONCE):
-                ids = _id_lists(encoder.encode(slab))
-                yield others.slice(0, len(slab)).append_column("ids", ids)
-                others = others.slice(len(slab))
-
-    def join(batches: Batches) -> Batches:
-        encoder = None
-        for batch in batches:
-            encoder = encoder or Encoder(shared.value, leaf_chars)
-            for row, parts in enumerate(batch["parts"]):
-                ids = encoder.concatenate([part.values.to_numpy() for part in parts])
-                yield batch.select(["key"]).slice(row, 1).append_column("ids", _id_lists([ids]))
+    shared = documents.sparkSession.sparkContext.broadcast(_Coder(vocabulary, leaf_chars))
+    encoded = map_arrays(lambda texts: shared.value.encode(texts), F.col("text"), _IDS).alias("ids")
+    joined = map_arrays(lambda trees: shared.value.join(trees), F.col("parts"), _IDS).alias("ids")
 
     texts = documents.select("doc_id", text_of("text").alias("text"))
     is_long = F.octet_length("text") > branch_bytes
-    long = texts.where(is_long).withColumn("key", fingerprint("text"))
-    long = materialize(long, "long-texts")
-    branches = map_batches(_branches(long, branch_bytes), encode, "key binary, at int, ids array<int>")
-    in_order = F.array_sort(F.collect_list(F.struct("at", "ids")))["ids"]
-    trees = branches.groupBy("key").agg(in_order.alias("parts"))
-    joined = map_batches(trees, join, "key binary, ids array<int>")
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    short = map_batches(texts.where(~is_long), encode, f"doc_id {id_type}, ids array<int>")
-    return short.unionByName(salted_join(long.select("key", "doc_id"), joined, "key").drop("key"))
+    long = materialize(texts.where(is_long).withColumn("key", fingerprint("text")), "long-texts")
+    trees = (
+        _branches(long, branch_bytes)
+        .select("key", "at", encoded)
+        .groupBy("key")
+        .agg(F.array_sort(F.collect_list(F.struct("at", "ids")))["ids"].alias("parts"))
+    )
+    of_long = salted_join(long.select("key", "doc_id"), trees.select("key", joined), "key")
+    return texts.where(~is_long).select("doc_id", encoded).unionByName(of_long.drop("key"))
 
 
 def decoded_text(ids: Column, vocabulary: Vocabulary) -> Column:
     """The text that ``ids`` spell, special tokens included; null for a null list."""
 
     def decode(sequences: pa.Array) -> pa.Array:
-        runs = portions(sequences.offsets.to_numpy(), SLAB_BYTES)
-        parts = [vocabulary.decode(sequences[first:last]) for first, last in runs]
-        return pa.chunked_array(parts, pa.string()).combine_chunks()
+        return pa.array(_decoded(sequences, vocabulary), pa.string())
 
     return map_arrays(decode, ids, pa.string())
 
 
-def ids_digest(ids: Column) -> Column:
-    """The SHA-256 of ``ids`` as little-endian unsigned 32-bit integers, in hexadecimal."""
+def token_digests(ids: Column, vocabulary: Vocabulary) -> Column:
+    """A struct of ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``, to compare encodings by.
+
+    The ids are hashed as little-endian unsigned 32-bit integers, and their decoded text as UTF-8.
+    """
+
+    def digest(sequence: pa.ListScalar, text: str) -> tuple[int, str, str]:
+        contents = (sequence.values.to_numpy().astype("<u4"), text.encode())
+        return len(sequence), *(hashlib.sha256(content).hexdigest() for content in contents)
+
+    def digest_all(sequences: pa.Array) -> pa.Array:
+        return pa.array([*map(digest, sequences, _decoded(sequences, vocabulary))], _DIGESTS)
+
+    return map_arrays(digest_all, ids, _DIGESTS)
 
-    def digest(sequences: pa.Array) -> pa.Array:
-        packed = (sequence.values.to_numpy().astype("<u4") for sequence in sequences)
-        return pa.array([hashlib.sha256(numbers).hexdigest() for numbers in packed], pa.string())
 
-    return map_arrays(digest, ids, pa.string())
+@dataclass
+class _Coder:
+    """Builds its encoder in each Python worker, which then keeps it from task to task."""
+
+    vocabulary: Vocabulary
+    leaf_chars: int
+
+    @cached_property
+    def _encoder(self) -> Encoder:
+        return Encoder(self.vocabulary, self.leaf_chars)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        encoded = map(self._encoder.encode, slabs(texts, _ENCODED_AT_ONCE))
+        return pa.array([ids for slab in encoded for ids in slab], _IDS)
+
+    def join(self, trees: pa.Array) -> pa.ListArray:
+        branches = ([part.values.to_numpy() for part in parts] for parts in trees)
+        return pa.array([*map(self._encoder.concatenate, branches)], _IDS)
+
+
+def _decoded(sequences: pa.Array, vocabulary: Vocabulary) -> Iterator[str | None]:
+    for first, last in portions(sequences.offsets.to_numpy(), _ENCODED_AT_ONCE):
+        yield from vocabulary.decode(sequences[first:last])
 
 
 def _branches(long: DataFrame, size: int) -> DataFrame:
@@ -115,11 +135,6 @@ def _branches(long: DataFrame, size: int) -> DataFrame:
                 parts = [part.tobytes().decode() for part in np.split(data, starts[1:])]
                 yield pa.record_batch({"key": [key] * len(parts), "at": starts, "text": parts})
 
-    parts = map_batches(long.select("key", "text"), cut, "key binary, at int, text string")
-    different = parts.dropDuplicates(["key", "at"])
-    return different.repartition(parallelism(long.sparkSession), "key", "at")
-
-
-def _id_lists(sequences: list[np.ndarray]) -> pa.ListArray:
-    offsets = offsets_of(np.array([len(sequence) for sequence in sequences]))
-    return pa.ListArray.from_arrays(offsets, np.concatenate(sequences))
+    different = long.select("key", "text").dropDuplicates(["key"])
+    parts = map_batches(different, cut, "key binary, at int, text string")
+    return parts.repartition(parallelism(long.sparkSession), "key", "at")
