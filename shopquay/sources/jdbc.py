@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import cached_property
 from itertools import pairwise
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StructType, TimestampNTZType, TimestampType
 
 from shopquay.schemas import is_identifier, require_identifier, require_integer_key
 from shopquay.sources.keyed import KeySpan, select_increment
+from shopquay.workspace import scratch_folder
 
+DATABASE_SETTINGS = "spark.shopquay.jdbc"
 DEFAULT_CONNECTIONS = 8
 
 _FETCH_ROWS = 10_000
@@ -198,6 +203,26 @@ class JdbcSource:
         ]
 
 
+def session_database(spark: SparkSession) -> Database:
+    """The database that ``DATABASE_SETTINGS`` name by ``url``, ``user`` and ``password``.
+
+    A local session that names none gets a new embedded one, which only its own process sees.
+    """
+    url, user, password = (
+        spark.conf.get(f"{DATABASE_SETTINGS}.{name}", None) for name in ("url", "user", "password")
+    )
+    if url:
+        return Database(url, user, password)
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError(
+            f"Executors in other processes cannot see an embedded database: "
+            f"set {DATABASE_SETTINGS}.url"
+        )
+    folder = urlparse(scratch_folder(spark, "database")).path
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", os.devnull)
+    return Database(f"jdbc:derby:{folder};create=true")
+
+
 def read_jdbc(spark: SparkSession, database: Database, table: str) -> DataFrame:
     """All rows and columns of a database table."""
     return JdbcSource(spark, database, table).read()

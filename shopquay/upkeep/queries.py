@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopquay.schemas import CUSTOMER_COLUMNS
 from shopquay.sources.files import ParquetFolder, read_parquet, read_table
+from shopquay.sources.jdbc import Database, session_database
 from shopquay.sources.keyed import FrameSource
 from shopquay.upkeep.audit import compare_blocks, key_gaps, load_history, reconcile
 from shopquay.upkeep.repair import LOAD_TIME, backfill, deduplicate
+from shopquay.upkeep.restore import restore_customers
 from shopquay.workspace import scratch_folder
 
 
@@ -53,5 +56,14 @@ def backfill_missed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return working_copy.read(landed.schema).where(F.col(LOAD_TIME) == now).select(*CUSTOMER_COLUMNS)
 
 
+def database_restore_from_landed(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Every landed row, read back from a new database table or from the quarantine."""
+    landed, table = read_table(spark, data_dir, "ecommerce_landed"), f"restored_{uuid4().hex[:12]}"
+    quarantine = scratch_folder(spark, "unrestored")
+    return restore_customers(landed, database or session_database(spark), table, quarantine)
+
+
 def _source_and_landed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "ecommerce"), read_table(spark, data_dir, "ecommerce_landed")
