@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from shopquay.llm.flow import Transfer, plan_transfers
 from shopquay.operators.joins import broadcast_if_small
-from shopquay.sources.files import read_parquet
+from shopquay.sources.files import partition_columns, read_parquet
 from shopquay.sources.storage import StoragePath
 from shopquay.workspace import Scratch
 
@@ -54,6 +54,8 @@ class ShardLayout:
     def of_dataset(cls, spark: SparkSession, path: str) -> ShardLayout:
         """Take each file with rows of a flat Parquet dataset as one shard, in name order."""
         rows = read_parquet(spark, path)
+        if levels := partition_columns(rows):
+            raise ValueError(f"The files of {path} do not hold the columns {levels} themselves")
         counted = sorted(rows.groupBy(rows.metadataColumn("_metadata").file_path).count().collect())
         files = (ShardFile(shard, uri, count) for shard, (uri, count) in enumerate(counted))
         return cls(spark, rows.schema, tuple(files))

@@ -66,6 +66,12 @@ def test_only_the_affected_files_are_written_again(spark, tmp_path):
     assert file_states(source) == before
 
 
+def test_a_dataset_whose_folder_names_hold_a_column_is_refused(spark, tmp_path):
+    spark.range(2).selectExpr("id", "'a' AS text").write.parquet(f"{tmp_path}/d", partitionBy="id")
+    with pytest.raises(ValueError, match="do not hold the columns"):
+        ShardLayout.of_dataset(spark, f"{tmp_path}/d")
+
+
 def test_forty_shards_are_even_and_their_slots_have_no_gaps(spark, sample_dir):
     rows = balanced_shards(spark, sample_dir).toArrow().to_pandas()
     shards = rows.groupby("shard")
