@@ -42,6 +42,9 @@ _SENTENCE_BREAK = re.compile(r"\n|(?<=[.!?])\s")
 _TERM = re.compile(r"[0-9]+(?:\.[0-9]+)*|[^\W\d_]+")
 _NOTICE = pa.struct({"license": pa.string(), "cosine": pa.float64()})
 
+# The terms of some sentences in a row.
+_Run = tuple[tuple[str, ...], ...]
+
 
 class _Match(NamedTuple):
     length: float
@@ -56,7 +59,7 @@ class LicenseMatcher:
         self, templates: Sequence[tuple[str, str]] = TEMPLATES, min_cosine: float = MIN_COSINE
     ) -> None:
         self._min_cosine = min_cosine
-        self._seen: dict[tuple, list[_Match]] = {}
+        self._seen: dict[_Run, list[_Match]] = {}
         self._licenses = [identifier for identifier, _text in templates]
         counts = [Counter(_terms(text)) for _identifier, text in templates]
         uses = {(identifier, term) for identifier, text in templates for term in _terms(text)}
@@ -87,7 +90,7 @@ class LicenseMatcher:
         chosen = max(match for match in matches if match.cosine >= bar).license
         return chosen, max(match.cosine for match in matches if match.license == chosen)
 
-    def _runs(self, text: str) -> Iterator[tuple[tuple[str, ...], ...]]:
+    def _runs(self, text: str) -> Iterator[_Run]:
         """The runs of sentences that are mostly in the templates' terms and hold an anchor."""
 
         def is_legal(terms: tuple[str, ...]) -> bool:
@@ -97,7 +100,7 @@ class LicenseMatcher:
         runs = (tuple(run) for legal, run in groupby(sentences, is_legal) if legal)
         return (run for run in runs if re.search(_ANCHOR, " ".join(map(" ".join, run))))
 
-    def _remembered(self, run: tuple) -> list[_Match]:
+    def _remembered(self, run: _Run) -> list[_Match]:
         """The same header stands in many files, so recent runs are not compared again."""
         if run not in self._seen:
             if len(self._seen) >= _REMEMBERED_RUNS:
@@ -105,13 +108,13 @@ class LicenseMatcher:
             self._seen[run] = list(set(self._matches(run)))
         return self._seen[run]
 
-    def _matches(self, run: Sequence[Sequence[str]]) -> Iterator[_Match]:
+    def _matches(self, run: _Run) -> Iterator[_Match]:
         """The closest template of each window of sentences, if it is close enough."""
-        sentences = [self._weights(Counter(terms)) for terms in run]
-        for first in range(len(sentences)):
+        sentences = {terms: self._weights(Counter(terms)) for terms in set(run)}
+        for longest in {run[first : first + NOTICE_SENTENCES] for first in range(len(run))}:
             window: defaultdict[str, float] = defaultdict(float)
             products, square = np.zeros(len(self._licenses)), 0.0
-            for sentence in sentences[first : first + NOTICE_SENTENCES]:
+            for sentence in map(sentences.get, longest):
                 for term, weight in sentence.items():
                     square += weight * (weight + 2 * window[term])
                     window[term] += weight
