@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from shopquay.operators import joins
-from shopquay.sources.files import count_written, read_parquet
+from shopquay.sources.files import count_written
 from shopquay.sources.storage import StoragePath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -69,13 +69,13 @@ class Scratch:
         """Compute ``rows`` once and return them as a stored table without lineage."""
         path = self._new_path()
         rows.write.parquet(path)
-        return read_parquet(self._spark, path, rows.schema)
+        return self._spark.read.schema(rows.schema).parquet(path)
 
     def save_counted(self, rows: DataFrame) -> Counted:
         """Like :meth:`save`, and count the rows as they are written."""
         path = self._new_path()
         size = count_written(rows, lambda counted: counted.write.parquet(path))
-        return Counted(read_parquet(self._spark, path, rows.schema), size)
+        return Counted(self._spark.read.schema(rows.schema).parquet(path), size)
 
     def _new_path(self) -> str:
         return f"{self._folder}/{uuid4().hex}"
