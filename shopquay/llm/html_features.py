@@ -21,22 +21,21 @@ _NOTICE_CHARS = 300
 def zones(page: Page) -> list[str | None]:
     """The mark that each block inherits. Furniture stays furniture, whatever lies inside it.
 
-    A form, or a box with a name like ``sidebar-layout``, is no furniture if it wraps the article.
+    If that leaves no title, the marks of the boxes that wrap the article are taken to be wrong.
     """
-    headed, wrappers = set(), set()
-    for element in reversed(page.elements):
-        if element.tag == "h1" or element in headed:
-            headed.add(element.parent)
-        marks_article = element.mark in (ARTICLE, CONTENT) and element in headed
-        if element in wrappers or element.tag == "main" or marks_article:
-            wrappers.add(element.parent)
-    inherited: dict[Element | None, str | None] = {None: None}
-    for element in page.elements:
-        above, mark = inherited[element.parent], element.mark
-        if mark == FURNITURE and element in wrappers and element.tag not in _SECTIONING_FURNITURE:
-            mark = None
-        inherited[element] = min(above, mark, key=_PRECEDENCE.index)
-    return [inherited[block.element] for block in page.blocks]
+
+    def inherit(unmarked: set[Element]) -> list[str | None]:
+        inherited: dict[Element | None, str | None] = {None: None}
+        for element in page.elements:
+            mark = None if element in unmarked else element.mark
+            inherited[element] = min(inherited[element.parent], mark, key=_PRECEDENCE.index)
+        return [inherited[block.element] for block in page.blocks]
+
+    marked = inherit(set())
+    for block, zone in zip(page.blocks, marked, strict=True):
+        if block.element.tag == "h1" and zone != FURNITURE:
+            return marked
+    return inherit(_wrappers(page))
 
 
 def block_features(page: Page) -> list[list[str]]:
@@ -99,6 +98,26 @@ def block_features(page: Page) -> list[list[str]]:
     return features
 
 
+def _wrappers(page: Page) -> set[Element]:
+    """Forms, and boxes with names like ``sidebar-layout``, that hold the page's article.
+
+    They do if they hold the ``main`` element, a titled article, or a title and most of the prose.
+    """
+    prose, headed, around = Counter(), set(), set()
+    for block in page.blocks:
+        prose[block.element] += _prose(block)
+    for element in reversed(page.elements):
+        prose[element.parent] += prose[element]
+        if element.tag == "h1" or element in headed:
+            headed.add(element.parent)
+        is_article = element.mark in (ARTICLE, CONTENT) and element in headed
+        if is_article or element.tag == "main" or element in around:
+            around.add(element.parent)
+    around |= {element for element in headed if 2 * prose[element] > prose[None]}
+    boxes = (e for e in page.elements if e.mark == FURNITURE and e.tag not in _SECTIONING_FURNITURE)
+    return around.intersection(boxes)
+
+
 def _standings(page: Page) -> list[str | None]:
     """Each block's zone, which is called ``other`` unless it is furniture or the main one.
 

@@ -39,6 +39,10 @@ LAYOUTS = {
         <section><article><p>{OTHER}</article></section></article><article><p>{OTHER}</article>""",
     "only teasers are articles": f"""<div><h1>Title</h1><p>{FIRST}<p>{SECOND}</div>
         <div><article><h3><a href=/n>Next</a></h3><p>{OTHER[:80]}</article></div>""",
+    "misleading class": f"""<div class=header><h1>Site</h1></div>
+        <article class="post comments-open"><h1>Title</h1><p>{FIRST}<p>{SECOND}</article>""",
+    "titled teasers": f"""<article><h1>Title</h1><p>{FIRST}<p>{SECOND}</article>
+        <div class=related><article><h1>Next</h1><p>{OTHER}</article></div>""",
     "in a form": f"<form><nav>{LINKS}</nav><main><h1>Title</h1><p>{FIRST}<p>{SECOND}</main></form>",
 }
 
