@@ -25,6 +25,17 @@ def test_words_and_their_hashes_match_plain_splitting(batch):
     assert len({*zip(flat, found.hashes, strict=True)}) == len({*flat}) == len({*found.hashes})
 
 
+@settings(max_examples=100)
+@given(BATCHES, BATCHES)
+def test_a_slice_of_a_batch_reads_like_a_batch_of_its_own(skipped, batch):
+    def views(texts):
+        alternate = np.arange(len(texts)) % 2 == 0
+        return texts.raw, texts.offsets.tolist(), texts.lower().raw, texts.where(alternate).raw
+
+    sliced = Texts(Texts.of(skipped + batch).strings.slice(len(skipped)))
+    assert views(sliced) == views(Texts.of(batch))
+
+
 def test_terms_end_at_punctuation_in_any_script():
     plain, adorned = Texts.of(["dé 2 b 字"]).terms, Texts.of(["“Dé”—2, B。字"]).lower().terms
     assert plain.hashes.tolist() == adorned.hashes.tolist()
