@@ -76,6 +76,12 @@ class LicenseMatcher:
             for term, entries in postings.items()
         }
 
+    def notices(self, texts: Texts) -> list[tuple[str, float] | None]:
+        """The :meth:`notice` of each text. Those without an anchor never become Python strings."""
+        anchored = pc.match_substring_regex(texts.strings, _ANCHOR).to_pylist()
+        pairs = zip(texts.strings, anchored, strict=True)
+        return [self.notice(text.as_py()) if has_anchor else None for text, has_anchor in pairs]
+
     def notice(self, text: str) -> tuple[str, float] | None:
         """The licence that ``text`` states anywhere, and its cosine.
 
@@ -146,17 +152,12 @@ def scan_licenses(
     row, an empty table gives an empty result, and other columns are ignored. No text is shuffled.
     """
     shared = files.sparkSession.sparkContext.broadcast(matcher or LicenseMatcher())
-
-    def notices(texts: Texts) -> list[tuple[str, float] | None]:
-        anchored = pc.if_else(pc.match_substring_regex(texts.strings, _ANCHOR), texts.strings, None)
-        return [text and shared.value.notice(text) for text in anchored.to_pylist()]
-
     steps = F.filter(F.split("path", r"[/\\]"), lambda step: ~step.isin("", "."))
     scanned = files.select(
         F.struct(*carry).alias("carried"),
         "path",
         F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))).alias("folder"),
-        map_texts(notices, "text", _NOTICE).alias("notice"),
+        map_texts(lambda texts: shared.value.notices(texts), "text", _NOTICE).alias("notice"),
     )
     governs = F.col("path").rlike(_LICENSE_FILE)
     own = record(

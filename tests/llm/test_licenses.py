@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopquay.llm.license_templates import RESERVED, TEMPLATES
 from shopquay.llm.licenses import LicenseMatcher, scan_licenses
+from shopquay.llm.texts import Texts
 from shopquay.sources.literals import from_rows
 from tests.helpers import tuples
 from tests.llm.corpora import LONG_TEXT, prose
@@ -45,6 +46,11 @@ def test_notices_in_other_words_and_places(text, expected):
     assert (MATCHER.notice(text) or [None])[0] == expected
 
 
+def test_a_later_slab_in_which_every_text_has_a_notice():
+    slab = Texts(Texts.of([prose(0), MIT, APACHE]).strings.slice(1))
+    assert MATCHER.notices(slab) == [("MIT", 1.0), ("Apache-2.0", 1.0)]
+
+
 def test_the_nearest_licence_file_decides(spark):
     files = [("r/LICENSE", MIT), ("r/a/b/x.py", None), ("r/own.py", APACHE), ("rr/x.py", "")]
     files += [("r/v/COPYING.txt", "Ask us."), ("./r//v/w/x.py", ""), ("r/a/license.py", "")]
