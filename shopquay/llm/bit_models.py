@@ -23,19 +23,20 @@ from shopquay.llm.texts import Texts
 
 # A byte that UTF-8 never uses stands for the end of a text.
 END = 0xFF
-PREDICTORS = ("last two bytes", "last four bytes", "word so far", "earlier match in the text")
-# The mixer's weight set for each number of bytes that the match has predicted in a row.
-GATE_OF_STREAK = np.repeat(np.int8([1, 2, 3]), [3, 12, 1])
-GATES = 4
-MATCH_BYTES = 5
 # A long text is read in parts of this size, and a match looks back within its part.
 PART_BYTES = 1 << 16
-_STRETCH_BYTES = 1 << 14
+_EVENTS_AT_ONCE = 1 << 14
 
 BIT_PSEUDO_COUNT = 0.3
 # Logits are stored in one byte each, in steps of this size, so that the table stays in the cache.
 LOGIT_STEP = np.float32(1 / 12)
+# A match's logit for the outcome: while it is right, where it first errs, and after that.
+_MATCH_LOGITS = np.float32([2, -2, 0])
 
+# The mixer's gate for each number of bytes that the match has got right in a row; 0 without one.
+GATE_OF_STREAK = np.repeat(np.int8([1, 2, 3]), [3, 12, 1])
+# By gate, the weights of the last two bytes, the last four, the word so far and the match.
+UNTRAINED_WEIGHTS = [(0.3, 0.3, 0.3, match) for match in (0.0, 0.3, 1.0, 2.0)]
 FIRST_STEP_BYTES = 128
 LONGEST_STEP_BYTES = 2_048
 LOGIT_LIMIT = 12
@@ -43,39 +44,49 @@ MIXER_RATE = 1.5
 REFINER_RATE = 8.0
 # Fewer bits than this move the weights by less than a full step.
 DAMPING_BITS = 1_500
+_WORD_BITS = 52
 
 
 @dataclass(frozen=True)
 class ByteCode:
-    """A prefix code that turns each byte into yes-or-no decisions, few for common bytes."""
+    """Prefix codes that turn a byte into yes-or-no decisions: few, if it often follows the last.
+
+    Each array but ``nodes`` and ``signs`` is indexed by the pair ``last_byte << 8 | byte``.
+    """
 
     lengths: np.ndarray
+    words: np.ndarray
     starts: np.ndarray
     nodes: np.ndarray
     signs: np.ndarray
 
     @classmethod
-    def fit(cls, byte_counts: np.ndarray) -> ByteCode:
-        """The Huffman code of the given counts. Decision nodes are numbered from the root."""
-        paths: list[list[tuple[int, int]]] = [[] for _ in byte_counts]
-        trees = sorted((count + 1, [byte]) for byte, count in enumerate(byte_counts.tolist()))
-        while len(trees) > 1:
-            (left_count, left), (right_count, right) = heapq.heappop(trees), heapq.heappop(trees)
-            for sign, members in ((-1, left), (1, right)):
-                for byte in members:
-                    paths[byte].insert(0, (len(trees), sign))
-            heapq.heappush(trees, (left_count + right_count, left + right))
+    def fit(cls, texts: Texts) -> ByteCode:
+        """A Huffman code for what follows each byte in ``texts``."""
+        counts = np.zeros(1 << 16, np.int64)
+        for stretch in stretches(texts):
+            np.add.at(counts, stretch.pairs, 1)
+        different, code = np.unique(counts.reshape(256, 256), axis=0, return_inverse=True)
+        paths = [path for row in different.tolist() for path in _huffman_paths(row)]
         lengths = np.array([len(path) for path in paths])
-        nodes, signs = np.concatenate(paths).T
-        return cls(lengths, offsets_of(lengths)[:-1], nodes.copy(), signs.astype(np.float32))
-
-    def decisions(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each decision: the place of its byte, its node, and its outcome as -1 or 1."""
-        lengths = self.lengths.take(symbols)
-        byte = owners(lengths)
-        places = (self.starts.take(symbols) - offsets_of(lengths)[:-1]).take(byte)
+        nodes, outcomes = np.array([decision for path in paths for decision in path]).T
+        starts = offsets_of(lengths)[:-1]
+        words = np.add.reduceat(outcomes << _WORD_BITS - ranges(1, lengths), starts)
+        rows = (256 * code[:, None] + np.arange(256)).ravel()
+        signs = np.float32(2 * outcomes - 1)
+        return cls(lengths[rows], words[rows], starts[rows], nodes.copy(), signs)
+
+    def decisions(self, pairs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where each byte's decisions begin; then each one's byte, node, and outcome as -1 or 1."""
+        lengths = self.lengths.take(pairs)
+        offsets, byte = offsets_of(lengths), owners(lengths)
+        places = (self.starts.take(pairs) - offsets[:-1]).take(byte)
         places += np.arange(len(byte))
-        return byte, self.nodes.take(places), self.signs.take(places)
+        return offsets, byte, self.nodes.take(places), self.signs.take(places)
+
+    def shared_decisions(self, pairs: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """How many decisions two bytes have in common; more than there are, for equal bytes."""
+        return _WORD_BITS - np.frexp(self.words.take(pairs) ^ self.words.take(others))[1]
 
 
 class Predictions(NamedTuple):
@@ -94,42 +105,71 @@ class Predictions(NamedTuple):
         return self._replace(offsets=self.offsets[start : end + 1])
 
 
-class Stretch(NamedTuple):
-    """Consecutive bytes, with each predictor's table slot and the mixer's gate before each."""
-
-    symbols: np.ndarray
-    slots: np.ndarray
-    gates: np.ndarray
-
-    def predictions(self, code: ByteCode, table: np.ndarray) -> Predictions:
-        """Look every decision up in a :func:`logit_table`."""
-        byte, nodes, signs = code.decisions(self.symbols)
-        logits = np.empty((len(self.slots), len(byte)), np.float32)
-        for slots, row in zip(self.slots, logits, strict=True):
+class Stretch:
+    """The ``symbols`` of the texts or parts at ``offsets``. No context reaches into another."""
+
+    def __init__(self, symbols: np.ndarray, offsets: np.ndarray) -> None:
+        self.symbols, self.offsets = symbols, offsets
+        self._seen = ranges(0, np.diff(offsets))
+        history = np.ndarray(len(symbols), "<u8", bytes(8) + symbols.tobytes(), strides=(1,))
+        self._last_eight, near_start = history.copy(), np.flatnonzero(self._seen < 8)
+        known_bits = (8 * self._seen[near_start]).astype(np.uint64)
+        self._last_eight[near_start] &= ~(~np.uint64(0) >> known_bits)
+        self.pairs = (self._last_eight >> 56 << 8).view(np.int64) | symbols
+
+    def slots(self, table_bits: int) -> Iterator[np.ndarray]:
+        """Each byte's table slot by its last two bytes, its last four, and its word so far."""
+        word_bytes = np.minimum(steps_since(self.pairs >> 8 <= ord(" ")), 7).view(np.uint64)
+        for number, dropped_bits in enumerate((48, 32, 56 - 8 * word_bytes)):
+            hashes = self._last_eight >> dropped_bits
+            hashes ^= np.uint64(number << 61 | number << 40)
+            hashes *= GOLDEN
+            hashes >>= 64 - table_bits
+            yield hashes.view(np.int64)
+
+    def predictions(self, code: ByteCode, table: np.ndarray, table_bits: int) -> Predictions:
+        """Look every decision up in a :func:`logit_table`, and ask the text's own earlier bytes."""
+        offsets, byte, nodes, signs = code.decisions(self.pairs)
+        logits = np.empty((len(UNTRAINED_WEIGHTS[0]), len(byte)), np.float32)
+        for row, slots in zip(logits[:-1], self.slots(table_bits), strict=True):
             cells = slots.take(byte)
             cells += nodes
             np.multiply(table.take(cells), LOGIT_STEP, out=row)
-        gates = self.gates.take(byte) == np.arange(GATES, dtype=np.int8)[:, None]
-        offsets = offsets_of(code.lengths.take(self.symbols))
-        return Predictions(logits, gates.astype(np.float32), signs, offsets)
-
-
-def symbols_of(texts: Texts) -> np.ndarray:
-    """The UTF-8 bytes with A to Z in lower case, and ``END`` after each text."""
+        matched, expected, match_gates = self._matches()
+        lengths = code.lengths.take(self.pairs[matched])
+        decisions = ranges(offsets[matched], lengths)
+        progress = ranges(1 - code.shared_decisions(self.pairs[matched], expected), lengths)
+        logits[-1] = 0
+        logits[-1, decisions] = signs[decisions] * _MATCH_LOGITS.take(progress, mode="clip")
+        gates = np.zeros((len(UNTRAINED_WEIGHTS), len(byte)), np.float32)
+        gates[0] = 1
+        gates[0, decisions] = 0
+        gates[match_gates.repeat(lengths), decisions] = 1
+        return Predictions(logits, gates, signs, offsets)
+
+    def _matches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes whose last eight were seen before, the pair that then came, and the gate."""
+        keyed = self._last_eight * GOLDEN >> 20 << 20 | np.arange(len(self.pairs), dtype=np.uint64)
+        keyed.sort()
+        again = np.flatnonzero(keyed[1:] ^ keyed[:-1] < 1 << 20)
+        links = np.sort((keyed[again + 1] & 0xFFFFF) << 20 | keyed[again] & 0xFFFFF).view(np.int64)
+        later, earlier = links >> 20, links & 0xFFFFF
+        same_text = later - earlier <= self._seen[later]
+        matched, expected = later[same_text], self.pairs[earlier[same_text]]
+        continued = np.zeros(len(matched), bool)
+        continued[1:] = (expected == self.pairs[matched])[:-1] & (np.diff(matched) == 1)
+        return matched, expected, GATE_OF_STREAK.take(steps_since(~continued), mode="clip")
+
+
+def stretches(texts: Texts) -> Iterator[Stretch]:
+    """The batch in stretches of bounded size: A to Z in lower case, and ``END`` after each text."""
     symbols = np.frombuffer(texts.raw.lower(), np.uint8).copy()
     symbols[texts.offsets[1:] - 1] = END
-    return symbols
-
-
-def stretches(texts: Texts, table_bits: int) -> Iterator[tuple[Stretch, np.ndarray]]:
-    """The batch in stretches of bounded size, each with the offsets of the texts or parts in it."""
-    symbols = symbols_of(texts)
     parts = -(-np.diff(texts.offsets) // PART_BYTES)
     cuts = np.repeat(texts.offsets[:-1], parts) + PART_BYTES * ranges(0, parts)
     cuts = np.append(cuts, len(symbols))
-    for first, last in portions(cuts, _STRETCH_BYTES):
-        offsets = cuts[first : last + 1] - cuts[first]
-        yield _with_contexts(symbols[cuts[first] : cuts[last]], offsets, table_bits), offsets
+    for first, last in portions(cuts, PART_BYTES):
+        yield Stretch(symbols[cuts[first] : cuts[last]], cuts[first : last + 1] - cuts[first])
 
 
 def table_size(table_bits: int) -> int:
@@ -138,21 +178,21 @@ def table_size(table_bits: int) -> int:
 
 
 def count_bits(counts: np.ndarray, texts: Texts, code: ByteCode, table_bits: int) -> None:
-    """Add every decision of ``texts`` to the ``counts`` of noes and yeses in each slot."""
+    """Add every decision of ``texts`` to the ``counts`` of noes and yeses in each slot.
+
+    A byte is counted in its slot first, and spelled out in decisions only once.
+    """
     events = np.concatenate(
-        [
-            (stretch.slots.astype(np.uint32) << 8 | stretch.symbols).ravel()
-            for stretch, _offsets in stretches(texts, table_bits)
-        ]
+        [slots << 16 | part.pairs for part in stretches(texts) for slots in part.slots(table_bits)]
     )
     events.sort()
     firsts = np.flatnonzero(run_starts(events))
-    different, repeats = events[firsts], np.diff(firsts, append=len(events))
-    for start in range(0, len(different), _STRETCH_BYTES):
-        some = different[start : start + _STRETCH_BYTES]
-        event, nodes, signs = code.decisions(some & 0xFF)
-        cells = 2 * ((some >> 8).take(event) + nodes) + (signs > 0)
-        np.add.at(counts.reshape(-1), cells, repeats[start:].take(event).astype(counts.dtype))
+    different, repeats = events[firsts], np.diff(firsts, append=len(events)).astype(counts.dtype)
+    for start in range(0, len(different), _EVENTS_AT_ONCE):
+        some = different[start : start + _EVENTS_AT_ONCE]
+        _offsets, event, nodes, signs = code.decisions(some & 0xFFFF)
+        cells = 2 * ((some >> 16).take(event) + nodes) + (signs > 0)
+        np.add.at(counts.reshape(-1), cells, repeats[start:].take(event))
 
 
 def logit_table(counts: np.ndarray) -> np.ndarray:
@@ -165,9 +205,7 @@ def logit_table(counts: np.ndarray) -> np.ndarray:
 class Mixer:
     """Gated weights over the predictors' logits, and the refiner's correction for each result."""
 
-    weights: np.ndarray = field(
-        default_factory=lambda: np.full((GATES, len(PREDICTORS)), 0.3, np.float32)
-    )
+    weights: np.ndarray = field(default_factory=lambda: np.float32(UNTRAINED_WEIGHTS))
     corrections: np.ndarray = field(
         default_factory=lambda: np.zeros(2 * LOGIT_LIMIT + 1, np.float32)
     )
@@ -201,38 +239,14 @@ class Mixer:
         return -float(np.add.reduce(np.log(odds_for * missed))) / math.log(2)
 
 
-def _with_contexts(symbols: np.ndarray, offsets: np.ndarray, table_bits: int) -> Stretch:
-    """Contexts use only bytes that come earlier in the same text."""
-    seen = ranges(0, np.diff(offsets))
-    last_eight = np.ndarray(len(symbols), "<u8", bytes(8) + symbols.tobytes(), strides=(1,)).copy()
-    near_start = np.flatnonzero(seen < 8)
-    last_eight[near_start] &= ~(~np.uint64(0) >> (8 * seen[near_start]).astype(np.uint64))
-    word_bytes = np.minimum(steps_since(last_eight >> 56 <= ord(" ")) + 1, 8).view(np.uint64)
-
-    earlier = _earlier_match(last_eight >> 8 * (8 - MATCH_BYTES), seen)
-    expected = np.where(earlier >= 0, symbols.take(earlier), END)
-    right_before = np.roll((expected == symbols) & (earlier >= 0), 1) & (seen > 0)
-    streak = np.minimum(steps_since(~right_before), len(GATE_OF_STREAK) - 1)
-
-    contexts = (
-        last_eight >> 48,
-        last_eight >> 32,
-        last_eight >> 8 * (8 - word_bytes),
-        (streak << 8 | expected).view(np.uint64),
-    )
-    slots = np.empty((len(contexts), len(symbols)), np.uint64)
-    for number, context in enumerate(contexts):
-        context ^= np.uint64(number << 61 | number << 40)
-        context *= GOLDEN
-        np.right_shift(context, 64 - table_bits, out=slots[number])
-    return Stretch(symbols, slots.view(np.int64), GATE_OF_STREAK.take(streak) * (earlier >= 0))
-
-
-def _earlier_match(contexts: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    """The latest earlier place in the same text with the same context, or -1."""
-    places = np.arange(len(contexts))
-    keyed = np.sort(contexts * GOLDEN >> 24 << 24 | places.view(np.uint64))
-    ordered = (keyed & 0xFFFFFF).view(np.int64)
-    earlier = np.full(len(contexts), -1)
-    earlier[ordered[1:]] = np.where((keyed[1:] ^ keyed[:-1]) >> 24 == 0, ordered[:-1], -1)
-    return np.where(places - earlier <= seen, earlier, -1)
+def _huffman_paths(counts: list[int]) -> list[list[tuple[int, int]]]:
+    """The node and outcome of each decision on the way to each byte. The root is node 0."""
+    paths: list[list[tuple[int, int]]] = [[] for _ in counts]
+    trees = sorted((16 * count + 1, [byte]) for byte, count in enumerate(counts))
+    while len(trees) > 1:
+        (left_count, left), (right_count, right) = heapq.heappop(trees), heapq.heappop(trees)
+        for outcome, members in enumerate((left, right)):
+            for byte in members:
+                paths[byte].insert(0, (len(trees), outcome))
+        heapq.heappush(trees, (left_count + right_count, left + right))
+    return paths
