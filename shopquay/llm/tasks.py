@@ -20,6 +20,8 @@ from shopquay.workspace import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+BATCH_BYTES = 1 << 23
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "shopquay-modules.zip"
 _BLOCK_CELLS = 1 << 15
 _BLOCK_SCHEMA = "start bigint, cells binary"
@@ -39,7 +41,7 @@ def map_arrays(
     def apply(values: pa.Array) -> pa.Array:
         return compute(values)
 
-    _ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.arrow_udf(apply, from_arrow_type(result))(column)
 
 
@@ -57,7 +59,7 @@ def map_texts(
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
 
 
@@ -104,6 +106,16 @@ def _unpacked(cells: bytes, dtype: DTypeLike) -> np.ndarray:
     return np.frombuffer(pa.input_stream(pa.py_buffer(cells), "zstd").read(), dtype)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the modules, and limit Arrow batches to ``BATCH_BYTES`` unless the session has a limit.
+
+    Each task holds several copies of a batch outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Send the library's modules to the executors once, unless it came as an archive already."""
     package = Path(__file__).parents[1]

@@ -19,7 +19,6 @@ from shopquay.workspace import materialize
 
 PSEUDO_COUNT = 0.1
 COMMON_TOKENS = 4_000_000
-_COUNTED_AT_ONCE = 1 << 24
 _END = 0
 
 
@@ -36,8 +35,8 @@ def count_tokens(documents: DataFrame) -> TokenCounts:
     """Count the tokens of every ``text``: its words with A to Z in lower case, and then one end."""
 
     def count(batches: Batches) -> Batches:
-        for part in (part for batch in batches for part in slabs(batch["text"], _COUNTED_AT_ONCE)):
-            tokens = np.concatenate([_tokens(slab)[0] for slab in slabs(part.strings)])
+        for batch in batches:
+            tokens = np.concatenate([_tokens(slab)[0] for slab in slabs(batch["text"])])
             yield pa.record_batch(list(np.unique(tokens, return_counts=True)), ["token", "n"])
 
     texts = documents.select(text_of("text").alias("text"))

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shopquay.llm.rows import bounded_sample
-from shopquay.llm.tasks import accumulate, map_texts
+from shopquay.llm.tasks import BATCH_BYTES, accumulate, map_arrays, map_texts
 from shopquay.llm.texts import Texts, slabs
 from tests.helpers import values
 
@@ -54,6 +54,12 @@ def test_broken_utf8_is_mended_before_it_reaches_a_task(spark):
     assert rows.select(map_texts(list, "text", pa.string())).first()[0] == "a�b"
 
 
+def test_a_task_gets_its_texts_in_batches_of_bounded_size(spark):
+    rows = spark.range(0, 300, 1, 1).selectExpr("repeat(string(id % 10), 100000) AS text")
+    sizes = map_arrays(lambda batch: pa.repeat(batch.nbytes, len(batch)), rows.text, pa.int64())
+    assert max(values(rows.select(sizes.alias("size")), "size")) < 1.1 * BATCH_BYTES
+
+
 def test_arrays_are_summed_over_all_tasks(spark):
     def add(total, batch):
         np.add.at(total, batch["id"].to_numpy() % 70_000, 1)
