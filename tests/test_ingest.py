@@ -1,5 +1,7 @@
 """Snapshot and incremental ingest, including the runs that go wrong."""
 
+import subprocess
+import sys
 import time
 from collections import Counter
 from datetime import timedelta
@@ -261,6 +263,25 @@ def test_a_catalog_that_forgot_its_table_loses_no_rows(spark, marks, tmp_path, h
     assert values(table.read()) == [1]
 
 
+def test_a_stopped_catalog_run_is_finished_by_a_new_process(spark, marks, tmp_path, monkeypatch):
+    table = CatalogTable(spark, "people", f"raw_{uuid4().hex}", warehouse=str(tmp_path))
+    ingest_incremental(keyed_source(spark, range(3)), table, marks)
+    with crash_at(MarkFile, "commit"):
+        ingest_incremental(keyed_source(spark, range(5)), table, marks)
+    keyed_rows(spark, range(8)).write.parquet(f"{tmp_path}/source")
+    settings = [
+        f"--source-path={tmp_path}/source",
+        f"--catalog-table={table.table}",
+        f"--namespace={table.namespace}",
+        f"--warehouse={table.warehouse}",
+        f"--mark={marks}",
+    ]
+    monkeypatch.setenv("PYTHONPATH", str(Path(__file__).parents[1]), prepend=":")
+    command = [sys.executable, "-m", "shopquay", "incremental", *settings]
+    subprocess.run(command, cwd=tmp_path, check=True, timeout=300)
+    assert (values(table.read()), marks.read()) == (list(range(8)), 7)
+
+
 def test_a_dataset_that_is_gone_is_an_error_after_an_unfinished_run(spark, folder, marks, tmp_path):
     ingest_incremental(keyed_source(spark, [1]), folder, marks)
     marks.announce(2)
