@@ -21,6 +21,7 @@ from shopquay.workspace import scratch_folder
 Batches = Iterator[pa.RecordBatch]
 
 BATCH_BYTES = 1 << 23
+TASKS_PER_SUM = 1_024
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "shopquay-modules.zip"
 _BLOCK_CELLS = 1 << 15
@@ -71,8 +72,9 @@ def accumulate(
 ) -> np.ndarray:
     """Sum an array of fixed ``shape`` over all rows; ``add(total, batch)`` adds a batch in place.
 
-    Each task sums its own rows. The tasks' arrays are then cut into blocks and shuffled, so that
-    many tasks add them up and only one finished array is collected, however many tasks there were.
+    Each task sums its own rows and cuts its array into blocks. A block is added up first over each
+    ``TASKS_PER_SUM`` tasks and then over those sums, so even a million tasks send about a thousand
+    rows to any one key. Only the finished array is collected.
     """
 
     def sum_rows(batches: Batches) -> Batches:
@@ -91,9 +93,12 @@ def accumulate(
                 sums[start] = sums.get(start, 0) + _unpacked(cells.as_py(), dtype)
         yield from (_packed(start, cells) for start, cells in sums.items())
 
-    partial = map_batches(rows, sum_rows, _BLOCK_SCHEMA).repartition("start")
+    team = F.floor(F.spark_partition_id() / TASKS_PER_SUM)
+    blocks = map_batches(rows, sum_rows, _BLOCK_SCHEMA).withColumn("team", team)
+    for keys in (["start", "team"], ["start"]):
+        blocks = map_batches(blocks.repartition(*keys), sum_blocks, _BLOCK_SCHEMA)
     result = np.zeros(shape, dtype)
-    for start, cells in map_batches(partial, sum_blocks, _BLOCK_SCHEMA).collect():
+    for start, cells in blocks.collect():
         result.reshape(-1)[start : start + _BLOCK_CELLS] = _unpacked(cells, dtype)
     return result
 

@@ -4,13 +4,15 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shopquay.llm import tasks
 from shopquay.llm.rows import bounded_sample
 from shopquay.llm.tasks import BATCH_BYTES, accumulate, map_arrays, map_texts
 from shopquay.llm.texts import Texts, slabs
-from tests.helpers import values
+from tests.helpers import spark_settings, values
 
 BATCHES = st.lists(st.text("ab é\0\n\t 😀", max_size=40), max_size=6)
 
@@ -60,15 +62,18 @@ def test_a_task_gets_its_texts_in_batches_of_bounded_size(spark):
     assert max(values(rows.select(sizes.alias("size")), "size")) < 1.1 * BATCH_BYTES
 
 
-def test_arrays_are_summed_over_all_tasks(spark):
+@pytest.mark.parametrize("tasks_per_sum", [1, 2, tasks.TASKS_PER_SUM])
+def test_arrays_are_summed_over_all_tasks(spark, monkeypatch, tasks_per_sum):
     def add(total, batch):
         np.add.at(total, batch["id"].to_numpy() % 70_000, 1)
 
-    total = accumulate(spark.range(0, 150_000, numPartitions=3), add, (70_000,))
+    monkeypatch.setattr(tasks, "TASKS_PER_SUM", tasks_per_sum)
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": tasks_per_sum > 2}):
+        total = accumulate(spark.range(0, 150_000, numPartitions=3), add, (70_000,))
     assert total.tolist() == [3] * 10_000 + [2] * 60_000
 
 
 def test_a_sample_is_bounded_and_does_not_depend_on_partitions(spark):
-    few, many = (values(bounded_sample(spark.range(0, 999, 1, tasks), 20)) for tasks in (1, 5))
+    few, many = (values(bounded_sample(spark.range(0, 999, 1, parts), 20)) for parts in (1, 5))
     assert few == many
     assert len(set(few)) == 20
