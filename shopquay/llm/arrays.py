@@ -28,6 +28,11 @@ def combine(hashes: np.ndarray, numbers: np.ndarray | int) -> np.ndarray:
     return mix(hashes + np.atleast_1d(numbers).astype(np.uint64) * GOLDEN)
 
 
+def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The flat ``values`` at ``places`` that are known to exist; checking them takes far longer."""
+    return values.take(places, mode="wrap")
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each run of the given ``lengths`` begins, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
@@ -74,6 +79,15 @@ def steps_since(flags: np.ndarray) -> np.ndarray:
     return positions - np.maximum.accumulate(positions * flags)
 
 
+def run_lengths(flags: np.ndarray, most: int) -> np.ndarray:
+    """For each position, how many true flags in a row end there, counted up to a small ``most``."""
+    lengths, unbroken = flags.astype(np.uint8), flags
+    for back in range(1, most):
+        unbroken = unbroken[1:] & flags[:-back]
+        lengths[back:] += unbroken.view(np.uint8)
+    return lengths
+
+
 def portions(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """Ranges of whole runs that hold at most ``size`` elements, or one run that is longer."""
     first = 0

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from shopquay.llm.arrays import (
     GOLDEN,
+    gather,
     offsets_of,
     owners,
     portions,
     ranges,
+    run_lengths,
     run_starts,
     steps_since,
 )
@@ -25,13 +28,16 @@ from shopquay.llm.texts import Texts
 END = 0xFF
 # A long text is read in parts of this size, and a match looks back within its part.
 PART_BYTES = 1 << 16
+_STRETCH_BYTES = 1 << 17
+_LOOKED_UP_AT_ONCE = 1 << 14
 _EVENTS_AT_ONCE = 1 << 14
 
 BIT_PSEUDO_COUNT = 0.3
 # Logits are stored in one byte each, in steps of this size, so that the table stays in the cache.
 LOGIT_STEP = np.float32(1 / 12)
-# A match's logit for the outcome: while it is right, where it first errs, and after that.
-_MATCH_LOGITS = np.float32([2, -2, 0])
+# A match's logit, in those steps, for the outcome it expects. After it has erred it says nothing.
+_MATCH_LOGIT = 24
+_NO_MATCH = -1
 
 # The mixer's gate for each number of bytes that the match has got right in a row; 0 without one.
 GATE_OF_STREAK = np.repeat(np.int8([1, 2, 3]), [3, 12, 1])
@@ -78,83 +84,106 @@ class ByteCode:
 
     def decisions(self, pairs: np.ndarray) -> tuple[np.ndarray, ...]:
         """Where each byte's decisions begin; then each one's byte, node, and outcome as -1 or 1."""
-        lengths = self.lengths.take(pairs)
+        lengths = gather(self.lengths, pairs)
         offsets, byte = offsets_of(lengths), owners(lengths)
-        places = (self.starts.take(pairs) - offsets[:-1]).take(byte)
+        places = gather(gather(self.starts, pairs) - offsets[:-1], byte)
         places += np.arange(len(byte))
-        return offsets, byte, self.nodes.take(places), self.signs.take(places)
+        return offsets, byte, gather(self.nodes, places), gather(self.signs, places)
 
     def shared_decisions(self, pairs: np.ndarray, others: np.ndarray) -> np.ndarray:
         """How many decisions two bytes have in common; more than there are, for equal bytes."""
-        return _WORD_BITS - np.frexp(self.words.take(pairs) ^ self.words.take(others))[1]
+        return _WORD_BITS - np.frexp(gather(self.words, pairs) ^ gather(self.words, others))[1]
 
 
 class Predictions(NamedTuple):
-    """For each decision: every predictor's logit, a 1 in the row of its gate, and its outcome.
+    """One step of several texts: each predictor's ``logits`` and the outcome of every decision.
 
-    The decisions of byte ``i`` are those from ``offsets[i]`` to ``offsets[i + 1]``.
+    Logits are in multiples of ``LOGIT_STEP``. The decisions come in runs of the given ``sizes``,
+    each from one text and for one gate.
     """
 
     logits: np.ndarray
-    gates: np.ndarray
     signs: np.ndarray
-    offsets: np.ndarray
-
-    def part(self, start: int, end: int) -> Predictions:
-        """Those of the bytes from ``start`` to before ``end``."""
-        return self._replace(offsets=self.offsets[start : end + 1])
+    sizes: np.ndarray
+    texts: np.ndarray
+    gates: np.ndarray
 
 
 class Stretch:
     """The ``symbols`` of the texts or parts at ``offsets``. No context reaches into another."""
 
     def __init__(self, symbols: np.ndarray, offsets: np.ndarray) -> None:
-        self.symbols, self.offsets = symbols, offsets
-        self._seen = ranges(0, np.diff(offsets))
+        self.symbols, self.lengths = symbols, np.diff(offsets)
         history = np.ndarray(len(symbols), "<u8", bytes(8) + symbols.tobytes(), strides=(1,))
-        self._last_eight, near_start = history.copy(), np.flatnonzero(self._seen < 8)
-        known_bits = (8 * self._seen[near_start]).astype(np.uint64)
-        self._last_eight[near_start] &= ~(~np.uint64(0) >> known_bits)
-        self.pairs = (self._last_eight >> 56 << 8).view(np.int64) | symbols
-
-    def slots(self, table_bits: int) -> Iterator[np.ndarray]:
-        """Each byte's table slot by its last two bytes, its last four, and its word so far."""
-        word_bytes = np.minimum(steps_since(self.pairs >> 8 <= ord(" ")), 7).view(np.uint64)
+        self._last_eight, opening = history.copy(), np.minimum(self.lengths, 8)
+        known_bits = 8 * ranges(0, opening).view(np.uint64)
+        self._last_eight[ranges(offsets[:-1], opening)] &= ~(~np.uint64(0) >> known_bits)
+        self._last = self._last_eight.view(np.uint8)[7::8].astype(np.uint16)
+        self.pairs = (self._last << 8 | symbols).astype(np.int64)
+
+    def slots(self, table_bits: int) -> np.ndarray:
+        """Rows of each byte's table slot: by its last two bytes, its last four, and its word."""
+        word_bytes = run_lengths(self._last > ord(" "), 7)
+        hashes = np.empty((3, len(self.symbols)), np.uint64)
         for number, dropped_bits in enumerate((48, 32, 56 - 8 * word_bytes)):
-            hashes = self._last_eight >> dropped_bits
-            hashes ^= np.uint64(number << 61 | number << 40)
-            hashes *= GOLDEN
-            hashes >>= 64 - table_bits
-            yield hashes.view(np.int64)
-
-    def predictions(self, code: ByteCode, table: np.ndarray, table_bits: int) -> Predictions:
-        """Look every decision up in a :func:`logit_table`, and ask the text's own earlier bytes."""
-        offsets, byte, nodes, signs = code.decisions(self.pairs)
-        logits = np.empty((len(UNTRAINED_WEIGHTS[0]), len(byte)), np.float32)
-        for row, slots in zip(logits[:-1], self.slots(table_bits), strict=True):
-            cells = slots.take(byte)
-            cells += nodes
-            np.multiply(table.take(cells), LOGIT_STEP, out=row)
-        matched, expected, match_gates = self._matches()
-        lengths = code.lengths.take(self.pairs[matched])
-        decisions = ranges(offsets[matched], lengths)
-        progress = ranges(1 - code.shared_decisions(self.pairs[matched], expected), lengths)
-        logits[-1] = 0
-        logits[-1, decisions] = signs[decisions] * _MATCH_LOGITS.take(progress, mode="clip")
-        gates = np.zeros((len(UNTRAINED_WEIGHTS), len(byte)), np.float32)
-        gates[0] = 1
-        gates[0, decisions] = 0
-        gates[match_gates.repeat(lengths), decisions] = 1
-        return Predictions(logits, gates, signs, offsets)
+            row = np.right_shift(self._last_eight, dropped_bits, out=hashes[number])
+            row ^= np.uint64(number << 61 | number << 40)
+            row *= GOLDEN
+            row >>= 64 - table_bits
+        return hashes.view(np.int64)
+
+    def predictions(
+        self, code: ByteCode, table: np.ndarray, table_bits: int
+    ) -> Iterator[Predictions]:
+        """Look every decision up in a :func:`logit_table`, and ask the text's own earlier bytes.
+
+        The first steps of all texts come together, then their second steps, and so on.
+        """
+        slots, (matched, expected, match_gates) = self.slots(table_bits), self._matches()
+        foreseen = np.full(len(self.symbols), _NO_MATCH, np.int8)
+        foreseen[matched] = code.shared_decisions(gather(self.pairs, matched), expected)
+        order, edges, steps, gates, texts = self._runs(matched, match_gates)
+        step_runs = steps.searchsorted(np.arange(steps[-1] + 2))
+        for first, last in portions(edges[step_runs], _LOOKED_UP_AT_ONCE):
+            begin, end = edges[step_runs[[first, last]]]
+            places = order[begin:end]
+            offsets, byte, nodes, signs = code.decisions(gather(self.pairs, places))
+            logits = np.zeros((len(slots) + 1, len(byte)), np.int8)
+            for row, context_slots in zip(logits[:-1], slots, strict=True):
+                cells = gather(gather(context_slots, places), byte)
+                cells += nodes
+                row[:] = gather(table, cells)
+            _add_match_logits(logits[-1], gather(foreseen, places), offsets, signs)
+            logits = logits.astype(np.float32)
+            for low, high in pairwise(step_runs[first : last + 1].tolist()):
+                bounds = offsets[edges[low : high + 1] - begin]
+                now, runs = slice(bounds[0], bounds[-1]), slice(low, high)
+                sizes = bounds[1:] - bounds[:-1]
+                yield Predictions(logits[:, now], signs[now], sizes, texts[runs], gates[runs])
+
+    def _runs(self, matched: np.ndarray, gates: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The bytes ordered by step, gate and text; the edges of the runs; and those three keys."""
+        step_lengths = np.diff(np.minimum(_step_edges(self.lengths.max()), self.lengths[:, None]))
+        shape = (step_lengths.shape[1], len(UNTRAINED_WEIGHTS), len(self.lengths))
+        numbers = np.arange(math.prod(shape), dtype=np.min_scalar_type(math.prod(shape)))
+        runs = numbers.reshape(shape)[:, 0].T.repeat(step_lengths.ravel())
+        runs[matched] += gates.astype(runs.dtype) * len(self.lengths)
+        order = runs.argsort(kind="stable")
+        starts = np.flatnonzero(run_starts(gather(runs, order)))
+        return order, np.append(starts, len(order)), *np.unravel_index(runs[order[starts]], shape)
 
     def _matches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The bytes whose last eight were seen before, the pair that then came, and the gate."""
-        keyed = self._last_eight * GOLDEN >> 20 << 20 | np.arange(len(self.pairs), dtype=np.uint64)
+        keyed = self._last_eight * GOLDEN
+        keyed &= ~np.uint64(0xFFFFF)
+        keyed |= np.arange(len(keyed), dtype=np.uint64)
         keyed.sort()
         again = np.flatnonzero(keyed[1:] ^ keyed[:-1] < 1 << 20)
         links = np.sort((keyed[again + 1] & 0xFFFFF) << 20 | keyed[again] & 0xFFFFF).view(np.int64)
         later, earlier = links >> 20, links & 0xFFFFF
-        same_text = later - earlier <= self._seen[later]
+        offsets = offsets_of(self.lengths)
+        text_starts = offsets[:-1].repeat(np.diff(later.searchsorted(offsets)))
+        same_text = np.flatnonzero(earlier >= text_starts)
         matched, expected = later[same_text], self.pairs[earlier[same_text]]
         continued = np.zeros(len(matched), bool)
         continued[1:] = (expected == self.pairs[matched])[:-1] & (np.diff(matched) == 1)
@@ -162,14 +191,20 @@ class Stretch:
 
 
 def stretches(texts: Texts) -> Iterator[Stretch]:
-    """The batch in stretches of bounded size: A to Z in lower case, and ``END`` after each text."""
+    """The batch in stretches of bounded size: A to Z in lower case, and ``END`` after each text.
+
+    A part that does not end its text is the last of its stretch.
+    """
     symbols = np.frombuffer(texts.raw.lower(), np.uint8).copy()
     symbols[texts.offsets[1:] - 1] = END
     parts = -(-np.diff(texts.offsets) // PART_BYTES)
     cuts = np.repeat(texts.offsets[:-1], parts) + PART_BYTES * ranges(0, parts)
     cuts = np.append(cuts, len(symbols))
-    for first, last in portions(cuts, PART_BYTES):
-        yield Stretch(symbols[cuts[first] : cuts[last]], cuts[first : last + 1] - cuts[first])
+    inside_texts = 1 + np.flatnonzero(symbols[cuts[1:] - 1] != END)
+    for low, high in pairwise([0, *inside_texts.tolist(), len(cuts) - 1]):
+        for first, last in portions(cuts[low : high + 1], _STRETCH_BYTES):
+            own = cuts[low + first : low + last + 1]
+            yield Stretch(symbols[own[0] : own[-1]], own - own[0])
 
 
 def table_size(table_bits: int) -> int:
@@ -182,17 +217,20 @@ def count_bits(counts: np.ndarray, texts: Texts, code: ByteCode, table_bits: int
 
     A byte is counted in its slot first, and spelled out in decisions only once.
     """
-    events = np.concatenate(
-        [slots << 16 | part.pairs for part in stretches(texts) for slots in part.slots(table_bits)]
-    )
+    events, done = np.empty(3 * texts.offsets[-1], np.int64), 0
+    for stretch in stretches(texts):
+        for slots in stretch.slots(table_bits):
+            slots <<= 16
+            np.bitwise_or(slots, stretch.pairs, out=events[done : done + len(slots)])
+            done += len(slots)
     events.sort()
     firsts = np.flatnonzero(run_starts(events))
     different, repeats = events[firsts], np.diff(firsts, append=len(events)).astype(counts.dtype)
     for start in range(0, len(different), _EVENTS_AT_ONCE):
         some = different[start : start + _EVENTS_AT_ONCE]
         _offsets, event, nodes, signs = code.decisions(some & 0xFFFF)
-        cells = 2 * ((some >> 16).take(event) + nodes) + (signs > 0)
-        np.add.at(counts.reshape(-1), cells, repeats[start:].take(event))
+        cells = 2 * (gather(some >> 16, event) + nodes) + (signs > 0)
+        np.add.at(counts.reshape(-1), cells, gather(repeats[start:], event))
 
 
 def logit_table(counts: np.ndarray) -> np.ndarray:
@@ -203,40 +241,71 @@ def logit_table(counts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Mixer:
-    """Gated weights over the predictors' logits, and the refiner's correction for each result."""
+    """Gated weights over the predictors' logits, and the refiner's correction for each result.
+
+    Both have a row for each text that is being read, so that every text learns on its own.
+    """
 
-    weights: np.ndarray = field(default_factory=lambda: np.float32(UNTRAINED_WEIGHTS))
+    weights: np.ndarray = field(default_factory=lambda: np.float32([UNTRAINED_WEIGHTS]))
     corrections: np.ndarray = field(
-        default_factory=lambda: np.zeros(2 * LOGIT_LIMIT + 1, np.float32)
+        default_factory=lambda: np.zeros((1, 2 * LOGIT_LIMIT + 1), np.float32)
     )
 
-    def copy(self) -> Mixer:
-        """A mixer that goes on learning without changing this one."""
-        return Mixer(self.weights.copy(), self.corrections.copy())
-
-    def read(self, predictions: Predictions) -> float:
-        """The bits that the decisions cost. The mixer learns from each step after predicting it."""
-        logits, gates, signs, offsets = predictions
-        bits, step = 0.0, FIRST_STEP_BYTES
-        while len(offsets) > 1:
-            now = slice(offsets[0], offsets[: step + 1][-1])
-            bits += self._step(logits[:, now], gates[:, now], signs[now])
-            offsets, step = offsets[step:], min(4 * step, LONGEST_STEP_BYTES)
-        return bits
-
-    def _step(self, logits: np.ndarray, gates: np.ndarray, signs: np.ndarray) -> float:
-        mixed = np.add.reduce(self.weights @ logits * gates)
-        mixed = np.minimum(np.maximum(mixed, -LOGIT_LIMIT), LOGIT_LIMIT)
+    @classmethod
+    def side_by_side(cls, mixers: Sequence[Mixer]) -> Mixer:
+        """The rows of all ``mixers``, which do not change as the new one learns."""
+        rows = zip(*((mixer.weights, mixer.corrections) for mixer in mixers), strict=True)
+        return cls(*map(np.concatenate, rows))
+
+    def last_row(self) -> Mixer:
+        """The mixer of the last text alone."""
+        return Mixer(self.weights[-1:], self.corrections[-1:])
+
+    def read(self, steps: Iterable[Predictions]) -> np.ndarray:
+        """The bits that each text costs. The mixer learns from each step after predicting it."""
+        return sum(map(self._step, steps))
+
+    def _step(self, step: Predictions) -> np.ndarray:
+        logits, signs, sizes, texts, gates = step
+        (text_count, cell_count), starts = self.corrections.shape, sizes.cumsum() - sizes
+        weights = self.weights[texts, gates].T
+        mixed = np.einsum("ij,ij->j", (LOGIT_STEP * weights).repeat(sizes, axis=1), logits)
+        mixed.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=mixed)
         cells = (mixed + LOGIT_LIMIT).astype(np.intp)
-        odds_for = np.exp(signs * (mixed + self.corrections.take(cells)))
+        cells += (cell_count * texts).repeat(sizes)
+        odds_for = np.exp(signs * (mixed + gather(self.corrections, cells)))
         missed = 1 / (1 + odds_for)
 
         errors = signs * missed
-        gate_bits = np.add.reduce(gates, axis=1, keepdims=True)
-        self.weights += gates * errors @ logits.T * (MIXER_RATE / (gate_bits + DAMPING_BITS))
-        cell_errors = np.bincount(cells, errors, len(self.corrections))
-        self.corrections += REFINER_RATE / (len(signs) + DAMPING_BITS) * cell_errors
-        return -float(np.add.reduce(np.log(odds_for * missed))) / math.log(2)
+        slopes = LOGIT_STEP * np.add.reduceat(logits * errors, starts, axis=1)
+        self.weights[texts, gates] = (weights + MIXER_RATE / (sizes + DAMPING_BITS) * slopes).T
+        cell_errors = np.bincount(cells, errors, self.corrections.size).reshape(text_count, -1)
+        rates = REFINER_RATE / (np.bincount(texts, sizes, text_count) + DAMPING_BITS)
+        self.corrections += rates[:, None] * cell_errors
+        run_logs = np.add.reduceat(np.log(odds_for * missed), starts)
+        return np.bincount(texts, run_logs, text_count) / -math.log(2)
+
+
+def _add_match_logits(
+    logits: np.ndarray, foreseen: np.ndarray, offsets: np.ndarray, signs: np.ndarray
+) -> None:
+    """A match is right about a byte's first ``foreseen`` decisions, and wrong about the next."""
+    matched = np.flatnonzero(foreseen != _NO_MATCH)
+    starts, foreseen = gather(offsets, matched), gather(foreseen, matched)
+    lengths = gather(offsets[1:], matched) - starts
+    right = ranges(starts, np.minimum(foreseen, lengths))
+    wrong = (starts + foreseen)[foreseen < lengths]
+    logits[right] = _MATCH_LOGIT * gather(signs, right).astype(np.int8)
+    logits[wrong] = -_MATCH_LOGIT * gather(signs, wrong).astype(np.int8)
+
+
+def _step_edges(length: int) -> list[int]:
+    """Where the steps over ``length`` bytes begin and end. They grow fourfold up to a limit."""
+    edges, step = [0], FIRST_STEP_BYTES
+    while edges[-1] < length:
+        edges.append(edges[-1] + step)
+        step = min(4 * step, LONGEST_STEP_BYTES)
+    return edges
 
 
 def _huffman_paths(counts: list[int]) -> list[list[tuple[int, int]]]:

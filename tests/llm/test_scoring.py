@@ -28,13 +28,62 @@ def baseline(text, counts):
     return len(own), sum(token in counts for token in own), pytest.approx(score)
 
 
+def counted_model(texts, table_bits):
+    training = Texts.of(texts)
+    code = ByteCode.fit(training)
+    counts = np.zeros((bit_models.table_size(table_bits), 2), np.int64)
+    bit_models.count_bits(counts, training, code, table_bits)
+    return MixingModel(code, table_bits, bit_models.logit_table(counts), Mixer())
+
+
+def plain_decisions(text, code):
+    """Each decision's byte number, counters, outcome, the outcome a match expects, and its gate."""
+
+    def path(byte):
+        return list(zip(*code.decisions(np.array([seen[-1] << 8 | byte]))[2:], strict=True))
+
+    seen, followers, streak = bytes(8), {}, 0
+    for place, byte in enumerate([*text.encode(), bit_models.END]):
+        contexts = (seen[-2:], seen[-4:], re.search(rb"[\0- ]?[^\0- ]*\Z", seen)[0])
+        actual, expected = path(byte), path(followers[seen]) if seen in followers else []
+        gate = bit_models.GATE_OF_STREAK[: streak + 1][-1] if expected else 0
+        for depth, (node, sign) in enumerate(actual):
+            hint = expected[depth][1] if expected and expected[:depth] == actual[:depth] else 0
+            yield place, [(*context, node) for context in enumerate(contexts)], sign, hint, gate
+        streak = streak + 1 if expected == actual else 0
+        followers[seen] = byte
+        seen = seen[1:] + bytes([byte])
+
+
+def plain_bits(text, training, code):
+    """What a text of three steps costs, one decision at a time and with counts in a dictionary."""
+
+    def logit(counter):
+        noes, yeses = (counts[counter, side] + bit_models.BIT_PSEUDO_COUNT for side in (-1, 1))
+        return round(12 * math.log(yeses / noes)) / 12
+
+    counts = Counter((key, d[2]) for d in plain_decisions(training, code) for key in d[1])
+    weights, corrections = np.array(bit_models.UNTRAINED_WEIGHTS), Counter()
+    bits, step, damping = 0, [], bit_models.DAMPING_BITS
+    ends = [bit_models.FIRST_STEP_BYTES, 5 * bit_models.FIRST_STEP_BYTES]
+    for place, counters, sign, hint, gate in plain_decisions(text, code):
+        if place in ends:
+            uses = Counter(used for used, *_ in step)
+            for used, cell, logits, error in step:
+                weights[used] += bit_models.MIXER_RATE * error * logits / (uses[used] + damping)
+                corrections[cell] += bit_models.REFINER_RATE * error / (len(step) + damping)
+            step, ends = [], ends[1:]
+        logits = np.array([*map(logit, counters), 2 * hint])
+        mixed = np.clip(weights[gate] @ logits, -bit_models.LOGIT_LIMIT, bit_models.LOGIT_LIMIT)
+        chance = 1 / (1 + math.exp(-sign * (mixed + corrections[math.floor(mixed)])))
+        step.append((gate, math.floor(mixed), logits, sign * (1 - chance)))
+        bits -= math.log2(chance)
+    return bits
+
+
 @pytest.fixture(scope="module")
 def model():
-    training = Texts.of(prose(seed, 200) for seed in range(60))
-    code = ByteCode.fit(training)
-    counts = np.zeros((bit_models.table_size(18), 2), np.int64)
-    bit_models.count_bits(counts, training, code, 18)
-    return MixingModel(code, 18, bit_models.logit_table(counts), Mixer())
+    return counted_model([prose(seed, 200) for seed in range(60)], 18)
 
 
 @pytest.mark.parametrize("common_tokens", [1, 100, 10**6])
@@ -50,7 +99,7 @@ def test_the_baseline_is_the_same_however_few_tokens_are_broadcast(spark, common
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, length):
     def bits(data):
         stretch = bit_models.Stretch(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
-        return model.mixer.copy().read(stretch.predictions(model.code, model.logits, 18))
+        return model.read(stretch, Mixer.side_by_side([model.mixer]))[0]
 
     start = (prose("start", 8).encode() * 9)[:length]
     so_far = bits(start) if start else 0
@@ -58,6 +107,14 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, length):
     assert sum(probabilities) == pytest.approx(1, 1e-3)
 
 
+def test_texts_read_side_by_side_cost_what_they_do_bit_by_bit():
+    training, chorus = prose("training", 300), prose("chorus", 20)
+    texts = ["", prose(1, 10), prose(2, 200), f"{chorus} {prose(3, 30, 'fr')} {chorus}" * 3]
+    trained = counted_model([training], 22)
+    expected = [plain_bits(text, training, trained.code) for text in texts]
+    assert trained.bits(Texts.of(texts)) == pytest.approx(expected, 2e-3)
+
+
 def test_a_score_depends_on_no_other_text_of_the_batch(model):
     texts = ["", prose(100), prose(100), "TH", "th", LONG_TEXT, prose(101)]
     together = model.bits(Texts.of(texts))
@@ -65,6 +122,13 @@ def test_a_score_depends_on_no_other_text_of_the_batch(model):
     assert together[3] == pytest.approx(together[4])
 
 
+def test_equal_texts_get_equal_scores_wherever_their_parts_end(model):
+    lengths = [0, 1, 700, *(bit_models.PART_BYTES + extra for extra in (-2, -1, 0, 900))]
+    texts = [LONG_TEXT[:length] for length in lengths]
+    forwards, backwards = model.bits(Texts.of(texts + texts[::-1])).reshape(2, -1).tolist()
+    assert forwards == backwards[::-1]
+
+
 def test_the_model_learns_while_it_reads(model, monkeypatch):
     foreign = prose("foreign", 60, "fr")
     once, ten_times = model.bits(Texts.of([foreign, foreign * 10]))
