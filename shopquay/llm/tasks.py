@@ -20,7 +20,7 @@ from shopquay.workspace import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
-BATCH_BYTES = 1 << 23
+BATCH_BYTES = 1 << 21
 TASKS_PER_SUM = 1_024
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "shopquay-modules.zip"
