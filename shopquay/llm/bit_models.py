@@ -30,7 +30,8 @@ END = 0xFF
 PART_BYTES = 1 << 16
 _STRETCH_BYTES = 1 << 17
 _LOOKED_UP_AT_ONCE = 1 << 14
-_EVENTS_AT_ONCE = 1 << 14
+# Common events are found through this many bits of their hash, all others by binary search.
+_SHORTCUT_BITS = 21
 
 BIT_PSEUDO_COUNT = 0.3
 # Logits are stored in one byte each, in steps of this size, so that the table stays in the cache.
@@ -57,12 +58,15 @@ _WORD_BITS = 52
 class ByteCode:
     """Prefix codes that turn a byte into yes-or-no decisions: few, if it often follows the last.
 
-    Each array but ``nodes`` and ``signs`` is indexed by the pair ``last_byte << 8 | byte``.
+    The first four arrays are indexed by the pair ``last_byte << 8 | byte``. ``ranked`` lists the
+    pairs by last byte and code word, and ``ranks`` are their places in that list.
     """
 
     lengths: np.ndarray
     words: np.ndarray
     starts: np.ndarray
+    ranks: np.ndarray
+    ranked: np.ndarray
     nodes: np.ndarray
     signs: np.ndarray
 
@@ -80,7 +84,9 @@ class ByteCode:
         words = np.add.reduceat(outcomes << _WORD_BITS - ranges(1, lengths), starts)
         rows = (256 * code[:, None] + np.arange(256)).ravel()
         signs = np.float32(2 * outcomes - 1)
-        return cls(lengths[rows], words[rows], starts[rows], nodes.copy(), signs)
+        ranked = np.lexsort((words[rows], np.arange(1 << 16) >> 8))
+        ranks = ranked.argsort().astype(np.uint16)
+        return cls(lengths[rows], words[rows], starts[rows], ranks, ranked, nodes.copy(), signs)
 
     def decisions(self, pairs: np.ndarray) -> tuple[np.ndarray, ...]:
         """Where each byte's decisions begin; then each one's byte, node, and outcome as -1 or 1."""
@@ -90,11 +96,107 @@ class ByteCode:
         places += np.arange(len(byte))
         return offsets, byte, gather(self.nodes, places), gather(self.signs, places)
 
+    def pairs_of(self, events: np.ndarray) -> np.ndarray:
+        """The last byte and the byte of each event."""
+        return self.ranked[events.astype(np.uint16)]
+
     def shared_decisions(self, pairs: np.ndarray, others: np.ndarray) -> np.ndarray:
         """How many decisions two bytes have in common; more than there are, for equal bytes."""
         return _WORD_BITS - np.frexp(gather(self.words, pairs) ^ gather(self.words, others))[1]
 
 
+class EventCounts(NamedTuple):
+    """Different ``events`` in ascending order, and their ``counts``.
+
+    An event is a byte in a context: 48 bits of the context's hash, and then the rank of the pair.
+    So the events of a context differ in their last 8 bits only, and are ordered by code word.
+    """
+
+    events: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def sum(cls, parts: Sequence[EventCounts]) -> EventCounts:
+        """The counts of all ``parts`` together."""
+        nothing = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        events, counts = map(np.concatenate, zip(nothing, *parts, strict=True))
+        order = events.argsort(kind="stable")
+        events = events[order]
+        firsts = np.flatnonzero(run_starts(events))
+        return cls(events[firsts], np.add.reduceat(counts[order], firsts))
+
+    def besides(self, own: EventCounts) -> EventCounts:
+        """What is left in the contexts of ``own`` when its counts are taken away."""
+        first, last = self.events >> 8 << 8, self.events | 0xFF
+        wanted = own.events.searchsorted(first) < own.events.searchsorted(last, "right")
+        events, counts = self.events[wanted], self.counts[wanted]
+        places = own.events.searchsorted(events)
+        both = places < own.events.searchsorted(events, "right")
+        counts[both] -= own.counts[places[both]]
+        return EventCounts(events, counts)
+
+    def sizes(self) -> np.ndarray:
+        """The number of binary digits in each count."""
+        return np.frexp(self.counts)[1].astype(np.uint8)
+
+    def logits(self, code: ByteCode) -> np.ndarray:
+        """The log odds of a yes at each decision of each event, in multiples of ``LOGIT_STEP``."""
+        _offsets, event, nodes, signs = code.decisions(code.pairs_of(self.events))
+        cells = np.unique((self.events >> 8 << 8)[event] | nodes.view("u8"), return_inverse=True)[1]
+        noes, yeses = (
+            np.bincount(cells, self.counts[event] * (signs == side)) + BIT_PSEUDO_COUNT
+            for side in (-1, 1)
+        )
+        return np.rint(np.log(yeses / noes) / LOGIT_STEP).clip(-127, 127).astype(np.int8)[cells]
+
+
+@dataclass(frozen=True)
+class ContextTable:
+    """All counted ``events``, and where the ``logits`` of each one's decisions start.
+
+    The table is as large as the corpus makes it, so that contexts do not share their counts.
+    """
+
+    events: np.ndarray
+    starts: np.ndarray
+    logits: np.ndarray
+    shortcuts: np.ndarray
+
+    @classmethod
+    def of(
+        cls, code: ByteCode, events: np.ndarray, sizes: np.ndarray, logits: np.ndarray
+    ) -> ContextTable:
+        """The table for the ``events``, ``sizes`` and ``logits`` of some :class:`EventCounts`."""
+        if not len(events):
+            events, sizes, logits = np.uint64([0]), np.uint8([0]), np.zeros(_WORD_BITS, np.int8)
+        lengths = code.lengths.astype(np.uint8)[code.ranked][events.astype(np.uint16)]
+        starts = lengths.cumsum(dtype=np.min_scalar_type(-len(logits) - 1))
+        starts -= lengths
+        shortcuts = np.zeros(1 << _SHORTCUT_BITS, starts.dtype)
+        for size in range(sizes.max() + 1):
+            places = np.flatnonzero(sizes == size)
+            shortcuts[_shortcut(events[places])] = places
+        return cls(events, starts, logits, shortcuts)
+
+    def find(self, events: np.ndarray, code: ByteCode) -> tuple[np.ndarray, np.ndarray]:
+        """Where each event's logits start, and for how many of its decisions they hold.
+
+        An event that was never counted follows the nearest of its context until their ways part.
+        """
+        places = gather(self.shortcuts, _shortcut(events)).astype(np.intp)
+        rare = np.flatnonzero(gather(self.events, places) != events)
+        rare = rare[events[rare].argsort()]
+        places[rare] = self.events[:-1].searchsorted(events[rare])
+        new = rare[self.events[places[rare]] != events[rare]]
+        beside = np.maximum(places[new] - [[0], [1]], 0)
+        nearest = self.events[beside]
+        shared = code.shared_decisions(code.pairs_of(events[new]), code.pairs_of(nearest))
+        shared = (shared + 1) * (nearest >> 8 == events[new] >> 8)
+        known = np.full(len(events), _WORD_BITS, np.int8)
+        places[new], known[new] = shared.argmax(0).choose(beside), shared.max(0)
+        return gather(self.starts, places), known
+
+
 class Predictions(NamedTuple):
     """One step of several texts: each predictor's ``logits`` and the outcome of every decision.
 
@@ -121,25 +223,26 @@ class Stretch:
         self._last = self._last_eight.view(np.uint8)[7::8].astype(np.uint16)
         self.pairs = (self._last << 8 | symbols).astype(np.int64)
 
-    def slots(self, table_bits: int) -> np.ndarray:
-        """Rows of each byte's table slot: by its last two bytes, its last four, and its word."""
+    def events(self, code: ByteCode) -> np.ndarray:
+        """Rows of each byte's event: after its last two bytes, its last four, and its word."""
+        ranks = gather(code.ranks, self.pairs).astype(np.uint64)
         word_bytes = run_lengths(self._last > ord(" "), 7)
         hashes = np.empty((3, len(self.symbols)), np.uint64)
         for number, dropped_bits in enumerate((48, 32, 56 - 8 * word_bytes)):
             row = np.right_shift(self._last_eight, dropped_bits, out=hashes[number])
             row ^= np.uint64(number << 61 | number << 40)
             row *= GOLDEN
-            row >>= 64 - table_bits
-        return hashes.view(np.int64)
+            row &= ~np.uint64(0xFFFF)
+            row |= ranks
+        return hashes
 
-    def predictions(
-        self, code: ByteCode, table: np.ndarray, table_bits: int
-    ) -> Iterator[Predictions]:
-        """Look every decision up in a :func:`logit_table`, and ask the text's own earlier bytes.
+    def predictions(self, code: ByteCode, table: ContextTable) -> Iterator[Predictions]:
+        """Look every decision up in the ``table``, and ask the text's own earlier bytes.
 
         The first steps of all texts come together, then their second steps, and so on.
         """
-        slots, (matched, expected, match_gates) = self.slots(table_bits), self._matches()
+        found = [table.find(events, code) for events in self.events(code)]
+        matched, expected, match_gates = self._matches()
         foreseen = np.full(len(self.symbols), _NO_MATCH, np.int8)
         foreseen[matched] = code.shared_decisions(gather(self.pairs, matched), expected)
         order, edges, steps, gates, texts = self._runs(matched, match_gates)
@@ -147,12 +250,14 @@ class Stretch:
         for first, last in portions(edges[step_runs], _LOOKED_UP_AT_ONCE):
             begin, end = edges[step_runs[[first, last]]]
             places = order[begin:end]
-            offsets, byte, nodes, signs = code.decisions(gather(self.pairs, places))
-            logits = np.zeros((len(slots) + 1, len(byte)), np.int8)
-            for row, context_slots in zip(logits[:-1], slots, strict=True):
-                cells = gather(gather(context_slots, places), byte)
-                cells += nodes
-                row[:] = gather(table, cells)
+            offsets, byte, _nodes, signs = code.decisions(gather(self.pairs, places))
+            lengths, depths = np.diff(offsets), np.arange(len(byte)) - gather(offsets, byte)
+            logits = np.zeros((len(found) + 1, len(byte)), np.int8)
+            for row, (starts, known) in zip(logits[:-1], found, strict=True):
+                row[:] = gather(table.logits, gather(gather(starts, places), byte) + depths)
+                unknown = lengths - gather(known, places)
+                new = np.flatnonzero(unknown > 0)
+                row[ranges(offsets[new + 1] - unknown[new], unknown[new])] = 0
             _add_match_logits(logits[-1], gather(foreseen, places), offsets, signs)
             logits = logits.astype(np.float32)
             for low, high in pairwise(step_runs[first : last + 1].tolist()):
@@ -207,36 +312,16 @@ def stretches(texts: Texts) -> Iterator[Stretch]:
             yield Stretch(symbols[own[0] : own[-1]], own - own[0])
 
 
-def table_size(table_bits: int) -> int:
-    """The number of slots: a context's decision nodes lie in the slots that follow its own."""
-    return (1 << table_bits) + 256
-
-
-def count_bits(counts: np.ndarray, texts: Texts, code: ByteCode, table_bits: int) -> None:
-    """Add every decision of ``texts`` to the ``counts`` of noes and yeses in each slot.
-
-    A byte is counted in its slot first, and spelled out in decisions only once.
-    """
-    events, done = np.empty(3 * texts.offsets[-1], np.int64), 0
+def count_events(texts: Texts, code: ByteCode) -> EventCounts:
+    """Count every byte of ``texts`` in each of its contexts."""
+    events, done = np.empty(3 * texts.offsets[-1], np.uint64), 0
     for stretch in stretches(texts):
-        for slots in stretch.slots(table_bits):
-            slots <<= 16
-            np.bitwise_or(slots, stretch.pairs, out=events[done : done + len(slots)])
-            done += len(slots)
+        own = stretch.events(code).ravel()
+        events[done : done + len(own)] = own
+        done += len(own)
     events.sort()
     firsts = np.flatnonzero(run_starts(events))
-    different, repeats = events[firsts], np.diff(firsts, append=len(events)).astype(counts.dtype)
-    for start in range(0, len(different), _EVENTS_AT_ONCE):
-        some = different[start : start + _EVENTS_AT_ONCE]
-        _offsets, event, nodes, signs = code.decisions(some & 0xFFFF)
-        cells = 2 * (gather(some >> 16, event) + nodes) + (signs > 0)
-        np.add.at(counts.reshape(-1), cells, gather(repeats[start:], event))
-
-
-def logit_table(counts: np.ndarray) -> np.ndarray:
-    """The log odds of a yes in each slot, in multiples of ``LOGIT_STEP``."""
-    noes, yeses = (side.astype(np.float32) + BIT_PSEUDO_COUNT for side in counts.T)
-    return np.rint(np.log(yeses / noes) / LOGIT_STEP).clip(-127, 127).astype(np.int8)
+    return EventCounts(events[firsts], np.diff(firsts, append=len(events)))
 
 
 @dataclass
@@ -286,6 +371,10 @@ class Mixer:
         return np.bincount(texts, run_logs, text_count) / -math.log(2)
 
 
+def _shortcut(events: np.ndarray) -> np.ndarray:
+    return (events * GOLDEN >> 64 - _SHORTCUT_BITS).view(np.int64)
+
+
 def _add_match_logits(
     logits: np.ndarray, foreseen: np.ndarray, offsets: np.ndarray, signs: np.ndarray
 ) -> None:

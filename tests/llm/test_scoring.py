@@ -8,8 +8,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from shopquay.llm import bit_models
-from shopquay.llm.bit_models import ByteCode, Mixer
+from shopquay.llm import bit_models, context_counts
+from shopquay.llm.bit_models import ByteCode, ContextTable, Mixer
 from shopquay.llm.context_mixing import MixingModel, score_documents, train_mixing_model
 from shopquay.llm.queries import language_model_scores
 from shopquay.llm.texts import Texts
@@ -28,12 +28,12 @@ def baseline(text, counts):
     return len(own), sum(token in counts for token in own), pytest.approx(score)
 
 
-def counted_model(texts, table_bits):
+def counted_model(texts):
     training = Texts.of(texts)
     code = ByteCode.fit(training)
-    counts = np.zeros((bit_models.table_size(table_bits), 2), np.int64)
-    bit_models.count_bits(counts, training, code, table_bits)
-    return MixingModel(code, table_bits, bit_models.logit_table(counts), Mixer())
+    counts = bit_models.count_events(training, code)
+    table = ContextTable.of(code, counts.events, counts.sizes(), counts.logits(code))
+    return MixingModel(code, table, Mixer())
 
 
 def plain_decisions(text, code):
@@ -83,7 +83,7 @@ def plain_bits(text, training, code):
 
 @pytest.fixture(scope="module")
 def model():
-    return counted_model([prose(seed, 200) for seed in range(60)], 18)
+    return counted_model([prose(seed, 200) for seed in range(60)])
 
 
 @pytest.mark.parametrize("common_tokens", [1, 100, 10**6])
@@ -110,7 +110,7 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, length):
 def test_texts_read_side_by_side_cost_what_they_do_bit_by_bit():
     training, chorus = prose("training", 300), prose("chorus", 20)
     texts = ["", prose(1, 10), prose(2, 200), f"{chorus} {prose(3, 30, 'fr')} {chorus}" * 3]
-    trained = counted_model([training], 22)
+    trained = counted_model([training])
     expected = [plain_bits(text, training, trained.code) for text in texts]
     assert trained.bits(Texts.of(texts)) == pytest.approx(expected, 2e-3)
 
@@ -146,6 +146,28 @@ def test_held_out_prose_costs_less_than_scrambled_or_foreign_text(spark):
     assert plain < 2 < 3 < min(others)
 
 
+def test_millions_of_unrelated_contexts_leave_a_score_as_it_is(spark):
+    # Made-up noise that has no byte in common with the prose, beyond the opening of each text.
+    noise = np.random.default_rng(0).integers(ord("!"), ord("A"), (20, 60_000), np.uint8)
+    opening, code = "#" * 9, ByteCode.fit(Texts.of([]))
+
+    def bits(others):
+        texts = numbered(spark, [prose("training", 300), *others]).repartition(3)
+        table = train_mixing_model(texts, warm_up_texts=0).table
+        return MixingModel(code, table, Mixer()).bits(Texts.of([prose("held out", 200)]))[0]
+
+    assert bits(opening + row.tobytes().decode() for row in noise) == bits([opening] * len(noise))
+
+
+def test_left_out_texts_cost_what_they_do_if_never_counted(spark, monkeypatch):
+    monkeypatch.setattr(context_counts, "_EVENTS_HELD", 100)
+    texts = [prose(seed, 100) for seed in range(12)]
+    own, others = Texts.of(texts[:3]), counted_model(texts[3:])
+    counted = context_counts.count_contexts(numbered(spark, texts).repartition(3), others.code)
+    table = context_counts.context_table(counted, others.code, left_out=own)
+    assert MixingModel(others.code, table, Mixer()).bits(own).tolist() == others.bits(own).tolist()
+
+
 def test_an_untrained_model_spends_eight_bits_on_a_byte(spark):
     untrained = train_mixing_model(numbered(spark, []))
     assert untrained.bits(Texts.of(["", "abc"])) == pytest.approx([8, 32])
