@@ -6,10 +6,10 @@ further spans together: numbers in other formats, names, addresses, dates of bir
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from functools import cache
-from operator import attrgetter
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopquay.llm.pii_examples import composed_examples
-from shopquay.llm.pii_features import TRIGGER, regions
+from shopquay.llm.pii_features import SEPARATOR, Tokens
 from shopquay.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from shopquay.llm.rows import bounded_sample
 from shopquay.llm.semi_crf import Example, Segments, SemiCrf, fit_semi_crf
@@ -28,6 +28,7 @@ from shopquay.llm.texts import Texts
 KINDS = (*PATTERN_KINDS, "name", "address", "birth_date", "id_number", "account", "secret")
 TRAINING_EXAMPLES = 4_000
 EXAMPLE_CHARS = 2_000
+_IN_EVERY_PATTERN = "[0-9@]"
 
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}
@@ -55,14 +56,10 @@ def train_tagger(labelled: DataFrame, max_examples: int = TRAINING_EXAMPLES) ->
 
 def tagged_spans(text: str, tagger: SemiCrf, settled: Iterable[Span] = ()) -> Iterator[Span]:
     """The spans of the best segmentation of ``text`` that keeps clear of the ``settled`` ones."""
-    by_start = attrgetter("start")
-    settled, done = sorted(settled, key=by_start), 0
-    for region in regions(text):
-        upto = bisect_left(settled, region.ends[-1], key=by_start)
-        region.block(settled[max(done - len(PATTERN_KINDS), 0) : upto])
-        done = upto
-        for start, end, label in tagger.decode(region.candidates()):
-            yield Span(KINDS[label - 1], int(region.starts[start]), int(region.ends[end - 1]))
+    tokens = Tokens(text)
+    tokens.block(list(settled))
+    for start, end, label in tagger.decode(tokens.candidates()):
+        yield Span(KINDS[label - 1], int(tokens.starts[start]), int(tokens.ends[end - 1]))
 
 
 def personal_spans(text: Column | str, tagger: SemiCrf) -> Column:
@@ -106,14 +103,19 @@ def redact_personal_data(documents: DataFrame, tagger: SemiCrf | None = None) ->
 
 
 def _spans_of(texts: Texts, tagger: SemiCrf) -> list[list[tuple]]:
-    spans: list[list[tuple]] = [[] for _ in range(len(texts))]
-    for place in pc.indices_nonzero(pc.match_substring_regex(texts.strings, TRIGGER)).to_pylist():
-        text = texts.strings[place].as_py()
-        settled = pattern_spans(text)
-        found = [(*span, True) for span in settled]
-        found += ((*span, False) for span in tagged_spans(text, tagger, settled))
-        spans[place] = sorted(found, key=lambda span: (KINDS.index(span[0]), span[1]))
-    return spans
+    """The spans of each text. The tagger reads all texts whole, joined into one for speed."""
+    strings, settled = list(texts), []
+    offsets = [0, *accumulate(len(text) + len(SEPARATOR) for text in strings)]
+    spans: list[list[tuple]] = [[] for _ in strings]
+    may_match = pc.match_substring_regex(texts.strings, _IN_EVERY_PATTERN)
+    for place in pc.indices_nonzero(may_match).to_pylist():
+        for kind, start, end in pattern_spans(strings[place]):
+            spans[place].append((kind, start, end, True))
+            settled.append(Span(kind, offsets[place] + start, offsets[place] + end))
+    for kind, start, end in tagged_spans(SEPARATOR.join(strings), tagger, settled):
+        place = bisect_right(offsets, start) - 1
+        spans[place].append((kind, start - offsets[place], end - offsets[place], False))
+    return [sorted(found, key=lambda span: (KINDS.index(span[0]), span[1])) for found in spans]
 
 
 def _redacted(text: str, spans: list[tuple]) -> str:
@@ -128,13 +130,12 @@ def _redacted(text: str, spans: list[tuple]) -> str:
 def _fitted(labelled: Iterable[tuple[str, list[Span]]]) -> SemiCrf:
     examples = []
     for text, spans in labelled:
-        for region in regions(text):
-            for starts, ends, features in region.candidates():
-                labels = np.zeros(len(starts), int)
-                for kind, start, end in spans:
-                    exact = (region.starts[starts] == start) & (region.ends[ends - 1] == end)
-                    labels[exact] = KINDS.index(kind) + 1
-                skipped = starts.min(initial=len(region.starts))
-                segments = Segments(starts - skipped, ends - skipped, features)
-                examples.append(Example(segments, labels))
+        tokens = Tokens(text)
+        for starts, ends, features in tokens.candidates():
+            labels = np.zeros(len(starts), int)
+            for kind, start, end in spans:
+                exact = (tokens.starts[starts] == start) & (tokens.ends[ends - 1] == end)
+                labels[exact] = KINDS.index(kind) + 1
+            skipped = starts.min(initial=len(tokens.starts))
+            examples.append(Example(Segments(starts - skipped, ends - skipped, features), labels))
     return fit_semi_crf(examples, len(KINDS))

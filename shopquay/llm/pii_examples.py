@@ -14,7 +14,7 @@ from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from shopquay.llm.pii_features import LEXICON
 from shopquay.llm.pii_patterns import Span
 
-# In a format, # is a digit, ^ a capital, ~ a hexadecimal digit, and * a letter or digit.
+# In a format, # is a digit, ^ a capital, ? a letter, ~ a hexadecimal digit, * a letter or digit.
 # {name} is a word of that class of the lexicon or {word} any word, capitalised if the name is.
 _DATES = ("##/##/19##", "19##-##-##", "##.##.19##", "## {Month} 19##", "{Month} #, 19##")
 _KEYS = ("~" * 32, "~" * 40, "~" * 64, "*" * 24, "*" * 40)
@@ -61,10 +61,16 @@ _CUED = {
     "account": (("{account} number", "{Account}:"), ("#" * 8, "#" * 10, "#" * 12)),
     "secret": (
         ('{secret} = "', '{secret} = "', "{Secret}:", "api_key=", "{secret} is", '"{secret}": "'),
-        (*_KEYS, "{word}##", "{Word}#*#***", "sk_{word}_" + "*" * 24),
+        (*_KEYS, "{word}##", "{Word}#*#***", "sk_{word}_" + "*" * 24)
+        + ("?" * 12, "?" * 24, "?" * 40, "sk_{word}_" + "?" * 24),
     ),
 }
 _SURNAME = (("{Title}.", "Mr.", "Dr."), ("{Word}",))
+# Plain words are secrets only where they are assigned.
+_PASSPHRASE = (
+    ('{secret} = "', '{secret}="', '"{secret}": "', "{secret}="),
+    ("{word}", "{word}{word}", "{Word}{Word}", "{word}-{word}-{word}", "^" * 20),
+)
 _HARMLESS = (
     *_DATES,
     *_KEYS,
@@ -74,10 +80,12 @@ _HARMLESS = (
     *("#.#", "#.##.#", "$#,###.##", "##%", "##:##", "##:##:##", "19##-20##", "^^ ^^-^^ #.#."),
     *("{harmless} #.", "{harmless} ########", "{Harmless}: ^^#######", "ISBN 978-#-###-#####-#"),
     *("commit " + "~" * 40, "@{word}", "{word}#", "^#", "(19##)", "+##", "{secret} {word} ##"),
+    *("{secret} {word} {word}", "{secret} is {word} {word}", "{secret}, {word}", "?" * 24),
 )
 _ALPHABETS = {
     "#": digits,
     "^": ascii_uppercase,
+    "?": ascii_letters,
     "~": digits + "abcdef",
     "*": ascii_letters + digits,
 }
@@ -89,7 +97,8 @@ def composed_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Spa
     """``count`` snippets with their spans; the same ones for the same ``seed``."""
     random = Random(seed)
     kinds = [(kind, True, *forms) for kind, forms in _EVIDENT.items()]
-    kinds += [(kind, False, *forms) for kind, forms in (*_CUED.items(), ("name", _SURNAME))]
+    cued = (*_CUED.items(), ("name", _SURNAME), ("secret", _PASSPHRASE))
+    kinds += [(kind, False, *forms) for kind, forms in cued]
     weights = [len(formats) + 2 for *_rest, formats in kinds]
     for _ in range(count):
         text, spans = _prose(random), []
@@ -113,7 +122,7 @@ def _filled(form: str, random: Random) -> str:
     def fill(slot: re.Match) -> str:
         return _word(slot[1], random) if slot[1] else random.choice(_ALPHABETS[slot[0]])
 
-    return re.sub(r"\{(\w+)\}|[#^~*]", fill, form)
+    return re.sub(r"\{(\w+)\}|[#^?~*]", fill, form)
 
 
 def _word(name: str, random: Random) -> str:

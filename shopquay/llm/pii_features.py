@@ -1,16 +1,19 @@
 """The candidate segments of a text, and the features of each one as a whole.
 
-A candidate holds a digit or an at sign, or is a few words that begin and end with a capital.
+A candidate holds a digit or an at sign, is a few words that begin and end with a capital of any
+script, or follows a word that announces a secret.
 """
 
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 from shopquay.llm.arrays import GOLDEN, combine, steps_since
 from shopquay.llm.pii_patterns import Span
@@ -19,7 +22,8 @@ from shopquay.llm.semi_crf import Segments
 ENTITY_TOKENS = 16
 NAME_TOKENS = 5
 CUE_REACH = 6
-_CONTEXT_CHARS = 80
+# No candidate and no feature reaches across this, so texts joined by it are tagged as if alone.
+SEPARATOR = " \n" * CUE_REACH + " "
 _STARTS_AT_ONCE = 4_096
 
 # Words that announce personal data or harmless numbers, and words that names and dates are made of.
@@ -52,42 +56,30 @@ _CLASS_NUMBERS = {name: number for number, name in enumerate(LEXICON, 1)}
 _CLASSES = {word: _CLASS_NUMBERS[name] for name, words in LEXICON.items() for word in words.split()}
 _NOT_CUES = [0, *(_CLASS_NUMBERS[name] for name in ("month", "street", "given"))]
 
-# Candidates lie around these. The pattern suits both Python and Arrow.
-TRIGGER = r"[0-9@]+|[\[(]at[\])]|[A-ZÀ-Þ](?:[a-zß-ÿ]+|(?:r|rs|s|rof|ra)\.) [A-ZÀ-Þ]"
-_TRIGGER = re.compile(TRIGGER)
-_TOKEN = re.compile(r"[\[(](?:at|dot)[\])]|[^\W_]+|\S|\n")
+_TOKEN = re.compile(r"([^\W_]+|[\[(](?:at|dot)[\])]|\S|\n)")
 _SPELLED_OUT = {"at": "@", "dot": "."}
 _WORD, _OPENS, _MARKED, _CAPITAL, _BARRIER = 1, 2, 4, 8, 16
 
 
-def regions(text: str) -> Iterator[Region]:
-    """The stretches of ``text`` around its triggers. All else is outside any entity."""
-    start = end = None
-    for trigger in _TRIGGER.finditer(text):
-        if end is not None and trigger.start() - _CONTEXT_CHARS > end:
-            yield Region(text, start, end)
-            start = None
-        start = max(trigger.start() - _CONTEXT_CHARS, 0) if start is None else start
-        end = trigger.end() + _CONTEXT_CHARS
-    if end is not None:
-        yield Region(text, start, end)
+class Tokens:
+    """All tokens of a text, with a barrier at each end."""
 
-
-class Region:
-    """The tokens of a stretch of text, with a barrier at each end."""
-
-    def __init__(self, text: str, start: int, end: int) -> None:
-        found = list(_TOKEN.finditer(text, start, end))
-        self.starts, self.ends = np.array([(-1, -1), *(t.span() for t in found), (end + 1,) * 2]).T
-        tokens = ["\n", *(token[0] for token in found), "\n"]
-        table = np.array([_describe(token[:64]) for token in tokens], np.uint64).T.copy()
+    def __init__(self, text: str) -> None:
+        pieces = _TOKEN.split(text)
+        edges = np.fromiter(map(len, pieces), np.int64, len(pieces)).cumsum()
+        self.starts = np.concatenate([[-1], edges[:-1:2], [len(text) + 1]])
+        self.ends = np.concatenate([[-1], edges[1::2], [len(text) + 1]])
+        tokens = pa.array(["\n", *pieces[1::2], "\n"], pa.large_string()).dictionary_encode()
+        described = b"".join([_describe(token[:64]) for token in tokens.dictionary.to_numpy(False)])
+        different = np.frombuffer(described, np.uint64).reshape(len(tokens.dictionary), -1)
+        table = different.T.take(tokens.indices.to_numpy(), axis=1)
         self._flags, self._classes, self._digits, self._spellings = table[:4]
         glued = np.append(False, self.starts[1:] == self.ends[:-1])
         self._shapes = table[4:] * 2 + glued
         is_cue = ~np.isin(self._classes, _NOT_CUES)
         back = steps_since(is_cue)
         self._cues = self._classes[np.arange(len(back)) - back] * (back < CUE_REACH)
-        self._cue_distances = np.minimum(back, CUE_REACH).astype(np.uint64)
+        self._cue_distances = np.where(self._cues > 0, back, CUE_REACH).astype(np.uint64)
 
     def block(self, spans: Sequence[Span]) -> None:
         """Keep all candidates clear of ``spans``."""
@@ -98,9 +90,15 @@ class Region:
     def candidates(self) -> Iterator[Segments]:
         """All candidate segments, in portions of bounded size."""
         openers = np.flatnonzero(self._flags & _OPENS)
+        mark_ahead = steps_since(self._flags[::-1] & _MARKED > 0)[::-1][openers] < ENTITY_TOKENS
+        capital = self._flags[openers] & _CAPITAL > 0
+        openers = openers[mark_ahead | capital | self._after_secret_cue(openers)]
         for at in range(0, len(openers), _STARTS_AT_ONCE):
             yield self._segments(openers[at : at + _STARTS_AT_ONCE])
 
+    def _after_secret_cue(self, openers: np.ndarray) -> np.ndarray:
+        return self._cues[openers - 1] == _CLASS_NUMBERS["secret"]
+
     def _segments(self, openers: np.ndarray) -> Segments:
         """Lay the tokens that follow each opener side by side, and sum their traits along them."""
         reach = np.arange(ENTITY_TOKENS)
@@ -108,7 +106,8 @@ class Region:
         flags = self._flags[tokens]
         held = np.bitwise_or.accumulate(flags, axis=1)
         named = (flags & flags[:, :1] & _CAPITAL > 0) & (reach < NAME_TOKENS)
-        wanted = (flags & _WORD > 0) & (held & _BARRIER == 0) & ((held & _MARKED > 0) | named)
+        suspect = (held & _MARKED > 0) | named | self._after_secret_cue(openers)[:, None]
+        wanted = (flags & _WORD > 0) & (held & _BARRIER == 0) & suspect
         row, extra = np.nonzero(wanted)
         first, last, size = openers[row], openers[row] + extra, extra.astype(np.uint64)
 
@@ -156,8 +155,8 @@ class Region:
 
 
 @lru_cache(maxsize=1 << 16)
-def _describe(token: str) -> tuple[int, ...]:
-    """A token's flags, lexical class, digit count, spelling, and shape at three grains."""
+def _describe(token: str) -> bytes:
+    """A token's flags, lexical class, digit count, spelling, and shape at three grains, packed."""
     if len(token) > 1 and token[0] in "[(":
         token = _SPELLED_OUT[token[1:-1]]
     digits, lower = sum(map(str.isdigit, token)), token.lower()
@@ -173,6 +172,10 @@ def _describe(token: str) -> tuple[int, ...]:
     else:
         case = "lower" if token[0].islower() else "upper" if token.isupper() else "capital"
         case = "initial" if case == "upper" and len(token) == 1 else case
-        flags, shapes = _WORD | _OPENS | _CAPITAL * (case == "capital"), (case, case, "word")
+        jumbled = case != "upper" and sum(map(str.isupper, token[1:])) > 2
+        style = "jumbled" if jumbled else case
+        exact = f"{style} {len(token).bit_length()}" if jumbled else style
+        flags, shapes = _WORD | _OPENS | _CAPITAL * (case == "capital"), (exact, style, "word")
     word_class = _CLASSES.get("street" if lower.endswith(("straße", "strasse")) else lower, 0)
-    return flags, word_class, digits, *(zlib.crc32(part.encode()) for part in (lower, *shapes))
+    hashes = map(zlib.crc32, map(str.encode, (lower, *shapes)))
+    return struct.pack("7Q", flags, word_class, digits, *hashes)

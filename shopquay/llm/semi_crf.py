@@ -59,7 +59,7 @@ class SemiCrf:
         """
         starting = defaultdict(list)
         for starts, ends, features in candidates:
-            scores = self.scores(features)[:, 1:]
+            scores = self.scores(features)[:, 1:].astype(float)
             for row, kind in np.argwhere(scores > -2 * self.transitions.max()).tolist():
                 starting[int(starts[row])].append((int(ends[row]), kind + 1, scores[row, kind]))
         ending = {end: {} for entities in starting.values() for end, _label, _score in entities}

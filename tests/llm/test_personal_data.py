@@ -10,12 +10,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shopquay.llm import personal_data
+from shopquay.llm import personal_data, pii_features
 from shopquay.llm.personal_data import redact_personal_data, standard_tagger, tagged_spans
 from shopquay.llm.pii_examples import composed_examples
 from shopquay.llm.pii_patterns import pattern_spans
 from shopquay.llm.queries import personal_data_spans
 from shopquay.llm.semi_crf import Segments, SemiCrf, marginals
+from shopquay.llm.texts import Texts
 from shopquay.sources.files import read_table
 from shopquay.sources.literals import from_rows
 from tests.helpers import tuples
@@ -105,6 +106,36 @@ def test_cues_decide_and_touching_entities_are_told_apart(spark):
     assert tuples(redact_personal_data(documents)) == [*enumerate([*redacted.values(), harmless])]
 
 
+def test_names_of_any_script_and_secrets_need_no_digit_nearby(spark):
+    # The names and secrets are made up for the test.
+    redacted = {
+        "see Dr. Şahin today": "see Dr. [NAME] today",
+        "Dear Łukasz Żak": "Dear [NAME]",
+        "my name is Иван Петров": "my name is [NAME]",
+        "voir Mme. Dupont": "voir Mme. [NAME]",
+        'token = "qHxTzLmWvBnRkPdYsGfJcAeU"': 'token = "[SECRET]"',
+        'password = "swordfish" here': 'password = "[SECRET]" here',
+        "the key is under the mat": "the key is under the mat",
+    }
+    documents = numbered(spark, [*redacted])
+    assert tuples(redact_personal_data(documents)) == [*enumerate(redacted.values())]
+
+
+def test_a_batch_is_tagged_as_if_every_token_of_each_whole_text_were_tried():
+    def alone(text):
+        tokens, settled = pii_features.Tokens(text), pattern_spans(text)
+        tokens.block(settled)
+        everything = tokens._segments(np.flatnonzero(tokens._flags & pii_features._OPENS))
+        return {(*span, True) for span in settled} | {
+            (personal_data.KINDS[label - 1], tokens.starts[start], tokens.ends[end - 1], False)
+            for start, end, label in standard_tagger().decode([everything])
+        }
+
+    texts = ["see Dr.", "Watson", "", 'token = "', "abc", *dict(composed_examples(300, seed=2))]
+    together = personal_data._spans_of(Texts.of(texts), standard_tagger())
+    assert [*map(set, together)] == [*map(alone, texts)]
+
+
 def test_a_tagger_learns_from_the_caller_s_labels(spark):
     badge = [{"kind": "id_number", "start": 6, "end": 14}]
     rows = [(f"badge Z{n}/{n} room {n}", badge) for n in range(100, 400)]
