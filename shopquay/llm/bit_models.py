@@ -73,10 +73,14 @@ class ByteCode:
     @classmethod
     def fit(cls, texts: Texts) -> ByteCode:
         """A Huffman code for what follows each byte in ``texts``."""
-        counts = np.zeros(1 << 16, np.int64)
-        for stretch in stretches(texts):
-            np.add.at(counts, stretch.pairs, 1)
-        different, code = np.unique(counts.reshape(256, 256), axis=0, return_inverse=True)
+        return cls.of(count_pairs(texts))
+
+    @classmethod
+    def of(cls, counts: np.ndarray) -> ByteCode:
+        """The Huffman codes for the ``counts`` of :func:`count_pairs`."""
+        # Only the ratios matter, and scaling a huge row down keeps its words within ``_WORD_BITS``.
+        counts = counts // (1 + (counts.sum(1, keepdims=True) >> 30))
+        different, code = np.unique(counts, axis=0, return_inverse=True)
         paths = [path for row in different.tolist() for path in _huffman_paths(row)]
         lengths = np.array([len(path) for path in paths])
         nodes, outcomes = np.array([decision for path in paths for decision in path]).T
@@ -312,6 +316,14 @@ def stretches(texts: Texts) -> Iterator[Stretch]:
             yield Stretch(symbols[own[0] : own[-1]], own - own[0])
 
 
+def count_pairs(texts: Texts) -> np.ndarray:
+    """For each last byte, how often each byte follows it in ``texts``."""
+    counts = np.zeros(1 << 16, np.int64)
+    for stretch in stretches(texts):
+        counts += np.bincount(stretch.pairs, minlength=len(counts))
+    return counts.reshape(256, 256)
+
+
 def count_events(texts: Texts, code: ByteCode) -> EventCounts:
     """Count every byte of ``texts`` in each of its contexts."""
     events, done = np.empty(3 * texts.offsets[-1], np.uint64), 0

@@ -153,7 +153,7 @@ def test_millions_of_unrelated_contexts_leave_a_score_as_it_is(spark):
 
     def bits(others):
         texts = numbered(spark, [prose("training", 300), *others]).repartition(3)
-        table = train_mixing_model(texts, warm_up_texts=0).table
+        table = context_counts.context_table(context_counts.count_contexts(texts, code), code)
         return MixingModel(code, table, Mixer()).bits(Texts.of([prose("held out", 200)]))[0]
 
     assert bits(opening + row.tobytes().decode() for row in noise) == bits([opening] * len(noise))
@@ -168,6 +168,12 @@ def test_left_out_texts_cost_what_they_do_if_never_counted(spark, monkeypatch):
     assert MixingModel(others.code, table, Mixer()).bits(own).tolist() == others.bits(own).tolist()
 
 
+def test_the_byte_code_is_fitted_on_all_texts_however_long(spark):
+    texts = [*map(prose, range(10)), prose("long", 5_000, "fr")]
+    trained = train_mixing_model(numbered(spark, texts))
+    assert np.array_equal(trained.code.words, ByteCode.fit(Texts.of(texts)).words)
+
+
 def test_an_untrained_model_spends_eight_bits_on_a_byte(spark):
     untrained = train_mixing_model(numbered(spark, []))
     assert untrained.bits(Texts.of(["", "abc"])) == pytest.approx([8, 32])
