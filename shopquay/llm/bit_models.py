@@ -26,7 +26,7 @@ from shopquay.llm.texts import Texts
 
 # A byte that UTF-8 never uses stands for the end of a text.
 END = 0xFF
-# A long text is read in parts of this size, and a match looks back within its part.
+# A long text is read in parts of this size. Contexts and matches reach into the earlier parts.
 PART_BYTES = 1 << 16
 _STRETCH_BYTES = 1 << 17
 _LOOKED_UP_AT_ONCE = 1 << 14
@@ -216,7 +216,7 @@ class Predictions(NamedTuple):
 
 
 class Stretch:
-    """The ``symbols`` of the texts or parts at ``offsets``. No context reaches into another."""
+    """The ``symbols`` of the texts at ``offsets``. No context reaches into another."""
 
     def __init__(self, symbols: np.ndarray, offsets: np.ndarray) -> None:
         self.symbols, self.lengths = symbols, np.diff(offsets)
@@ -224,15 +224,15 @@ class Stretch:
         self._last_eight, opening = history.copy(), np.minimum(self.lengths, 8)
         known_bits = 8 * ranges(0, opening).view(np.uint64)
         self._last_eight[ranges(offsets[:-1], opening)] &= ~(~np.uint64(0) >> known_bits)
-        self._last = self._last_eight.view(np.uint8)[7::8].astype(np.uint16)
-        self.pairs = (self._last << 8 | symbols).astype(np.int64)
+        last = self._last_eight.view(np.uint8)[7::8].astype(np.uint16)
+        self.pairs = (last << 8 | symbols).astype(np.int64)
+        self._word_bytes = run_lengths(last > ord(" "), 7)
 
     def events(self, code: ByteCode) -> np.ndarray:
         """Rows of each byte's event: after its last two bytes, its last four, and its word."""
         ranks = gather(code.ranks, self.pairs).astype(np.uint64)
-        word_bytes = run_lengths(self._last > ord(" "), 7)
         hashes = np.empty((3, len(self.symbols)), np.uint64)
-        for number, dropped_bits in enumerate((48, 32, 56 - 8 * word_bytes)):
+        for number, dropped_bits in enumerate((48, 32, 56 - 8 * self._word_bytes)):
             row = np.right_shift(self._last_eight, dropped_bits, out=hashes[number])
             row ^= np.uint64(number << 61 | number << 40)
             row *= GOLDEN
@@ -299,21 +299,71 @@ class Stretch:
         return matched, expected, GATE_OF_STREAK.take(steps_since(~continued), mode="clip")
 
 
+class _History:
+    """What last followed each eight bytes of a long text, in sorted levels of falling size."""
+
+    def __init__(self) -> None:
+        self._levels: list[tuple[np.ndarray, np.ndarray]] = []
+        self._streak = 0
+
+    def matches(self, last_eight: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The matches of the text's next part, which then joins the history."""
+        order = last_eight.argsort(kind="stable")
+        keys, came = last_eight[order], pairs[order].astype(np.uint16)
+        first, expected = run_starts(keys), np.empty_like(pairs)
+        expected[order] = np.roll(came, 1)
+        new, keys, came = order[first], keys[first], came[np.roll(first, -1)]
+        expected[new] = _NO_MATCH
+        for old_keys, old_came in self._levels:
+            places = old_keys[:-1].searchsorted(keys)
+            seen = old_keys[places] == keys
+            expected[new[seen]] = old_came[places[seen]]
+        self._remember(keys, came)
+        wrong = np.concatenate([[True], np.zeros(self._streak, bool), expected != pairs])
+        streaks = np.minimum(steps_since(wrong)[self._streak :], len(GATE_OF_STREAK) - 1)
+        self._streak, matched = streaks[-1], np.flatnonzero(expected != _NO_MATCH)
+        return matched, expected[matched], GATE_OF_STREAK[streaks[matched]]
+
+    def _remember(self, keys: np.ndarray, came: np.ndarray) -> None:
+        while self._levels and len(self._levels[-1][0]) <= 2 * len(keys):
+            old_keys, old_came = self._levels.pop()
+            keys, latest = np.unique(np.concatenate([keys, old_keys]), return_index=True)
+            came = np.concatenate([came, old_came])[latest]
+        self._levels.append((keys, came))
+
+
+class _Part(Stretch):
+    """The part of a long ``text`` that begins at ``start``."""
+
+    def __init__(self, text: np.ndarray, start: int, history: _History) -> None:
+        lead = min(start, 8)
+        led = text[start - lead : start + PART_BYTES]
+        super().__init__(led, np.array([0, len(led)]))
+        self.symbols, self.pairs, self.lengths = led[lead:], self.pairs[lead:], self.lengths - lead
+        self._last_eight, self._word_bytes = self._last_eight[lead:], self._word_bytes[lead:]
+        self._history = history
+
+    def _matches(self) -> tuple[np.ndarray, ...]:
+        return self._history.matches(self._last_eight, self.pairs)
+
+
 def stretches(texts: Texts) -> Iterator[Stretch]:
     """The batch in stretches of bounded size: A to Z in lower case, and ``END`` after each text.
 
-    A part that does not end its text is the last of its stretch.
+    Each part of a long text is a stretch. Their predictions must be asked for once, and in order.
     """
     symbols = np.frombuffer(texts.raw.lower(), np.uint8).copy()
     symbols[texts.offsets[1:] - 1] = END
-    parts = -(-np.diff(texts.offsets) // PART_BYTES)
-    cuts = np.repeat(texts.offsets[:-1], parts) + PART_BYTES * ranges(0, parts)
-    cuts = np.append(cuts, len(symbols))
-    inside_texts = 1 + np.flatnonzero(symbols[cuts[1:] - 1] != END)
-    for low, high in pairwise([0, *inside_texts.tolist(), len(cuts) - 1]):
-        for first, last in portions(cuts[low : high + 1], _STRETCH_BYTES):
-            own = cuts[low + first : low + last + 1]
-            yield Stretch(symbols[own[0] : own[-1]], own - own[0])
+    long = np.flatnonzero(np.diff(texts.offsets) > PART_BYTES)
+    for low, high in pairwise(sorted({0, *long, *(long + 1), len(texts)})):
+        for first, last in portions(texts.offsets[low : high + 1], _STRETCH_BYTES):
+            offsets = texts.offsets[low + first : low + last + 1]
+            own = symbols[offsets[0] : offsets[-1]]
+            if low in long:
+                history = _History()
+                yield from (_Part(own, start, history) for start in range(0, len(own), PART_BYTES))
+            else:
+                yield Stretch(own, offsets - offsets[0])
 
 
 def count_pairs(texts: Texts) -> np.ndarray:

@@ -129,6 +129,17 @@ def test_equal_texts_get_equal_scores_wherever_their_parts_end(model):
     assert forwards == backwards[::-1]
 
 
+def test_a_long_text_has_the_same_contexts_and_matches_in_parts_as_in_one_piece(model):
+    parts = list(bit_models.stretches(Texts.of([LONG_TEXT * 2])))
+    symbols = np.concatenate([part.symbols for part in parts])
+    whole = bit_models.Stretch(symbols, np.array([0, len(symbols)]))
+    events = np.hstack([part.events(model.code) for part in parts])
+    assert len(parts) > 4 and np.array_equal(events, whole.events(model.code))
+    matched, expected, gates = whole._matches()
+    in_parts = np.hstack([part._matches() for part in parts])
+    assert np.array_equal(in_parts, [matched % bit_models.PART_BYTES, expected, gates])
+
+
 def test_the_model_learns_while_it_reads(model, monkeypatch):
     foreign = prose("foreign", 60, "fr")
     once, ten_times = model.bits(Texts.of([foreign, foreign * 10]))
