@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
+from shopquay.llm.arrays import offsets_of
 from shopquay.llm.bit_models import ByteCode, ContextTable, EventCounts, count_events
 from shopquay.llm.tasks import Batches, map_batches
 from shopquay.llm.texts import Texts, slabs
+from shopquay.workspace import materialize
 
 _SHARD_BITS = 10
 _COUNTED_AT_ONCE = 1 << 20
@@ -21,6 +26,47 @@ _EVENTS_HELD = 1 << 21
 _SCHEMA = "shard bigint, events binary, counts binary"
 
 
+class StoredTable:
+    """A :class:`ContextTable` in files that Spark hands out. A process loads it on first use."""
+
+    def __init__(self, code: ByteCode, names: list[str]) -> None:
+        self._code, self._names = code, names
+
+    def __reduce__(self) -> tuple:
+        return StoredTable, (self._code, self._names)
+
+    @cached_property
+    def _table(self) -> ContextTable:
+        kinds = {"events": np.uint64, "sizes": np.uint8, "logits": np.int8}
+        return ContextTable.of(self._code, *(self._joined(n).view(k) for n, k in kinds.items()))
+
+    @property
+    def logits(self) -> np.ndarray:
+        """The logits of all events."""
+        return self._table.logits
+
+    def find(self, events: np.ndarray, code: ByteCode) -> tuple[np.ndarray, np.ndarray]:
+        """See :meth:`ContextTable.find`."""
+        return self._table.find(events, code)
+
+    def _joined(self, column: str) -> np.ndarray:
+        """The bytes of all shards in order. Reading them twice saves holding them twice."""
+        lengths = np.zeros(1 << _SHARD_BITS, np.int64)
+        for shard, piece in self._pieces(column):
+            lengths[shard] = len(piece)
+        offsets = offsets_of(lengths)
+        joined = np.empty(offsets[-1], np.uint8)
+        for shard, piece in self._pieces(column):
+            joined[offsets[shard] : offsets[shard + 1]] = np.frombuffer(piece, np.uint8)
+        return joined
+
+    def _pieces(self, column: str) -> Iterator[tuple[int, bytes]]:
+        for name in self._names:
+            with pq.ParquetFile(SparkFiles.get(name)) as file:
+                for batch in file.iter_batches(8, columns=["shard", column], use_threads=False):
+                    yield from zip(*batch.to_pydict().values(), strict=True)
+
+
 def count_contexts(texts: DataFrame, code: ByteCode) -> DataFrame:
     """The events of every ``text`` and their counts, in one row for each range of contexts."""
 
@@ -42,14 +88,15 @@ def count_contexts(texts: DataFrame, code: ByteCode) -> DataFrame:
     return map_batches(partial.repartition("shard").sortWithinPartitions("shard"), add_up, _SCHEMA)
 
 
-def context_table(counted: DataFrame, code: ByteCode, left_out: Texts | None = None) -> ContextTable:
-    """The logits of all contexts of :func:`count_contexts`, worked out in the tasks.
+def context_table(counted: DataFrame, code: ByteCode, left_out: Texts | None = None) -> StoredTable:
+    """The logits of all contexts of :func:`count_contexts`, worked out and stored by the tasks.
 
     If some of the counted texts are ``left_out``, the table is for reading just those: it holds
     their contexts, as the other texts continue them.
     """
     own = None if left_out is None else next(_sums(_counted(left_out.strings, code)))
-    shared = counted.sparkSession.sparkContext.broadcast(own)
+    context = counted.sparkSession.sparkContext
+    shared = context.broadcast(own)
 
     def spell_out(batches: Batches) -> Batches:
         for shard, part in _unpacked(batches):
@@ -57,11 +104,11 @@ def context_table(counted: DataFrame, code: ByteCode, left_out: Texts | None = N
             yield _packed(shard, events=part.events, sizes=part.sizes(), logits=part.logits(code))
 
     schema = "shard bigint, events binary, sizes binary, logits binary"
-    shards = sorted(map_batches(counted, spell_out, schema).collect(), key=itemgetter(0))
+    paths = materialize(map_batches(counted, spell_out, schema), "context-logits").inputFiles()
     shared.unpersist()
-    columns = {"events": np.uint64, "sizes": np.uint8, "logits": np.int8}
-    arrays = (np.frombuffer(b"".join(s[n] for s in shards), kind) for n, kind in columns.items())
-    return ContextTable.of(code, *arrays)
+    for path in paths:
+        context.addFile(path)
+    return StoredTable(code, [path.rpartition("/")[2] for path in paths])
 
 
 def _counted(strings: pa.Array, code: ByteCode) -> Iterator[EventCounts]:
