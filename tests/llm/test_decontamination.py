@@ -83,6 +83,17 @@ def test_a_loose_paraphrase_leaks_only_with_its_answer_in_any_block(spark):
     assert tuples(leaks.drop("cosine")) == [(0, "q", 0.5, True)]
 
 
+def test_a_long_excerpt_of_a_long_item_is_a_leak(spark):
+    short, long = words("short item", 59), words("long item", 300)
+    reworded = ["x" if place % 6 == 5 else word for place, word in enumerate(long[60:90])]
+    excerpts = [short[:35], long[:170], long[104:136], reworded, long[40:50]]
+    texts = [" ".join([prose(n), *excerpt, prose(-n - 1)]) for n, excerpt in enumerate(excerpts)]
+    documents = numbered(spark, [*texts, *map(prose, "abcdefghij")])
+    benchmark = numbered(spark, [" ".join(short), " ".join(long)]).toDF("item_id", "text")
+    leaks = find_leaks(documents, benchmark).select("doc_id", "item_id")
+    assert tuples(leaks) == [(0, 0), (1, 1), (2, 1), (3, 1)]
+
+
 def test_of_the_odd_rows_only_the_leak_goes(spark, corpus):
     kept = drop_contaminated(corpus.documents, read_table(spark, corpus.folder, "benchmark"))
     assert tuples(kept) == [row for row in tuples(corpus.documents) if row[0] != 9]
