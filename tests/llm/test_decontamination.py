@@ -73,6 +73,23 @@ def test_recall_of_paraphrases_against_checking_every_passage(spark):
     assert len(searched) >= 0.9 * len(everything) > 30
 
 
+def test_recall_of_paraphrases_when_the_space_is_fitted_on_few_documents(spark, record_property):
+    rng, items = random.Random(1), [words(f"item {n}", 15 + n % 50) for n in range(100)]
+    texts = [prose(f"clean {n}", 30) for n in range(300)]
+    for n, item in enumerate(items[:60]):
+        reworded = [f"x{word}" if rng.random() < 0.25 else word for word in item]
+        texts.append(" ".join([*words(n, n % 20), *reworded]))
+    benchmark = numbered(spark, [*map(" ".join, items)]).toDF("item_id", "text")
+    documents = numbered(spark, texts)
+    searched, everything = (
+        set(tuples(find_leaks(documents, benchmark, search).select("doc_id", "item_id")))
+        for search in (LeakSearch(fit_documents=4), LeakSearch(min_cosine=-np.inf, rank=2))
+    )
+    record_property("recall", f"{len(searched)} of {len(everything)}")
+    assert searched <= everything
+    assert len(searched) >= 0.9 * len(everything) > 45
+
+
 def test_a_loose_paraphrase_leaks_only_with_its_answer_in_any_block(spark):
     question = [f"term{n}" for n in range(20)]
     swapped = " ".join(question[10:] + question[:10])
