@@ -30,7 +30,7 @@ def combine(hashes: np.ndarray, numbers: np.ndarray | int) -> np.ndarray:
 
 def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The flat ``values`` at ``places`` that are known to exist; checking them takes far longer."""
-    return values.take(places, mode="wrap")
+    return values.take(places, mode="clip")
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -37,7 +37,7 @@ BIT_PSEUDO_COUNT = 0.3
 # Logits are stored in one byte each, in steps of this size, so that the table stays in the cache.
 LOGIT_STEP = np.float32(1 / 12)
 # A match's logit, in those steps, for the outcome it expects. After it has erred it says nothing.
-_MATCH_LOGIT = 24
+MATCH_LOGIT = 24
 _NO_MATCH = -1
 
 # The mixer's gate for each number of bytes that the match has got right in a row; 0 without one.
@@ -145,13 +145,18 @@ class EventCounts(NamedTuple):
 
     def logits(self, code: ByteCode) -> np.ndarray:
         """The log odds of a yes at each decision of each event, in multiples of ``LOGIT_STEP``."""
+        return self.logits_without(code, [0])[0]
+
+    def logits_without(self, code: ByteCode, own_counts: Sequence[int]) -> list[np.ndarray]:
+        """For each of ``own_counts``: the logits of each event, had it come that much less often."""
         _offsets, event, nodes, signs = code.decisions(code.pairs_of(self.events))
         cells = np.unique((self.events >> 8 << 8)[event] | nodes.view("u8"), return_inverse=True)[1]
-        noes, yeses = (
-            np.bincount(cells, self.counts[event] * (signs == side)) + BIT_PSEUDO_COUNT
-            for side in (-1, 1)
-        )
-        return np.rint(np.log(yeses / noes) / LOGIT_STEP).clip(-127, 127).astype(np.int8)[cells]
+        sides = 2 * cells + (signs > 0)
+        counts = np.bincount(sides, self.counts[event], 2 * len(cells))
+        taken, other = counts[sides], counts[sides ^ 1] + BIT_PSEUDO_COUNT
+        odds = ((np.maximum(taken - own, 0) + BIT_PSEUDO_COUNT) / other for own in own_counts)
+        steps = (np.rint(signs * np.log(each) / LOGIT_STEP) for each in odds)
+        return [each.clip(-127, 127).astype(np.int8) for each in steps]
 
 
 @dataclass(frozen=True)
@@ -246,23 +251,16 @@ class Stretch:
         The first steps of all texts come together, then their second steps, and so on.
         """
         found = [table.find(events, code) for events in self.events(code)]
-        matched, expected, match_gates = self._matches()
-        foreseen = np.full(len(self.symbols), _NO_MATCH, np.int8)
-        foreseen[matched] = code.shared_decisions(gather(self.pairs, matched), expected)
+        foreseen, matched, match_gates = self.foreseen(code)
         order, edges, steps, gates, texts = self._runs(matched, match_gates)
         step_runs = steps.searchsorted(np.arange(steps[-1] + 2))
         for first, last in portions(edges[step_runs], _LOOKED_UP_AT_ONCE):
             begin, end = edges[step_runs[[first, last]]]
             places = order[begin:end]
-            offsets, byte, _nodes, signs = code.decisions(gather(self.pairs, places))
-            lengths, depths = np.diff(offsets), np.arange(len(byte)) - gather(offsets, byte)
-            logits = np.zeros((len(found) + 1, len(byte)), np.int8)
-            for row, (starts, known) in zip(logits[:-1], found, strict=True):
-                row[:] = gather(table.logits, gather(gather(starts, places), byte) + depths)
-                unknown = lengths - gather(known, places)
-                new = np.flatnonzero(unknown > 0)
-                row[ranges(offsets[new + 1] - unknown[new], unknown[new])] = 0
-            _add_match_logits(logits[-1], gather(foreseen, places), offsets, signs)
+            own = [(gather(starts, places), gather(known, places)) for starts, known in found]
+            offsets, logits, signs = look_up(
+                code, table, gather(self.pairs, places), own, gather(foreseen, places)
+            )
             logits = logits.astype(np.float32)
             for low, high in pairwise(step_runs[first : last + 1].tolist()):
                 bounds = offsets[edges[low : high + 1] - begin]
@@ -270,6 +268,13 @@ class Stretch:
                 sizes = bounds[1:] - bounds[:-1]
                 yield Predictions(logits[:, now], signs[now], sizes, texts[runs], gates[runs])
 
+    def foreseen(self, code: ByteCode) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many decisions of each byte a match gets right; the matched bytes; their gates."""
+        matched, expected, gates = self._matches()
+        foreseen = np.full(len(self.symbols), _NO_MATCH, np.int8)
+        foreseen[matched] = code.shared_decisions(gather(self.pairs, matched), expected)
+        return foreseen, matched, gates
+
     def _runs(self, matched: np.ndarray, gates: np.ndarray) -> tuple[np.ndarray, ...]:
         """The bytes ordered by step, gate and text; the edges of the runs; and those three keys."""
         step_lengths = np.diff(np.minimum(_step_edges(self.lengths.max()), self.lengths[:, None]))
@@ -366,6 +371,39 @@ def stretches(texts: Texts) -> Iterator[Stretch]:
                 yield Stretch(own, offsets - offsets[0])
 
 
+def look_up(
+    code: ByteCode,
+    table: ContextTable,
+    pairs: np.ndarray,
+    found: Sequence[tuple[np.ndarray, np.ndarray]],
+    foreseen: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each byte's decisions begin, a row of logits for each predictor, and the outcomes.
+
+    ``found`` is what :meth:`ContextTable.find` says about the bytes in each kind of context.
+    """
+    lengths = gather(code.lengths, pairs)
+    offsets = offsets_of(lengths)
+    numbers, byte = np.arange(offsets[-1]), np.zeros(offsets[-1], np.intp)
+    byte[offsets[1:-1]] = 1
+    byte.cumsum(out=byte)
+
+    def spelled_out(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        places = gather(starts - offsets[:-1], byte)
+        places += numbers
+        return gather(values, places)
+
+    signs = spelled_out(code.signs, gather(code.starts, pairs))
+    logits = np.zeros((len(found) + 1, len(byte)), np.int8)
+    for row, (starts, known) in zip(logits[:-1], found, strict=True):
+        row[:] = spelled_out(table.logits, starts)
+        unknown = lengths - known
+        new = np.flatnonzero(unknown > 0)
+        row[ranges(offsets[new + 1] - unknown[new], unknown[new])] = 0
+    _add_match_logits(logits[-1], foreseen, offsets, signs)
+    return offsets, logits, signs
+
+
 def count_pairs(texts: Texts) -> np.ndarray:
     """For each last byte, how often each byte follows it in ``texts``."""
     counts = np.zeros(1 << 16, np.int64)
@@ -446,8 +484,8 @@ def _add_match_logits(
     lengths = gather(offsets[1:], matched) - starts
     right = ranges(starts, np.minimum(foreseen, lengths))
     wrong = (starts + foreseen)[foreseen < lengths]
-    logits[right] = _MATCH_LOGIT * gather(signs, right).astype(np.int8)
-    logits[wrong] = -_MATCH_LOGIT * gather(signs, wrong).astype(np.int8)
+    logits[right] = MATCH_LOGIT * gather(signs, right).astype(np.int8)
+    logits[wrong] = -MATCH_LOGIT * gather(signs, wrong).astype(np.int8)
 
 
 def _step_edges(length: int) -> list[int]:

@@ -29,15 +29,19 @@ _SCHEMA = "shard bigint, events binary, counts binary"
 class StoredTable:
     """A :class:`ContextTable` in files that Spark hands out. A process loads it on first use."""
 
-    def __init__(self, code: ByteCode, names: list[str]) -> None:
-        self._code, self._names = code, names
+    def __init__(self, code: ByteCode, names: list[str], column: str = "logits") -> None:
+        self._code, self._names, self._column = code, names, column
 
     def __reduce__(self) -> tuple:
-        return StoredTable, (self._code, self._names)
+        return StoredTable, (self._code, self._names, self._column)
+
+    def leaving_one_out(self) -> StoredTable:
+        """The table for reading the counted texts as if each byte in turn had not been counted."""
+        return StoredTable(self._code, self._names, "one_out")
 
     @cached_property
     def _table(self) -> ContextTable:
-        kinds = {"events": np.uint64, "sizes": np.uint8, "logits": np.int8}
+        kinds = {"events": np.uint64, "sizes": np.uint8, self._column: np.int8}
         return ContextTable.of(self._code, *(self._joined(n).view(k) for n, k in kinds.items()))
 
     @property
@@ -101,9 +105,10 @@ def context_table(counted: DataFrame, code: ByteCode, left_out: Texts | None = N
     def spell_out(batches: Batches) -> Batches:
         for shard, part in _unpacked(batches):
             part = part if shared.value is None else part.besides(shared.value)
-            yield _packed(shard, events=part.events, sizes=part.sizes(), logits=part.logits(code))
+            sizes, (logits, one_out) = part.sizes(), part.logits_without(code, [0, 1])
+            yield _packed(shard, events=part.events, sizes=sizes, logits=logits, one_out=one_out)
 
-    schema = "shard bigint, events binary, sizes binary, logits binary"
+    schema = "shard bigint, events binary, sizes binary, logits binary, one_out binary"
     paths = materialize(map_batches(counted, spell_out, schema), "context-logits").inputFiles()
     shared.unpersist()
     for path in paths:

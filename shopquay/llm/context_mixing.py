@@ -25,14 +25,9 @@ from shopquay.llm.bit_models import (
     stretches,
 )
 from shopquay.llm.context_counts import StoredTable, context_table, count_contexts
-from shopquay.llm.rows import bounded_sample, draw
+from shopquay.llm.mixer_training import fit_mixer, tally_decisions
 from shopquay.llm.tasks import accumulate, map_texts, text_of
 from shopquay.llm.texts import Texts, slabs
-from shopquay.workspace import Scratch
-
-WARM_UP_TEXTS = 300
-WARM_UP_TEXT_BYTES = 1 << 14
-WARM_UP_SHARE = 0.2
 
 _SCORE = pa.struct({"log10_probability": pa.float64(), "bits_per_byte": pa.float64()})
 
@@ -63,31 +58,23 @@ class MixingModel:
         return mixer.read(stretch.predictions(self.code, self.table))
 
 
-def train_mixing_model(documents: DataFrame, *, warm_up_texts: int = WARM_UP_TEXTS) -> MixingModel:
-    """Count every bit of every ``text``. The model grows with the number of different contexts.
+def train_mixing_model(documents: DataFrame) -> MixingModel:
+    """Learn from every bit of every ``text``. The model grows with the different contexts.
 
-    The byte code is fitted on all texts, and the mixer's starting weights on at most
-    ``warm_up_texts`` of up to ``WARM_UP_TEXT_BYTES``. Their own counts are left out meanwhile, or
-    the mixer would learn to trust rare contexts too much. Null texts are empty. With no texts a new
-    byte costs 8 bits.
+    The byte code, the counts, and the mixer's starting weights and refiner each take one pass over
+    all whole texts. For the last, each byte's own count is left out, or the mixer would learn to
+    trust rare contexts too much. Null texts are empty. With no texts a new byte costs 8 bits.
     """
     texts = documents.select(text_of("text").alias("text"))
-    eligible = (F.octet_length("text") <= WARM_UP_TEXT_BYTES) & (draw("text") < WARM_UP_SHARE)
-    sample = bounded_sample(texts, warm_up_texts).where(eligible)
-    warm_up = Texts.of(row.text for row in sample.collect())
 
     def count(total: np.ndarray, batch: pa.RecordBatch) -> None:
         for slab in slabs(batch["text"]):
             total += count_pairs(slab)
 
-    code, mixer = ByteCode.of(accumulate(texts, count, (256, 256))), Mixer()
-    with Scratch(documents.sparkSession, "context-counts") as scratch:
-        counted = scratch.save(count_contexts(texts, code))
-        others = context_table(counted, code, left_out=warm_up)
-        for text in warm_up:
-            for stretch in stretches(Texts.of([text])):
-                mixer.read(stretch.predictions(code, others))
-        return MixingModel(code, context_table(counted, code), mixer)
+    code = ByteCode.of(accumulate(texts, count, (256, 256)))
+    table = context_table(count_contexts(texts, code), code)
+    tally = tally_decisions(texts, code, table.leaving_one_out())
+    return MixingModel(code, table, fit_mixer(tally))
 
 
 def mixing_score(text: Column | str, model: MixingModel) -> Column:

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from shopquay.llm import bit_models, context_counts
+from shopquay.llm import bit_models, context_counts, mixer_training
 from shopquay.llm.bit_models import ByteCode, ContextTable, Mixer
 from shopquay.llm.context_mixing import MixingModel, score_documents, train_mixing_model
 from shopquay.llm.queries import language_model_scores
@@ -185,6 +185,38 @@ def test_the_byte_code_is_fitted_on_all_texts_however_long(spark):
     assert np.array_equal(trained.code.words, ByteCode.fit(Texts.of(texts)).words)
 
 
+def test_the_mixer_learns_from_long_texts_however_they_are_partitioned(spark):
+    documents = numbered(spark, [prose(seed, 5_000) for seed in range(4)])
+    trained, again = (train_mixing_model(documents.repartition(count)) for count in (1, 3))
+    held_out = Texts.of([prose("held out", 200)])
+    untrained = MixingModel(trained.code, trained.table, Mixer())
+    assert trained.bits(held_out)[0] < untrained.bits(held_out)[0]
+    assert again.bits(held_out)[0] == trained.bits(held_out)[0]
+
+
+def test_the_mixer_s_tally_holds_every_decision_of_every_text(spark, model):
+    texts = ["", LONG_TEXT, *(prose(seed % 400, 12) for seed in range(500))]
+    expected = np.zeros(mixer_training.TALLY_SHAPE, int)
+    for stretch in bit_models.stretches(Texts.of(texts)):
+        for logits, signs, sizes, _texts, gates in stretch.predictions(model.code, model.table):
+            levels = np.rint(logits[:3] / mixer_training.LEVEL_STEPS) + expected.shape[1] // 2
+            cells = np.array([gates.repeat(sizes), *levels, np.sign(logits[3]) + 1, signs > 0], int)
+            np.add.at(expected, tuple(cells), 1)
+    tally = mixer_training.tally_decisions(numbered(spark, texts), model.code, model.table)
+    assert np.array_equal(tally, expected)
+
+
+def test_leaving_one_out_gives_the_logits_of_one_count_less(spark, model):
+    texts, code = [prose(1, 20)], model.code
+    counted = context_counts.count_contexts(numbered(spark, texts), code)
+    found = context_counts.context_table(counted, code).leaving_one_out().logits
+    events, counts = bit_models.count_events(Texts.of(texts), code)
+    owner = code.decisions(code.pairs_of(events))[1]
+    for place, event in enumerate(events):
+        expected = bit_models.EventCounts(events, counts - (events == event)).logits(code)
+        assert np.array_equal(found[owner == place], expected[owner == place])
+
+
 def test_an_untrained_model_spends_eight_bits_on_a_byte(spark):
     untrained = train_mixing_model(numbered(spark, []))
     assert untrained.bits(Texts.of(["", "abc"])) == pytest.approx([8, 32])
