@@ -7,7 +7,7 @@ space. Around each candidate, the longest common subsequence of terms and the it
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
 
@@ -34,6 +34,8 @@ CLOZE_TERMS = 3
 _SCORE_CELLS = 1 << 21
 _ITEM_BYTES = 64
 _SAMPLE_ROWS_PER_TASK = 500
+# Each task of the fit sends on a product of some megabytes, however little text it has read.
+_FIT_ROWS_PER_TASK = 50_000
 
 _LEAK = pa.struct(
     {
@@ -57,12 +59,12 @@ class LeakSearch:
     and ``min_lcs``, or if ``min_run`` terms of the item stand there in an unbroken run.
 
     IDF is counted over all documents, and all are searched. The space of ``rank`` dimensions is
-    fitted on at most ``fit_documents`` texts, or on all for ``None``. The benchmark is broadcast
-    in blocks of about ``block_bytes``, each of which takes one pass over the documents.
+    fitted on all of them too, unless ``fit_documents`` asks for a sample of at most that many. The
+    benchmark is broadcast in blocks of about ``block_bytes``, each with its own fit and search.
     """
 
     rank: int = 192
-    fit_documents: int | None = 4_000
+    fit_documents: int | None = None
     min_cosine: float = 0.35
     min_weight: float = 0.45
     min_terms: int = 6
@@ -107,13 +109,10 @@ class _Index:
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
         step = max(_SCORE_CELLS // max(self.vectors.shape), 1)
-        for start in range(0, len(passages.firsts), step):
-            firsts = passages.firsts[start : start + step]
-            halves = passages.halves[firsts[0] : firsts[-1] + 2]
-            some = replace(passages, halves=halves, firsts=firsts - firsts[0])
+        for some in passages.split(step):
             cosines = self.space.embed(some) @ self.vectors.T
             rows, parts = np.divmod(np.flatnonzero(cosines >= self.bars), len(self.bars))
-            columns = (passages.text[start + rows], passages.start[start + rows], parts)
+            columns = (some.text[rows], some.start[rows], parts)
             scores = cosines[rows, parts].clip(max=1).tolist()
             yield from zip(*(column.tolist() for column in columns), scores, strict=True)
 
@@ -186,7 +185,7 @@ def find_leaks(
 
     Null and empty texts leak nothing, and items of fewer than ``min_terms`` terms are never found.
     Repeated documents and repeated items each get their own rows. If either table is empty, so is
-    the result. Other columns are ignored. No document's text is shuffled, except for the fit.
+    the result. Other columns are ignored. No document's text is shuffled, except for a sample.
     """
     rows = documents.select(F.struct(*carry).alias("carried"), text_of("text").alias("text"))
 
@@ -220,7 +219,9 @@ def drop_contaminated(
 def _indexes(texts: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Iterator[_Index]:
     idf = inverse_frequencies(texts)
     with Scratch(texts.sparkSession, "latent-fit") as scratch:
-        if search.fit_documents is not None:
+        if search.fit_documents is None:
+            texts = _in_large_tasks(texts)
+        else:
             tasks = 1 + search.fit_documents // _SAMPLE_ROWS_PER_TASK
             texts = scratch.save(bounded_sample(texts, search.fit_documents).repartition(tasks))
         for block in _blocks(benchmark, search.block_bytes):
@@ -234,6 +235,12 @@ def _indexes(texts: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Iter
             yield _Index(search, space, items, parts, vectors, bars)
 
 
+def _in_large_tasks(texts: DataFrame) -> DataFrame:
+    """All ``texts``, with small partitions joined as far as that keeps every core busy."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.coalesce(cores * (1 + texts.count() // (cores * _FIT_ROWS_PER_TASK)))
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
     """The benchmark in one or more blocks, of which only one is collected at a time."""
     answer = text_of("answer" if "answer" in benchmark.columns else F.lit(None)).alias("answer")

@@ -6,6 +6,7 @@ multiplies its own passages with a thin matrix, and only the summed product come
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,8 @@ BUCKETS = 1 << 18
 COMMON_BUCKETS = 4_096
 OVERSAMPLING = 8
 POWER_STEPS = 1
-_DENSE_PASSAGES = 128
+_MULTIPLIED_AT_ONCE = 8_192
+_ROUNDING_NOISE = 1e-5
 
 
 def buckets_of(hashes: np.ndarray) -> np.ndarray:
@@ -54,6 +56,20 @@ class Passages:
         firsts, start = ranges(offsets[:-1], counts), STRIDE * ranges(0, counts)
         return cls(padded.reshape(-1, STRIDE), firsts, owners(counts), start)
 
+    @classmethod
+    def of_rows(cls, rows: np.ndarray) -> Passages:
+        """Each row of buckets as a text of one passage."""
+        numbers = np.arange(len(rows))
+        return cls(rows.reshape(-1, STRIDE), 2 * numbers, numbers, np.zeros_like(numbers))
+
+    def split(self, size: int) -> Iterator[Passages]:
+        """The same passages in order, at most ``size`` at a time."""
+        for first in range(0, len(self.firsts), size):
+            part = slice(first, first + size)
+            firsts = self.firsts[part]
+            halves = self.halves[firsts[0] : firsts[-1] + 2]
+            yield Passages(halves, firsts - firsts[0], self.text[part], self.start[part])
+
     def rows(self) -> np.ndarray:
         """One row of sorted buckets for each passage."""
         return np.sort(np.hstack([self.halves[self.firsts], self.halves[self.firsts + 1]]))
@@ -79,10 +95,10 @@ class LatentSpace:
 
     def _summed(self, rows: np.ndarray) -> np.ndarray:
         sums = np.empty((len(rows), self.directions.shape[1]), np.float32)
-        columns = self.columns.take(rows)
+        columns, ones = self.columns.take(rows), np.ones(rows.shape[1], np.float32)
         for start in range(0, len(rows), 64):
             part = slice(start, start + 64)
-            self.directions.take(columns[part].T, axis=0).sum(0, out=sums[part])
+            np.matmul(ones, self.directions.take(columns[part], axis=0), out=sums[part])
         return sums
 
 
@@ -115,42 +131,60 @@ def fit_latent_space(
     columns[used] = np.arange(len(used))
 
     def gram_product(basis: np.ndarray) -> np.ndarray:
-        shared = texts.sparkSession.sparkContext.broadcast((idf, columns, basis))
+        space = LatentSpace(idf, columns, idf[used, None] * basis)
+        shared = texts.sparkSession.sparkContext.broadcast(space)
 
         def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
             for slab in slabs(batch["text"]):
-                _add_gram_product(total, Passages.of(slab.lower().terms).rows(), *shared.value)
+                _add_gram_product(total, Passages.of(slab.lower().terms), shared.value)
 
         of_corpus = accumulate(texts, add, basis.shape, np.float32)
         of_queries = np.zeros_like(basis)
         shared.unpersist()
-        _add_gram_product(of_queries, queries, idf, columns, basis)
-        product = sum(part / max(part[0, 0], 1) for part in (of_corpus, of_queries))
-        product[0] = 0
-        return product
+        _add_gram_product(of_queries, Passages.of_rows(queries), space)
+        return idf[used, None] * sum(part / max(part[0, 0], 1) for part in (of_corpus, of_queries))
 
     sketch = np.random.default_rng(0).standard_normal((len(used), rank + OVERSAMPLING), np.float32)
     product = gram_product(sketch)
     for _ in range(POWER_STEPS):
-        product = gram_product(np.linalg.qr(product).Q)
-    basis = np.linalg.qr(product).Q
-    rotation = np.linalg.eigh(basis.T @ gram_product(basis)).eigenvectors[:, ::-1][:, :rank]
-    return LatentSpace(idf, columns, idf[used, None] * (basis @ rotation))
-
-
-def _add_gram_product(
-    total: np.ndarray, rows: np.ndarray, idf: np.ndarray, columns: np.ndarray, basis: np.ndarray
-) -> None:
-    """Add ``A.T @ A @ basis`` for the passages ``rows``; the padding's row counts them."""
-    places = columns.take(rows)
-    weights = idf.take(rows) / _lengths(rows, idf) * (places > 0)
-    total[0] += len(rows)
-    for start in range(0, len(rows), _DENSE_PASSAGES):
-        part = slice(start, start + _DENSE_PASSAGES)
-        present, local = np.unique(places[part], return_inverse=True)
-        matrix = np.zeros((len(local), len(present)), np.float32)
-        np.add.at(matrix, (np.arange(len(local))[:, None], local), weights[part])
-        total[present] += matrix.T @ (matrix @ basis[present])
+        sketch = np.linalg.qr(product).Q
+        product = gram_product(sketch)
+    basis, factor = np.linalg.qr(product)
+    # The Nyström method orders the directions by the last product, which saves a pass.
+    inverse = np.linalg.pinv(sketch.T @ product.astype(float), _ROUNDING_NOISE, hermitian=True)
+    rotation = np.linalg.eigh(factor @ inverse @ factor.T).eigenvectors[:, ::-1][:, :rank]
+    return LatentSpace(idf, columns, idf[used, None] * (basis @ rotation.astype(np.float32)))
+
+
+def _add_gram_product(total: np.ndarray, passages: Passages, space: LatentSpace) -> None:
+    """Add ``A.T @ A @ basis`` for the basis of ``space``, with each term's row short of its IDF.
+
+    The padding's row counts the passages.
+    """
+    total[0] += len(passages.firsts)
+    for some in passages.split(_MULTIPLIED_AT_ONCE):
+        scales = np.zeros((len(some.halves) - 1, 1), np.float32)
+        scales[some.firsts] = _lengths(some.rows(), space.idf) ** -2
+        halves = space._summed(some.halves)
+        whole = halves[:-1] + halves[1:]
+        whole *= scales
+        # Each half hands the vectors of both its passages back to its terms.
+        halves[0], halves[-1] = whole[0], whole[-1]
+        np.add(whole[:-1], whole[1:], out=halves[1:-1])
+        _add_to_terms(total, space.columns.take(some.halves).ravel(), halves)
+
+
+def _add_to_terms(total: np.ndarray, columns: np.ndarray, halves: np.ndarray) -> None:
+    """Add each half's vector at the ``columns`` of its terms; equally frequent ones at one go."""
+    places = np.flatnonzero(columns)
+    keys = np.sort(columns[places].astype(np.int64) << 32 | places // STRIDE)
+    column, half = keys >> 32, keys & 0xFFFFFFFF
+    starts = np.flatnonzero(run_starts(column))
+    counts = np.diff(starts, append=len(keys))
+    for count in np.unique(counts):
+        alike = starts[counts == count]
+        vectors = halves.take(half[alike[:, None] + np.arange(count)], axis=0)
+        total[column[alike]] += np.ones(count, np.float32) @ vectors if count > 1 else vectors[:, 0]
 
 
 def _lengths(rows: np.ndarray, idf: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shopquay.llm import latent
+from shopquay.llm import decontamination, latent
 from shopquay.llm.decontamination import (
     LeakSearch,
     drop_contaminated,
@@ -19,7 +19,7 @@ from shopquay.llm.queries import benchmark_leaks
 from shopquay.llm.texts import Texts
 from shopquay.sources.files import read_table
 from shopquay.sources.literals import from_rows
-from tests.helpers import plan_of, tuples
+from tests.helpers import plan_of, tuples, values
 from tests.llm.corpora import numbered, prose, words
 
 
@@ -45,6 +45,35 @@ def test_the_randomised_space_keeps_nearly_as_much_as_the_exact_one(spark):
     assert np.linalg.norm(embedded, axis=0) == pytest.approx(exact, 0.01)
 
 
+def test_the_product_over_overlapping_passages_equals_the_dense_one(monkeypatch):
+    monkeypatch.setattr(latent, "_MULTIPLIED_AT_ONCE", 7)
+    passages = latent.Passages.of(Texts.of(["", "th th", prose(1, 500), prose(2, 33)]).terms)
+    rows, rng = passages.rows(), np.random.default_rng(0)
+    idf, used = rng.random(latent.BUCKETS, np.float32), np.unique(rows)
+    idf[0], columns = 0, np.zeros(latent.BUCKETS, np.int32)
+    columns[used] = np.arange(len(used))
+    basis = rng.standard_normal((len(used), 5), np.float32)
+    matrix = np.array([(rows == bucket).sum(1) * idf[bucket] for bucket in used]).T
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True).clip(1e-6)
+    total, space = np.zeros_like(basis), latent.LatentSpace(idf, columns, idf[used, None] * basis)
+    latent._add_gram_product(total, passages, space)
+    assert total[0, 0] == len(rows)
+    assert idf[used, None] * total == pytest.approx(matrix.T @ matrix @ basis, abs=1e-4)
+
+
+def test_the_space_is_fitted_on_every_document_by_default(spark, monkeypatch):
+    def watched(texts, *arguments):
+        fitted_on.extend(values(texts, "text"))
+        return latent.fit_latent_space(texts, *arguments)
+
+    fitted_on, texts = [], [prose(n, 12) for n in range(5_000)]
+    monkeypatch.setattr(decontamination, "fit_latent_space", watched)
+    benchmark = numbered(spark, [texts[7]]).toDF("item_id", "text")
+    kept = drop_contaminated(numbered(spark, texts), benchmark)
+    assert len(fitted_on) == len(texts) and fitted_on == sorted(texts)
+    assert set(range(len(texts))) - set(values(kept, "doc_id")) == {7}
+
+
 def test_copies_in_the_sample_are_found_and_nothing_else(spark, sample_dir):
     def spelled(table):
         rows = read_table(spark, sample_dir, table).collect()
