@@ -12,15 +12,19 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType, NumericType, StructType
 
 from shopquay.session import concurrently
-from shopquay.sources.files import COMPACTION_JOURNAL, write_and_read
+from shopquay.sources.files import COMPACTION_JOURNAL, write_and_read, write_parquet
 from shopquay.sources.storage import OwnPath, StoragePath
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_TARGET_BYTES = 128 * 2**20
 WORK_FOLDER = "_compactions"
+# The most that one task sorts. In memory, rows take many times the room that they take in a file.
+SORT_BYTES = 128 * 2**20
+_FIELD_BYTES = 16
 _MOVES_AT_ONCE = 128
 
 
@@ -33,7 +37,10 @@ class Compaction(NamedTuple):
 
 
 class _Exchange(NamedTuple):
-    """In the folder that ``partition`` leads to, ``new`` files take the place of ``old`` ones."""
+    """In the folder that ``partition`` leads to, ``new`` files take the place of ``old`` ones.
+
+    A new file that waits in a subfolder is named with that subfolder.
+    """
 
     partition: tuple[str, ...]
     old: list[str]
@@ -49,6 +56,7 @@ def compact_folder(
     Only files below half the target are rewritten, so the cost follows what has landed since the
     last compaction, and files that land meanwhile are not touched. If the rows have the column
     ``key``, each new file holds its own range of it in order, so that scans can go on skipping.
+    A task sorts about ``SORT_BYTES`` at most, however large the target and the folder are.
 
     The new files are written to a hidden work folder and their row count is checked. Then a
     journal is written, the small files are moved out and the new ones are moved in. A run that
@@ -116,7 +124,7 @@ def _rewrite(
         return spark.read.parquet(*[f"{folder}/{name}" for name in names], mergeSchema=True)
 
     rows = read(sizes)
-    row_count, file_count = rows.count(), math.ceil(sum(sizes.values()) / target)
+    (row_count, memory), file_count = _count_and_size(rows), math.ceil(sum(sizes.values()) / target)
     if file_count > 1:
         # Small files are largely footers. One file's worth of them shows how much they shrink.
         trial = work.new_child("trial")
@@ -124,10 +132,49 @@ def _rewrite(
         share = write_and_read(sample, str(trial)).count() / max(row_count, 1)
         file_count = math.ceil(sum(trial.listing()[0].values()) / (share or 1) / target)
         trial.remove()
-    rewritten = write_and_read(_in_files(rows, file_count, key), str(staged)).count()
+    pieces_each = math.ceil(memory / file_count / SORT_BYTES) if key in rows.columns else 1
+    if pieces_each > 1:
+        pieces = work.new_child("pieces")
+        write_parquet(_in_files(rows, file_count * pieces_each, key), str(pieces))
+        names, rewritten = _join_pieces(spark, pieces, rows.schema, staged, pieces_each)
+        pieces.remove()
+    else:
+        rewritten = write_and_read(_in_files(rows, file_count, key), str(staged)).count()
+        names = staged.names()
     if rewritten != row_count:
         raise RuntimeError(f"Compacting {folder} gave {rewritten} rows instead of {row_count}")
-    return _Exchange(partition, sorted(sizes), staged.names(), row_count)
+    return _Exchange(partition, sorted(sizes), names, row_count)
+
+
+def _count_and_size(rows: DataFrame) -> tuple[int, int]:
+    """The number of ``rows``, and roughly how many bytes they take in memory."""
+    plain = rows.toDF(*(f"column_{place}" for place in range(len(rows.columns))))
+    lengths = [
+        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        for field in plain.schema
+        if not isinstance(field.dataType, NumericType | DatetimeType)
+    ]
+    size = sum(lengths, F.lit(_FIELD_BYTES * len(rows.columns)).cast("bigint"))
+    count, total = plain.agg(F.count("*"), F.sum(size)).first()
+    return count, total or 0
+
+
+def _join_pieces(
+    spark: SparkSession, pieces: StoragePath, schema: StructType, staged: StoragePath, each: int
+) -> tuple[list[str], int]:
+    """Stream ``each`` neighbouring pieces into one file. Gives the files and their row count."""
+    in_order = sorted(pieces.names(), key=lambda name: (int(name.split("-")[1]), name))
+
+    def join(first: int) -> tuple[list[str], int]:
+        # One scan of several files would read them by size instead of in order.
+        names, folder = in_order[first : first + each], staged / str(first)
+        scans = [spark.read.schema(schema).parquet(f"{pieces}/{name}") for name in names]
+        written = write_and_read(reduce(DataFrame.union, scans).coalesce(1), str(folder))
+        return [f"{first}/{name}" for name in folder.names()], written.count()
+
+    cores = spark.sparkContext.defaultParallelism
+    joined = concurrently(spark, join, range(0, len(in_order), each), cores)
+    return [name for names, _rows in joined for name in names], sum(rows for _, rows in joined)
 
 
 def _in_files(rows: DataFrame, count: int, key: str) -> DataFrame:
@@ -153,7 +200,8 @@ def _exchange_files(spark: SparkSession, root: StoragePath) -> None:
         for start in range(0, len(old), _MOVES_AT_ONCE):
             some = old[start : start + _MOVES_AT_ONCE]
             out.append((folder, some, _below(work / "old", partition)))
-        back.append((_below(work / "new", partition) / "files", new, folder))
+        for *subfolders, name in (name.split("/") for name in new):
+            back.append((_below(work / "new", [*partition, "files", *subfolders]), [name], folder))
     for moves in (out, back):
         concurrently(spark, lambda move: StoragePath.move_files(*move), moves)
     journal_file.move_to(work / "done.json")

@@ -3,6 +3,7 @@
 from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +78,32 @@ def test_compacted_files_hold_disjoint_key_ranges(spark, folder):
     assert all(earlier[1] < later[0] for earlier, later in pairwise(ranges))
 
 
+@pytest.mark.parametrize(("target", "file_count"), [(10**6, 1), (200_000, 2)])
+def test_large_files_are_sorted_in_small_pieces_and_survive_a_stop(
+    spark, folder, monkeypatch, target, file_count
+):
+    def watched(*arguments):
+        dealt = in_files(*arguments)
+        task_rows.extend(values(dealt.groupBy(F.spark_partition_id()).count(), "count"))
+        return dealt
+
+    in_files, task_rows = compaction._in_files, []
+    monkeypatch.setattr(compaction, "_in_files", watched)
+    monkeypatch.setattr(compaction, "SORT_BYTES", 40_000, raising=False)
+    key = F.expr("CASE WHEN id >= 1500 THEN id WHEN id >= 100 THEN 2000 END").alias("id")
+    rows = spark.range(4_000).select(key, F.sha2(F.col("id").cast("string"), 256).alias("a.b"))
+    folder.append(rows.repartition(20))
+    with crash_at(StoragePath, "move_files", 2):
+        compact_folder(spark, folder.path, target)
+    compact_folder(spark, folder.path, target)
+    assert max(task_rows) < 700
+    assert tuples(folder.read()) == tuples(rows)
+    assert len(data_files(folder)) == file_count
+    by_file = sorted(pq.read_table(f)["id"].fill_null(-1).to_pylist() for f in data_files(folder))
+    keys = [key for of_file in by_file for key in of_file]
+    assert keys == sorted(keys)
+
+
 def test_every_reader_and_writer_refuses_a_half_compacted_folder(spark, tmp_path):
     folder, rows = ParquetFolder(spark, str(tmp_path), {"n": F.lit(1)}), keyed_rows(spark, [1])
     for _load in range(2):
