@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shopquay.llm import decontamination, latent
 from shopquay.llm.tokenization import decoded_text, standard_vocabulary
 from tests.helpers import tuples, values
+from tests.llm.corpora import LEAKED, numbered, prose, write_corpus
 
 
 def test_only_clean_different_documents_are_encoded(spark, corpus):
@@ -42,6 +44,19 @@ def test_a_middle_stage_takes_odd_rows_that_no_earlier_one_removed(spark, corpus
     assert values(kept, "doc_id") == (survivors if corpus.texts else [])
 
 
+def test_decontamination_learns_from_every_row_it_is_given(spark, tmp_path, monkeypatch):
+    def watched(texts, *arguments):
+        fitted_rows.append(texts.count())
+        return latent.fit_latent_space(texts, *arguments)
+
+    fitted_rows, folder = [], write_corpus(tmp_path, [(1, LEAKED)])
+    monkeypatch.setattr(decontamination, "fit_latent_space", watched)
+    documents = numbered(spark, [*(prose(n, 5) for n in range(4_500)), LEAKED])
+    kept = corpus_pipeline.decontaminate(spark, documents, folder)
+    assert fitted_rows == [4_501]
+    assert values(kept, "doc_id") == list(range(4_500))
+
+
 def test_the_last_stage_encodes_every_odd_row(spark, corpus):
     encoded = corpus_pipeline.tokenize(spark, corpus.documents, corpus.folder)
     text = decoded_text(F.col("ids"), standard_vocabulary())
