@@ -29,9 +29,13 @@ END = 0xFF
 # A long text is read in parts of this size. Contexts and matches reach into the earlier parts.
 PART_BYTES = 1 << 16
 _STRETCH_BYTES = 1 << 17
-_LOOKED_UP_AT_ONCE = 1 << 14
-# Common events are found through this many bits of their hash, all others by binary search.
-_SHORTCUT_BITS = 21
+_LOOKED_UP_AT_ONCE = 1 << 15
+_EVENTS_AT_ONCE = 1 << 16
+# Common events are found through at most this many bits of their hash, all others by binary search.
+_SHORTCUT_BITS = 20
+# A shortcut is two 64-bit words: the logits of up to eight decisions, and their event.
+_SHORTCUT_LOGITS = 8
+_SHORTCUT_BYTES = 16
 
 BIT_PSEUDO_COUNT = 0.3
 # Logits are stored in one byte each, in steps of this size, so that the table stays in the cache.
@@ -121,13 +125,22 @@ class EventCounts(NamedTuple):
 
     @classmethod
     def sum(cls, parts: Sequence[EventCounts]) -> EventCounts:
-        """The counts of all ``parts`` together."""
-        nothing = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        events, counts = map(np.concatenate, zip(nothing, *parts, strict=True))
-        order = events.argsort(kind="stable")
-        events = events[order]
-        firsts = np.flatnonzero(run_starts(events))
-        return cls(events[firsts], np.add.reduceat(counts[order], firsts))
+        """The counts of all ``parts`` together, added up one small range of events at a time."""
+        parts = [cls(np.zeros(0, np.uint64), np.zeros(0, np.int64)), *parts]
+        bits = (sum(len(part.events) for part in parts) // _EVENTS_AT_ONCE).bit_length()
+        sums = []
+        for pieces in zip(*(part._by_range(bits) for part in parts), strict=True):
+            events, counts = map(np.concatenate, zip(*pieces, strict=True))
+            order = events.argsort(kind="stable")
+            events = gather(events, order)
+            lasts = np.flatnonzero(np.roll(run_starts(events), -1))
+            running = gather(gather(counts, order).cumsum(), lasts)
+            sums.append((gather(events, lasts), np.diff(running, prepend=0)))
+        return cls(*map(np.concatenate, zip(*sums, strict=True)))
+
+    def _by_range(self, bits: int) -> Iterator[EventCounts]:
+        for low, high in pairwise(_range_edges(self.events, bits).tolist()):
+            yield EventCounts(self.events[low:high], self.counts[low:high])
 
     def besides(self, own: EventCounts) -> EventCounts:
         """What is left in the contexts of ``own`` when its counts are taken away."""
@@ -143,6 +156,11 @@ class EventCounts(NamedTuple):
         """The number of binary digits in each count."""
         return np.frexp(self.counts)[1].astype(np.uint8)
 
+    def context_sizes(self) -> np.ndarray:
+        """For each event, the number of binary digits in the count of its whole context."""
+        context = run_starts(self.events >> 8).cumsum()
+        return np.frexp(np.bincount(context, self.counts))[1].astype(np.uint8)[context]
+
     def logits(self, code: ByteCode) -> np.ndarray:
         """The log odds of a yes at each decision of each event, in multiples of ``LOGIT_STEP``."""
         return self.logits_without(code, [0])[0]
@@ -161,49 +179,99 @@ class EventCounts(NamedTuple):
 
 @dataclass(frozen=True)
 class ContextTable:
-    """All counted ``events``, and where the ``logits`` of each one's decisions start.
+    """The counted ``events`` of whole contexts, and where the ``logits`` of each one start.
 
-    The table is as large as the corpus makes it, so that contexts do not share their counts.
+    No two contexts share their counts. ``edges`` cut the events into ranges by their leading bits,
+    and a ``further`` table may hold contexts that this one lacks.
     """
 
     events: np.ndarray
     starts: np.ndarray
     logits: np.ndarray
+    edges: np.ndarray
     shortcuts: np.ndarray
+    further: ContextTable | None = None
 
     @classmethod
     def of(
         cls, code: ByteCode, events: np.ndarray, sizes: np.ndarray, logits: np.ndarray
     ) -> ContextTable:
         """The table for the ``events``, ``sizes`` and ``logits`` of some :class:`EventCounts`."""
+        bits = min((len(events) + 1).bit_length(), _SHORTCUT_BITS)
+        edges = _range_edges(events, bits)
         if not len(events):
             events, sizes, logits = np.uint64([0]), np.uint8([0]), np.zeros(_WORD_BITS, np.int8)
         lengths = code.lengths.astype(np.uint8)[code.ranked][events.astype(np.uint16)]
-        starts = lengths.cumsum(dtype=np.min_scalar_type(-len(logits) - 1))
+        starts = lengths.astype(np.min_scalar_type(-len(logits) - 1))
+        starts.cumsum(dtype=starts.dtype, out=starts)
         starts -= lengths
-        shortcuts = np.zeros(1 << _SHORTCUT_BITS, starts.dtype)
-        for size in range(sizes.max() + 1):
-            places = np.flatnonzero(sizes == size)
-            shortcuts[_shortcut(events[places])] = places
-        return cls(events, starts, logits, shortcuts)
-
-    def find(self, events: np.ndarray, code: ByteCode) -> tuple[np.ndarray, np.ndarray]:
-        """Where each event's logits start, and for how many of its decisions they hold.
+        shortcuts = np.zeros((1 << bits, 2), np.uint64)
+        # An empty shortcut must name an event that does not lead to it.
+        shortcuts[0, 1] = 1
+        sizes = sizes * (lengths <= _SHORTCUT_LOGITS)
+        least = 1
+        while np.count_nonzero(sizes >= least) > 2 * len(shortcuts):
+            least += 1
+        common = np.flatnonzero(sizes >= least)
+        common = common[sizes[common].argsort(kind="stable")]
+        for some in np.array_split(common, 1 + len(common) // _EVENTS_AT_ONCE):
+            own = gather(logits, starts[some, None] + np.arange(_SHORTCUT_LOGITS)).view(np.uint64)
+            shortcuts[_shortcut(events[some], bits)] = np.hstack([own, events[some, None]])
+        return cls(events, starts, logits, edges, shortcuts)
+
+    @property
+    def _bits(self) -> int:
+        return len(self.shortcuts).bit_length() - 1
+
+    def lacking(self, events: np.ndarray) -> np.ndarray:
+        """The places of those ``events`` whose context is not among the table's own."""
+        rare = np.flatnonzero(self._shortcuts_of(events)[:, 1] != events)
+        beside = self._beside(events[rare])
+        held = (gather(self.events, beside) >> 8 == events[rare] >> 8) & (beside < self.edges[-1])
+        return rare[~held.any(0)]
+
+    def spell_out(self, code: ByteCode, events: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each row of ``events``, the logits of their decisions, which begin at ``offsets``."""
+        places = _filled_ranges(_SHORTCUT_BYTES * np.arange(events.shape[1]), offsets)
+        logits = np.empty((len(events), offsets[-1]), np.int8)
+        missed = np.empty(events.shape, bool)
+        for own, own_logits, own_missed in zip(events, logits, missed, strict=True):
+            found = self._shortcuts_of(own)
+            found.view(np.int8).take(places, out=own_logits, mode="clip")
+            np.not_equal(found[:, 1], own, out=own_missed)
+        rows, rare = np.divmod(np.flatnonzero(missed), events.shape[1])
+        places = ranges(rows * offsets[-1] + offsets[rare], offsets[rare + 1] - offsets[rare])
+        logits.reshape(-1)[places] = self._searched(code, events[rows, rare])
+        return logits
+
+    def _shortcuts_of(self, events: np.ndarray) -> np.ndarray:
+        return self.shortcuts.take(_shortcut(events, self._bits), axis=0, mode="clip")
+
+    def _searched(self, code: ByteCode, events: np.ndarray) -> np.ndarray:
+        """The logits of the decisions of ``events``; 0 for a decision that was never counted.
 
         An event that was never counted follows the nearest of its context until their ways part.
         """
-        places = gather(self.shortcuts, _shortcut(events)).astype(np.intp)
-        rare = np.flatnonzero(gather(self.events, places) != events)
-        rare = rare[events[rare].argsort()]
-        places[rare] = self.events[:-1].searchsorted(events[rare])
-        new = rare[self.events[places[rare]] != events[rare]]
-        beside = np.maximum(places[new] - [[0], [1]], 0)
-        nearest = self.events[beside]
-        shared = code.shared_decisions(code.pairs_of(events[new]), code.pairs_of(nearest))
+        pairs, beside = code.pairs_of(events), self._beside(events)
+        places, lengths = beside[1], gather(code.lengths, pairs)
+        new = np.flatnonzero(gather(self.events, places) != events)
+        nearest = gather(self.events, beside[:, new])
+        shared = code.shared_decisions(pairs[new], code.pairs_of(nearest))
         shared = (shared + 1) * (nearest >> 8 == events[new] >> 8)
-        known = np.full(len(events), _WORD_BITS, np.int8)
-        places[new], known[new] = shared.argmax(0).choose(beside), shared.max(0)
-        return gather(self.starts, places), known
+        places[new] = beside[shared.argmax(0), new]
+        offsets, unknown = offsets_of(lengths), np.maximum(lengths[new] - shared.max(0), 0)
+        logits = gather(self.logits, _filled_ranges(gather(self.starts, places), offsets))
+        logits[ranges(offsets[new + 1] - unknown, unknown)] = 0
+        return logits if self.further is None else logits + self.further._searched(code, events)
+
+    def _beside(self, events: np.ndarray) -> np.ndarray:
+        """Two rows of places in the table: the last below each event, and the one after that."""
+        leading = (events >> 64 - self._bits).view(np.int64)
+        low, high = gather(self.edges, leading), gather(self.edges[1:], leading)
+        for power in reversed(range(int((high - low).max(initial=0)).bit_length())):
+            probes = np.minimum(low + ((1 << power) - 1), high)
+            low += (gather(self.events, probes) < events) * (1 << power)
+        return np.maximum(np.minimum(low, len(self.events) - 1) - [[1], [0]], 0)
 
 
 class Predictions(NamedTuple):
@@ -235,38 +303,30 @@ class Stretch:
 
     def events(self, code: ByteCode) -> np.ndarray:
         """Rows of each byte's event: after its last two bytes, its last four, and its word."""
-        ranks = gather(code.ranks, self.pairs).astype(np.uint64)
-        hashes = np.empty((3, len(self.symbols)), np.uint64)
-        for number, dropped_bits in enumerate((48, 32, 56 - 8 * self._word_bytes)):
-            row = np.right_shift(self._last_eight, dropped_bits, out=hashes[number])
-            row ^= np.uint64(number << 61 | number << 40)
-            row *= GOLDEN
-            row &= ~np.uint64(0xFFFF)
-            row |= ranks
-        return hashes
+        return events_of(code, *self.surroundings())
+
+    def surroundings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each byte's pair, its last eight bytes, and how many of those are its word so far."""
+        return self.pairs, self._last_eight, self._word_bytes
 
     def predictions(self, code: ByteCode, table: ContextTable) -> Iterator[Predictions]:
         """Look every decision up in the ``table``, and ask the text's own earlier bytes.
 
         The first steps of all texts come together, then their second steps, and so on.
         """
-        found = [table.find(events, code) for events in self.events(code)]
         foreseen, matched, match_gates = self.foreseen(code)
         order, edges, steps, gates, texts = self._runs(matched, match_gates)
         step_runs = steps.searchsorted(np.arange(steps[-1] + 2))
         for first, last in portions(edges[step_runs], _LOOKED_UP_AT_ONCE):
             begin, end = edges[step_runs[[first, last]]]
             places = order[begin:end]
-            own = [(gather(starts, places), gather(known, places)) for starts, known in found]
-            offsets, logits, signs = look_up(
-                code, table, gather(self.pairs, places), own, gather(foreseen, places)
-            )
-            logits = logits.astype(np.float32)
+            own = (gather(row, places) for row in (*self.surroundings(), foreseen))
+            offsets, logits, signs = look_up(code, table, *own)
             for low, high in pairwise(step_runs[first : last + 1].tolist()):
                 bounds = offsets[edges[low : high + 1] - begin]
                 now, runs = slice(bounds[0], bounds[-1]), slice(low, high)
-                sizes = bounds[1:] - bounds[:-1]
-                yield Predictions(logits[:, now], signs[now], sizes, texts[runs], gates[runs])
+                said, sizes = logits[:, now].astype(np.float32), bounds[1:] - bounds[:-1]
+                yield Predictions(said, signs[now], sizes, texts[runs], gates[runs])
 
     def foreseen(self, code: ByteCode) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """How many decisions of each byte a match gets right; the matched bytes; their gates."""
@@ -357,8 +417,7 @@ def stretches(texts: Texts) -> Iterator[Stretch]:
 
     Each part of a long text is a stretch. Their predictions must be asked for once, and in order.
     """
-    symbols = np.frombuffer(texts.raw.lower(), np.uint8).copy()
-    symbols[texts.offsets[1:] - 1] = END
+    symbols = _symbols(texts)
     long = np.flatnonzero(np.diff(texts.offsets) > PART_BYTES)
     for low, high in pairwise(sorted({0, *long, *(long + 1), len(texts)})):
         for first, last in portions(texts.offsets[low : high + 1], _STRETCH_BYTES):
@@ -371,57 +430,63 @@ def stretches(texts: Texts) -> Iterator[Stretch]:
                 yield Stretch(own, offsets - offsets[0])
 
 
+def events_of(
+    code: ByteCode,
+    pairs: np.ndarray,
+    last_eight: np.ndarray,
+    word_bytes: np.ndarray,
+    out: np.ndarray | None = None,
+) -> np.ndarray:
+    """The :meth:`Stretch.events` of bytes with the given :meth:`Stretch.surroundings`."""
+    ranks = gather(code.ranks, pairs).astype(np.uint64)
+    hashes = np.empty((3, len(pairs)), np.uint64) if out is None else out
+    for number, dropped_bits in enumerate((48, 32, 56 - 8 * word_bytes)):
+        row = np.right_shift(last_eight, dropped_bits, out=hashes[number])
+        row ^= np.uint64(number << 61 | number << 40)
+        row *= GOLDEN
+        row &= ~np.uint64(0xFFFF)
+        row |= ranks
+    return hashes
+
+
 def look_up(
     code: ByteCode,
     table: ContextTable,
     pairs: np.ndarray,
-    found: Sequence[tuple[np.ndarray, np.ndarray]],
+    last_eight: np.ndarray,
+    word_bytes: np.ndarray,
     foreseen: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each byte's decisions begin, a row of logits for each predictor, and the outcomes.
-
-    ``found`` is what :meth:`ContextTable.find` says about the bytes in each kind of context.
-    """
-    lengths = gather(code.lengths, pairs)
-    offsets = offsets_of(lengths)
-    numbers, byte = np.arange(offsets[-1]), np.zeros(offsets[-1], np.intp)
-    byte[offsets[1:-1]] = 1
-    byte.cumsum(out=byte)
-
-    def spelled_out(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        places = gather(starts - offsets[:-1], byte)
-        places += numbers
-        return gather(values, places)
-
-    signs = spelled_out(code.signs, gather(code.starts, pairs))
-    logits = np.zeros((len(found) + 1, len(byte)), np.int8)
-    for row, (starts, known) in zip(logits[:-1], found, strict=True):
-        row[:] = spelled_out(table.logits, starts)
-        unknown = lengths - known
-        new = np.flatnonzero(unknown > 0)
-        row[ranges(offsets[new + 1] - unknown[new], unknown[new])] = 0
+    """Where each byte's decisions begin, a row of logits for each predictor, and the outcomes."""
+    offsets = offsets_of(gather(code.lengths, pairs))
+    signs = gather(code.signs, _filled_ranges(gather(code.starts, pairs), offsets))
+    events = events_of(code, pairs, last_eight, word_bytes)
+    logits = np.zeros((len(events) + 1, len(signs)), np.int8)
+    logits[:-1] = table.spell_out(code, events, offsets)
     _add_match_logits(logits[-1], foreseen, offsets, signs)
     return offsets, logits, signs
 
 
 def count_pairs(texts: Texts) -> np.ndarray:
     """For each last byte, how often each byte follows it in ``texts``."""
-    counts = np.zeros(1 << 16, np.int64)
-    for stretch in stretches(texts):
-        counts += np.bincount(stretch.pairs, minlength=len(counts))
-    return counts.reshape(256, 256)
+    symbols = _symbols(texts)
+    last = np.roll(symbols, 1).astype(np.uint16)
+    last[texts.offsets[:-1]] = 0
+    return np.bincount(last << 8 | symbols, minlength=1 << 16).reshape(256, 256)
 
 
 def count_events(texts: Texts, code: ByteCode) -> EventCounts:
     """Count every byte of ``texts`` in each of its contexts."""
-    events, done = np.empty(3 * texts.offsets[-1], np.uint64), 0
+    events, done = np.empty((3, texts.offsets[-1]), np.uint64), 0
     for stretch in stretches(texts):
-        own = stretch.events(code).ravel()
-        events[done : done + len(own)] = own
-        done += len(own)
-    events.sort()
-    firsts = np.flatnonzero(run_starts(events))
-    return EventCounts(events[firsts], np.diff(firsts, append=len(events)))
+        events_of(code, *stretch.surroundings(), out=events[:, done : done + len(stretch.symbols)])
+        done += len(stretch.symbols)
+    counted = []
+    for row in events:
+        row.sort()
+        firsts = np.flatnonzero(run_starts(row))
+        counted.append(EventCounts(gather(row, firsts), np.diff(firsts, append=len(row))))
+    return EventCounts.sum(counted)
 
 
 @dataclass
@@ -471,8 +536,28 @@ class Mixer:
         return np.bincount(texts, run_logs, text_count) / -math.log(2)
 
 
-def _shortcut(events: np.ndarray) -> np.ndarray:
-    return (events * GOLDEN >> 64 - _SHORTCUT_BITS).view(np.int64)
+def _symbols(texts: Texts) -> np.ndarray:
+    symbols = np.frombuffer(texts.raw.lower(), np.uint8).copy()
+    symbols[texts.offsets[1:] - 1] = END
+    return symbols
+
+
+def _shortcut(events: np.ndarray, bits: int) -> np.ndarray:
+    return (events * GOLDEN >> 64 - bits).view(np.int64)
+
+
+def _range_edges(events: np.ndarray, bits: int) -> np.ndarray:
+    """Where the sorted ``events`` with each value of their leading ``bits`` begin, and the end."""
+    firsts = np.arange(1 << bits, dtype=np.uint64) << 64 - bits
+    return np.append(events.searchsorted(firsts), len(events))
+
+
+def _filled_ranges(starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A faster :func:`ranges` for runs at ``offsets`` of which none is empty."""
+    steps, jumps = np.ones(offsets[-1], np.intp), starts - offsets[:-1]
+    steps[:1] = jumps[:1]
+    steps[offsets[1:-1]] = jumps[1:] - jumps[:-1] + 1
+    return steps.cumsum(out=steps)
 
 
 def _add_match_logits(

@@ -1,8 +1,13 @@
-"""Counting what follows each context of a corpus, in a table that is partitioned by context."""
+"""Counting what follows each context of a corpus, in a table that is partitioned by context.
+
+The table grows with the corpus, so a process holds only a bounded part: the commonest contexts.
+All others stay partitioned, and Spark joins them to the texts in which they occur.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from functools import cached_property
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -11,33 +16,48 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shopquay.llm.arrays import offsets_of
-from shopquay.llm.bit_models import ByteCode, ContextTable, EventCounts, count_events
-from shopquay.llm.tasks import Batches, map_batches
+from shopquay.llm.arrays import offsets_of, run_starts
+from shopquay.llm.bit_models import ByteCode, ContextTable, EventCounts, count_events, stretches
+from shopquay.llm.tasks import Batches, accumulate, map_batches, map_texts
 from shopquay.llm.texts import Texts, slabs
-from shopquay.workspace import materialize
+from shopquay.workspace import Scratch, materialize
+
+# The most events that a process loads. Each takes about 16 bytes.
+COMMON_EVENTS = 1 << 23
+RARE = "_rare_contexts"
 
+_ROW = "_text_row"
+_RARE_TYPE = "array<struct<context bigint, events binary, logits binary>>"
+_COUNT_DIGITS = 64
 _SHARD_BITS = 10
 _COUNTED_AT_ONCE = 1 << 20
 # A task passes its counts on and starts anew when it holds this many different events.
 _EVENTS_HELD = 1 << 21
 _SCHEMA = "shard bigint, events binary, counts binary"
+_LOGITS = "events binary, logits binary, one_out binary"
 
 
 class StoredTable:
-    """A :class:`ContextTable` in files that Spark hands out. A process loads it on first use."""
+    """The common contexts in files that Spark hands out. A process loads them on first use.
 
-    def __init__(self, code: ByteCode, names: list[str], column: str = "logits") -> None:
+    Unless they are the ``whole`` model, ``rare`` has a row for each of the other contexts.
+    """
+
+    def __init__(
+        self, code: ByteCode, names: list[str], rare: DataFrame | None, column: str = "logits"
+    ) -> None:
         self._code, self._names, self._column = code, names, column
+        self._rare, self.whole = rare, rare is None
 
     def __reduce__(self) -> tuple:
-        return StoredTable, (self._code, self._names, self._column)
+        return StoredTable, (self._code, self._names, None, self._column), {"whole": self.whole}
 
     def leaving_one_out(self) -> StoredTable:
         """The table for reading the counted texts as if each byte in turn had not been counted."""
-        return StoredTable(self._code, self._names, "one_out")
+        return StoredTable(self._code, self._names, self._rare, "one_out")
 
     @cached_property
     def _table(self) -> ContextTable:
@@ -46,12 +66,49 @@ class StoredTable:
 
     @property
     def logits(self) -> np.ndarray:
-        """The logits of all events."""
+        """The logits of all events in common contexts."""
         return self._table.logits
 
-    def find(self, events: np.ndarray, code: ByteCode) -> tuple[np.ndarray, np.ndarray]:
-        """See :meth:`ContextTable.find`."""
-        return self._table.find(events, code)
+    def spell_out(self, code: ByteCode, events: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """See :meth:`ContextTable.spell_out`. The table must be ``whole``."""
+        _require_whole(self)
+        return self._table.spell_out(code, events, offsets)
+
+    def rare_contexts_by_row(self, numbered: DataFrame) -> DataFrame:
+        """The number and the ``RARE`` column of each row whose ``text`` has a rare context."""
+        shared = numbered.sparkSession.sparkContext.broadcast(self)
+        listed = map_texts(lambda texts: shared.value._lacking(texts), "text", pa.list_(pa.int64()))
+        # An inner generator would make Spark add a filter that lists the contexts a second time.
+        wanted = numbered.select(_ROW, F.explode_outer(listed).alias("context"))
+        rare = self._rare.select("context", "events", F.col(self._column).alias("logits"))
+        found = wanted.join(rare.hint("merge"), "context")
+        return found.groupBy(_ROW).agg(F.collect_list(F.struct(*rare.columns)).alias(RARE))
+
+    def including(self, rare: pa.Array) -> ContextTable:
+        """The common contexts together with those in a batch of the ``RARE`` column."""
+        contexts, events, logits = rare.flatten().flatten()
+        if not len(contexts):
+            return self._table
+        firsts = np.unique(contexts.to_numpy(), return_index=True)[1]
+        events, logits = (b"".join(each.take(firsts).to_pylist()) for each in (events, logits))
+        events, logits = np.frombuffer(events, np.uint64), np.frombuffer(logits, np.int8)
+        further = ContextTable.of(self._code, events, np.zeros(len(events), np.uint8), logits)
+        return replace(self._table, further=further)
+
+    def _lacking(self, texts: Texts) -> pa.Array:
+        """For each text, its different contexts that are not among the common ones."""
+        found, done = [], 0
+        for stretch in stretches(texts):
+            for events in stretch.events(self._code):
+                places = self._table.lacking(events)
+                found.append((done + places, (events[places] >> 8).view(np.int64)))
+            done += len(stretch.symbols)
+        places, contexts = map(np.concatenate, zip(*found, strict=True))
+        owner = texts.offsets[1:].searchsorted(places, "right")
+        order = np.lexsort((contexts, owner))
+        order = order[run_starts(owner[order]) | run_starts(contexts[order])]
+        offsets = owner[order].searchsorted(np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(offsets, contexts[order])
 
     def _joined(self, column: str) -> np.ndarray:
         """The bytes of all shards in order. Reading them twice saves holding them twice."""
@@ -72,7 +129,11 @@ class StoredTable:
 
 
 def count_contexts(texts: DataFrame, code: ByteCode) -> DataFrame:
-    """The events of every ``text`` and their counts, in one row for each range of contexts."""
+    """The events of every ``text`` and their counts, in adjacent rows for each range of contexts.
+
+    :func:`context_table` adds those rows up. Doing so here would chain two Python steps in a task
+    and double the executor's workers, each of which later loads the common contexts.
+    """
 
     def count(batches: Batches) -> Batches:
         parts = (part for batch in batches for part in _counted(batch["text"], code))
@@ -83,18 +144,20 @@ def count_contexts(texts: DataFrame, code: ByteCode) -> DataFrame:
                 if low < high:
                     yield _packed(shard, events=events[low:high], counts=counts[low:high])
 
-    def add_up(batches: Batches) -> Batches:
-        for shard, parts in groupby(_unpacked(batches), itemgetter(0)):
-            (total,) = _sums(map(itemgetter(1), parts))
-            yield _packed(shard, **total._asdict())
-
-    partial = map_batches(texts, count, _SCHEMA)
-    return map_batches(partial.repartition("shard").sortWithinPartitions("shard"), add_up, _SCHEMA)
+    return map_batches(texts, count, _SCHEMA).repartition("shard").sortWithinPartitions("shard")
 
 
-def context_table(counted: DataFrame, code: ByteCode, left_out: Texts | None = None) -> StoredTable:
+def context_table(
+    counted: DataFrame,
+    code: ByteCode,
+    left_out: Texts | None = None,
+    common_events: int = COMMON_EVENTS,
+) -> StoredTable:
     """The logits of all contexts of :func:`count_contexts`, worked out and stored by the tasks.
 
+    The commonest contexts, of at most ``common_events`` events in all, go to every executor. That
+    bound decides only how a context reaches a text, and changes no logit.
+
     If some of the counted texts are ``left_out``, the table is for reading just those: it holds
     their contexts, as the other texts continue them.
     """
@@ -103,17 +166,101 @@ def context_table(counted: DataFrame, code: ByteCode, left_out: Texts | None = N
     shared = context.broadcast(own)
 
     def spell_out(batches: Batches) -> Batches:
-        for shard, part in _unpacked(batches):
+        for shard, parts in groupby(_unpacked(batches), itemgetter(0)):
+            (part,) = _sums(map(itemgetter(1), parts))
             part = part if shared.value is None else part.besides(shared.value)
-            sizes, (logits, one_out) = part.sizes(), part.logits_without(code, [0, 1])
-            yield _packed(shard, events=part.events, sizes=sizes, logits=logits, one_out=one_out)
+            logits, one_out = part.logits_without(code, [0, 1])
+            sizes = {"sizes": part.sizes(), "context_sizes": part.context_sizes()}
+            yield _packed(shard, events=part.events, logits=logits, one_out=one_out, **sizes)
 
-    schema = "shard bigint, events binary, sizes binary, logits binary, one_out binary"
-    paths = materialize(map_batches(counted, spell_out, schema), "context-logits").inputFiles()
+    schema = f"shard bigint, {_LOGITS}, sizes binary, context_sizes binary"
+    common, rare = materialize(map_batches(counted, spell_out, schema), "context-logits"), None
     shared.unpersist()
+    if (common.agg(F.sum(F.octet_length("sizes"))).first()[0] or 0) > common_events:
+        common, rare = _split(common, code, _least_common_size(common, common_events))
+    paths = common.inputFiles()
     for path in paths:
         context.addFile(path)
-    return StoredTable(code, [path.rpartition("/")[2] for path in paths])
+    return StoredTable(code, [path.rpartition("/")[2] for path in paths], rare)
+
+
+def with_rare_contexts(
+    rows: DataFrame, table: ContextTable | StoredTable, scratch: Scratch
+) -> DataFrame:
+    """All ``rows`` with the column ``RARE``: what their ``text`` needs beyond the common contexts.
+
+    If the ``table`` has rare contexts, the rows are numbered in ``scratch`` and shuffled once.
+    """
+    if _is_whole(table):
+        return rows.withColumn(RARE, no_rare_contexts(table))
+    numbered = scratch.save(rows.withColumn(_ROW, F.monotonically_increasing_id()))
+    rare = table.rare_contexts_by_row(numbered)
+    return numbered.join(rare.hint("merge"), _ROW, "left").drop(_ROW)
+
+
+def no_rare_contexts(table: ContextTable | StoredTable) -> Column:
+    """The ``RARE`` column for a ``table`` that every process holds whole."""
+    _require_whole(table)
+    return F.lit(None).cast(_RARE_TYPE)
+
+
+def completed(table: ContextTable | StoredTable, rare: pa.Array) -> ContextTable:
+    """All that the ``table`` knows about a batch of texts with the given ``RARE`` column."""
+    return table.including(rare) if isinstance(table, StoredTable) else table
+
+
+def _is_whole(table: ContextTable | StoredTable) -> bool:
+    return isinstance(table, ContextTable) or table.whole
+
+
+def _require_whole(table: ContextTable | StoredTable) -> None:
+    if not _is_whole(table):
+        raise ValueError("This model's rare contexts must be joined: use with_mixing_score")
+
+
+def _least_common_size(shards: DataFrame, common_events: int) -> int:
+    """The lowest context size from which on there are no more than ``common_events`` events."""
+
+    def count(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        for sizes in batch["context_sizes"].to_pylist():
+            total += np.bincount(np.frombuffer(sizes, np.uint8), minlength=len(total))
+
+    events = accumulate(shards.select("context_sizes"), count, (_COUNT_DIGITS,))
+    return int((events[::-1].cumsum() > common_events).sum())
+
+
+def _split(shards: DataFrame, code: ByteCode, least_size: int) -> tuple[DataFrame, DataFrame]:
+    """Stored shards of the contexts from ``least_size`` on, and a row for each other context."""
+
+    def chosen(batches: Batches, common: bool) -> Iterator[tuple]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            wanted = (np.frombuffer(row["context_sizes"], np.uint8) >= least_size) == common
+            events, sizes = np.frombuffer(row["events"], "u8"), np.frombuffer(row["sizes"], "u1")
+            decisions = wanted.repeat(code.lengths[code.pairs_of(events)])
+            logits = {n: np.frombuffer(row[n], np.int8)[decisions] for n in ("logits", "one_out")}
+            yield row["shard"], events[wanted], sizes[wanted], logits
+
+    def by_shard(batches: Batches) -> Batches:
+        for shard, events, sizes, logits in chosen(batches, common=True):
+            yield _packed(shard, events=events, **logits, sizes=sizes)
+
+    def by_context(batches: Batches) -> Batches:
+        for _shard, events, _sizes, logits in chosen(batches, common=False):
+            edges = np.append(np.flatnonzero(run_starts(events >> 8)), len(events))
+            starts = offsets_of(code.lengths[code.pairs_of(events)])[edges]
+            contexts = (events[edges[:-1]] >> 8).view(np.int64)
+            pieces = {name: _cut(values, starts) for name, values in logits.items()}
+            yield pa.record_batch({"context": contexts, "events": _cut(events, edges), **pieces})
+
+    common = map_batches(shards, by_shard, f"shard bigint, {_LOGITS}, sizes binary")
+    rare = map_batches(shards, by_context, f"context bigint, {_LOGITS}")
+    return materialize(common, "common-contexts"), rare
+
+
+def _cut(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of each run of ``values``."""
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
 def _counted(strings: pa.Array, code: ByteCode) -> Iterator[EventCounts]:

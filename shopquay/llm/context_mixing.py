@@ -8,7 +8,7 @@ starts from the same trained state, so its score depends on no other scored text
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +24,20 @@ from shopquay.llm.bit_models import (
     count_pairs,
     stretches,
 )
-from shopquay.llm.context_counts import StoredTable, context_table, count_contexts
+from shopquay.llm.context_counts import (
+    COMMON_EVENTS,
+    RARE,
+    StoredTable,
+    completed,
+    context_table,
+    count_contexts,
+    no_rare_contexts,
+    with_rare_contexts,
+)
 from shopquay.llm.mixer_training import fit_mixer, tally_decisions
-from shopquay.llm.tasks import accumulate, map_texts, text_of
+from shopquay.llm.tasks import accumulate, map_arrays, text_of
 from shopquay.llm.texts import Texts, slabs
+from shopquay.workspace import Scratch
 
 _SCORE = pa.struct({"log10_probability": pa.float64(), "bits_per_byte": pa.float64()})
 
@@ -58,12 +68,14 @@ class MixingModel:
         return mixer.read(stretch.predictions(self.code, self.table))
 
 
-def train_mixing_model(documents: DataFrame) -> MixingModel:
+def train_mixing_model(documents: DataFrame, common_events: int = COMMON_EVENTS) -> MixingModel:
     """Learn from every bit of every ``text``. The model grows with the different contexts.
 
     The byte code, the counts, and the mixer's starting weights and refiner each take one pass over
     all whole texts. For the last, each byte's own count is left out, or the mixer would learn to
     trust rare contexts too much. Null texts are empty. With no texts a new byte costs 8 bits.
+
+    No process loads more than ``common_events`` of the model's entries. Scores do not depend on it.
     """
     texts = documents.select(text_of("text").alias("text"))
 
@@ -72,32 +84,44 @@ def train_mixing_model(documents: DataFrame) -> MixingModel:
             total += count_pairs(slab)
 
     code = ByteCode.of(accumulate(texts, count, (256, 256)))
-    table = context_table(count_contexts(texts, code), code)
+    table = context_table(count_contexts(texts, code), code, common_events=common_events)
     tally = tally_decisions(texts, code, table.leaving_one_out())
     return MixingModel(code, table, fit_mixer(tally))
 
 
-def mixing_score(text: Column | str, model: MixingModel) -> Column:
+def mixing_score(text: Column | str, model: MixingModel, rare: Column | None = None) -> Column:
     """A struct of the whole text's ``log10_probability`` and its ``bits_per_byte``.
 
     A to Z count as lower case, and the text's end as one more byte; so a null or empty text costs
-    just its end. Equal texts get equal scores.
+    just its end. Equal texts get equal scores. A model too large for one process is refused without
+    the text's ``rare`` contexts, which :func:`with_mixing_score` supplies.
     """
+    rare = no_rare_contexts(model.table) if rare is None else rare
     shared = SparkSession.active().sparkContext.broadcast(model)
 
-    def score(texts: Texts) -> pa.Array:
-        bits = shared.value.bits(texts)
-        fields = [-math.log10(2) * bits, bits / np.diff(texts.offsets)]
+    def score(rows: pa.Array) -> pa.Array:
+        strings, contexts = rows.flatten()
+        own = replace(shared.value, table=completed(shared.value.table, contexts))
+        bits = np.concatenate([np.zeros(0), *map(own.bits, slabs(strings))])
+        fields = [-math.log10(2) * bits, bits / np.diff(Texts(strings).offsets)]
         return pa.StructArray.from_arrays(fields, type=_SCORE)
 
-    return map_texts(score, text, _SCORE)
+    return map_arrays(score, F.struct(text_of(text).alias("text"), rare.alias("rare")), _SCORE)
+
+
+def with_mixing_score(documents: DataFrame, model: MixingModel, name: str = "score") -> DataFrame:
+    """Every row with the :func:`mixing_score` of its ``text`` as ``name``, for any size of model.
+
+    The rows are shuffled only if the model has rare contexts to join.
+    """
+    rows = with_rare_contexts(documents, model.table, Scratch(documents.sparkSession, "scored"))
+    return rows.withColumn(name, mixing_score("text", model, F.col(RARE))).drop(RARE)
 
 
 def score_documents(documents: DataFrame, model: MixingModel) -> DataFrame:
-    """For each row: ``doc_id`` and the fields of :func:`mixing_score`, without a shuffle.
+    """For each row: ``doc_id`` and the fields of :func:`mixing_score`.
 
     Repeated rows and null ids each get their own row, an empty table gives an empty result, and
     other columns are ignored.
     """
-    scored = documents.select("doc_id", mixing_score("text", model).alias("score"))
-    return scored.select("doc_id", "score.*")
+    return with_mixing_score(documents.select("doc_id", "text"), model).select("doc_id", "score.*")

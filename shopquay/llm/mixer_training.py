@@ -26,16 +26,17 @@ from shopquay.llm.bit_models import (
     look_up,
     stretches,
 )
-from shopquay.llm.context_counts import StoredTable
+from shopquay.llm.context_counts import RARE, StoredTable, completed, with_rare_contexts
 from shopquay.llm.tasks import accumulate
 from shopquay.llm.texts import slabs
+from shopquay.workspace import Scratch
 
 # A context's logit is tallied at the nearest multiple of this many steps.
 LEVEL_STEPS = 7
 _TOP_LEVEL = round(127 / LEVEL_STEPS)
 # By gate, the level of each of the three contexts, the side that the match takes, and outcome.
 TALLY_SHAPE = (len(UNTRAINED_WEIGHTS), *[2 * _TOP_LEVEL + 1] * 3, 3, 2)
-_STRETCHES_AT_ONCE = 16
+_STRETCHES_AT_ONCE = 8
 _TALLIED_AT_ONCE = 1 << 15
 # How firmly the fit holds on to the untrained state where it has few decisions to go by.
 _PRIOR_PRECISION = 100.0
@@ -50,9 +51,11 @@ def tally_decisions(
     shared = texts.sparkSession.sparkContext.broadcast((code, table))
 
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        _add_decisions(total, batch["text"], *shared.value)
+        own_code, own_table = shared.value
+        _add_decisions(total, batch["text"], own_code, completed(own_table, batch[RARE]))
 
-    tally = accumulate(texts, add, TALLY_SHAPE)
+    with Scratch(texts.sparkSession, "mixer-texts") as scratch:
+        tally = accumulate(with_rare_contexts(texts, table, scratch), add, TALLY_SHAPE)
     shared.unpersist()
     return tally
 
@@ -76,11 +79,10 @@ def fit_mixer(tally: np.ndarray) -> Mixer:
 
 
 def _add_decisions(
-    tally: np.ndarray, strings: pa.Array, code: ByteCode, table: ContextTable | StoredTable
+    tally: np.ndarray, strings: pa.Array, code: ByteCode, table: ContextTable
 ) -> None:
-    for *events, foreseen, gates, counts in _different_bytes(strings, code):
-        found = [table.find(row, code) for row in events]
-        offsets, logits, signs = look_up(code, table, code.pairs_of(events[0]), found, foreseen)
+    for *described, gates, counts in _different_bytes(strings, code):
+        offsets, logits, signs = look_up(code, table, *described)
         lengths = np.diff(offsets)
         levels = (logits[:-1].astype(np.int16) + LEVEL_STEPS // 2) // LEVEL_STEPS + _TOP_LEVEL
         cells = gates.astype(np.int32).repeat(lengths)
@@ -101,26 +103,28 @@ def _different_bytes(strings: pa.Array, code: ByteCode) -> Iterator[list[np.ndar
         keyed |= np.arange(len(keyed), dtype=np.uint64)
         keyed.sort()
         firsts = np.flatnonzero(run_starts(keyed | place_mask))
-        counts = np.zeros(len(keyed), np.int32)
-        counts[(keyed[firsts] & place_mask).view(np.int64)] = np.diff(firsts, append=len(keyed))
-        places = np.flatnonzero(counts > 0)
+        places = (gather(keyed, firsts) & place_mask).view(np.int64)
+        rows = [*(gather(row, places) for row in rows), np.diff(firsts, append=len(keyed))]
         for start in range(0, len(places), _TALLIED_AT_ONCE):
-            some = places[start : start + _TALLIED_AT_ONCE]
-            yield [*(gather(row, some) for row in rows), gather(counts, some).astype(np.int64)]
+            yield [row[start : start + _TALLIED_AT_ONCE] for row in rows]
 
 
 def _described(stretch: Stretch, code: ByteCode) -> tuple[np.ndarray, ...]:
-    """Rows of each byte's three events, what a match foresaw of it, its gate, and their hash."""
-    (foreseen, matched, match_gates), events = stretch.foreseen(code), stretch.events(code)
+    """Rows of each byte's surroundings, what a match foresaw of it, its gate, and their hash."""
+    foreseen, matched, match_gates = stretch.foreseen(code)
+    pairs, last_eight, word_bytes = stretch.surroundings()
     gates = np.zeros(len(foreseen), np.uint8)
     gates[matched] = match_gates
-    hashes = (foreseen.view(np.uint8).astype(np.uint16) << 8 | gates).astype(np.uint64)
-    # The last four bytes include the last two.
-    for row in events[1:]:
-        hashes *= GOLDEN
-        hashes ^= row
+    # The longer of the word and the last four bytes includes the other contexts.
+    hashes = last_eight >> 56 - 8 * np.maximum(word_bytes, 3)
     hashes *= GOLDEN
-    return *events, foreseen, gates, hashes
+    details = stretch.symbols.astype(np.uint32)
+    for row in (word_bytes, foreseen.view(np.uint8), gates):
+        details <<= 8
+        details |= row
+    hashes ^= details
+    hashes *= GOLDEN
+    return pairs.astype(np.uint16), last_eight, word_bytes, foreseen, gates, hashes
 
 
 def _likeliest(

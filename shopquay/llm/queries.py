@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopquay.llm.cascade import TEXT_COUNTS, judge_quality
-from shopquay.llm.context_mixing import mixing_score, train_mixing_model
+from shopquay.llm.context_mixing import train_mixing_model, with_mixing_score
 from shopquay.llm.decontamination import find_leaks
 from shopquay.llm.extraction import body_text, extract_main_text, label_by_markup, train_extractor
 from shopquay.llm.language import declared_language, identify_languages, train_language_model
@@ -53,9 +53,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _documents(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
     training = documents.where(~held_out)
-    counts, mixed = count_tokens(training), mixing_score("text", train_mixing_model(training))
-    carried = ["doc_id", held_out.alias("held_out"), mixed.alias("mixed")]
-    return score_unigrams(documents, counts, carried).select(
+    counts, model = count_tokens(training), train_mixing_model(training)
+    mixed = with_mixing_score(documents.select("doc_id", "text"), model, "mixed")
+    return score_unigrams(mixed, counts, ["doc_id", held_out.alias("held_out"), "mixed"]).select(
         "doc_id",
         "held_out",
         "n_tokens",

@@ -1,16 +1,24 @@
 """The word-frequency baseline against its formula, and context mixing as a probability model."""
 
 import math
+import pickle
 import re
+import tracemalloc
 import zlib
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 
-from shopquay.llm import bit_models, context_counts, mixer_training
+from shopquay.llm import bit_models, context_counts, mixer_training, queries
 from shopquay.llm.bit_models import ByteCode, ContextTable, Mixer
-from shopquay.llm.context_mixing import MixingModel, score_documents, train_mixing_model
+from shopquay.llm.context_mixing import (
+    MixingModel,
+    mixing_score,
+    score_documents,
+    train_mixing_model,
+)
 from shopquay.llm.queries import language_model_scores
 from shopquay.llm.texts import Texts
 from shopquay.llm.unigrams import count_tokens, score_unigrams
@@ -170,6 +178,59 @@ def test_millions_of_unrelated_contexts_leave_a_score_as_it_is(spark):
     assert bits(opening + row.tobytes().decode() for row in noise) == bits([opening] * len(noise))
 
 
+def test_a_process_loads_a_bounded_part_of_a_very_large_model(spark):
+    # Made-up noise in which most contexts of four bytes or of a word come only once.
+    noise = np.random.default_rng(0).integers(ord("!"), ord("~"), (100, 50_000), np.uint8)
+    texts, code = [row.tobytes().decode() for row in noise], ByteCode.fit(Texts.of([]))
+    counted = context_counts.count_contexts(numbered(spark, texts).repartition(4), code)
+    loaded = pickle.loads(pickle.dumps(context_counts.context_table(counted, code)))
+    all_events = len(bit_models.count_events(Texts.of(texts), code).events)
+    assert 0 < len(loaded.logits) // 8 <= 1 << 23 < all_events
+
+
+@pytest.mark.parametrize("common_events", [0, 1_500])
+def test_scores_are_the_same_however_few_contexts_a_process_holds(spark, common_events):
+    texts = [*(prose(seed, 200) for seed in range(12)), prose(0, 200), prose(1, 9, "fr"), None]
+    training = numbered(spark, texts).repartition(3)
+    whole, split = train_mixing_model(training), train_mixing_model(training, common_events)
+    counts = bit_models.count_events(Texts.of(text or "" for text in texts), whole.code)
+    sizes = counts.context_sizes()
+    fitting = max(n for size in range(64) if (n := (sizes >= size).sum()) <= common_events)
+    assert split.table._table.edges[-1] == fitting < len(sizes) == whole.table._table.edges[-1]
+    assert np.array_equal(split.mixer.weights, whole.mixer.weights)
+    assert np.array_equal(split.mixer.corrections, whole.mixer.corrections)
+    scored = numbered(spark, [*texts, "", "中文 Ü", prose("held out", 50, "fr"), LONG_TEXT])
+    scored = scored.union(scored).union(scored.selectExpr("NULL", "text"))
+    found, expected = (Counter(score_documents(scored, each).collect()) for each in (split, whole))
+    assert found == expected and found.total() == scored.count()
+
+
+def test_a_model_refuses_to_score_without_its_rare_contexts(spark):
+    split = train_mixing_model(numbered(spark, [prose(1)]), common_events=10)
+    with pytest.raises(ValueError, match="with_mixing_score"):
+        mixing_score("text", split)
+    with pytest.raises(ValueError, match="with_mixing_score"):
+        pickle.loads(pickle.dumps(split)).bits(Texts.of([prose(1)]))
+
+
+def test_odd_rows_score_the_same_with_rare_contexts_joined(spark, corpus, monkeypatch):
+    expected = Counter(language_model_scores(spark, corpus.folder).collect())
+    train = partial(train_mixing_model, common_events=500)
+    monkeypatch.setattr(queries, "train_mixing_model", train)
+    assert Counter(language_model_scores(spark, corpus.folder).collect()) == expected
+
+
+def test_adding_counts_takes_little_more_than_twice_the_memory_of_their_sum():
+    events = np.unique(np.random.default_rng(0).integers(0, 1 << 64, 1_000_000, np.uint64))
+    counts = np.arange(len(events))
+    tracemalloc.start()
+    total = bit_models.EventCounts.sum([bit_models.EventCounts(events, counts)] * 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(total.events, events) and np.array_equal(total.counts, 3 * counts)
+    assert peak < 2.5 * (events.nbytes + counts.nbytes)
+
+
 def test_left_out_texts_cost_what_they_do_if_never_counted(spark, monkeypatch):
     monkeypatch.setattr(context_counts, "_EVENTS_HELD", 100)
     texts = [prose(seed, 100) for seed in range(12)]
