@@ -66,6 +66,13 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def run_totals(starts: np.ndarray, counts: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """The places of some :func:`run_starts`, and each run's sum of ``counts``, else its length."""
+    edges = np.flatnonzero(np.append(starts, True))
+    before = edges if counts is None else gather(offsets_of(counts), edges)
+    return edges[:-1], before[1:] - before[:-1]
+
+
 def sorted_repeats(hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order that brings each run's equal hashes together, and which then repeat the last."""
     keys = combine(hashes, owners(lengths))

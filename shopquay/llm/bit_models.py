@@ -6,6 +6,7 @@ import heapq
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ from shopquay.llm.arrays import (
     ranges,
     run_lengths,
     run_starts,
+    run_totals,
     steps_since,
 )
 from shopquay.llm.texts import Texts
@@ -31,11 +33,12 @@ PART_BYTES = 1 << 16
 _STRETCH_BYTES = 1 << 17
 _LOOKED_UP_AT_ONCE = 1 << 15
 _EVENTS_AT_ONCE = 1 << 16
+_SHORTCUTS_AT_ONCE = 1 << 13
 # Common events are found through at most this many bits of their hash, all others by binary search.
 _SHORTCUT_BITS = 20
-# A shortcut is two 64-bit words: the logits of up to eight decisions, and their event.
-_SHORTCUT_LOGITS = 8
-_SHORTCUT_BYTES = 16
+# Decisions are looked up in packs of this many: a byte for each, in one 64-bit number.
+PACK = 8
+_FIRST_OF_PACK = (0xFF * np.tri(PACK + 1, PACK, -1, np.uint8)).view(np.uint64).ravel()
 
 BIT_PSEUDO_COUNT = 0.3
 # Logits are stored in one byte each, in steps of this size, so that the table stays in the cache.
@@ -43,6 +46,9 @@ LOGIT_STEP = np.float32(1 / 12)
 # A match's logit, in those steps, for the outcome it expects. After it has erred it says nothing.
 MATCH_LOGIT = 24
 _NO_MATCH = -1
+# Its logits for what really comes in a pack, by the decisions it gets right, from no match on.
+_MATCH_PACKS = MATCH_LOGIT * (np.tri(PACK + 2, PACK, -2) - np.eye(PACK + 2, PACK, -1))
+_MATCH_PACKS = _MATCH_PACKS.astype(np.int8).view(np.uint64).ravel()
 
 # The mixer's gate for each number of bytes that the match has got right in a row; 0 without one.
 GATE_OF_STREAK = np.repeat(np.int8([1, 2, 3]), [3, 12, 1])
@@ -104,6 +110,19 @@ class ByteCode:
         places += np.arange(len(byte))
         return offsets, byte, gather(self.nodes, places), gather(self.signs, places)
 
+    def later_packs(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each pack of decisions that is not its byte's first: the byte, and its number."""
+        long = np.flatnonzero(gather(self.lengths, pairs) > PACK)
+        more = (self.lengths[pairs[long]] - 1) // PACK
+        return long.repeat(more), ranges(1, more).astype(np.int8)
+
+    @cached_property
+    def sign_packs(self) -> np.ndarray:
+        """By the pack's number and the pair: its outcomes, and 0 after the byte's last one."""
+        skipped = np.arange(0, self.lengths.max(), PACK)[:, None]
+        packs = _packs_at(self.signs.astype(np.int8), self.starts + skipped)
+        return packs & _FIRST_OF_PACK.take(self.lengths - skipped, mode="clip")
+
     def pairs_of(self, events: np.ndarray) -> np.ndarray:
         """The last byte and the byte of each event."""
         return self.ranked[events.astype(np.uint16)]
@@ -123,6 +142,12 @@ class EventCounts(NamedTuple):
     events: np.ndarray
     counts: np.ndarray
 
+    @classmethod
+    def of_runs(cls, events: np.ndarray, counts: np.ndarray | None = None) -> EventCounts:
+        """Each run of equal ``events`` once, with the sum of its ``counts``, or else its length."""
+        firsts, totals = run_totals(run_starts(events), counts)
+        return cls(gather(events, firsts), totals)
+
     @classmethod
     def sum(cls, parts: Sequence[EventCounts]) -> EventCounts:
         """The counts of all ``parts`` together, added up one small range of events at a time."""
@@ -132,14 +157,11 @@ class EventCounts(NamedTuple):
         for pieces in zip(*(part._by_range(bits) for part in parts), strict=True):
             events, counts = map(np.concatenate, zip(*pieces, strict=True))
             order = events.argsort(kind="stable")
-            events = gather(events, order)
-            lasts = np.flatnonzero(np.roll(run_starts(events), -1))
-            running = gather(gather(counts, order).cumsum(), lasts)
-            sums.append((gather(events, lasts), np.diff(running, prepend=0)))
+            sums.append(cls.of_runs(gather(events, order), gather(counts, order)))
         return cls(*map(np.concatenate, zip(*sums, strict=True)))
 
     def _by_range(self, bits: int) -> Iterator[EventCounts]:
-        for low, high in pairwise(_range_edges(self.events, bits).tolist()):
+        for low, high in pairwise(range_edges(self.events, bits).tolist()):
             yield EventCounts(self.events[low:high], self.counts[low:high])
 
     def besides(self, own: EventCounts) -> EventCounts:
@@ -182,7 +204,8 @@ class ContextTable:
     """The counted ``events`` of whole contexts, and where the ``logits`` of each one start.
 
     No two contexts share their counts. ``edges`` cut the events into ranges by their leading bits,
-    and a ``further`` table may hold contexts that this one lacks.
+    and a ``further`` table may hold contexts that this one lacks. Each of the ``shortcuts`` is the
+    only pack of logits of a common event, and then that event.
     """
 
     events: np.ndarray
@@ -197,8 +220,8 @@ class ContextTable:
         cls, code: ByteCode, events: np.ndarray, sizes: np.ndarray, logits: np.ndarray
     ) -> ContextTable:
         """The table for the ``events``, ``sizes`` and ``logits`` of some :class:`EventCounts`."""
-        bits = min((len(events) + 1).bit_length(), _SHORTCUT_BITS)
-        edges = _range_edges(events, bits)
+        bits = min((len(events) | 0xFF).bit_length(), _SHORTCUT_BITS)
+        edges = range_edges(events, bits)
         if not len(events):
             events, sizes, logits = np.uint64([0]), np.uint8([0]), np.zeros(_WORD_BITS, np.int8)
         lengths = code.lengths.astype(np.uint8)[code.ranked][events.astype(np.uint16)]
@@ -208,15 +231,15 @@ class ContextTable:
         shortcuts = np.zeros((1 << bits, 2), np.uint64)
         # An empty shortcut must name an event that does not lead to it.
         shortcuts[0, 1] = 1
-        sizes = sizes * (lengths <= _SHORTCUT_LOGITS)
+        sizes = sizes * (lengths <= PACK)
         least = 1
         while np.count_nonzero(sizes >= least) > 2 * len(shortcuts):
             least += 1
-        common = np.flatnonzero(sizes >= least)
-        common = common[sizes[common].argsort(kind="stable")]
-        for some in np.array_split(common, 1 + len(common) // _EVENTS_AT_ONCE):
-            own = gather(logits, starts[some, None] + np.arange(_SHORTCUT_LOGITS)).view(np.uint64)
-            shortcuts[_shortcut(events[some], bits)] = np.hstack([own, events[some, None]])
+        for size in range(least, int(sizes.max()) + 1):
+            common = np.flatnonzero(sizes == size)
+            for some in np.array_split(common, 1 + len(common) // _EVENTS_AT_ONCE):
+                own = _packs_at(logits, starts[some].astype(np.intp))
+                shortcuts[_shortcut(events[some], bits)] = np.column_stack([own, events[some]])
         return cls(events, starts, logits, edges, shortcuts)
 
     @property
@@ -230,39 +253,39 @@ class ContextTable:
         held = (gather(self.events, beside) >> 8 == events[rare] >> 8) & (beside < self.edges[-1])
         return rare[~held.any(0)]
 
-    def spell_out(self, code: ByteCode, events: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each row of ``events``, the logits of their decisions, which begin at ``offsets``."""
-        places = _filled_ranges(_SHORTCUT_BYTES * np.arange(events.shape[1]), offsets)
-        logits = np.empty((len(events), offsets[-1]), np.int8)
-        missed = np.empty(events.shape, bool)
-        for own, own_logits, own_missed in zip(events, logits, missed, strict=True):
-            found = self._shortcuts_of(own)
-            found.view(np.int8).take(places, out=own_logits, mode="clip")
-            np.not_equal(found[:, 1], own, out=own_missed)
-        rows, rare = np.divmod(np.flatnonzero(missed), events.shape[1])
-        places = ranges(rows * offsets[-1] + offsets[rare], offsets[rare + 1] - offsets[rare])
-        logits.reshape(-1)[places] = self._searched(code, events[rows, rare])
-        return logits
+    def packs(self, code: ByteCode, events: np.ndarray, skipped: np.ndarray) -> np.ndarray:
+        """For each row of ``events``, the packs of logits that follow the ``skipped`` decisions."""
+        packs, missed = np.empty(events.size, np.uint64), np.empty(events.size, bool)
+        for start in range(0, events.size, _SHORTCUTS_AT_ONCE):
+            some = slice(start, start + _SHORTCUTS_AT_ONCE)
+            wanted = events.ravel()[some]
+            packs[some], found = self._shortcuts_of(wanted).T
+            np.not_equal(found, wanted, out=missed[some])
+        rare = np.flatnonzero(missed)
+        packs[rare] = self._searched(code, gather(events, rare), skipped.take(rare, mode="wrap"))
+        return packs.reshape(events.shape)
 
     def _shortcuts_of(self, events: np.ndarray) -> np.ndarray:
         return self.shortcuts.take(_shortcut(events, self._bits), axis=0, mode="clip")
 
-    def _searched(self, code: ByteCode, events: np.ndarray) -> np.ndarray:
-        """The logits of the decisions of ``events``; 0 for a decision that was never counted.
+    def _searched(self, code: ByteCode, events: np.ndarray, skipped: np.ndarray) -> np.ndarray:
+        """The :meth:`packs` of any ``events``, with 0 for a decision that was never counted.
 
         An event that was never counted follows the nearest of its context until their ways part.
         """
-        pairs, beside = code.pairs_of(events), self._beside(events)
-        places, lengths = beside[1], gather(code.lengths, pairs)
+        beside = self._beside(events)
+        places, known = beside[1], np.full(len(events), PACK)
         new = np.flatnonzero(gather(self.events, places) != events)
         nearest = gather(self.events, beside[:, new])
-        shared = code.shared_decisions(pairs[new], code.pairs_of(nearest))
+        shared = code.shared_decisions(code.pairs_of(events[new]), code.pairs_of(nearest))
         shared = (shared + 1) * (nearest >> 8 == events[new] >> 8)
         places[new] = beside[shared.argmax(0), new]
-        offsets, unknown = offsets_of(lengths), np.maximum(lengths[new] - shared.max(0), 0)
-        logits = gather(self.logits, _filled_ranges(gather(self.starts, places), offsets))
-        logits[ranges(offsets[new + 1] - unknown, unknown)] = 0
-        return logits if self.further is None else logits + self.further._searched(code, events)
+        known[new] = shared.max(0) - skipped[new]
+        packs = _packs_at(self.logits, gather(self.starts, places).astype(np.intp) + skipped)
+        packs &= _FIRST_OF_PACK.take(known, mode="clip")
+        if self.further is not None:
+            packs |= self.further._searched(code, events, skipped)
+        return packs
 
     def _beside(self, events: np.ndarray) -> np.ndarray:
         """Two rows of places in the table: the last below each event, and the one after that."""
@@ -312,21 +335,23 @@ class Stretch:
     def predictions(self, code: ByteCode, table: ContextTable) -> Iterator[Predictions]:
         """Look every decision up in the ``table``, and ask the text's own earlier bytes.
 
-        The first steps of all texts come together, then their second steps, and so on.
+        All first steps come before the second ones, for as many texts at once as fit the cache.
         """
         foreseen, matched, match_gates = self.foreseen(code)
-        order, edges, steps, gates, texts = self._runs(matched, match_gates)
-        step_runs = steps.searchsorted(np.arange(steps[-1] + 2))
-        for first, last in portions(edges[step_runs], _LOOKED_UP_AT_ONCE):
-            begin, end = edges[step_runs[[first, last]]]
-            places = order[begin:end]
-            own = (gather(row, places) for row in (*self.surroundings(), foreseen))
-            offsets, logits, signs = look_up(code, table, *own)
-            for low, high in pairwise(step_runs[first : last + 1].tolist()):
-                bounds = offsets[edges[low : high + 1] - begin]
+        order, numbers, edges, steps, texts, gates = self._runs(code, matched, match_gates)
+        # A text's step is never cut, since the mixer learns only after all of it.
+        cuts = np.append(np.flatnonzero(run_starts(steps) | run_starts(texts)), len(steps))
+        step_runs = np.flatnonzero(run_starts(steps)).tolist()
+        for portion in portions(edges[cuts], _LOOKED_UP_AT_ONCE):
+            first, last = cuts[list(portion)].tolist()
+            packs = slice(edges[first], edges[last])
+            own = (gather(row, order[packs]) for row in (*self.surroundings(), foreseen))
+            places, logits, signs = look_up(code, table, *own, numbers[packs])
+            for low, high in pairwise([first, *(n for n in step_runs if first < n < last), last]):
+                bounds = places.searchsorted(PACK * (edges[low : high + 1] - packs.start))
                 now, runs = slice(bounds[0], bounds[-1]), slice(low, high)
-                said, sizes = logits[:, now].astype(np.float32), bounds[1:] - bounds[:-1]
-                yield Predictions(said, signs[now], sizes, texts[runs], gates[runs])
+                sizes = bounds[1:] - bounds[:-1]
+                yield Predictions(logits[:, now], signs[now], sizes, texts[runs], gates[runs])
 
     def foreseen(self, code: ByteCode) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """How many decisions of each byte a match gets right; the matched bytes; their gates."""
@@ -335,16 +360,27 @@ class Stretch:
         foreseen[matched] = code.shared_decisions(gather(self.pairs, matched), expected)
         return foreseen, matched, gates
 
-    def _runs(self, matched: np.ndarray, gates: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The bytes ordered by step, gate and text; the edges of the runs; and those three keys."""
+    def _runs(
+        self, code: ByteCode, matched: np.ndarray, gates: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Each pack's byte and number, by step, text and gate; the runs' edges; and those keys."""
         step_lengths = np.diff(np.minimum(_step_edges(self.lengths.max()), self.lengths[:, None]))
-        shape = (step_lengths.shape[1], len(UNTRAINED_WEIGHTS), len(self.lengths))
-        numbers = np.arange(math.prod(shape), dtype=np.min_scalar_type(math.prod(shape)))
-        runs = numbers.reshape(shape)[:, 0].T.repeat(step_lengths.ravel())
-        runs[matched] += gates.astype(runs.dtype) * len(self.lengths)
-        order = runs.argsort(kind="stable")
-        starts = np.flatnonzero(run_starts(gather(runs, order)))
-        return order, np.append(starts, len(order)), *np.unravel_index(runs[order[starts]], shape)
+        shape = (step_lengths.shape[1], len(self.lengths), len(UNTRAINED_WEIGHTS))
+        bits = len(self.symbols).bit_length()
+        runs = np.arange(math.prod(shape), dtype=np.min_scalar_type(math.prod(shape) << bits))
+        keyed = runs.reshape(shape)[..., 0].T.repeat(step_lengths.ravel())
+        keyed[matched] += gates.astype(keyed.dtype)
+        keyed <<= bits
+        keyed |= np.arange(len(keyed), dtype=keyed.dtype)
+        long, later = code.later_packs(self.pairs)
+        packs = np.concatenate([keyed, keyed[long]])
+        packs.sort()
+        order, numbers = (packs & (1 << bits) - 1).astype(np.intp), np.zeros(len(packs), np.int8)
+        numbers[packs.searchsorted(keyed[long]) + later] = later
+        packs >>= bits
+        starts = np.flatnonzero(run_starts(packs))
+        keys = np.unravel_index(packs[starts].astype(np.intp), shape)
+        return order, numbers, np.append(starts, len(order)), *keys
 
     def _matches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The bytes whose last eight were seen before, the pair that then came, and the gate."""
@@ -456,15 +492,22 @@ def look_up(
     last_eight: np.ndarray,
     word_bytes: np.ndarray,
     foreseen: np.ndarray,
+    numbers: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each byte's decisions begin, a row of logits for each predictor, and the outcomes."""
-    offsets = offsets_of(gather(code.lengths, pairs))
-    signs = gather(code.signs, _filled_ranges(gather(code.starts, pairs), offsets))
-    events = events_of(code, pairs, last_eight, word_bytes)
-    logits = np.zeros((len(events) + 1, len(signs)), np.int8)
-    logits[:-1] = table.spell_out(code, events, offsets)
-    _add_match_logits(logits[-1], foreseen, offsets, signs)
-    return offsets, logits, signs
+    """The decisions in the pack of each byte that ``numbers`` names.
+
+    Returns their places among all packs' slots, a row of logits for each predictor, and outcomes.
+    """
+    skipped = PACK * numbers
+    counted = table.packs(code, events_of(code, pairs, last_eight, word_bytes), skipped)
+    verdicts = _MATCH_PACKS.take(foreseen - skipped - _NO_MATCH, mode="clip")
+    slots = gather(code.sign_packs, numbers.astype(np.intp) << 16 | pairs).view(np.int8)
+    places = np.flatnonzero(slots != 0)
+    signs, logits = gather(slots, places), np.empty((len(counted) + 1, len(places)), np.int8)
+    for packs, row in zip((*counted, verdicts), logits, strict=True):
+        packs.view(np.int8).take(places, out=row, mode="clip")
+    logits[-1] *= signs
+    return places, logits, signs
 
 
 def count_pairs(texts: Texts) -> np.ndarray:
@@ -477,16 +520,19 @@ def count_pairs(texts: Texts) -> np.ndarray:
 
 def count_events(texts: Texts, code: ByteCode) -> EventCounts:
     """Count every byte of ``texts`` in each of its contexts."""
-    events, done = np.empty((3, texts.offsets[-1]), np.uint64), 0
+    events, done = np.empty(3 * texts.offsets[-1], np.uint64), 0
     for stretch in stretches(texts):
-        events_of(code, *stretch.surroundings(), out=events[:, done : done + len(stretch.symbols)])
-        done += len(stretch.symbols)
-    counted = []
-    for row in events:
-        row.sort()
-        firsts = np.flatnonzero(run_starts(row))
-        counted.append(EventCounts(gather(row, firsts), np.diff(firsts, append=len(row))))
-    return EventCounts.sum(counted)
+        own = events[done : done + 3 * len(stretch.symbols)]
+        events_of(code, *stretch.surroundings(), out=own.reshape(3, -1))
+        done += len(own)
+    events.sort()
+    return EventCounts.of_runs(events)
+
+
+def range_edges(events: np.ndarray, bits: int) -> np.ndarray:
+    """Where the sorted ``events`` with each value of their leading ``bits`` begin, and the end."""
+    firsts = np.arange(1 << bits, dtype=np.uint64) << 64 - bits
+    return np.append(events.searchsorted(firsts), len(events))
 
 
 @dataclass
@@ -516,23 +562,32 @@ class Mixer:
         return sum(map(self._step, steps))
 
     def _step(self, step: Predictions) -> np.ndarray:
-        logits, signs, sizes, texts, gates = step
+        (logits, signs), (sizes, texts, gates) = map(np.float32, step[:2]), step[2:]
         (text_count, cell_count), starts = self.corrections.shape, sizes.cumsum() - sizes
         weights = self.weights[texts, gates].T
-        mixed = np.einsum("ij,ij->j", (LOGIT_STEP * weights).repeat(sizes, axis=1), logits)
+        spread = (LOGIT_STEP * weights).repeat(sizes, axis=1)
+        spread *= logits
+        # The rows are used again once they are added up, which keeps a step in the cache.
+        mixed, odds_for, missed, errors = spread
+        for weighted in spread[1:]:
+            mixed += weighted
         mixed.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=mixed)
-        cells = (mixed + LOGIT_LIMIT).astype(np.intp)
+        cells = np.add(mixed, LOGIT_LIMIT, out=errors).astype(np.intp)
         cells += (cell_count * texts).repeat(sizes)
-        odds_for = np.exp(signs * (mixed + gather(self.corrections, cells)))
-        missed = 1 / (1 + odds_for)
-
-        errors = signs * missed
-        slopes = LOGIT_STEP * np.add.reduceat(logits * errors, starts, axis=1)
+        mixed += self.corrections.take(cells, out=errors, mode="clip")
+        mixed *= signs
+        np.exp(mixed, out=odds_for)
+        np.divide(1, np.add(1, odds_for, out=missed), out=missed)
+        odds_for *= missed
+        run_logs = np.add.reduceat(np.log(odds_for, out=mixed), starts)
+
+        np.multiply(signs, missed, out=errors)
+        logits *= errors
+        slopes = LOGIT_STEP * np.add.reduceat(logits, starts, axis=1)
         self.weights[texts, gates] = (weights + MIXER_RATE / (sizes + DAMPING_BITS) * slopes).T
         cell_errors = np.bincount(cells, errors, self.corrections.size).reshape(text_count, -1)
         rates = REFINER_RATE / (np.bincount(texts, sizes, text_count) + DAMPING_BITS)
         self.corrections += rates[:, None] * cell_errors
-        run_logs = np.add.reduceat(np.log(odds_for * missed), starts)
         return np.bincount(texts, run_logs, text_count) / -math.log(2)
 
 
@@ -543,34 +598,16 @@ def _symbols(texts: Texts) -> np.ndarray:
 
 
 def _shortcut(events: np.ndarray, bits: int) -> np.ndarray:
-    return (events * GOLDEN >> 64 - bits).view(np.int64)
-
-
-def _range_edges(events: np.ndarray, bits: int) -> np.ndarray:
-    """Where the sorted ``events`` with each value of their leading ``bits`` begin, and the end."""
-    firsts = np.arange(1 << bits, dtype=np.uint64) << 64 - bits
-    return np.append(events.searchsorted(firsts), len(events))
+    """Places of 8 or more ``bits``. Those of one context lie close together, for the cache."""
+    places = events >> 64 - bits
+    places ^= events & 0xFF
+    return places.view(np.int64)
 
 
-def _filled_ranges(starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A faster :func:`ranges` for runs at ``offsets`` of which none is empty."""
-    steps, jumps = np.ones(offsets[-1], np.intp), starts - offsets[:-1]
-    steps[:1] = jumps[:1]
-    steps[offsets[1:-1]] = jumps[1:] - jumps[:-1] + 1
-    return steps.cumsum(out=steps)
-
-
-def _add_match_logits(
-    logits: np.ndarray, foreseen: np.ndarray, offsets: np.ndarray, signs: np.ndarray
-) -> None:
-    """A match is right about a byte's first ``foreseen`` decisions, and wrong about the next."""
-    matched = np.flatnonzero(foreseen != _NO_MATCH)
-    starts, foreseen = gather(offsets, matched), gather(foreseen, matched)
-    lengths = gather(offsets[1:], matched) - starts
-    right = ranges(starts, np.minimum(foreseen, lengths))
-    wrong = (starts + foreseen)[foreseen < lengths]
-    logits[right] = MATCH_LOGIT * gather(signs, right).astype(np.int8)
-    logits[wrong] = -MATCH_LOGIT * gather(signs, wrong).astype(np.int8)
+def _packs_at(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The pack of one-byte ``values`` from each of ``starts`` on."""
+    slots = [values.take(starts + slot, mode="clip") for slot in range(PACK)]
+    return np.stack(slots, axis=-1).view(np.uint64)[..., 0]
 
 
 def _step_edges(length: int) -> list[int]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from functools import cached_property
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, starmap
 from operator import itemgetter
 
 import numpy as np
@@ -19,11 +19,19 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopquay.llm.arrays import offsets_of, run_starts
-from shopquay.llm.bit_models import ByteCode, ContextTable, EventCounts, count_events, stretches
-from shopquay.llm.tasks import Batches, accumulate, map_batches, map_texts
+from shopquay.llm.arrays import gather, offsets_of, run_starts
+from shopquay.llm.bit_models import (
+    ByteCode,
+    ContextTable,
+    EventCounts,
+    count_events,
+    range_edges,
+    stretches,
+)
+from shopquay.llm.byte_counts import BLOCK, ByteCounts, count_bytes, read_blocks
+from shopquay.llm.tasks import Batches, accumulate, map_arrays, map_batches, map_texts
 from shopquay.llm.texts import Texts, slabs
-from shopquay.workspace import Scratch, materialize
+from shopquay.workspace import Scratch
 
 # The most events that a process loads. Each takes about 16 bytes.
 COMMON_EVENTS = 1 << 23
@@ -33,6 +41,8 @@ _ROW = "_text_row"
 _RARE_TYPE = "array<struct<context bigint, events binary, logits binary>>"
 _COUNT_DIGITS = 64
 _SHARD_BITS = 10
+_SHARDS_AT_ONCE = 32
+_PAGE_BYTES = 1 << 16
 _COUNTED_AT_ONCE = 1 << 20
 # A task passes its counts on and starts anew when it holds this many different events.
 _EVENTS_HELD = 1 << 21
@@ -62,22 +72,29 @@ class StoredTable:
     @cached_property
     def _table(self) -> ContextTable:
         kinds = {"events": np.uint64, "sizes": np.uint8, self._column: np.int8}
-        return ContextTable.of(self._code, *(self._joined(n).view(k) for n, k in kinds.items()))
+        table = ContextTable.of(self._code, *(self._joined(n).view(k) for n, k in kinds.items()))
+        # The allocators would otherwise keep what counting and loading freed, beside the table.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return table
 
     @property
     def logits(self) -> np.ndarray:
         """The logits of all events in common contexts."""
         return self._table.logits
 
-    def spell_out(self, code: ByteCode, events: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """See :meth:`ContextTable.spell_out`. The table must be ``whole``."""
+    def packs(self, code: ByteCode, events: np.ndarray, skipped: np.ndarray) -> np.ndarray:
+        """See :meth:`ContextTable.packs`. The table must be ``whole``."""
         _require_whole(self)
-        return self._table.spell_out(code, events, offsets)
+        return self._table.packs(code, events, skipped)
 
     def rare_contexts_by_row(self, numbered: DataFrame) -> DataFrame:
-        """The number and the ``RARE`` column of each row whose ``text`` has a rare context."""
-        shared = numbered.sparkSession.sparkContext.broadcast(self)
-        listed = map_texts(lambda texts: shared.value._lacking(texts), "text", pa.list_(pa.int64()))
+        """The number and the ``RARE`` column of each row whose text or block has a rare context."""
+        shared, kind = numbered.sparkSession.sparkContext.broadcast(self), pa.list_(pa.int64())
+        if BLOCK in numbered.columns:
+            listed = map_arrays(lambda blocks: shared.value._lacking_in(blocks), F.col(BLOCK), kind)
+        else:
+            listed = map_texts(lambda texts: shared.value._lacking(texts), "text", kind)
         # An inner generator would make Spark add a filter that lists the contexts a second time.
         wanted = numbered.select(_ROW, F.explode_outer(listed).alias("context"))
         rare = self._rare.select("context", "events", F.col(self._column).alias("logits"))
@@ -110,6 +127,12 @@ class StoredTable:
         offsets = owner[order].searchsorted(np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(offsets, contexts[order])
 
+    def _lacking_in(self, blocks: pa.Array) -> pa.Array:
+        """Like :meth:`_lacking`, for each block of counted bytes."""
+        listed = (ByteCounts.of([block]).events(self._code).ravel() for block in blocks.to_pylist())
+        contexts = (np.sort(own[self._table.lacking(own)] >> 8).view(np.int64) for own in listed)
+        return pa.array([own[run_starts(own)] for own in contexts], pa.list_(pa.int64()))
+
     def _joined(self, column: str) -> np.ndarray:
         """The bytes of all shards in order. Reading them twice saves holding them twice."""
         lengths = np.zeros(1 << _SHARD_BITS, np.int64)
@@ -123,7 +146,7 @@ class StoredTable:
 
     def _pieces(self, column: str) -> Iterator[tuple[int, bytes]]:
         for name in self._names:
-            with pq.ParquetFile(SparkFiles.get(name)) as file:
+            with pq.ParquetFile(SparkFiles.get(name), buffer_size=_PAGE_BYTES) as file:
                 for batch in file.iter_batches(8, columns=["shard", column], use_threads=False):
                     yield from zip(*batch.to_pydict().values(), strict=True)
 
@@ -133,18 +156,23 @@ def count_contexts(texts: DataFrame, code: ByteCode) -> DataFrame:
 
     :func:`context_table` adds those rows up. Doing so here would chain two Python steps in a task
     and double the executor's workers, each of which later loads the common contexts.
+
+    The ``texts`` may come as their :func:`~shopquay.llm.byte_counts.count_bytes`.
     """
 
     def count(batches: Batches) -> Batches:
-        parts = (part for batch in batches for part in _counted(batch["text"], code))
+        parts = (_events_in(part, code) for batch in batches for part in read_blocks(batch[BLOCK]))
         for events, counts in _sums(parts, _EVENTS_HELD):
-            shards = (events >> 64 - _SHARD_BITS).view(np.int64)
-            edges = shards.searchsorted(np.arange((1 << _SHARD_BITS) + 1))
-            for shard, (low, high) in enumerate(pairwise(edges)):
-                if low < high:
-                    yield _packed(shard, events=events[low:high], counts=counts[low:high])
+            edges = pairwise(range_edges(events, _SHARD_BITS).tolist())
+            rows = [
+                {"shard": shard, "events": events[own].tobytes(), "counts": _narrow(counts[own])}
+                for shard, own in enumerate(starmap(slice, edges))
+                if own.start < own.stop
+            ]
+            yield from pa.Table.from_pylist(rows).to_batches(_SHARDS_AT_ONCE)
 
-    return map_batches(texts, count, _SCHEMA).repartition("shard").sortWithinPartitions("shard")
+    blocks = count_bytes(texts, code, Scratch(texts.sparkSession, "byte-counts"))
+    return map_batches(blocks, count, _SCHEMA).repartition("shard").sortWithinPartitions("shard")
 
 
 def context_table(
@@ -174,7 +202,7 @@ def context_table(
             yield _packed(shard, events=part.events, logits=logits, one_out=one_out, **sizes)
 
     schema = f"shard bigint, {_LOGITS}, sizes binary, context_sizes binary"
-    common, rare = materialize(map_batches(counted, spell_out, schema), "context-logits"), None
+    common, rare = _stored(map_batches(counted, spell_out, schema), "context-logits"), None
     shared.unpersist()
     if (common.agg(F.sum(F.octet_length("sizes"))).first()[0] or 0) > common_events:
         common, rare = _split(common, code, _least_common_size(common, common_events))
@@ -190,6 +218,7 @@ def with_rare_contexts(
     """All ``rows`` with the column ``RARE``: what their ``text`` needs beyond the common contexts.
 
     If the ``table`` has rare contexts, the rows are numbered in ``scratch`` and shuffled once.
+    Rows may have a ``BLOCK`` of counted bytes in place of a text.
     """
     if _is_whole(table):
         return rows.withColumn(RARE, no_rare_contexts(table))
@@ -254,7 +283,13 @@ def _split(shards: DataFrame, code: ByteCode, least_size: int) -> tuple[DataFram
 
     common = map_batches(shards, by_shard, f"shard bigint, {_LOGITS}, sizes binary")
     rare = map_batches(shards, by_context, f"context bigint, {_LOGITS}")
-    return materialize(common, "common-contexts"), rare
+    return _stored(common, "common-contexts"), rare
+
+
+def _stored(shards: DataFrame, label: str) -> DataFrame:
+    """The ``shards`` in small pages, so that writing and loading them needs no large buffers."""
+    pages = {"parquet.page.size": _PAGE_BYTES, "parquet.page.size.row.check.min": 1}
+    return Scratch(shards.sparkSession, label).save(shards, pages)
 
 
 def _cut(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -267,13 +302,20 @@ def _counted(strings: pa.Array, code: ByteCode) -> Iterator[EventCounts]:
     return (count_events(slab, code) for slab in slabs(strings, _COUNTED_AT_ONCE))
 
 
+def _events_in(counted: ByteCounts, code: ByteCode) -> EventCounts:
+    events = counted.events(code)
+    order = events.argsort(axis=None)
+    counts = gather(np.tile(counted.counts, len(events)), order)
+    return EventCounts.of_runs(gather(events, order), counts)
+
+
 def _sums(parts: Iterable[EventCounts], held: float = np.inf) -> Iterator[EventCounts]:
     """Add ``parts`` up, and begin another sum whenever one has reached ``held`` events."""
     total, waiting, size = EventCounts.sum([]), [], 0
     for part in parts:
         waiting.append(part)
         size += len(part.events)
-        if 2 * size > len(total.events):
+        if size > len(total.events):
             total, waiting, size = EventCounts.sum([total, *waiting]), [], 0
         if len(total.events) >= held:
             yield total
@@ -285,7 +327,13 @@ def _packed(shard: int, **arrays: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"shard": [shard]} | {n: [a.tobytes()] for n, a in arrays.items()})
 
 
+def _narrow(counts: np.ndarray) -> bytes:
+    """The ``counts`` in the smallest signed type that holds them."""
+    return counts.astype(np.min_scalar_type(-counts.max() - 1)).tobytes()
+
+
 def _unpacked(batches: Batches) -> Iterator[tuple[int, EventCounts]]:
     for batch in batches:
         for shard, events, counts in zip(*batch.to_pydict().values(), strict=True):
-            yield shard, EventCounts(np.frombuffer(events, "u8"), np.frombuffer(counts, "i8"))
+            narrow = f"i{8 * len(counts) // len(events)}"
+            yield shard, EventCounts(np.frombuffer(events, "u8"), np.frombuffer(counts, narrow))

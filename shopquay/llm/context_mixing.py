@@ -24,6 +24,7 @@ from shopquay.llm.bit_models import (
     count_pairs,
     stretches,
 )
+from shopquay.llm.byte_counts import count_bytes
 from shopquay.llm.context_counts import (
     COMMON_EVENTS,
     RARE,
@@ -71,9 +72,10 @@ class MixingModel:
 def train_mixing_model(documents: DataFrame, common_events: int = COMMON_EVENTS) -> MixingModel:
     """Learn from every bit of every ``text``. The model grows with the different contexts.
 
-    The byte code, the counts, and the mixer's starting weights and refiner each take one pass over
-    all whole texts. For the last, each byte's own count is left out, or the mixer would learn to
-    trust rare contexts too much. Null texts are empty. With no texts a new byte costs 8 bits.
+    One pass over all whole texts fits the byte code, and another counts their bytes. Those counts
+    give the contexts' logits, and then the mixer's starting weights and refiner. For the last, each
+    byte's own count is left out, or the mixer would learn to trust rare contexts too much. Null
+    texts are empty. With no texts a new byte costs 8 bits.
 
     No process loads more than ``common_events`` of the model's entries. Scores do not depend on it.
     """
@@ -84,8 +86,10 @@ def train_mixing_model(documents: DataFrame, common_events: int = COMMON_EVENTS)
             total += count_pairs(slab)
 
     code = ByteCode.of(accumulate(texts, count, (256, 256)))
-    table = context_table(count_contexts(texts, code), code, common_events=common_events)
-    tally = tally_decisions(texts, code, table.leaving_one_out())
+    with Scratch(documents.sparkSession, "byte-counts") as scratch:
+        blocks = count_bytes(texts, code, scratch)
+        table = context_table(count_contexts(blocks, code), code, common_events=common_events)
+        tally = tally_decisions(blocks, code, table.leaving_one_out())
     return MixingModel(code, table, fit_mixer(tally))
 
 
@@ -99,14 +103,13 @@ def mixing_score(text: Column | str, model: MixingModel, rare: Column | None = N
     rare = no_rare_contexts(model.table) if rare is None else rare
     shared = SparkSession.active().sparkContext.broadcast(model)
 
-    def score(rows: pa.Array) -> pa.Array:
-        strings, contexts = rows.flatten()
+    def score(strings: pa.Array, contexts: pa.Array) -> pa.Array:
         own = replace(shared.value, table=completed(shared.value.table, contexts))
         bits = np.concatenate([np.zeros(0), *map(own.bits, slabs(strings))])
         fields = [-math.log10(2) * bits, bits / np.diff(Texts(strings).offsets)]
         return pa.StructArray.from_arrays(fields, type=_SCORE)
 
-    return map_arrays(score, F.struct(text_of(text).alias("text"), rare.alias("rare")), _SCORE)
+    return map_arrays(score, text_of(text), _SCORE, rare)
 
 
 def with_mixing_score(documents: DataFrame, model: MixingModel, name: str = "score") -> DataFrame:

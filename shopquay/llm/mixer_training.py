@@ -6,29 +6,25 @@ fixed size and holds whole numbers, so the fit does not depend on the order of t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import islice
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shopquay.llm.arrays import GOLDEN, gather, run_starts
+from shopquay.llm.arrays import gather
 from shopquay.llm.bit_models import (
     LOGIT_LIMIT,
     LOGIT_STEP,
     MATCH_LOGIT,
+    PACK,
     UNTRAINED_WEIGHTS,
     ByteCode,
     ContextTable,
     Mixer,
-    Stretch,
     look_up,
-    stretches,
 )
+from shopquay.llm.byte_counts import BLOCK, ByteCounts, count_bytes, read_blocks
 from shopquay.llm.context_counts import RARE, StoredTable, completed, with_rare_contexts
 from shopquay.llm.tasks import accumulate
-from shopquay.llm.texts import slabs
 from shopquay.workspace import Scratch
 
 # A context's logit is tallied at the nearest multiple of this many steps.
@@ -36,8 +32,8 @@ LEVEL_STEPS = 7
 _TOP_LEVEL = round(127 / LEVEL_STEPS)
 # By gate, the level of each of the three contexts, the side that the match takes, and outcome.
 TALLY_SHAPE = (len(UNTRAINED_WEIGHTS), *[2 * _TOP_LEVEL + 1] * 3, 3, 2)
-_STRETCHES_AT_ONCE = 8
-_TALLIED_AT_ONCE = 1 << 15
+# The tasks count by side before the levels, which keeps the usual case of no match in the cache.
+_SIDES_APART = (TALLY_SHAPE[0], TALLY_SHAPE[-2], *TALLY_SHAPE[1:-2], TALLY_SHAPE[-1])
 # How firmly the fit holds on to the untrained state where it has few decisions to go by.
 _PRIOR_PRECISION = 100.0
 _NEWTON_STEPS = 50
@@ -47,17 +43,23 @@ _TOLERANCE = 1e-5
 def tally_decisions(
     texts: DataFrame, code: ByteCode, table: ContextTable | StoredTable
 ) -> np.ndarray:
-    """Count every decision of every whole ``text`` in an array of ``TALLY_SHAPE``."""
+    """Count every decision of every whole ``text`` in an array of ``TALLY_SHAPE``.
+
+    The ``texts`` may come as their :func:`~shopquay.llm.byte_counts.count_bytes`.
+    """
     shared = texts.sparkSession.sparkContext.broadcast((code, table))
 
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
         own_code, own_table = shared.value
-        _add_decisions(total, batch["text"], own_code, completed(own_table, batch[RARE]))
+        own_table = completed(own_table, batch[RARE])
+        for counted in read_blocks(batch[BLOCK]):
+            _add_decisions(total, counted, own_code, own_table)
 
     with Scratch(texts.sparkSession, "mixer-texts") as scratch:
-        tally = accumulate(with_rare_contexts(texts, table, scratch), add, TALLY_SHAPE)
+        blocks = with_rare_contexts(count_bytes(texts, code, scratch), table, scratch)
+        tally = accumulate(blocks, add, _SIDES_APART)
     shared.unpersist()
-    return tally
+    return np.moveaxis(tally, 1, -2)
 
 
 def fit_mixer(tally: np.ndarray) -> Mixer:
@@ -79,52 +81,19 @@ def fit_mixer(tally: np.ndarray) -> Mixer:
 
 
 def _add_decisions(
-    tally: np.ndarray, strings: pa.Array, code: ByteCode, table: ContextTable
+    tally: np.ndarray, counted: ByteCounts, code: ByteCode, table: ContextTable
 ) -> None:
-    for *described, gates, counts in _different_bytes(strings, code):
-        offsets, logits, signs = look_up(code, table, *described)
-        lengths = np.diff(offsets)
-        levels = (logits[:-1].astype(np.int16) + LEVEL_STEPS // 2) // LEVEL_STEPS + _TOP_LEVEL
-        cells = gates.astype(np.int32).repeat(lengths)
-        places = (*levels, np.sign(logits[-1]) + 1, signs > 0)
-        for size, place in zip(TALLY_SHAPE[1:], places, strict=True):
-            cells *= size
-            cells += place
-        np.add.at(tally.reshape(-1), cells, counts.repeat(lengths))
-
-
-def _different_bytes(strings: pa.Array, code: ByteCode) -> Iterator[list[np.ndarray]]:
-    """The rows of :func:`_described` and counts, so that nearby equal bytes are looked up once."""
-    described = (_described(part, code) for slab in slabs(strings) for part in stretches(slab))
-    while rows := [*map(np.concatenate, zip(*islice(described, _STRETCHES_AT_ONCE), strict=True))]:
-        keyed = rows.pop()
-        place_mask = np.uint64((1 << len(keyed).bit_length()) - 1)
-        keyed &= ~place_mask
-        keyed |= np.arange(len(keyed), dtype=np.uint64)
-        keyed.sort()
-        firsts = np.flatnonzero(run_starts(keyed | place_mask))
-        places = (gather(keyed, firsts) & place_mask).view(np.int64)
-        rows = [*(gather(row, places) for row in rows), np.diff(firsts, append=len(keyed))]
-        for start in range(0, len(places), _TALLIED_AT_ONCE):
-            yield [row[start : start + _TALLIED_AT_ONCE] for row in rows]
-
-
-def _described(stretch: Stretch, code: ByteCode) -> tuple[np.ndarray, ...]:
-    """Rows of each byte's surroundings, what a match foresaw of it, its gate, and their hash."""
-    foreseen, matched, match_gates = stretch.foreseen(code)
-    pairs, last_eight, word_bytes = stretch.surroundings()
-    gates = np.zeros(len(foreseen), np.uint8)
-    gates[matched] = match_gates
-    # The longer of the word and the last four bytes includes the other contexts.
-    hashes = last_eight >> 56 - 8 * np.maximum(word_bytes, 3)
-    hashes *= GOLDEN
-    details = stretch.symbols.astype(np.uint32)
-    for row in (word_bytes, foreseen.view(np.uint8), gates):
-        details <<= 8
-        details |= row
-    hashes ^= details
-    hashes *= GOLDEN
-    return pairs.astype(np.uint16), last_eight, word_bytes, foreseen, gates, hashes
+    long, later = code.later_packs(counted.surroundings()[0])
+    numbers = np.concatenate([np.zeros(len(counted.counts), np.int8), later])
+    packs = ByteCounts(*(np.concatenate([row, row[long]]) for row in counted))
+    places, logits, signs = look_up(code, table, *packs.surroundings(), packs.foreseen, numbers)
+    pack = places // PACK
+    levels = (logits[:-1].astype(np.int16) + LEVEL_STEPS // 2) // LEVEL_STEPS + _TOP_LEVEL
+    cells, sides = gather(packs.gates, pack).astype(np.int32), logits[-1] // MATCH_LOGIT + 1
+    for size, place in zip(_SIDES_APART[1:], (sides, *levels, signs > 0), strict=True):
+        cells *= size
+        cells += place
+    np.add.at(tally.reshape(-1), cells.astype(np.intp), gather(packs.counts, pack))
 
 
 def _likeliest(

@@ -267,6 +267,31 @@ def test_the_mixer_s_tally_holds_every_decision_of_every_text(spark, model):
     assert np.array_equal(tally, expected)
 
 
+def test_training_reads_each_text_twice(spark):
+    texts, reads = [prose(seed, 50) for seed in range(9)], spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    documents = numbered(spark, texts)
+    train_mixing_model(documents.mapInArrow(noted, documents.schema))
+    assert reads.value == 2 * len(texts)
+
+
+def test_bytes_of_very_many_decisions_cost_what_they_do_bit_by_bit():
+    counts = np.zeros((256, 256), int)
+    counts[:, ord("a") : ord("a") + 29] = 1 << np.arange(29)
+    code, training, chorus = ByteCode.of(counts), prose("training", 60), prose("chorus", 8)
+    events = bit_models.count_events(Texts.of([training]), code)
+    table = ContextTable.of(code, events.events, events.sizes(), events.logits(code))
+    texts = ["", prose(1, 20), f"{chorus} a {chorus} b {chorus} 1 {chorus} 2"]
+    expected = [plain_bits(text, training, code) for text in texts]
+    assert code.lengths.max() > 32
+    assert MixingModel(code, table, Mixer()).bits(Texts.of(texts)) == pytest.approx(expected, 2e-3)
+
+
 def test_leaving_one_out_gives_the_logits_of_one_count_less(spark, model):
     texts, code = [prose(1, 20)], model.code
     counted = context_counts.count_contexts(numbered(spark, texts), code)
