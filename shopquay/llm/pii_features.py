personal_data_spans: cut and describe tokens in arrays

Symptom: Finding personal data took 568 CPU seconds per GB over 0.51 GB of documents: Python 552, JVM 14, GC 1.
Evidence: A profile put 87% of the Python time in building tokens. Every token became a Python string, and every different word was described on its own, through a cache that a large vocabulary overflows.
Fix: Token edges now come from array operations on the characters. Ordinary words with the same first letter share one description; only unusual tokens and possible lexicon words are described singly. The tagger still reads every token, with the same features and weights.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 577 -> 252 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 45 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4130 -> 1331 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 97 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 234 -> 188 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -7,16 +7,16 @@ script, or follows a word that announces a secret.
 from __future__ import annotations
 
 import re
-import struct
 import zlib
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 
-from shopquay.llm.arrays import GOLDEN, combine, steps_since
+from shopquay.llm.arrays import GOLDEN, combine, gather, steps_since
 from shopquay.llm.pii_patterns import Span
+from shopquay.llm.pii_tokens import SplitText
 from shopquay.llm.semi_crf import Segments
 
 ENTITY_TOKENS = 16
@@ -54,10 +54,9 @@ LEXICON = {
 }
 _CLASS_NUMBERS = {name: number for number, name in enumerate(LEXICON, 1)}
 _CLASSES = {word: _CLASS_NUMBERS[name] for name, words in LEXICON.items() for word in words.split()}
-_NOT_CUES = [0, *(_CLASS_NUMBERS[name] for name in ("month", "street", "given"))]
+_NOT_CUES = [_CLASS_NUMBERS[name] for name in ("month", "street", "given")]
+_STREET_ENDINGS = ("straße", "strasse")
 
-_TOKEN = re.compile(r"([^\W_]+|[\[(](?:at|dot)[\])]|\S|\n)")
-_SPELLED_OUT = {"at": "@", "dot": "."}
 _WORD, _OPENS, _MARKED, _CAPITAL, _BARRIER = 1, 2, 4, 8, 16
 
 
@@ -65,21 +64,13 @@ class Tokens:
     """All tokens of a text, with a barrier at each end."""
 
     def __init__(self, text: str) -> None:
-        pieces = _TOKEN.split(text)
-        edges = np.fromiter(map(len, pieces), np.int64, len(pieces)).cumsum()
-        self.starts = np.concatenate([[-1], edges[:-1:2], [len(text) + 1]])
-        self.ends = np.concatenate([[-1], edges[1::2], [len(text) + 1]])
-        tokens = pa.array(["\n", *pieces[1::2], "\n"], pa.large_string()).dictionary_encode()
-        described = b"".join([_describe(token[:64]) for token in tokens.dictionary.to_numpy(False)])
-        different = np.frombuffer(described, np.uint64).reshape(len(tokens.dictionary), -1)
-        table = different.T.take(tokens.indices.to_numpy(), axis=1)
-        self._flags, self._classes, self._digits, self._spellings = table[:4]
+        self._split = SplitText(f"\n {text} \n")
+        self.starts, self.ends = self._split.starts - 2, self._split.ends - 2
+        table = _descriptions(self._split)
+        self._flags, self._classes, self._digits = table[:3]
         glued = np.append(False, self.starts[1:] == self.ends[:-1])
-        self._shapes = table[4:] * 2 + glued
-        is_cue = ~np.isin(self._classes, _NOT_CUES)
-        back = steps_since(is_cue)
-        self._cues = self._classes[np.arange(len(back)) - back] * (back < CUE_REACH)
-        self._cue_distances = np.where(self._cues > 0, back, CUE_REACH).astype(np.uint64)
+        self._shapes = table[3:] * 2 + glued
+        self._cues, self._cue_distances = _latest_cues(self._classes)
 
     def block(self, spans: Sequence[Span]) -> None:
         """Keep all candidates clear of ``spans``."""
@@ -99,6 +90,14 @@ class Tokens:
     def _after_secret_cue(self, openers: np.ndarray) -> np.ndarray:
         return self._cues[openers - 1] == _CLASS_NUMBERS["secret"]
 
+    def _stutters(self, tokens: np.ndarray) -> np.ndarray:
+        """Whether each of ``tokens`` is spelled like the next one, whatever their case."""
+        pairs, places = pd.factorize(np.append(tokens, tokens + 1))
+        lowered = map(str.lower, self._split.spellings(places))
+        checksums = np.fromiter(map(zlib.crc32, map(str.encode, lowered)), np.uint32)
+        own, following = checksums[pairs].reshape(2, -1)
+        return own == following
+
     def _segments(self, openers: np.ndarray) -> Segments:
         """Lay the tokens that follow each opener side by side, and sum their traits along them."""
         reach = np.arange(ENTITY_TOKENS)
@@ -124,7 +123,7 @@ class Tokens:
         cue, cue_distance = self._cues[first - 1], self._cue_distances[first - 1]
         beyond = np.minimum(last + 2, len(self._flags) - 1)
         shapes, outlines = self._shapes[1:]
-        stutters = (self._spellings[first] == self._spellings[first + 1]).astype(np.uint64)
+        stutters = self._stutters(openers)[row]
         traits = (
             (size,),
             (exact,),
@@ -154,11 +153,57 @@ class Tokens:
         return Segments(first, last + 1, features.T)
 
 
+def _descriptions(split: SplitText) -> np.ndarray:
+    """What :func:`_describe` says of each token, in one column per token.
+
+    One stand-in serves all plain tokens that have the same first character and no lexical class.
+    """
+    columns, firsts = pd.factorize(gather(split.code_points, split.starts))
+    stand_ins = [first + "xx" if first.isalnum() else first for first in map(chr, firsts.tolist())]
+    initials = np.array([ord(token.lower()[0]) for token in stand_ins], np.uint64)
+    others = np.flatnonzero(~split.plain | _may_have_class(split, gather(initials, columns)))
+    numbers, spellings = pd.factorize(np.array(split.spellings(others), object))
+    columns[others] = len(stand_ins) + numbers
+    different = np.array([_describe(token) for token in (*stand_ins, *spellings)], np.uint64)
+    return different.T.take(columns, axis=1)
+
+
+def _may_have_class(split: SplitText, initials: np.ndarray) -> np.ndarray:
+    """True for every plain token that is in the lexicon or ends like a street, and a few more."""
+    alike = pd.Index(_sketches(split, initials)).isin(_lexicon_sketches())
+    last_but_one, last = (gather(split.code_points, split.ends - back) for back in (2, 1))
+    for ending in _STREET_ENDINGS:
+        alike |= (last_but_one == ord(ending[-2])) & (last == ord(ending[-1]))
+    return alike
+
+
+def _sketches(split: SplitText, initials: np.ndarray) -> np.ndarray:
+    """A hash of each token's lower-case initial, middle letter, last letter and length."""
+    middle = gather(split.code_points, split.starts + split.lengths // 2)
+    last = gather(split.code_points, split.ends - 1)
+    return ((initials * GOLDEN + middle) * GOLDEN + last) * GOLDEN + split.lengths.astype(np.uint64)
+
+
+@cache
+def _lexicon_sketches() -> np.ndarray:
+    words = SplitText(" ".join(_CLASSES))
+    return _sketches(words, words.code_points[words.starts])
+
+
+def _latest_cues(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, the latest cue's class and distance; 0 and ``CUE_REACH`` if none is near."""
+    listed = np.flatnonzero(classes > 0)
+    places = listed[~np.isin(classes[listed], _NOT_CUES)]
+    cues = np.zeros(len(classes) + CUE_REACH, np.uint8)
+    distances = np.full_like(cues, CUE_REACH)
+    for distance in reversed(range(CUE_REACH)):
+        cues[places + distance], distances[places + distance] = classes[places], distance
+    return cues[: len(classes)], distances[: len(classes)]
+
+
 @lru_cache(maxsize=1 << 16)
-def _describe(token: str) -> bytes:
-    """A token's flags, lexical class, digit count, spelling, and shape at three grains, packed."""
-    if len(token) > 1 and token[0] in "[(":
-        token = _SPELLED_OUT[token[1:-1]]
+def _describe(token: str) -> tuple[int, ...]:
+    """A token's flags, lexical class, digit count, and shape at three grains."""
     digits, lower = sum(map(str.isdigit, token)), token.lower()
     if not token.isalnum():
         flags = {"\n": _BARRIER, "@": _MARKED, "+": _OPENS, "(": _OPENS}.get(token, 0)
@@ -176,6 +221,5 @@ def _describe(token: str) -> bytes:
         style = "jumbled" if jumbled else case
         exact = f"{style} {len(token).bit_length()}" if jumbled else style
         flags, shapes = _WORD | _OPENS | _CAPITAL * (case == "capital"), (exact, style, "word")
-    word_class = _CLASSES.get("street" if lower.endswith(("straße", "strasse")) else lower, 0)
-    hashes = map(zlib.crc32, map(str.encode, (lower, *shapes)))
-    return struct.pack("7Q", flags, word_class, digits, *hashes)
+    word_class = _CLASSES.get("street" if lower.endswith(_STREET_ENDINGS) else lower, 0)
+    return flags, word_class, digits, *map(zlib.crc32, map(str.encode, shapes))

@@ -2,7 +2,10 @@
 
 import hashlib
 import re
+import sys
 from collections import Counter
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
@@ -14,6 +17,7 @@ from shopquay.llm import personal_data, pii_features
 from shopquay.llm.personal_data import redact_personal_data, standard_tagger, tagged_spans
 from shopquay.llm.pii_examples import composed_examples
 from shopquay.llm.pii_patterns import pattern_spans
+from shopquay.llm.pii_tokens import SplitText
 from shopquay.llm.queries import personal_data_spans
 from shopquay.llm.semi_crf import Segments, SemiCrf, marginals
 from shopquay.llm.texts import Texts
@@ -23,6 +27,8 @@ from tests.helpers import tuples
 from tests.llm.corpora import LONG_TEXT, numbered
 
 FRAGMENTS = [*"a.@-+ (1é", "a@b.c", "b.c", "0255.", "1.2.3.4", "256", "+1 ", "4111 1111", "1" * 8]
+# Made-up scraps of text: odd letters, digits and spaces, spelled-out signs and overlong words.
+SCRAPS = [*"aA1 \n_@([.éİßẞΣǅ中²½ⓐ\0\x1c\xa0😀", "[at]", "(dot]", "\u212aey", "straße", "x" * 60]
 
 
 def plain_spans(text):
@@ -44,6 +50,15 @@ def plain_spans(text):
     ]
 
 
+def assert_tokens_are_read_one_by_one(text):
+    found = list(re.finditer(r"[^\W_]+|[\[(](at|dot)[\])]|\S|\n", text))
+    spellings = [{"at": "@", "dot": "."}.get(token[1], token[0][:64]) for token in found]
+    split = SplitText(text)
+    assert [*zip(split.starts, split.ends, strict=True)] == [token.span() for token in found]
+    described = pii_features._descriptions(split).T
+    assert np.array_equal(described, [pii_features._describe(token) for token in spellings])
+
+
 def segmentations(start, length):
     """Every way to place entities of one or two tokens and two kinds from ``start`` on."""
     if start >= length:
@@ -63,6 +78,27 @@ def test_long_runs_take_no_quadratic_time():
     assert pattern_spans("a" * 500_000 + " @b.c " + "1" * 500_000 + ".2.3.4") == []
 
 
+@settings(max_examples=1_000)
+@given(st.lists(st.sampled_from(SCRAPS), max_size=12).map("".join))
+def test_odd_tokens_are_cut_and_described_as_if_one_by_one(text):
+    assert_tokens_are_read_one_by_one(f"\n{text}")
+
+
+def test_every_character_and_every_listed_word_is_read_as_if_one_by_one():
+    characters = (c for c in map(chr, range(sys.maxunicode + 1)) if c.isprintable() or c.isspace())
+    assert_tokens_are_read_one_by_one(" ".join(f"A{c} {c}{c}" for c in characters))
+    words = " ".join([*pii_features.LEXICON.values(), "ringstraße", "ringstrasse"])
+    assert_tokens_are_read_one_by_one(f"{words} {words.title()} {words.upper()}")
+
+
+def test_a_large_vocabulary_is_not_described_word_by_word():
+    words = ["".join(letters) for letters in product(ascii_lowercase, repeat=3)]
+    pii_features._describe.cache_clear()
+    tokens = pii_features.Tokens(" ".join([*words, *map(str.title, words)]))
+    assert len(tokens.starts[1:-1]) == 2 * len(words)
+    assert pii_features._describe.cache_info().misses < len(words) / 10
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_decoding_and_marginals_match_enumeration(seed):
     rng = np.random.default_rng(seed)
@@ -161,6 +197,14 @@ def test_every_odd_row_gets_its_spans(spark, corpus):
     assert Counter(rows) == Counter(expected(key) for key, _text in corpus.texts)
 
 
+def test_null_and_repeated_ids_keep_the_spans_of_their_own_texts(spark):
+    named, mailed = "😀\0 see Dr. Watson", "to ann [at] shop [dot] example"
+    spans = {named: [("name", 11, 17, False)], mailed: [("email", 3, 30, False)]}
+    rows = [(None, named), (None, None), (1, named), (1, named), (1, mailed), (2, ""), (3, " \n")]
+    found = personal_data.find_personal_data(from_rows(spark, rows, "doc_id bigint, text string"))
+    assert found.collect() == [(key, spans.get(text, [])) for key, text in rows]
+
+
 def test_redaction_leaves_the_other_odd_rows_as_they_are(corpus):
     before, after = tuples(corpus.documents), tuples(redact_personal_data(corpus.documents))
     changed = [row[0] for row, old in zip(after, before, strict=True) if row != old]
