@@ -4,6 +4,9 @@ Records go to ``<path>/status=<status>/received_date=<UTC date>``. A repeated de
 ``received_at`` as the first, so a batch only has to look for its records among those that landed
 with such times. That needs no state that grows with the topic, and it also makes a replayed or
 half-written batch harmless.
+
+A large batch is shuffled once, into ranges of offsets. That brings a record's deliveries together,
+and since offsets grow with time, it also leaves each task with only a few folders to write to.
 """
 
 from __future__ import annotations
@@ -11,16 +14,17 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shopquay.events.messages import ARRIVAL_ORDER, RECORD_KEY, parse_messages, valid_records
 from shopquay.functions.times import HOUR, instant, micros, period_start, utc_date
-from shopquay.operators.joins import narrow_to_keys
+from shopquay.operators import joins
 from shopquay.quality.landing import LANDED, QUARANTINED
 from shopquay.schemas import EVENT, MESSAGE
+from shopquay.session import parallelism
 from shopquay.sources.files import ParquetFolder
 from shopquay.sources.storage import StoragePath
 from shopquay.streaming.runs import StreamRun
@@ -28,6 +32,14 @@ from shopquay.streaming.runs import StreamRun
 ON_TIME, LATE = "on_time", "late"
 DEFAULT_MAX_DELAY = timedelta(minutes=5)
 
+# A range is sorted twice in one task, by record and by folder, and each sort takes a memory page of
+# up to 64 MB. So a batch that may fit one page is rebalanced between the sorts instead, and a range
+# gets only a fraction of a shuffle partition's rows.
+_SMALL_BATCH_ROWS = 250_000
+_RANGES_PER_PARTITION = 4
+_LEAST_RANGE_ROWS = 30_000
+_HOT_DELIVERIES = 1_000
+
 _ARRIVAL = StructType([MESSAGE[name] for name in ARRIVAL_ORDER])
 _RECORD = StructType([*_ARRIVAL, *EVENT, MESSAGE["payload"], StructField("status", StringType())])
 
@@ -80,22 +92,61 @@ def hourly_lateness(records: DataFrame) -> DataFrame:
 
 def _land_new(batch: DataFrame, path: str, route: Callable[[DataFrame], DataFrame]) -> None:
     """Append what ``route`` makes of the records in ``batch`` that have not landed yet."""
-    records = batch.select(*ARRIVAL_ORDER, "payload").dropDuplicates(list(RECORD_KEY))
+    summary = _summarize(batch)
+    is_small = summary.size <= _SMALL_BATCH_ROWS
     levels = {"status": F.col("status"), "received_date": utc_date("received_at")}
-    folder = ParquetFolder(batch.sparkSession, path, levels)
+    folder = ParquetFolder(batch.sparkSession, path, levels, rebalance=is_small)
+    deliveries = batch.select(*ARRIVAL_ORDER, "payload", F.lit(False).alias("landed"))
     if folder.exists():
-        records = records.join(_landed_around(batch, path), list(RECORD_KEY), "left_anti")
-    folder.append(route(records))
+        # The landed keys go through the same shuffle; a join would move the ranges once more.
+        landed = _landed_around(batch, path, summary).withColumn("landed", F.lit(True))
+        deliveries = deliveries.unionByName(landed, allowMissingColumns=True)
+    records = _one_per_record(deliveries if is_small else _in_offset_ranges(deliveries, summary))
+    folder.append(route(records.where(~F.col("landed")).drop("landed")))
+
+
+def _summarize(batch: DataFrame) -> Row:
+    """A batch's size, its times and days of arrival, and the key hashes of its hot records."""
+    received = F.unix_micros("received_at")
+    commonest = F.call_function("approx_top_k", F.xxhash64(*RECORD_KEY), F.lit(joins.HOT_KEYS))
+    return batch.agg(
+        F.count("*").alias("size"),
+        F.min(received).alias("first"),
+        F.max(received).alias("last"),
+        F.collect_set(utc_date("received_at")).alias("days"),
+        F.filter(commonest, lambda key: key["count"] > _HOT_DELIVERIES)["item"].alias("hot"),
+    ).first()
 
 
-def _landed_around(batch: DataFrame, path: str) -> DataFrame:
-    """The keys of the landed records that ``batch`` might repeat; only its days are listed."""
-    spark, received = batch.sparkSession, F.unix_micros("received_at")
-    size, first, last, days = batch.agg(
-        F.count("*"), F.min(received), F.max(received), F.collect_set(utc_date("received_at"))
-    ).first()
+def _one_per_record(deliveries: DataFrame) -> DataFrame:
+    """One of each record's deliveries, and whether any of them has ``landed``."""
+    return deliveries.groupBy(*RECORD_KEY).agg(
+        F.first("received_at").alias("received_at"),
+        F.first("payload").alias("payload"),
+        F.bool_or("landed").alias("landed"),
+    )
+
+
+def _in_offset_ranges(deliveries: DataFrame, summary: Row) -> DataFrame:
+    """Deal deliveries out in ranges of like size. Hot records shrink on the map side before."""
+    is_hot = F.xxhash64(*RECORD_KEY).isin(summary.hot) if summary.hot else F.lit(False)
+    thinned = deliveries.where(~is_hot).unionByName(_one_per_record(deliveries.where(is_hot)))
+    most = _RANGES_PER_PARTITION * parallelism(deliveries.sparkSession)
+    return thinned.repartitionByRange(min(summary.size // _LEAST_RANGE_ROWS, most), *RECORD_KEY)
+
+
+def _landed_around(batch: DataFrame, path: str, summary: Row) -> DataFrame:
+    """The keys of the landed records that ``batch`` repeats; only its days are listed.
+
+    A key with a null in it matches no landed record.
+    """
+    spark, days = batch.sparkSession, summary.days
     root = StoragePath(spark, path)
     folders = [root / status / f"received_date={day}" for status in root.names() for day in days]
     landed = spark.read.schema(_ARRIVAL).parquet(*[str(f) for f in folders if f.exists()])
-    nearby = landed.where(F.col("received_at").between(instant(first), instant(last)))
-    return narrow_to_keys(nearby, batch, RECORD_KEY, size).select(*RECORD_KEY)
+    in_time = F.col("received_at").between(instant(summary.first), instant(summary.last))
+    nearby = joins.narrow_to_keys(landed.where(in_time), batch, RECORD_KEY, summary.size)
+    if summary.size > joins.BROADCAST_ROWS:
+        # Keys that the batch lacks would crowd its own rows into a few of the ranges.
+        nearby = nearby.join(batch.select(*RECORD_KEY).distinct(), list(RECORD_KEY), "left_semi")
+    return nearby.select(*RECORD_KEY).dropna()

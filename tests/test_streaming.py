@@ -122,6 +122,15 @@ def test_late_records_go_to_their_own_folder_once(spark, arrivals):
     assert {path.name for path in Path(feed.output).glob("s*")} == {"status=late", "status=on_time"}
 
 
+def test_batches_that_are_cut_into_ranges_survive_replays(spark, arrivals, monkeypatch):
+    for name in ("_SMALL_BATCH_ROWS", "_LEAST_RANGE_ROWS", "_HOT_DELIVERIES"):
+        monkeypatch.setattr(landing, name, 20)
+    feed = arrivals("click_messages")
+    feed.feed(lambda: landing.split_by_delay(feed.stream(), feed.output, feed.run))
+    hours = landing.hourly_lateness(landing.read_records(spark, feed.output))
+    feed.assert_result(hours, "stream_late_event_cutoff")
+
+
 def test_the_segment_grows_as_files_arrive(spark, arrivals):
     feed = arrivals("ecommerce")
     feed.feed(lambda: follow_segment(feed.stream(), feed.output, feed.run))
